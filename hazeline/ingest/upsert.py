@@ -1,0 +1,109 @@
+"""Last-write-wins merges into the raw tables."""
+
+import logging
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.operators.ranking import last_rows
+from hazeline.session import run_together
+from hazeline.sources.feeds import Feed
+from hazeline.sources.tables import CITIES, Table
+from hazeline.sources.warehouse import Warehouse, weeks_of
+
+log = logging.getLogger(__name__)
+
+#: In a precedence, true for incoming rows and null for stored ones.
+INCOMING = "_incoming"
+
+
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    precedence: Sequence[Column | str] = (INCOMING,),
+    weeks: Callable[[], Collection[str]] | None = None,
+) -> None:
+    """Merge rows into a table, keeping for each key the one whole row of greatest ``precedence``.
+
+    Only the weeks that the rows touch are rewritten. Pass ``weeks`` if there is a cheaper way to learn
+    them than by evaluating the rows.
+    """
+
+    def merge(stored: DataFrame) -> DataFrame:
+        versions = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
+        return last_rows(versions, table.key, precedence)
+
+    keys = rows.select(*table.key)
+    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), merge)
+
+
+def replace_keys(
+    warehouse: Warehouse,
+    table: Table,
+    keys: DataFrame,
+    rows: DataFrame,
+    weeks: Callable[[], Collection[str]] | None = None,
+) -> None:
+    """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
+
+    def swap(stored: DataFrame) -> DataFrame:
+        return stored.join(keys, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), swap)
+
+
+def screen_updates(updates: DataFrame, cities: DataFrame, table: Table) -> DataFrame:
+    """Add ``rejection``: the key or city constraint of ``table`` that an update breaks, else null."""
+    broken = []
+    for column in table.key:
+        is_empty = (F.col(column) == "") if table.types[column] == "string" else F.lit(False)
+        broken.append(F.when(F.isnull(column) | is_empty, f"missing {column}"))
+    broken.append(F.when(F.isnotnull("city_id") & F.isnull("_known"), "unknown city"))
+    located = updates.join(cities.select("city_id", F.lit(True).alias("_known")), "city_id", "left")
+    return located.select(*updates.columns, F.coalesce(*broken).alias("rejection"))
+
+
+def rejected_table(feed: Feed) -> Table:
+    """Where a feed's rejected updates are kept whole, to be delivered again once the cause is fixed."""
+    types = {**feed.updates.types, "rejection": "string"}
+    return Table(f"rejected_{feed.updates.name}", types, ("ingested_at", "update_id"), "ingested_at")
+
+
+def merge_updates(warehouse: Warehouse, feed: Feed, updates: DataFrame, streamed: bool = False) -> DataFrame:
+    """Merge a delivery of flat rows into a feed's table and set the rejected ones aside.
+
+    Among a key's updates the latest poll wins, then the latest arrival, and the winner replaces the
+    stored row whatever its age. With ``streamed``, deliveries are parts of one endless delivery: a row
+    that an earlier part wrote is only replaced by a later update. Returns the accepted updates.
+    """
+    screened = screen_updates(updates, warehouse.read(CITIES), feed.table)
+    accepted = screened.where("rejection IS NULL").drop("rejection")
+    rows = accepted.withColumn("source", F.lit(feed.source))
+    precedence = [INCOMING, "ingested_at", "update_id"]
+    if streamed:
+        rows = rows.withColumnRenamed("update_id", "streamed_update_id")
+        precedence = [F.isnotnull("streamed_update_id"), "ingested_at", "streamed_update_id"]
+    run_together(
+        warehouse.spark,
+        lambda: upsert(warehouse, feed.table, rows, precedence),
+        lambda: _set_aside(warehouse, rejected_table(feed), screened.where("rejection IS NOT NULL")),
+    )
+    return accepted
+
+
+def _set_aside(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
+    upsert(warehouse, table, rejected)
+    if counts := dict(warehouse.read(table).groupBy("rejection").count().collect()):
+        log.warning("%s holds updates that were not merged: %s", table.name, counts)
+
+
+def _weeks_touched(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> set[str]:
+    """The weeks that rows arrive in, and those that the stored rows of their keys leave."""
+    time = table.partitioned_on
+    if time in keys.columns:
+        return weeks_of(keys, time)
+    leaving = warehouse.read(table).join(keys.distinct(), keys.columns, "left_semi")
+    return weeks_of(rows.select(time).union(leaving.select(time)), time)
