@@ -33,5 +33,6 @@ def city_segments(air: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame
     if shapes.isEmpty():
         return shapes.withColumn("segment", F.lit(0))
     points = vectorised(shapes.select("*", feature_list([F.col(name) for name in RATIOS])))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+    # The default block solver fails when there are fewer distinct shapes than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -4,6 +4,8 @@ import pytest
 
 from hazeline.operators import series
 from hazeline.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,13 @@ def short_pieces(monkeypatch):
     """Treat a series of more than 40 rows as long, so that small inputs are cut into many pieces."""
     monkeypatch.setattr(series, "MIN_LONG_ROWS", 40)
     monkeypatch.setattr(series, "MAX_LONG_ROWS", 40)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
