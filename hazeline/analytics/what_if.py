@@ -1,6 +1,6 @@
 """Previews of what a delivery or another threshold would do to the risk scores. Nothing is written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import risk_label
@@ -35,19 +35,19 @@ def risk_label_changes(
         .join(packed(weather, _SCORED_WEATHER, "old_weather"), key, "left")
         .withColumns({f"new_{feed}": F.coalesce(f"new_{feed}", f"old_{feed}") for feed in ("air", "weather")})
     )
-    for side in ("old", "new"):
-        score = risk_score(
-            aqi=f"{side}_air.us_aqi",
-            pm2_5=f"{side}_air.pm2_5",
-            uv_index=f"{side}_air.uv_index",
-            apparent_temperature=f"{side}_weather.apparent_temperature",
-            wind_speed=f"{side}_weather.wind_speed_10m",
+
+    def score(side: str) -> Column:
+        of_hour = risk_score(
+            **{name: f"{side}_air.{name}" for name in _SCORED_AIR},
+            **{name: f"{side}_weather.{name}" for name in _SCORED_WEATHER},
         )
-        hours = hours.withColumn(f"{side}_score", F.when(F.isnotnull(f"{side}_air"), score))
-        hours = hours.withColumn(f"{side}_label", risk_label(F.col(f"{side}_score")))
+        return F.when(F.isnotnull(f"{side}_air"), of_hour).alias(f"{side}_score")
 
+    # Behind a generator each score is computed once; a projection would be inlined into every band test.
+    scores = hours.select(*HOUR_KEY, F.inline(F.array(F.struct(score("old"), score("new")))))
+    labelled = scores.withColumns({f"{side}_label": risk_label(F.col(f"{side}_score")) for side in ("old", "new")})
     change = "CASE WHEN old_score IS NULL THEN 'added' WHEN new_score > old_score THEN 'raised' ELSE 'lowered' END"
-    changed = hours.where("new_label IS DISTINCT FROM old_label").join(cities, "city_id", "left_semi")
+    changed = labelled.where("new_label IS DISTINCT FROM old_label").join(cities, "city_id", "left_semi")
     return changed.selectExpr(*HOUR_KEY, f"{change} AS change", *_COMPARISON)
 
 

@@ -13,10 +13,10 @@ UV_FROM, UV_POINTS = 8, 5
 
 
 def risk_score(
-    aqi: str = "us_aqi",
+    us_aqi: str = "us_aqi",
     pm2_5: str = "pm2_5",
     apparent_temperature: str = "apparent_temperature",
-    wind_speed: str = "wind_speed_10m",
+    wind_speed_10m: str = "wind_speed_10m",
     uv_index: str = "uv_index",
     *,
     heat_from: int | Decimal = HEAT_FROM,
@@ -26,17 +26,18 @@ def risk_score(
     The arguments name the input columns. A missing input adds nothing, so the score is never null.
     """
     zero = F.lit(0)
-    score = F.coalesce(aqi, zero) * AQI_WEIGHT + F.coalesce(pm2_5, zero) * PM2_5_WEIGHT
-    bonuses = (
-        (F.col(apparent_temperature) >= heat_from, HEAT_POINTS),
-        ((F.col(wind_speed) <= CALM_WIND_UP_TO) & (F.col(aqi) >= CALM_AQI_FROM), CALM_POINTS),
-        (F.col(uv_index) >= UV_FROM, UV_POINTS),
-    )
-    for applies, points in bonuses:
-        score += F.when(applies, points).otherwise(0)
-    return F.least(F.greatest(score, zero), F.lit(100)).cast("decimal(12,6)")
+    pollution = F.coalesce(us_aqi, zero) * AQI_WEIGHT + F.coalesce(pm2_5, zero) * PM2_5_WEIGHT
+    is_hot = F.col(apparent_temperature) >= heat_from
+    is_still_smog = (F.col(wind_speed_10m) <= CALM_WIND_UP_TO) & (F.col(us_aqi) >= CALM_AQI_FROM)
+    is_sunny = F.col(uv_index) >= UV_FROM
+    bonus = _points(is_hot, HEAT_POINTS) + _points(is_still_smog, CALM_POINTS) + _points(is_sunny, UV_POINTS)
+    return F.least(F.greatest(pollution + bonus, zero), F.lit(100)).cast("decimal(12,6)")
 
 
 def fahrenheit(celsius: Column) -> Column:
     """Degrees Fahrenheit to one decimal, halves away from zero."""
     return (celsius * Decimal("1.8") + 32).cast("decimal(12,1)")
+
+
+def _points(condition: Column, points: int) -> Column:
+    return F.when(condition, points).otherwise(0)

@@ -44,10 +44,12 @@ def logged_hours(log: DataFrame, feed: Feed) -> DataFrame:
 
 
 def replay_log(log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace both hourly tables by what the log alone holds, and return their hours side by side.
+    """Write both hourly tables, which must not exist yet, from the log alone; returns their hours side by side.
 
     Each hour comes with the ids of the log rows that its weather and its air quality were taken from.
     """
+    if any(warehouse.holds(feed.table) for feed in HOURLY_FEEDS):
+        raise FileExistsError(f"{warehouse.root} already holds hourly tables, which may have more than the log")
 
     def rebuild(feed: Feed) -> DataFrame:
         traced = replace(feed.table, lineage={**feed.table.lineage, "request_id": "bigint"})

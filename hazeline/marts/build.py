@@ -1,6 +1,6 @@
 """Rebuilding the whole analytics layer of a warehouse, and reading it back by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial, reduce
 
@@ -20,56 +20,44 @@ from hazeline.marts.tables import (
     QUALITY_SUMMARY,
 )
 from hazeline.session import run_together
-from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, WEATHER_ALERTS, WEATHER_HOURLY
+from hazeline.sources.tables import AIR_QUALITY_HOURLY, WEATHER_HOURLY, Table
 from hazeline.sources.warehouse import Warehouse
 
 
 def build_marts(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
     """Replace all eight marts from the base tables; returns what :func:`register_models` does."""
-    scored = partial(warehouse.read, HOURLY_RISK)
-    hourly_marts = partial(
-        build_series_marts,
-        warehouse,
-        lambda: warehouse.replace(BI_TRENDS, risk.bi_hourly_city_trends(scored())),
-        lambda: write_latest_risk(warehouse, risk.latest_city_risk(scored())),
-        lambda: write_quality_summary(warehouse),
-    )
-    run_together(warehouse.spark, hourly_marts, partial(write_city_alerts, warehouse, as_of))
+    write_marts(warehouse, as_of, MARTS)
     return register_models(warehouse)
 
 
-def build_series_marts(warehouse: Warehouse, *alongside: Callable[[], object]) -> None:
-    """Replace the risk mart, then the anomaly and forecast marts together with the jobs ``alongside``.
+def write_marts(warehouse: Warehouse, as_of: datetime, marts: Collection[Table]) -> None:
+    """Replace the given marts, layer by layer. A mart reads those of earlier layers as they are written.
 
-    The risk mart holds the only large join, so it is written once and everything else reads it.
+    The risk mart holds the only large join, so everything that needs it comes after it.
     """
-    spark, live = warehouse.spark, LiveMarts(warehouse.read)
-    scored, series = run_together(
-        spark, lambda: warehouse.replace(HOURLY_RISK, live.hourly_risk()), lambda: live.series
-    )
-    run_together(
-        spark,
-        lambda: warehouse.replace(ANOMALIES, rolling.aqi_anomalies(scored, series)),
-        lambda: warehouse.replace(FORECAST, rolling.aqi_forecast_baseline(scored, series)),
-        *alongside,
+    read, live = warehouse.read, LiveMarts(warehouse.read)
+    layers = (
+        {
+            HOURLY_RISK: live.hourly_risk,
+            CITY_ALERTS: lambda: live.city_alerts(as_of),
+        },
+        {
+            LATEST_RISK: lambda: risk.latest_city_risk(read(HOURLY_RISK)),
+            ANOMALIES: lambda: rolling.aqi_anomalies(read(HOURLY_RISK)),
+            FORECAST: lambda: rolling.aqi_forecast_baseline(read(HOURLY_RISK)),
+            BI_TRENDS: lambda: risk.bi_hourly_city_trends(read(HOURLY_RISK)),
+            QUALITY_SUMMARY: lambda: volume.data_quality_summary(
+                read(WEATHER_HOURLY), read(AIR_QUALITY_HOURLY), read(HOURLY_RISK)
+            ),
+        },
+        {BI_SUMMARY: lambda: risk.bi_city_risk_summary(read(LATEST_RISK))},
     )
 
+    def write(mart: Table, compute: Callable[[], DataFrame]) -> None:
+        warehouse.replace(mart, compute())
 
-def write_latest_risk(warehouse: Warehouse, latest: DataFrame) -> None:
-    """Replace the latest-risk mart and the export that follows from it."""
-    warehouse.replace(BI_SUMMARY, risk.bi_city_risk_summary(warehouse.replace(LATEST_RISK, latest)))
-
-
-def write_city_alerts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Replace the alert mart. It changes with the clock, so it is always computed in full."""
-    summary = alerts.city_weather_alerts(warehouse.read(CITIES), warehouse.read(WEATHER_ALERTS), as_of)
-    return warehouse.replace(CITY_ALERTS, summary)
-
-
-def write_quality_summary(warehouse: Warehouse) -> DataFrame:
-    """Replace the monitoring mart from the raw hourly tables and the written risk mart."""
-    profiled = [warehouse.read(table) for table in (WEATHER_HOURLY, AIR_QUALITY_HOURLY, HOURLY_RISK)]
-    return warehouse.replace(QUALITY_SUMMARY, volume.data_quality_summary(*profiled))
+    for layer in layers:
+        run_together(warehouse.spark, *[partial(write, mart, layer[mart]) for mart in layer if mart in marts])
 
 
 def register_models(warehouse: Warehouse) -> dict[str, DataFrame]:

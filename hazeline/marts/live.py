@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.marts import alerts, risk, rolling, volume
+from hazeline.marts.tables import ANOMALIES, FORECAST
 from hazeline.operators.series import Series, city_series
 from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, WEATHER_ALERTS, WEATHER_HOURLY, Table
 from hazeline.sources.warehouse import read_table
@@ -61,18 +62,21 @@ class LiveMarts:
         return risk.ranked_first(risk.city_hourly_risk(newest, self.weather, self.cities))
 
     def anomalies(self) -> DataFrame:
-        return rolling.aqi_anomalies(self.hourly_risk(), self.series)
+        """Scores the narrow air-quality rows first, so that a filter on the scores applies before the joins."""
+        scores = rolling.with_anomaly_scores(self.air, self.series)
+        return risk.with_risk(scores, self.weather, self.cities).selectExpr(*ANOMALIES.columns)
 
     def forecast(self) -> DataFrame:
-        return rolling.aqi_forecast_baseline(self.hourly_risk(), self.series)
+        baselines = rolling.with_baseline_forecast(self.air, self.series)
+        return risk.with_risk(baselines, self.weather, self.cities).selectExpr(*FORECAST.columns)
 
     def aqi_scores(self) -> DataFrame:
-        """The anomaly mart's rows and statistics without weather or city details, which saves the joins."""
-        return rolling.with_anomaly_scores(self.known_air(), self.series)
+        """The rows of the anomaly mart without a risk score, which saves reading the weather."""
+        return rolling.with_anomaly_scores(self.air, self.series).join(self.cities, "city_id")
 
     def aqi_baselines(self) -> DataFrame:
-        """The forecast mart's rows and baselines without weather or city details."""
-        return rolling.with_baseline_forecast(self.known_air(), self.series)
+        """The rows of the forecast mart without a risk score."""
+        return rolling.with_baseline_forecast(self.air, self.series).join(self.cities, "city_id")
 
     def known_air(self) -> DataFrame:
         """The air-quality hours of registered cities."""

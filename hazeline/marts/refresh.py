@@ -8,15 +8,14 @@ that hold such hours are rewritten.
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.marts import build, risk, rolling
+from hazeline.marts import risk, rolling
+from hazeline.marts.build import write_marts
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.tables import ANOMALIES, BI_TRENDS, FORECAST, HOURLY_RISK, LATEST_RISK, MARTS
-from hazeline.operators.series import city_series
 from hazeline.session import run_together
 from hazeline.sources.folders import Scratch, scratch_space
 from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, WEATHER_HOURLY, Table
@@ -74,47 +73,32 @@ class Revision:
         self.warehouse.rewrite(table, lambda: self.stale_weeks, swap)
 
 
-def refresh_marts(warehouse: Warehouse, revised_hours: DataFrame, as_of: datetime) -> None:
-    """Update all eight marts after ``revised_hours``, pairs of city and time, have been merged.
+def refresh_marts(
+    warehouse: Warehouse, revised_hours: DataFrame, as_of: datetime, marts: Collection[Table] = MARTS
+) -> None:
+    """Update the written marts after ``revised_hours``, pairs of city and time, have been merged.
 
-    Repeating a refresh changes nothing, so one that failed is simply run again. If a mart is missing,
-    as before the first build, everything is built in full.
+    The small summaries are computed in full; the alert mart even changes with the clock alone. So is
+    everything if a mart is missing. Repeating a refresh changes nothing, so one that failed is run again.
     """
-    if not all(warehouse.holds(mart) for mart in MARTS):
-        build.build_marts(warehouse, as_of)
+    if not all(warehouse.holds(mart) for mart in marts):
+        write_marts(warehouse, as_of, marts)
         return
     with scratch_space(warehouse.spark) as scratch:
         revision = Revision.of(warehouse, revised_hours, scratch)
-        scored = rescore(revision, scratch)
+        air, weather = revision.needed(AIR_QUALITY_HOURLY), revision.needed(WEATHER_HOURLY)
+        scored = scratch.save(risk.city_hourly_risk(air, weather, warehouse.read(CITIES)))
 
         def refresh_latest() -> None:
             untouched = warehouse.read(LATEST_RISK).join(revision.bounds, "city_id", "left_anti")
-            latest = scratch.save(untouched.unionByName(risk.latest_city_risk(scored)))
-            build.write_latest_risk(warehouse, latest)
-
-        run_together(
-            warehouse.spark,
-            partial(refresh_series_marts, revision, scored),
-            lambda: revision.apply(BI_TRENDS, risk.bi_hourly_city_trends(scored)),
-            refresh_latest,
-            partial(build.write_city_alerts, warehouse, as_of),
-        )
-    build.write_quality_summary(warehouse)
-    build.register_models(warehouse)
-
-
-def rescore(revision: Revision, scratch: Scratch) -> DataFrame:
-    """Score the stale hours and their history once, for all the marts that need them."""
-    air, weather = revision.needed(AIR_QUALITY_HOURLY), revision.needed(WEATHER_HOURLY)
-    return scratch.save(risk.city_hourly_risk(air, weather, revision.warehouse.read(CITIES)))
-
-
-def refresh_series_marts(revision: Revision, scored: DataFrame) -> None:
-    """Replace the stale rows of the risk, anomaly and forecast marts from the rescored hours."""
-    series = city_series(scored)
-    run_together(
-        scored.sparkSession,
-        lambda: revision.apply(HOURLY_RISK, scored),
-        lambda: revision.apply(ANOMALIES, rolling.aqi_anomalies(scored, series)),
-        lambda: revision.apply(FORECAST, rolling.aqi_forecast_baseline(scored, series)),
-    )
+            warehouse.replace(LATEST_RISK, scratch.save(untouched.unionByName(risk.latest_city_risk(scored))))
+
+        in_part = {
+            HOURLY_RISK: lambda: revision.apply(HOURLY_RISK, scored),
+            ANOMALIES: lambda: revision.apply(ANOMALIES, rolling.aqi_anomalies(scored)),
+            FORECAST: lambda: revision.apply(FORECAST, rolling.aqi_forecast_baseline(scored)),
+            BI_TRENDS: lambda: revision.apply(BI_TRENDS, risk.bi_hourly_city_trends(scored)),
+            LATEST_RISK: refresh_latest,
+        }
+        run_together(warehouse.spark, *[in_part[mart] for mart in marts if mart in in_part])
+    write_marts(warehouse, as_of, [mart for mart in marts if mart not in in_part])

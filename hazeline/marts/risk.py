@@ -37,6 +37,11 @@ def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataF
 
 def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
     """Every air-quality hour of a known city with its weather, AQI category, risk score and label."""
+    return with_risk(air, weather, cities).selectExpr(*HOURLY_RISK.columns)
+
+
+def with_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the risk mart's columns to the hours of known cities, keeping whatever else the hours carry."""
     hours = with_weather(air, weather).join(cities, "city_id")
     scored = hours.withColumns(
         {
@@ -47,8 +52,7 @@ def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> D
             "apparent_temperature_f": fahrenheit(F.col("apparent_temperature")),
         }
     )
-    labelled = scored.withColumn("risk_label", risk_label(F.col("environmental_risk_score")))
-    return labelled.selectExpr(*HOURLY_RISK.columns)
+    return scored.withColumn("risk_label", risk_label(F.col("environmental_risk_score")))
 
 
 def latest_city_risk(risk: DataFrame) -> DataFrame:

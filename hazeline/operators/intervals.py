@@ -10,10 +10,11 @@ from hazeline.operators.series import Series
 
 #: For each column, an aggregate that can also combine its own partial results, such as sum or max.
 Combiners = Mapping[str, Callable[[str], Column]]
+Levels = tuple[tuple[int, int], ...]
 
-# Time is divided into nested cells of 2**bits microseconds: an instant, about 5 hours, 6 days,
+# Time is divided into nested cells of 2**bits microseconds: an instant, about 10 hours, 6 days,
 # 7 months, 18 years and all time. Each size is paired with the next larger one.
-_CELL_BITS = (0, 34, 39, 44, 49, 63)
+_CELL_BITS = (0, 35, 39, 44, 49, 63)
 _LEVELS = tuple(zip(_CELL_BITS, _CELL_BITS[1:]))
 _FOREVER = 2**62
 
@@ -43,10 +44,10 @@ def aggregate_within_spans(
     are summed up in nested cells of time, and a span is tiled with the largest cells that fit into it:
     only near its two ends does it need smaller ones. So however long a span is, it meets few rows.
     """
-    placed = points.select(key, epoch_micros(time).alias("_at"), *combiners)
-    finest = _rolled_up(_in_cells(placed, _LEVELS[1:2]), key, combiners)
-    coarser = _rolled_up(_in_cells(finest.select(placed.columns), _LEVELS[2:]), key, combiners)
-    cells = _in_cells(placed, _LEVELS[:1]).unionByName(finest).unionByName(coarser).alias("cell")
+    placed = points.select(key, epoch_micros(time).alias("_at"), *combiners).dropna(subset=[key, "_at"])
+    instants = _in_cells(placed, _LEVELS[:1]).repartition(key, "_parent")
+    smallest = instants.groupBy(key, "_parent").agg(*_combined({"_at": F.min, **combiners})).drop("_parent")
+    cells = _in_cells(smallest, _LEVELS[1:]).groupBy(key, "_parent", "_cell").agg(*_combined(combiners))
 
     bounded = spans.withColumns(
         {
@@ -54,16 +55,18 @@ def aggregate_within_spans(
             "_to": F.coalesce(epoch_micros(end), F.lit(_FOREVER)),
         }
     )
-    ends = bounded.withColumn("_end", F.explode_outer(_partly_covered_cells())).alias("span")
-    tiles = F.expr(
-        f"span.{key} = cell.{key} AND _end.bits = cell._bits AND _end.parent = cell._parent"
-        " AND cell._cell >= _end.first AND cell._cell < _end.stop"
-    )
-    joined = ends.join(cells.hint("merge"), tiles, "left")
-    return joined.groupBy(*[f"span.{column}" for column in spans.columns]).agg(*_combined(combiners))
+
+    def tiles(children: DataFrame, levels: Levels, how: str) -> DataFrame:
+        ends = bounded.withColumn("_end", F.explode_outer(_partly_covered_cells(levels))).alias("span")
+        fits = F.expr(f"span.{key} = child.{key} AND _end.parent = _parent AND _cell >= _end.first AND _cell < _end.stop")
+        joined = ends.join(children.alias("child").hint("merge"), fits, how)
+        return joined.select(*[f"span.{column}" for column in spans.columns], *combiners)
+
+    tiled = tiles(instants, _LEVELS[:1], "left").union(tiles(cells, _LEVELS[1:], "inner"))
+    return tiled.groupBy(*spans.columns).agg(*_combined(combiners))
 
 
-def _partly_covered_cells() -> Column:
+def _partly_covered_cells(levels: Levels) -> Column:
     """The cells that hold an end of a span, each with the range of its children that fit into the span."""
 
     def first(bits: int) -> str:
@@ -73,21 +76,23 @@ def _partly_covered_cells() -> Column:
         return f"shiftright(_to, {bits})"
 
     cells = [
-        f"struct({bits} AS bits, {parent} AS parent, {first(bits)} AS first, {stop(bits)} AS stop, "
-        f"{parent} >= {first(outer)} AND {parent} < {stop(outer)} AS fits)"
-        for bits, outer in _LEVELS
-        for parent in (f"shiftright(_from, {outer})", stop(outer))
+        f"struct({_cell_id(end, outer)} AS parent, {first(bits)} AS first, {stop(bits)} AS stop, "
+        f"shiftright({end}, {outer}) BETWEEN {first(outer)} AND {stop(outer)} - 1 AS fits)"
+        for bits, outer in levels
+        for end in ("_from", "_to")
     ]
     return F.expr(f"array_distinct(filter(array({', '.join(cells)}), c -> c.first < c.stop AND NOT c.fits))")
 
 
-def _in_cells(rows: DataFrame, levels: tuple[tuple[int, int], ...]) -> DataFrame:
-    cells = [f"{bits}, shiftright(_at, {bits}), shiftright(_at, {outer})" for bits, outer in levels]
-    return rows.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (_bits, _cell, _parent)")
+def _in_cells(rows: DataFrame, levels: Levels) -> DataFrame:
+    """A copy of each row per level, with the number of its cell and the id of the larger cell around that."""
+    cells = [f"shiftright(_at, {bits}), {_cell_id('_at', outer)}" for bits, outer in levels]
+    return rows.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (_cell, _parent)")
 
 
-def _rolled_up(rows: DataFrame, key: str, combiners: Combiners) -> DataFrame:
-    return rows.groupBy(key, "_bits", "_cell", "_parent").agg(*_combined({"_at": F.min, **combiners}))
+def _cell_id(micros: str, bits: int) -> str:
+    """One number for a cell's size and place."""
+    return f"shiftright({micros}, {bits}) * 64 + {bits}"
 
 
 def _combined(combiners: Combiners) -> list[Column]:

@@ -15,7 +15,8 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str, band_width:
     bounds both the bands of a group and the values of a band by about a million.
     """
     tallies = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    tallies = tallies.withColumn("_band", F.floor(F.col(value).cast("double") / band_width))
+    # A band that could be null would get a filter on one side of the join, and the rows would be tallied twice.
+    tallies = tallies.withColumn("_band", F.coalesce(F.floor(F.col(value).cast("double") / band_width), F.lit(0)))
 
     group = Window.partitionBy(*keys)
     bands = (

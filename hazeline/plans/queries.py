@@ -5,14 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.defaults import DELIVERED_AS_OF
+from hazeline.defaults import DELIVERED_AS_OF, STORED_AS_OF
 from hazeline.ingest.load import LoadStopped, load_responses, table_totals
-from hazeline.marts import refresh
-from hazeline.marts.build import build_series_marts
+from hazeline.marts.build import write_marts
+from hazeline.marts.refresh import refresh_marts
 from hazeline.marts.tables import ANOMALIES, FORECAST, HOURLY_RISK
 from hazeline.plans.cycle import city_status, merge_deliveries, run_cycle
 from hazeline.sources.feeds import HOURLY_FEEDS
-from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import FEED_RESPONSES, HOUR_KEY
 from hazeline.sources.warehouse import Warehouse, read_table
 
@@ -43,13 +42,10 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns every hour of the refreshed marts with its risk, z-score and forecast.
     """
-    warehouse = Warehouse.branch(spark, data_dir)
-    build_series_marts(warehouse)
-
+    warehouse, marts = Warehouse.branch(spark, data_dir), (HOURLY_RISK, ANOMALIES, FORECAST)
+    write_marts(warehouse, STORED_AS_OF, marts)
     deliveries = {feed: read_table(spark, data_dir, feed.updates) for feed in HOURLY_FEEDS}
-    with scratch_space(spark) as scratch:
-        revision = refresh.Revision.of(warehouse, merge_deliveries(warehouse, deliveries), scratch)
-        refresh.refresh_series_marts(revision, refresh.rescore(revision, scratch))
+    refresh_marts(warehouse, merge_deliveries(warehouse, deliveries), DELIVERED_AS_OF, marts)
 
     scored = ("us_aqi", "environmental_risk_score", "risk_label", "latest_ingested_at")
     hours = warehouse.read(HOURLY_RISK).select(*HOUR_KEY, *scored)

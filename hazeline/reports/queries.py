@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.defaults import FEATURED_CITY, STORED_AS_OF
-from hazeline.marts.build import build_marts
+from hazeline.marts.build import write_marts
 from hazeline.marts.live import LiveMarts
 from hazeline.reports import alerts, overview, publish, risk
 from hazeline.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def sample_anomaly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's hours in long form, for the pollutant, weather and forecast line charts."""
     marts = LiveMarts.of(spark, data_dir)
-    return risk.metric_series(marts.hourly_risk(), marts.forecast())
+    return risk.metric_series(marts.hourly_risk(), marts.aqi_baselines())
 
 
 def city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def forecast_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:
     """Build the marts, publish the six report tables beside them and return the ten headline figures."""
     warehouse = Warehouse.branch(spark, data_dir)
-    build_marts(warehouse, as_of)
+    write_marts(warehouse, as_of, [mart for _, mart in publish.REPORTS.values()])
     return publish.publish_dashboard(warehouse, f"{warehouse.root}/dashboard")

@@ -17,6 +17,8 @@ from hazeline.sources.tables import Table, ddl
 WEEK = "week"
 # The partition of rows without a time. It is no Monday, so no real week shares it.
 _NO_WEEK = "1970-01-01"
+# A task writes one file per week it holds. Rows of more weeks than this are first gathered by week.
+_MAX_FILES_PER_TASK = 3
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -79,10 +81,10 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as read back."""
-        path = self._path(table)
-        _writer(table, rows).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-        if not self.holds(table):
-            self._write_empty(table, f"{path}/{WEEK}={_NO_WEEK}")
+        if table.partitioned_on:
+            self._overwrite_weeks(table, rows)
+        else:
+            _writer(table, rows).parquet(self._path(table), mode="overwrite")
         return read_table(self.spark, self.root, table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -104,18 +106,21 @@ class Warehouse:
         to a table covers all of it, so then the weeks are not worked out.
         """
         if not self.holds(table):
-            self.replace(table, change(self.read(table, lineage=True)))
-            return
-        touched = weeks()
-        if not touched:
-            return
-        before = {folder: names_in(self.spark, folder) for folder in self._week_folders(table, touched)}
-        writer = _writer(table, change(_scan(self.spark, table, True, *before)), only_weeks=touched)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path(table), mode="overwrite")
+            self._overwrite_weeks(table, change(self.read(table, lineage=True)))
+        elif touched := weeks():
+            self._overwrite_weeks(table, change(self.read(table, touched, lineage=True)), touched)
+
+    def _overwrite_weeks(self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of the given weeks, or of all weeks."""
+        before = {folder: names_in(self.spark, folder) for folder in self._week_folders(table, weeks)}
+        writer = _writer(table, rows, weeks).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path(table), mode="overwrite")
         # Spark leaves a partition as it was when no row is written to it.
         for folder, files in before.items():
             if names_in(self.spark, folder) == files:
                 self._write_empty(table, folder)
+        if not self.holds(table):
+            self._write_empty(table, f"{self._path(table)}/{WEEK}={_NO_WEEK}")
 
     def _path(self, table: Table) -> str:
         return table_path(self.root, table)
@@ -123,10 +128,10 @@ class Warehouse:
     def _is_written(self, folder: str, table: Table) -> bool:
         return any(name[0] not in "._" for name in names_in(self.spark, table_path(folder, table)))
 
-    def _week_folders(self, table: Table, weeks: Collection[str]) -> list[str]:
-        path = self._path(table)
-        present = names_in(self.spark, path) & {f"{WEEK}={week}" for week in weeks}
-        return [f"{path}/{name}" for name in sorted(present)]
+    def _week_folders(self, table: Table, weeks: Collection[str] | None) -> list[str]:
+        path, prefix = self._path(table), f"{WEEK}="
+        present = {name.removeprefix(prefix) for name in names_in(self.spark, path) if name.startswith(prefix)}
+        return [f"{path}/{prefix}{week}" for week in sorted(present) if weeks is None or week in weeks]
 
     def _write_empty(self, table: Table, folder: str) -> None:
         """Leave one file without rows, from which any Parquet reader can still learn the schema."""
@@ -151,15 +156,17 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _writer(table: Table, rows: DataFrame, only_weeks: Collection[str] = ()) -> DataFrameWriter:
-    """Lay rows out in evenly sized files, sorted by key so that lookups can skip most of each file."""
+def _writer(table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> DataFrameWriter:
+    """Lay rows out in files of a useful size, sorted by key so that lookups can skip most of each file."""
     rows = _conformed(table, rows)
     if not table.partitioned_on:
         return rows.write
     week = week_of(F.col(table.partitioned_on))
-    if only_weeks:
+    if weeks:
         stray = F.raise_error(f"a row of {table.name} falls outside the weeks being rewritten")
-        week = F.when(week.isin(*only_weeks), week).otherwise(stray)
-    # Unlike a repartition, a rebalance spreads one large week over many tasks.
-    balanced = rows.withColumn(WEEK, week).hint("rebalance", WEEK)
-    return balanced.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)
+        week = F.when(week.isin(*weeks), week).otherwise(stray)
+    rows = rows.withColumn(WEEK, week)
+    if not weeks or len(weeks) > _MAX_FILES_PER_TASK:
+        # Unlike a repartition, a rebalance spreads one large week over many tasks.
+        rows = rows.hint("rebalance", WEEK)
+    return rows.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.ingest.upsert import merge_updates
-from hazeline.marts.build import write_city_alerts
+from hazeline.marts.build import write_marts
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.refresh import Revision, refresh_marts
 from hazeline.marts.rolling import with_anomaly_scores
-from hazeline.marts.tables import ANOMALIES
+from hazeline.marts.tables import ANOMALIES, CITY_ALERTS
 from hazeline.operators.series import city_series
 from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, Feed
@@ -56,7 +56,7 @@ def stream_city_alerts(warehouse: Warehouse, inbox: Inbox, clock: Clock = utc_no
 
     def apply_batch(batch: DataFrame) -> None:
         merge_updates(warehouse, ALERTS, batch, streamed=True)
-        write_city_alerts(warehouse, clock())
+        write_marts(warehouse, clock(), [CITY_ALERTS])
 
     return inbox.start(inbox.read(ALERTS.updates), apply_batch)
 

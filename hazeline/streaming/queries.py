@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.defaults import DELIVERED_AS_OF
 from hazeline.ingest.load import table_totals
-from hazeline.marts.build import build_marts, write_city_alerts
-from hazeline.marts.tables import CITY_ALERTS
+from hazeline.marts.build import write_marts
+from hazeline.marts.tables import CITY_ALERTS, MARTS
 from hazeline.plans.cycle import city_status
 from hazeline.sources.feeds import AIR_QUALITY
 from hazeline.sources.warehouse import Warehouse
@@ -31,14 +31,16 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = D
     """Keep all eight marts current from the three streams of updates, and return each city's status."""
     warehouse = _consume(spark, data_dir, marts.stream_marts, lambda: as_of)
     if not warehouse.holds(CITY_ALERTS):
-        build_marts(warehouse, as_of)
+        write_marts(warehouse, as_of, MARTS)
     return city_status(warehouse).drop("city_name", "latest_ingested_at")
 
 
 def stream_city_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DELIVERED_AS_OF) -> DataFrame:
     """Each city's alert summary, kept current as alerts are extended, downgraded or change city."""
     warehouse = _consume(spark, data_dir, marts.stream_city_alerts, lambda: as_of)
-    return warehouse.read(CITY_ALERTS) if warehouse.holds(CITY_ALERTS) else write_city_alerts(warehouse, as_of)
+    if not warehouse.holds(CITY_ALERTS):
+        write_marts(warehouse, as_of, [CITY_ALERTS])
+    return warehouse.read(CITY_ALERTS)
 
 
 def stream_aqi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
