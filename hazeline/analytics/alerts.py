@@ -9,8 +9,11 @@ from hazeline.operators.components import component_roots
 from hazeline.operators.intervals import aggregate_within_spans, merge_spans
 
 
-def risk_during_alerts(alerts: DataFrame, risk: DataFrame) -> DataFrame:
-    """For every real alert: the AQI, risk and gusts in its city while it was in force."""
+def risk_during_alerts(alerts: DataFrame, risk: DataFrame, air: DataFrame | None = None) -> DataFrame:
+    """For every real alert: the AQI, risk and gusts in its city while it was in force.
+
+    If ``risk`` is not a written table, pass the ``air`` table that it comes from, which is cheaper to measure.
+    """
     described = ("alert_id", "city_id", "event", "severity")
     hours = risk.selectExpr(
         "city_id",
@@ -26,7 +29,7 @@ def risk_during_alerts(alerts: DataFrame, risk: DataFrame) -> DataFrame:
     combiners = {"hours": F.sum, "readings": F.sum, "aqi_sum": F.sum, **dict.fromkeys(peaks, F.max)}
     spans = real_alerts(alerts).select(*described, "effective_at", "expires_at")
     covered = aggregate_within_spans(
-        spans, "effective_at", "expires_at", hours, "observation_time", "city_id", combiners
+        spans, "effective_at", "expires_at", hours, "observation_time", "city_id", combiners, outline=air
     )
     return covered.select(
         *described,

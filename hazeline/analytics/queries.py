@@ -63,7 +63,7 @@ def weather_pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFra
 def risk_during_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AQI, risk and gusts in a city while each of its alerts was in force."""
     marts = LiveMarts.of(spark, data_dir)
-    return alerts.risk_during_alerts(marts.read(WEATHER_ALERTS), marts.hourly_risk())
+    return alerts.risk_during_alerts(marts.read(WEATHER_ALERTS), marts.hourly_risk(), marts.air)
 
 
 def alert_coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def unhealthy_air_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> Data
         return {"opening": F.when(~time.eqNullSafe(awaited), time)}
 
     unhealthy = series.look_back(air.select(*HOUR_KEY, "us_aqi"), 1, opening).where(is_unhealthy)
-    hours = series.max_before(unhealthy, "opening", "last_opening")
+    hours = series.accumulate(unhealthy, F.max, "opening", "last_opening")
     return hours.groupBy("city_id", F.coalesce("opening", "last_opening").alias("started_at")).agg(
         F.max(time).alias("ended_at"),
         F.count("*").alias("hour_count"),

@@ -93,7 +93,10 @@ def publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Recover the two hourly tables from the request log, into another folder."""
-    replay_log(warehouse.read(API_REQUESTS), Warehouse(warehouse.spark, options.output))
+    target = Warehouse(warehouse.spark, options.output)
+    if target.holds(API_REQUESTS):
+        raise SystemExit(f"{options.output} is a warehouse in use, whose tables may hold more than the log")
+    replay_log(warehouse.read(API_REQUESTS), target)
 
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -1,22 +1,20 @@
 """Operators on half-open time spans: merging those that meet, and summing up the rows inside each."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import epoch_micros
 from hazeline.operators.series import Series
+from hazeline.sources.folders import checkpointed
 
 #: For each column, an aggregate that can also combine its own partial results, such as sum or max.
 Combiners = Mapping[str, Callable[[str], Column]]
-Levels = tuple[tuple[int, int], ...]
 
-# Time is divided into nested cells of 2**bits microseconds: an instant, about 10 hours, 6 days,
-# 7 months, 18 years and all time. Each size is paired with the next larger one.
-_CELL_BITS = (0, 35, 39, 44, 49, 63)
-_LEVELS = tuple(zip(_CELL_BITS, _CELL_BITS[1:]))
-_FOREVER = 2**62
+# Stand-ins for an open start and an open end.
+_LONG_AGO, _NEVER = "TIMESTAMP_NTZ '-9999-01-01 00:00:00'", "TIMESTAMP_NTZ '19999-01-01 00:00:00'"
+# A block sums up 2**4 slots, or as many blocks of the next smaller size.
+_BLOCK_BITS = 4
 
 
 def merge_spans(spans: DataFrame, key: str, start: str, end: str, combiners: Combiners) -> DataFrame:
@@ -25,74 +23,80 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, combiners: Com
     A span opens a new row if it starts after everything before it has ended.
     """
     combined = _combined({end: F.max, **combiners})
-    by_start = spans.groupBy(key, start).agg(*combined)
     series = Series.measure(spans, [key], [start])
-    reached = series.max_before(by_start, end, "_reached")
-    opens = F.isnull("_reached") | (F.col(start) > F.col("_reached"))
-    opened = series.max_before(reached.withColumn("_opening", F.when(opens, F.col(start))), "_opening", "_open")
-    return opened.groupBy(key, F.coalesce("_opening", "_open").alias(start)).agg(*combined)
+    reached = series.accumulate(spans.groupBy(key, start).agg(*combined), F.max, end, "_reached")
+    opening = F.when(F.isnull("_reached") | (F.col(start) > F.col("_reached")), F.col(start))
+    opened = series.accumulate(reached.withColumn("_opening", opening), F.max, "_opening", "_last_opening")
+    return opened.groupBy(key, F.coalesce("_opening", "_last_opening").alias(start)).agg(*combined)
 
 
 def aggregate_within_spans(
-    spans: DataFrame, start: str, end: str, points: DataFrame, time: str, key: str, combiners: Combiners
+    spans: DataFrame,
+    start: str,
+    end: str,
+    points: DataFrame,
+    time: str,
+    key: str,
+    combiners: Combiners,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each span the aggregates of its key's points with ``start <= time < end``.
 
-    Spans must be distinct rows. A null bound is open, and a span without points gets nulls.
+    Spans must be distinct rows. A null bound is open, and a span without points gets nulls. ``outline``
+    may give the keys and times of the points more cheaply than the points themselves.
 
-    Joining spans to points would pair every span of a key with every point of it. Instead the points
-    are summed up in nested cells of time, and a span is tiled with the largest cells that fit into it:
-    only near its two ends does it need smaller ones. So however long a span is, it meets few rows.
+    Joining spans to points would pair every span of a key with every point of it. Instead the bounds of
+    a key's spans divide time into numbered slots, and the points are summed up per slot and in nested
+    blocks of slots. A span is a range of slots, which it tiles with the largest blocks that fit, so
+    that it meets only a few rows however many points it covers.
     """
-    placed = points.select(key, epoch_micros(time).alias("_at"), *combiners).dropna(subset=[key, "_at"])
-    instants = _in_cells(placed, _LEVELS[:1]).repartition(key, "_parent")
-    smallest = instants.groupBy(key, "_parent").agg(*_combined({"_at": F.min, **combiners})).drop("_parent")
-    cells = _in_cells(smallest, _LEVELS[1:]).groupBy(key, "_parent", "_cell").agg(*_combined(combiners))
+    bounded = spans.withColumns({"_from": F.coalesce(start, F.expr(_LONG_AGO)), "_to": F.coalesce(end, F.expr(_NEVER))})
+    bounds = bounded.select(key, F.explode(F.array("_from", "_to")).alias(time)).distinct()
+    slots = checkpointed(_slots(bounds, points, points if outline is None else outline, combiners))
+    sizes = range(0, (slots.agg(F.max("_slot")).first()[0] or 1).bit_length(), _BLOCK_BITS)
 
-    bounded = spans.withColumns(
-        {
-            "_from": F.coalesce(epoch_micros(start), F.lit(-_FOREVER)),
-            "_to": F.coalesce(epoch_micros(end), F.lit(_FOREVER)),
-        }
-    )
+    for bound in ("_from", "_to"):
+        bounded = bounded.join(slots.selectExpr(key, f"{time} AS {bound}", f"_slot AS {bound}_slot"), [key, bound], "left")
+    tiles = bounded.withColumn("_block", F.explode_outer(_tiling("_from_slot", "_to_slot", sizes)))
 
-    def tiles(children: DataFrame, levels: Levels, how: str) -> DataFrame:
-        ends = bounded.withColumn("_end", F.explode_outer(_partly_covered_cells(levels))).alias("span")
-        fits = F.expr(f"span.{key} = child.{key} AND _end.parent = _parent AND _cell >= _end.first AND _cell < _end.stop")
-        joined = ends.join(children.alias("child").hint("merge"), fits, how)
-        return joined.select(*[f"span.{column}" for column in spans.columns], *combiners)
+    containing = F.array(*[F.expr(_block_id(f"shiftright(_slot, {bits})", bits)) for bits in sizes])
+    blocks = slots.withColumn("_block", F.explode(containing)).groupBy(key, "_block").agg(*_combined(combiners))
+    return tiles.join(blocks.hint("merge"), [key, "_block"], "left").groupBy(spans.columns).agg(*_combined(combiners))
 
-    tiled = tiles(instants, _LEVELS[:1], "left").union(tiles(cells, _LEVELS[1:], "inner"))
-    return tiled.groupBy(*spans.columns).agg(*_combined(combiners))
 
+def _slots(bounds: DataFrame, points: DataFrame, outline: DataFrame, combiners: Combiners) -> DataFrame:
+    """Number each key's bounds in order, and give each the aggregates of the points up to the next bound."""
+    key, time = bounds.columns
 
-def _partly_covered_cells(levels: Levels) -> Column:
-    """The cells that hold an end of a span, each with the range of its children that fit into the span."""
+    def timeline(rows: DataFrame) -> DataFrame:
+        marked = bounds.withColumn("_is_point", F.lit(0))
+        return marked.unionByName(rows.withColumn("_is_point", F.lit(1)), allowMissingColumns=True).dropna(subset=[key, time])
 
-    def first(bits: int) -> str:
-        return f"-shiftright(-_from, {bits})"
+    series = Series.measure(timeline(outline.select(key, time)), [key], [time, "_is_point"])
+    events = timeline(points.select(key, time, *combiners)).withColumn("_is_bound", 1 - F.col("_is_point"))
+    counted = series.accumulate(events, F.sum, "_is_bound", "_bounds_before")
+    slot = (F.zeroifnull("_bounds_before") + F.col("_is_bound")).alias("_slot")
+    return counted.groupBy(key, slot).agg(F.min(time).alias(time), *_combined(combiners))
 
-    def stop(bits: int) -> str:
-        return f"shiftright(_to, {bits})"
 
-    cells = [
-        f"struct({_cell_id(end, outer)} AS parent, {first(bits)} AS first, {stop(bits)} AS stop, "
-        f"shiftright({end}, {outer}) BETWEEN {first(outer)} AND {stop(outer)} - 1 AS fits)"
-        for bits, outer in levels
-        for end in ("_from", "_to")
-    ]
-    return F.expr(f"array_distinct(filter(array({', '.join(cells)}), c -> c.first < c.stop AND NOT c.fits))")
+def _tiling(first_slot: str, stop_slot: str, sizes: Sequence[int]) -> Column:
+    """The blocks that fit into a range of slots but are not part of a larger block that fits too."""
 
+    def run(first: str, stop: str, bits: int) -> str:
+        return f"if({first} < {stop}, sequence({_block_id(first, bits)}, {_block_id(stop, bits)} - 64, 64L), array())"
 
-def _in_cells(rows: DataFrame, levels: Levels) -> DataFrame:
-    """A copy of each row per level, with the number of its cell and the id of the larger cell around that."""
-    cells = [f"shiftright(_at, {bits}), {_cell_id('_at', outer)}" for bits, outer in levels]
-    return rows.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (_cell, _parent)")
+    runs = []
+    for bits in sizes:
+        first, stop = f"-shiftright(-{first_slot}, {bits})", f"shiftright({stop_slot}, {bits})"
+        larger_first = f"least({stop}, shiftleft(-shiftright(-({first}), {_BLOCK_BITS}), {_BLOCK_BITS}))"
+        larger_stop = f"greatest({larger_first}, shiftleft(shiftright({stop}, {_BLOCK_BITS}), {_BLOCK_BITS}))"
+        runs += [run(first, larger_first, bits), run(larger_stop, stop, bits)]
+    return F.expr(f"concat({', '.join(runs)})")
 
 
-def _cell_id(micros: str, bits: int) -> str:
-    """One number for a cell's size and place."""
-    return f"shiftright({micros}, {bits}) * 64 + {bits}"
+def _block_id(index: str, bits: int) -> str:
+    """One number for a block's place and its size, 2**bits."""
+    return f"({index}) * 64 + {bits}"
 
 
 def _combined(combiners: Combiners) -> list[Column]:

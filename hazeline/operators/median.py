@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.sources.folders import checkpointed
+
 
 def exact_summary(rows: DataFrame, keys: Sequence[str], value: str, band_width: int = 100) -> DataFrame:
     """Per group of non-null ``keys``: ``count``, ``mean``, ``median`` and ``max`` of the non-null values.
@@ -15,8 +17,7 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str, band_width:
     bounds both the bands of a group and the values of a band by about a million.
     """
     tallies = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    # A band that could be null would get a filter on one side of the join, and the rows would be tallied twice.
-    tallies = tallies.withColumn("_band", F.coalesce(F.floor(F.col(value).cast("double") / band_width), F.lit(0)))
+    tallies = checkpointed(tallies).withColumn("_band", F.floor(F.col(value).cast("double") / band_width))
 
     group = Window.partitionBy(*keys)
     bands = (

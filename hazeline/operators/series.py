@@ -10,6 +10,8 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,8 +54,9 @@ class Series:
             return whole
 
         pieces = min(3 * total // limit, _MAX_PIECES)
-        places = rows.select(whole._place(rows)).sample(min(pieces * _PLACES_PER_PIECE / total, 1.0), seed=1)
-        cuts = sorted({tuple(place) for (place,) in places.collect()})[::_PLACES_PER_PIECE]
+        sampled = rows.select(*keys, *order).sample(min(pieces * _PLACES_PER_PIECE / total, 1.0), seed=1)
+        places = sampled.select(_as_integers(rows, sampled.columns)).collect()
+        cuts = sorted(set(map(tuple, places)))[::_PLACES_PER_PIECE]
         cuts_of_key = Counter(cut[: len(keys)] for cut in cuts)
         return replace(whole, cuts=tuple(cut for cut in cuts if cuts_of_key[cut[: len(keys)]] > 1))
 
@@ -68,17 +71,21 @@ class Series:
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def in_pieces(self, rows: DataFrame) -> DataFrame:
-        """Label rows with their piece, if there are cuts: the number of cuts at or before the row."""
+        """Label rows with their piece, if there are cuts: in a series that is cut, the number of cuts up to the row."""
         if not self.cuts:
             return rows
-        cuts, place = self._cut_list(), F.col("_place")
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
         strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
 
-        def bisect(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + stride - 1) <= place, stride).otherwise(0)
+        def bisect(place: Column) -> Column:
+            def step(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-        placed = rows.withColumn("_place", self._place(rows))
-        return placed.withColumn(PIECE, F.aggregate(strides, F.lit(0), bisect)).drop("_place")
+            return F.aggregate(strides, F.lit(0), step)
+
+        # As a lambda's argument the row's place is worked out once, not at every step of the search.
+        piece = F.transform(F.array(F.array(_as_integers(rows, [*self.keys, *self.order]))), bisect)[0]
+        return rows.withColumn(PIECE, F.when(self._is_cut(rows), piece).otherwise(0))
 
     def look_back(
         self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -88,20 +95,18 @@ class Series:
         if not self.cuts:
             return rows.withColumns(added)
         pieces = self.in_pieces(rows)
-        borrowed = self._lead_ins(pieces, depth).withColumn("_borrowed", F.lit(True))
-        padded = pieces.unionByName(borrowed, allowMissingColumns=True)
-        return padded.withColumns(added).where(F.col("_borrowed").isNull()).drop("_borrowed", PIECE)
+        return _with_borrowed_rows(pieces, self._lead_ins(pieces, depth), added)
 
-    def max_before(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the column ``name``: the greatest ``value`` among all preceding rows of the series."""
-        within_piece = F.max(value).over(self._window().rowsBetween(Window.unboundedPreceding, -1))
+    def accumulate(self, rows: DataFrame, combine: Callable[[str], Column], value: str, name: str) -> DataFrame:
+        """Add the column ``name``: ``value`` combined, as by sum or max, over all preceding rows of the series."""
+        added = {name: combine(value).over(self._window().rowsBetween(Window.unboundedPreceding, -1))}
         if not self.cuts:
-            return rows.withColumn(name, within_piece)
+            return rows.withColumns(added)
         pieces = self.in_pieces(rows)
-        peaks = pieces.groupBy(*self.piece_keys).agg(F.max(value).alias("_peak"))
-        carried = peaks.withColumn("_peak", F.max("_peak").over(self.earlier_pieces()))
-        joined = pieces.join(carried, self.piece_keys)
-        return joined.withColumn(name, F.greatest("_peak", within_piece)).drop("_peak", PIECE)
+        totals = self._of_cut_series(pieces).groupBy(*self.piece_keys).agg(combine(value).alias(value))
+        # One row per piece stands for all earlier pieces. Its order columns are null, so it comes first.
+        carried = totals.withColumn(value, combine(value).over(self.earlier_pieces()))
+        return _with_borrowed_rows(pieces, carried, added)
 
     def _lead_ins(self, pieces: DataFrame, depth: int) -> DataFrame:
         """Copies of the ``depth`` rows before each piece, labelled with that piece.
@@ -109,28 +114,20 @@ class Series:
         A row is copied to every piece that begins within ``depth`` rows after it, so a short piece
         passes on the rows of earlier ones.
         """
-        cuts, key = self._cut_list(), self._place(pieces, self.keys)
-        below, above = (F.slice(F.get(cuts, F.col(PIECE) + step), 1, len(self.keys)) for step in (-1, 0))
-        tails = last_rows(pieces.where((key == below) | (key == above)), self.piece_keys, self.order, depth)
+        tails = last_rows(self._of_cut_series(pieces), self.piece_keys, self.order, depth)
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, depth)
         routed = tails.withColumn("_takers", F.array_remove(F.collect_set(PIECE).over(ahead), F.col(PIECE)))
         return routed.withColumn(PIECE, F.explode("_takers")).drop("_takers")
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.piece_keys).orderBy(*self.order)
+    def _of_cut_series(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_cut(rows))
 
-    def _cut_list(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+    def _is_cut(self, rows: DataFrame) -> Column:
+        keys = _as_integers(rows, self.keys)
+        return reduce(and_, [key.isin({cut[index] for cut in self.cuts}) for index, key in enumerate(keys)])
 
-    def _place(self, rows: DataFrame, columns: Sequence[str] = ()) -> Column:
-        """The given columns, by default keys and order, as a list of integers that sorts as they do."""
-        types = dict(rows.dtypes)
-        return F.array(
-            *[
-                epoch_micros(column) if types[column] == "timestamp_ntz" else F.col(column).cast("bigint")
-                for column in columns or (*self.keys, *self.order)
-            ]
-        )
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.piece_keys).orderBy(*self.order)
 
 
 def city_series(hours: DataFrame) -> Series:
@@ -155,3 +152,14 @@ def look_back_by_clock(
     padded = rows.withColumn("_clock", clock).withColumn(PIECE, F.explode(F.sequence(own, last)))
     window = Window.partitionBy(*keys, PIECE).orderBy("_clock")
     return padded.withColumns(dict(columns(window))).where(F.col(PIECE) == own).drop("_clock", PIECE)
+
+
+def _as_integers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    types = dict(rows.dtypes)
+    return [epoch_micros(name) if types[name] == "timestamp_ntz" else F.col(name).cast("bigint") for name in columns]
+
+
+def _with_borrowed_rows(pieces: DataFrame, borrowed: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """Evaluate window columns with some extra rows in each piece, and drop those rows again."""
+    padded = pieces.unionByName(borrowed.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)
+    return padded.withColumns(added).where(F.isnull("_borrowed")).drop("_borrowed", PIECE)

@@ -36,8 +36,8 @@ def test_series_results_do_not_depend_on_the_cuts(spark, rows, cuts, depth):
     expected = []
     for key, step in sorted(rows):
         earlier = sorted(other for owner, other in rows if owner == key and other < step)
-        expected.append((key, step, earlier[-depth:], max((other * 7 % 11 for other in earlier), default=None)))
-    assert values(series.max_before(looked, "value", "peak"), "key", "step", "seen", "peak") == expected
+        expected.append((key, step, earlier[-depth:], sum(other * 7 % 11 for other in earlier) if earlier else None))
+    assert values(series.accumulate(looked, F.sum, "value", "total"), "key", "step", "seen", "total") == expected
 
 
 def test_only_a_long_series_is_cut_and_its_pieces_are_even(spark):
@@ -77,14 +77,14 @@ def test_a_null_is_the_least_for_last_rows(spark):
     assert values(last_rows(rows, ["key"], ["version"]), "key", "version") == [(1, -5), (2, None)]
 
 
-def test_spans_of_any_length_sum_exactly_their_points(spark):
+def test_spans_of_any_length_sum_exactly_their_points(spark, short_pieces):
     random = Random(2)
 
     def moment():
-        return hour(random.choice([1e-9, 1, 50, 5_000, 400_000]) * random.randint(-9, 9))
+        return hour(random.choice([1e-9, 1, 50, 5_000, 40_000]) * random.randint(-99, 99))
 
     points = [(random.choice([1, 1, 1, 2]), moment(), random.randint(-99, 99)) for _ in range(600)]
-    bound = [None, *(moment() for _ in range(40))]
+    bound = [None, *(moment() for _ in range(900))] + [None] * 50
     spans = [(n, random.choice([1, 1, 2, 3, None]), random.choice(bound), random.choice(bound)) for n in range(400)]
     summed = aggregate_within_spans(
         spark.createDataFrame(spans, "id int, key int, start timestamp_ntz, end timestamp_ntz"),
