@@ -1,4 +1,4 @@
-"""Judging the baseline forecast, extending it, and trying exponential smoothing against it."""
+"""Evaluating the baseline forecast, extending it, and trying exponential smoothing against it."""
 
 from collections.abc import Sequence
 

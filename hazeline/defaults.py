@@ -6,7 +6,7 @@ from datetime import datetime
 STORED_AS_OF = datetime(2025, 11, 1, 12)
 DELIVERED_AS_OF = datetime(2025, 11, 3, 12)
 
-# Models are fitted on hours before this time and judged on the rest.
+# Models are fitted on hours before this time and evaluated on the rest.
 HOLD_OUT_FROM = datetime(2025, 11, 1)
 
 # The city that single-city reports show unless told otherwise.

@@ -19,7 +19,7 @@ CALL_KEY = ("run_id", "source", "city_id")
 
 
 def inspect_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Read each body once and note all that is needed to judge its run.
+    """Read each body once and note all that is needed to validate its run.
 
     Adds ``city_name``; ``is_served``, whether the feed is meant to be polled for the city; ``is_good``,
     whether the attempt can be its call's answer; ``problem``, why it cannot be loaded, else null;

@@ -1,6 +1,6 @@
 """Loading landed feed responses into a warehouse.
 
-All runs are judged before anything is written, and every write can be repeated without effect. So a
+All runs are validated before anything is written, and every write can be repeated without effect. So a
 load that stopped anywhere is completed by running it again.
 """
 
@@ -12,7 +12,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.ingest import answers as judge
+from hazeline.ingest.answers import (
+    CALL_KEY,
+    deciding_responses,
+    feed_outcomes,
+    inspect_responses,
+    loaded_answers,
+    refused_calls,
+)
 from hazeline.ingest.flatten import flatten
 from hazeline.ingest.request_log import append_to_log
 from hazeline.ingest.upsert import INCOMING, upsert
@@ -40,7 +47,7 @@ LAST_LOAD_OUTCOMES = Table(
 LAST_LOAD_REFUSALS = Table(
     "last_load_refusals",
     {
-        **tables.FEED_RESPONSES.types_of(*judge.CALL_KEY, "response_id", "attempt", "status_code"),
+        **tables.FEED_RESPONSES.types_of(*CALL_KEY, "response_id", "attempt", "status_code"),
         "problem": "string",
     },
 )
@@ -67,8 +74,8 @@ def load_responses(
     """
     with scratch_space(warehouse.spark) as scratch:
         calls = scratch.save(calls_of(responses, warehouse.read(tables.CITIES), feeds))
-        outcomes = warehouse.replace(LAST_LOAD_OUTCOMES, judge.feed_outcomes(calls, feeds))
-        answers = judge.loaded_answers(calls, outcomes)
+        outcomes = warehouse.replace(LAST_LOAD_OUTCOMES, feed_outcomes(calls, feeds))
+        answers = loaded_answers(calls, outcomes)
 
         writes = [partial(_upsert_answers, warehouse, feed, answers) for feed in feeds]
         if any(feed.is_hourly for feed in feeds):
@@ -84,7 +91,7 @@ def calls_of(responses: DataFrame, cities: DataFrame, feeds: Sequence[Feed] = FE
     """The deciding response of each call, leaving out the feeds that are not asked for."""
     others = [feed.source for feed in FEEDS if feed not in feeds]
     wanted = responses.where(~F.col("source").isin(others))
-    return judge.deciding_responses(judge.inspect_responses(wanted, cities))
+    return deciding_responses(inspect_responses(wanted, cities))
 
 
 def write_order(feed: Feed) -> list[str]:
@@ -96,7 +103,7 @@ def write_order(feed: Feed) -> list[str]:
 def answer_rows(answers: DataFrame, feed: Feed) -> DataFrame:
     """The rows that answers give for a feed's table, with ``response_id`` and the write order."""
     own = answers.where(F.col("source") == feed.source)
-    kept = [*judge.CALL_KEY, "city_name", "response_id", "response_json", "run_at AS ingested_at"]
+    kept = [*CALL_KEY, "city_name", "response_id", "response_json", "run_at AS ingested_at"]
     return flatten(own.selectExpr(*kept), feed)
 
 
@@ -132,7 +139,7 @@ def _upsert_answers(warehouse: Warehouse, feed: Feed, answers: DataFrame) -> Non
 
 
 def _report(warehouse: Warehouse, calls: DataFrame, outcomes: DataFrame) -> LoadReport:
-    refused = warehouse.replace(LAST_LOAD_REFUSALS, judge.refused_calls(calls, outcomes))
+    refused = warehouse.replace(LAST_LOAD_REFUSALS, refused_calls(calls, outcomes))
     failed_runs, skipped_calls = outcomes.selectExpr(
         "count_if(outcome = 'failed')", "coalesce(sum(bad_calls) FILTER (WHERE outcome = 'loaded'), 0)"
     ).first()

@@ -102,13 +102,13 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many answers and rows a load processes for each feed and city. Nothing is loaded."""
-    calls = _judged_calls(spark, data_dir)
+    calls = _inspected_calls(spark, data_dir)
     return answers.rows_per_city(answers.loaded_answers(calls, answers.feed_outcomes(calls)))
 
 
 def refused_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that would fail a run or be skipped, each with its reason. Nothing is loaded."""
-    calls = _judged_calls(spark, data_dir)
+    calls = _inspected_calls(spark, data_dir)
     return answers.refused_calls(calls, answers.feed_outcomes(calls))
 
 
@@ -147,7 +147,7 @@ def _load_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return warehouse.read(feed.table)
 
 
-def _judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls without their bodies, kept so that judging runs and calls parses each body only once."""
+def _inspected_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls without their bodies, kept so that each body is parsed only once."""
     calls = load.calls_of(read_table(spark, data_dir, FEED_RESPONSES), read_table(spark, data_dir, CITIES))
     return checkpointed(calls.drop("request_url", "response_json", "days"))

@@ -9,7 +9,7 @@ tallies AS (
     FROM steps LEFT JOIN (${served_calls}) USING (run_id, source)
     GROUP BY run_id, source, step
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN step > min(step) FILTER (fails) OVER (PARTITION BY run_id) THEN 'skipped'
         WHEN fails THEN 'failed'
@@ -23,4 +23,4 @@ SELECT
     if(outcome = 'skipped', 0, bad) AS bad_calls,
     if(outcome = 'loaded', given, 0) AS rows_processed,
     if(outcome = 'loaded' AND step < 3, made, 0) AS requests_logged
-FROM judged
+FROM decided

@@ -22,7 +22,7 @@ def daily_shapes(air: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(aqi).cast("double"), F.count(aqi))
 
     aqi, span = F.col("us_aqi"), F.floor(F.hour("observation_time") / 6)
-    ratios = [F.try_divide(mean(F.when(span == index, aqi)), mean(aqi)).alias(name) for index, name in enumerate(RATIOS)]
+    ratios = [F.try_divide(mean(F.when(span == n, aqi)), mean(aqi)).alias(name) for n, name in enumerate(RATIOS)]
     shapes = readings(air).groupBy("city_id").agg(mean(aqi).alias("overall"), *ratios)
     return shapes.where("overall > 0").drop("overall").dropna()
 

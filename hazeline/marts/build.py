@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hazeline.marts import alerts, risk, rolling, volume
+from hazeline.marts import risk, rolling, volume
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.tables import (
     ANOMALIES,

@@ -1,25 +1,23 @@
 """Bringing written marts up to date after a delivery, with the result of a full rebuild.
 
-A revised hour changes its own row and the statistics of the readings after it, never a row before it.
-So only the touched cities are recomputed, each from its earliest revised hour on, and only the weeks
-that hold such hours are rewritten.
+A revised hour changes its own row and the statistics of the next readings of its city, however far apart
+those lie. So only these days of the touched cities are recomputed, and only their weeks are rewritten.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.marts import risk, rolling
 from hazeline.marts.build import write_marts
-from hazeline.marts.live import LiveMarts
 from hazeline.marts.tables import ANOMALIES, BI_TRENDS, FORECAST, HOURLY_RISK, LATEST_RISK, MARTS
 from hazeline.session import run_together
 from hazeline.sources.folders import Scratch, scratch_space
 from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, WEATHER_HOURLY, Table
-from hazeline.sources.warehouse import Warehouse, week_of
+from hazeline.sources.warehouse import Warehouse, weeks_of
 
 # The longest history that any mart looks back on, in readings.
 _HISTORY = max(rolling.ANOMALY_LOOKBACK, rolling.LONG_AVERAGE)
@@ -27,48 +25,52 @@ _HISTORY = max(rolling.ANOMALY_LOOKBACK, rolling.LONG_AVERAGE)
 
 @dataclass(frozen=True)
 class Revision:
-    """The part of each city's series that a delivery puts out of date."""
+    """The days of each city that a delivery puts out of date, and those needed to recompute them."""
 
     warehouse: Warehouse
-    #: Per touched city: ``stale_from``, its earliest revised hour, and ``needed_from``, where the
-    #: history of that hour begins.
-    bounds: DataFrame
-    stale_weeks: Collection[str]
+    #: ``city_id``, ``day`` and ``is_stale`` of every needed day.
+    days: DataFrame
     needed_weeks: Collection[str]
+    stale_weeks: Collection[str]
 
     @classmethod
     def of(cls, warehouse: Warehouse, revised_hours: DataFrame, scratch: Scratch) -> "Revision":
         """Work out the reach of revised city hours that are already merged into the raw tables.
 
-        A history counts readings, so no fixed span of time is sure to hold it. Its start is looked up
-        in three narrow columns of the air-quality table.
+        A history counts readings, so no fixed span of time is sure to hold it, and distances between
+        days are measured in readings too. A day is stale if it is revised or closely follows a revised
+        one. It is needed if it is stale, or closely precedes a stale day or the end of the series.
         """
-        time, air = F.col("observation_time"), LiveMarts(warehouse.read).air
-        touched = revised_hours.groupBy("city_id").agg(F.min(time).alias("stale_from"))
-        touched = scratch.save(touched.dropna())
-        earlier = air.join(touched, "city_id").where(time < F.col("stale_from"))
-        starts = risk.newest_readings(earlier, _HISTORY).groupBy("city_id").agg(F.min(time).alias("start"))
-        bounds = scratch.save(
-            touched.join(starts, "city_id", "left").select(
-                "city_id", "stale_from", F.coalesce("start", "stale_from").alias("needed_from")
-            )
+        revised = revised_hours.groupBy("city_id", _day()).agg(F.lit(0).alias("readings"), F.lit(True).alias("revised"))
+        counts = warehouse.read(AIR_QUALITY_HOURLY).groupBy("city_id", _day()).agg(F.count("us_aqi").alias("readings"))
+        days = (
+            revised.unionByName(counts.join(revised, "city_id", "left_semi"), allowMissingColumns=True)
+            .groupBy("city_id", "day")
+            .agg(F.sum("readings").alias("readings"), F.max("revised").alias("revised"))
+        )
+
+        forwards, backwards = (Window.partitionBy("city_id").orderBy(by) for by in (F.asc("day"), F.desc("day")))
+        start, end = F.col("end") - F.col("readings"), F.col("end")
+        last_revised_end = F.max(F.when(F.col("revised"), end)).over(forwards)
+        next_stale_start = F.min(F.when(F.col("is_stale"), start)).over(backwards)
+        marked = (
+            days.withColumn("end", F.sum("readings").over(forwards))
+            .withColumn("is_stale", start - last_revised_end < _HISTORY)
+            .withColumn("is_needed", F.coalesce(next_stale_start, F.max(end).over(backwards)) - end < _HISTORY)
         )
-        needed = air.join(bounds, "city_id").where(time >= F.col("needed_from"))
-        weeks = needed.groupBy(week_of(time)).agg(F.max(time >= F.col("stale_from"))).collect()
-        return cls(warehouse, bounds, {week for week, stale in weeks if stale}, {week for week, _ in weeks})
+        needed = scratch.save(marked.where("is_needed").select("city_id", "day", "is_stale"))
+        return cls(warehouse, needed, weeks_of(needed, "day"), weeks_of(needed.where("is_stale"), "day"))
 
     def needed(self, table: Table) -> DataFrame:
-        """The rows of an hourly table from which the stale part can be recomputed."""
-        rows = self.warehouse.read(table, self.needed_weeks)
-        return rows.join(self.bounds, "city_id").where("observation_time >= needed_from").select(rows.columns)
+        """The rows of an hourly table from which the stale days can be recomputed."""
+        return _by_day(self.warehouse.read(table, self.needed_weeks), self.days, "left_semi")
 
     def apply(self, table: Table, recomputed: DataFrame) -> None:
-        """Replace the stale rows of an hourly table by those among ``recomputed``."""
-        fresh = recomputed.join(self.bounds, "city_id").where("observation_time >= stale_from")
+        """Replace the stale days of an hourly table by those in ``recomputed``."""
+        stale = self.days.where("is_stale")
 
         def swap(stored: DataFrame) -> DataFrame:
-            bounded = stored.join(self.bounds, "city_id", "left")
-            return bounded.where("stale_from IS NULL OR observation_time < stale_from").unionByName(fresh)
+            return _by_day(stored, stale, "left_anti").unionByName(_by_day(recomputed, stale, "left_semi"))
 
         self.warehouse.rewrite(table, lambda: self.stale_weeks, swap)
 
@@ -90,7 +92,7 @@ def refresh_marts(
         scored = scratch.save(risk.city_hourly_risk(air, weather, warehouse.read(CITIES)))
 
         def refresh_latest() -> None:
-            untouched = warehouse.read(LATEST_RISK).join(revision.bounds, "city_id", "left_anti")
+            untouched = warehouse.read(LATEST_RISK).join(revision.days, "city_id", "left_anti")
             warehouse.replace(LATEST_RISK, scratch.save(untouched.unionByName(risk.latest_city_risk(scored))))
 
         in_part = {
@@ -102,3 +104,11 @@ def refresh_marts(
         }
         run_together(warehouse.spark, *[in_part[mart] for mart in marts if mart in in_part])
     write_marts(warehouse, as_of, [mart for mart in marts if mart not in in_part])
+
+
+def _day() -> Column:
+    return F.to_date("observation_time").alias("day")
+
+
+def _by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return hours.select("*", _day()).join(days, ["city_id", "day"], how).drop("day")

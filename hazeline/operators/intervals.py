@@ -56,7 +56,8 @@ def aggregate_within_spans(
     sizes = range(0, (slots.agg(F.max("_slot")).first()[0] or 1).bit_length(), _BLOCK_BITS)
 
     for bound in ("_from", "_to"):
-        bounded = bounded.join(slots.selectExpr(key, f"{time} AS {bound}", f"_slot AS {bound}_slot"), [key, bound], "left")
+        numbers = slots.selectExpr(key, f"{time} AS {bound}", f"_slot AS {bound}_slot")
+        bounded = bounded.join(numbers, [key, bound], "left")
     tiles = bounded.withColumn("_block", F.explode_outer(_tiling("_from_slot", "_to_slot", sizes)))
 
     containing = F.array(*[F.expr(_block_id(f"shiftright(_slot, {bits})", bits)) for bits in sizes])
@@ -69,8 +70,8 @@ def _slots(bounds: DataFrame, points: DataFrame, outline: DataFrame, combiners:
     key, time = bounds.columns
 
     def timeline(rows: DataFrame) -> DataFrame:
-        marked = bounds.withColumn("_is_point", F.lit(0))
-        return marked.unionByName(rows.withColumn("_is_point", F.lit(1)), allowMissingColumns=True).dropna(subset=[key, time])
+        marks, rest = bounds.withColumn("_is_point", F.lit(0)), rows.withColumn("_is_point", F.lit(1))
+        return marks.unionByName(rest, allowMissingColumns=True).dropna(subset=[key, time])
 
     series = Series.measure(timeline(outline.select(key, time)), [key], [time, "_is_point"])
     events = timeline(points.select(key, time, *combiners)).withColumn("_is_bound", 1 - F.col("_is_point"))

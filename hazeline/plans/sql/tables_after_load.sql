@@ -1,3 +1,4 @@
+-- Part of a WITH clause that hides the stored tables behind their state after a load.
 answers AS (${loaded_answers}),
 weather_hourly AS (${weather_after_load}),
 air_quality_hourly AS (${air_quality_after_load}),

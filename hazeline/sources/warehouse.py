@@ -19,6 +19,7 @@ WEEK = "week"
 _NO_WEEK = "1970-01-01"
 # A task writes one file per week it holds. Rows of more weeks than this are first gathered by week.
 _MAX_FILES_PER_TASK = 3
+_PARTS_PER_WEEK = 8
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -32,13 +33,14 @@ def read_table(spark: SparkSession, folder: str, table: Table, lineage: bool = F
 
 
 def week_of(time: Column) -> Column:
-    """The partition for a time: the date of its week's Monday, as text."""
-    return F.coalesce(F.trunc(time.cast("date"), "week").cast("string"), F.lit(_NO_WEEK))
+    """The partition for a time: the date of its week's Monday."""
+    return F.coalesce(F.trunc(time.cast("date"), "week"), F.lit(_NO_WEEK).cast("date"))
 
 
 def weeks_of(rows: DataFrame, time: str) -> set[str]:
-    """The weeks in which rows fall. The calendar bounds their number."""
-    return {week for (week,) in rows.select(week_of(F.col(time))).distinct().collect()}
+    """The weeks in which rows fall, as text. The calendar bounds their number."""
+    weeks = rows.select(week_of(F.col(time))).distinct()
+    return {week for (week,) in weeks.select(weeks[0].cast("string")).collect()}
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Warehouse:
             return _scan(self.spark, table, lineage, *paths)
         if self.origin and self._is_written(self.origin, table):
             rows = read_table(self.spark, self.origin, table, lineage)
-            return rows if weeks is None else rows.where(week_of(F.col(table.partitioned_on)).isin(*weeks))
+            return rows if weeks is None else rows.where(_in_weeks(table, weeks))
         return _scan(self.spark, table, lineage)
 
     def create(self, table: Table) -> None:
@@ -138,6 +140,10 @@ class Warehouse:
         _scan(self.spark, table, True).write.parquet(folder, mode="overwrite")
 
 
+def _in_weeks(table: Table, weeks: Collection[str]) -> Column:
+    return week_of(F.col(table.partitioned_on)).isin([F.lit(week).cast("date") for week in weeks])
+
+
 def _scan(spark: SparkSession, table: Table, lineage: bool, *paths: str) -> DataFrame:
     types = table.stored_types if lineage else table.types
     if not paths:
@@ -164,9 +170,10 @@ def _writer(table: Table, rows: DataFrame, weeks: Collection[str] | None = None)
     week = week_of(F.col(table.partitioned_on))
     if weeks:
         stray = F.raise_error(f"a row of {table.name} falls outside the weeks being rewritten")
-        week = F.when(week.isin(*weeks), week).otherwise(stray)
+        week = F.when(_in_weeks(table, weeks), week).otherwise(stray)
     rows = rows.withColumn(WEEK, week)
     if not weeks or len(weeks) > _MAX_FILES_PER_TASK:
-        # Unlike a repartition, a rebalance spreads one large week over many tasks.
-        rows = rows.hint("rebalance", WEEK)
+        # The current week holds most rows. It starts as several parts, and a rebalance splits those that are large.
+        part = F.pmod(F.xxhash64(*table.key), F.lit(_PARTS_PER_WEEK))
+        rows = rows.withColumn("_part", part).hint("rebalance", WEEK, "_part").drop("_part")
     return rows.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)

@@ -1,7 +1,7 @@
 """Loading landed feed responses continuously, with the same end state as the batch load.
 
 A run's responses can be spread over any batches, and no marker says that a run is complete. So a run is
-loaded as soon as it looks good, and judged again whenever more of it arrives: a late failure takes its
+loaded as soon as it looks good, and validated again whenever more of it arrives: a late failure takes its
 rows back, and a late retry brings them in. To make that possible the stream keeps three kinds of table:
 
 * the responses received, with what inspection found in them;
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.ingest import answers as judge
+from hazeline.ingest.answers import deciding_responses, feed_outcomes, inspect_responses, loaded_answers, usable
 from hazeline.ingest.load import answer_rows, weeks_covered, write_order
 from hazeline.ingest.request_log import append_to_log
 from hazeline.ingest.upsert import replace_keys
@@ -59,10 +59,10 @@ def apply_responses(warehouse: Warehouse, batch: DataFrame) -> None:
     """Bring the warehouse to the state that a batch load of all responses so far would leave."""
     spark = warehouse.spark
     with scratch_space(spark) as scratch:
-        arrived = scratch.save(judge.inspect_responses(_without_copies(batch), warehouse.read(CITIES)))
+        arrived = scratch.save(inspect_responses(_without_copies(batch), warehouse.read(CITIES)))
         runs = arrived.select("run_id").distinct()
-        additions = [partial(_add_candidates, warehouse, feed, judge.usable(arrived), scratch) for feed in FEEDS]
-        responses, *_ = run_together(spark, partial(_judge_again, warehouse, arrived, runs), *additions)
+        additions = [partial(_add_candidates, warehouse, feed, usable(arrived), scratch) for feed in FEEDS]
+        responses, *_ = run_together(spark, partial(_revalidate, warehouse, arrived, runs), *additions)
 
         settlements = [partial(_settle_table, warehouse, feed, responses, runs) for feed in FEEDS]
         run_together(spark, partial(_settle_log, warehouse, responses), *settlements)
@@ -79,14 +79,16 @@ def _candidates(feed: Feed) -> Table:
     return Table(f"stream_candidate_{table.name}", {**table.types, **origin}, table.key, table.partitioned_on)
 
 
-def _judge_again(warehouse: Warehouse, arrived: DataFrame, runs: DataFrame) -> DataFrame:
+def _revalidate(warehouse: Warehouse, arrived: DataFrame, runs: DataFrame) -> DataFrame:
     """Record the arrivals and decide anew which answers of their runs count; returns the usable ones."""
     warehouse.append(_RECEIVED, arrived)
-    responses = warehouse.read(_RECEIVED).join(runs, "run_id", "left_semi")
-    calls = judge.deciding_responses(responses)
-    loaded = judge.loaded_answers(calls, judge.feed_outcomes(calls)).select(_LOADED.columns)
+    # Unlike the join, a range of ids lets the scan skip the files of earlier runs.
+    in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
+    responses = warehouse.read(_RECEIVED).where(in_range).join(runs, "run_id", "left_semi")
+    calls = deciding_responses(responses)
+    loaded = loaded_answers(calls, feed_outcomes(calls)).select(_LOADED.columns)
     replace_keys(warehouse, _LOADED, runs, loaded, partial(weeks_of, responses, "run_at"))
-    return judge.usable(responses)
+    return usable(responses)
 
 
 def _add_candidates(warehouse: Warehouse, feed: Feed, responses: DataFrame, scratch: Scratch) -> None:

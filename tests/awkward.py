@@ -99,7 +99,8 @@ def _delivery(random: Random, make_row, size: int, *keys: str) -> list[dict]:
 
 
 def _city_list(random: Random) -> list[dict]:
-    entries = [random.choice([*CITIES, city(0, "New"), city(0, "new"), city(0, "New", state_region="")]) for _ in range(40)]
+    places = [*CITIES, city(0, "New"), city(0, "new"), city(0, "New", state_region="")]
+    entries = [random.choice(places) for _ in range(40)]
     gaps = [{}] * 8 + [{"timezone": None}, {"city_name": None}]
     return [{**row, **random.choice(gaps), "entry_id": 50 - n, "latitude": n} for n, row in enumerate(entries)]
 
@@ -150,6 +151,7 @@ def _responses(random: Random) -> list[dict]:
         for city_id in {1, *random.sample(_CITY_IDS, 3)}:
             for source in ("weather", "air_quality", "alerts"):
                 for attempt in random.choice([[1], [1], [1, 1], [2, 1], [1, 2, 3, 4]]):
-                    fields = {"attempt": attempt, "status_code": random.choice([200] * 20 + [304, 429, None])}
-                    rows.append(response(next(ids), run_id, source, city_id, _body(random, source), run_at=run_at, **fields))
+                    status = random.choice([200] * 20 + [304, 429, None])
+                    fields = {"run_at": run_at, "attempt": attempt, "status_code": status}
+                    rows.append(response(next(ids), run_id, source, city_id, _body(random, source), **fields))
     return rows + random.choices(rows, k=15)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hazeline.marts import alerts, risk, rolling
 from hazeline.marts.build import build_marts, register_models
-from hazeline.marts.refresh import refresh_marts
+from hazeline.marts.refresh import Revision, refresh_marts
 from hazeline.marts.tables import HOURLY_RISK, MARTS
 from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
+from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import CITIES, WEATHER_ALERTS
 from hazeline.sources.warehouse import Warehouse
 from tests.support import air, assert_same_rows, city, frame, hour, update, values, weather, write_tables
@@ -117,3 +118,13 @@ def test_a_refresh_equals_a_rebuild_but_redoes_only_what_is_touched(spark, tmp_p
     for mart in MARTS:
         ignored = ["city_name"] if "modeled_at" in mart.columns else []
         assert_same_rows(refreshed.read(mart).drop(*ignored), rebuilt.read(mart).drop(*ignored))
+
+
+def test_an_old_revision_reaches_only_the_next_24_readings(spark, tmp_path):
+    hours = [air(city_id, offset, 10) for city_id in (1, 2) for offset in [*range(0, 240), *range(480, 720, 2)]]
+    warehouse = Warehouse.branch(spark, write_tables(tmp_path, air_quality_hourly=hours))
+    with scratch_space(spark) as scratch:
+        revision = Revision.of(warehouse, frame(spark, AIR_QUALITY.table, [air(1, 230, 10)]), scratch)
+        days = revision.days.withColumn("day", F.dayofmonth("day"))
+        assert values(days.where("is_stale"), "city_id", "day") == [(1, 10), (1, 21), (1, 22)]
+        assert values(days, "day") == [9, 10, 21, 22, 29, 30]

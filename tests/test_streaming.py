@@ -1,6 +1,7 @@
 """Streams must end where the batch jobs do, however their input is split, ordered or interrupted."""
 
 import math
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -34,6 +35,10 @@ from tests.support import (
 
 PARTS = 3
 
+stream_air_quality = partial(marts.stream_updates, feed=AIR_QUALITY)
+stream_city_alerts = partial(marts.stream_city_alerts, clock=lambda: DELIVERED_AS_OF)
+stream_marts = partial(marts.stream_marts, clock=lambda: DELIVERED_AS_OF)
+
 
 @pytest.fixture
 def inbox(spark, tmp_path):
@@ -94,10 +99,7 @@ def test_responses_end_as_the_batch_load_does(spark, awkward_dir, consume):
 
 
 def test_marts_end_as_a_full_rebuild_does(spark, awkward_dir, consume):
-    def start(warehouse, inbox):
-        return marts.stream_marts(warehouse, inbox, lambda: DELIVERED_AS_OF)
-
-    streamed = consume(start, [feed.updates for feed in FEEDS], crash_before=ANOMALIES)
+    streamed = consume(stream_marts, [feed.updates for feed in FEEDS], crash_before=ANOMALIES)
     rebuilt = Warehouse.branch(spark, awkward_dir)
     merge_deliveries(rebuilt, {feed: read_table(spark, awkward_dir, feed.updates) for feed in FEEDS})
     build_marts(rebuilt, DELIVERED_AS_OF)
@@ -108,8 +110,8 @@ def test_marts_end_as_a_full_rebuild_does(spark, awkward_dir, consume):
 @pytest.mark.parametrize(
     ("name", "start", "feeds", "result"),
     [
-        ("stream_upsert_air_quality", lambda *a: marts.stream_updates(*a, AIR_QUALITY), [AIR_QUALITY], AIR_QUALITY.table),
-        ("stream_city_alerts", lambda *a: marts.stream_city_alerts(*a, lambda: DELIVERED_AS_OF), [ALERTS], CITY_ALERTS),
+        ("stream_upsert_air_quality", stream_air_quality, [AIR_QUALITY], AIR_QUALITY.table),
+        ("stream_city_alerts", stream_city_alerts, [ALERTS], CITY_ALERTS),
         ("stream_aqi_anomalies", marts.stream_spikes, [AIR_QUALITY], marts.SPIKES),
         ("stream_latest_aqi", monitors.stream_aqi_board, [AIR_QUALITY], monitors.AQI_BOARD),
         ("stream_update_volume", monitors.stream_update_volume, HOURLY_FEEDS, monitors.UPDATE_VOLUME),
