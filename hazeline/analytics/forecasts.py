@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import aqi_category
@@ -44,10 +44,11 @@ def extend_baseline(air: DataFrame, horizon: int = 24, span: int = SHORT_AVERAGE
         .agg(F.max("observation_time").alias("last_time"), F.expr(_AQI_IN_TIME_ORDER).alias("tail"))
     )
 
-    def step(series, _):
-        count = F.least(F.size(series), F.lit(span))
-        total = F.aggregate(F.slice(series, -count, count), F.lit(0.0), lambda a, b: a + b)
-        return F.array_append(series, total / count)
+    def step(series: Column, _: Column) -> Column:
+        """Append the mean of the last values, taken around the newest so that a flat series stays exactly flat."""
+        count, newest = F.least(F.size(series), F.lit(span)), F.element_at(series, -1)
+        excess = F.aggregate(F.slice(series, -count, count), F.lit(0.0), lambda total, aqi: total + (aqi - newest))
+        return F.array_append(series, newest + excess / count)
 
     extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("tail"), step)
     hours_ahead = F.col("index") + 1

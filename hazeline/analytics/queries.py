@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.analytics import alerts, forecasts, pollutants, trends, what_if
 from hazeline.defaults import STORED_AS_OF
 from hazeline.marts.live import LiveMarts
+from hazeline.marts.risk import of_known_cities
 from hazeline.sources.tables import AIR_QUALITY_UPDATES, ALERT_UPDATES, CITIES, WEATHER_ALERTS, WEATHER_UPDATES
 from hazeline.sources.warehouse import read_table
 
@@ -19,17 +20,20 @@ def current_city_conditions(spark: SparkSession, data_dir: str, as_of: datetime
 
 def daily_city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily summary of each city's air, weather and risk, with the change from the day before."""
-    return trends.daily_city_trends(LiveMarts.of(spark, data_dir).hourly_risk())
+    marts = LiveMarts.of(spark, data_dir)
+    return trends.daily_city_trends(marts.scored_hours(), marts.cities)
 
 
 def daily_top_risk_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the highest peak risk on each day."""
-    return trends.daily_top_risk_cities(LiveMarts.of(spark, data_dir).hourly_risk())
+    marts = LiveMarts.of(spark, data_dir)
+    return trends.daily_top_risk_cities(marts.scored_hours(), marts.cities)
 
 
 def regional_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours under each risk label by region, by country and overall."""
-    return trends.regional_risk_segments(LiveMarts.of(spark, data_dir).hourly_risk())
+    marts = LiveMarts.of(spark, data_dir)
+    return trends.regional_risk_segments(marts.scored_hours(), marts.cities)
 
 
 def unhealthy_air_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def shared_alert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three baselines of the forecast mart compared in each city."""
-    return forecasts.backtest(LiveMarts.of(spark, data_dir).aqi_baselines())
+    marts = LiveMarts.of(spark, data_dir)
+    return of_known_cities(forecasts.backtest(marts.aqi_baselines()), marts.cities)
 
 
 def aqi_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Risk over time and place: current conditions, daily summaries, regional segments and episodes."""
+"""Risk over time and place: current conditions, daily summaries, regional segments and episodes.
 
-from datetime import datetime
+Hours are reduced before cities are looked up, so a city with many hours never weighs on that join.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import RISK_LABELS, UNHEALTHY_ABOVE
 from hazeline.functions.statistics import moments, spike, ticks
-from hazeline.functions.times import HOUR_MICROS, epoch_micros, local_time, whole_minutes_between
-from hazeline.marts.risk import city_hourly_risk, newest_readings, readings
+from hazeline.functions.times import HOUR_MICROS, at, epoch_micros, local_time, whole_minutes_between
+from hazeline.marts.risk import city_hourly_risk, newest_readings, of_known_cities, readings
 from hazeline.marts.rolling import ANOMALY_THRESHOLD
 from hazeline.operators.ranking import first_rows
 from hazeline.operators.series import city_series, look_back_by_clock
@@ -20,7 +23,10 @@ def current_conditions(
 ) -> DataFrame:
     """Each city's risk at its last reading up to its own local time, not at its furthest forecast."""
     clocks = cities.select("city_id", local_time(as_of, F.col("timezone")).alias("local_time"))
-    past = air.join(clocks, "city_id").where("observation_time <= local_time").drop("local_time")
+    # No clock is a day off UTC, so only the hours around ``as_of`` need to be compared with a city's own.
+    time, earliest, latest = F.col("observation_time"), at(as_of - timedelta(days=1)), at(as_of + timedelta(days=1))
+    candidates = newest_readings(air.where(time < earliest)).union(air.where(time.between(earliest, latest)))
+    past = candidates.join(clocks, "city_id").where(time <= F.col("local_time")).drop("local_time")
     figures = ("us_aqi", "aqi_category", "environmental_risk_score", "risk_label")
     current = city_hourly_risk(newest_readings(past), weather, cities).select(*HOUR_KEY, *figures)
     return (
@@ -39,7 +45,7 @@ def current_conditions(
     )
 
 
-def daily_city_trends(risk: DataFrame) -> DataFrame:
+def daily_city_trends(risk: DataFrame, cities: DataFrame) -> DataFrame:
     """A summary of each city's day, with the change in peak AQI from the calendar day before."""
     days = risk.groupBy("city_id", _observation_date()).agg(
         F.count("*").alias("hour_count"),
@@ -56,29 +62,29 @@ def daily_city_trends(risk: DataFrame) -> DataFrame:
         day_before = F.max("max_aqi").over(window.rangeBetween(-1, -1))
         return {"max_aqi_change": (F.col("max_aqi") - day_before).cast("decimal(28,4)")}
 
-    return look_back_by_clock(days, ["city_id"], F.unix_date("observation_date"), 1, change)
+    return look_back_by_clock(of_known_cities(days, cities), ["city_id"], F.unix_date("observation_date"), 1, change)
 
 
-def daily_top_risk_cities(risk: DataFrame, top: int = 10) -> DataFrame:
+def daily_top_risk_cities(risk: DataFrame, cities: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` cities of each day by peak risk score, then by peak AQI."""
-    peaks = risk.groupBy(_observation_date(), "city_id", "city_name", "country").agg(
+    peaks = risk.groupBy(_observation_date(), "city_id").agg(
         F.max("environmental_risk_score").alias("max_risk_score"), F.max("us_aqi").alias("max_aqi")
     )
     order = [F.desc("max_risk_score"), F.desc_nulls_last("max_aqi"), "city_name", "city_id"]
-    ranked = first_rows(peaks, ["observation_date"], order, top, position="position")
-    return ranked.select("observation_date", "position", *peaks.columns[1:])
+    ranked = first_rows(peaks.join(cities, "city_id"), ["observation_date"], order, top, position="position")
+    return ranked.select("observation_date", "position", "city_id", "city_name", "country", "max_risk_score", "max_aqi")
 
 
-def regional_risk_segments(risk: DataFrame) -> DataFrame:
+def regional_risk_segments(risk: DataFrame, cities: DataFrame) -> DataFrame:
     """Hours under each risk label by region, by country and overall."""
     hours = {f"{label.lower()}_hours": label for label in RISK_LABELS}
-    per_city = risk.groupBy("country", "state_region", "city_id").agg(
+    per_city = risk.groupBy("city_id").agg(
         *[F.count_if(F.col("risk_label") == label).alias(name) for name, label in hours.items()],
         F.sum("environmental_risk_score").alias("score"),
         F.count("*").alias("hours"),
     )
     # A rollup of no rows has no total, so it gets one blank row whose own groups are dropped again.
-    padded = per_city.unionByName(risk.sparkSession.range(1).select(), allowMissingColumns=True)
+    padded = per_city.join(cities, "city_id").unionByName(risk.sparkSession.range(1).select(), allowMissingColumns=True)
     segments = padded.rollup("country", "state_region").agg(
         F.get(F.lit(["region", "country", "all"]), F.bit_count(F.grouping_id())).alias("level"),
         F.count("city_id").alias("city_count"),

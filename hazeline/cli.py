@@ -108,9 +108,8 @@ def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a named query over the warehouse's tables."""
     function = named_queries()[options.name]
-    given = {"as_of": options.as_of, "city_name": options.city_name, "hold_out_from": options.hold_out_from}
-    accepted = inspect.signature(function).parameters
-    arguments = {name: value for name, value in given.items() if name in accepted and value is not None}
+    given = {**vars(options), "run_at": options.as_of}
+    arguments = {name: given[name] for name in inspect.signature(function).parameters if given.get(name) is not None}
     _deliver(options.name, function(warehouse.spark, warehouse.root, **arguments), options.save)
 
 

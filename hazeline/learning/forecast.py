@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.statistics import rolling_mean, ticks
 from hazeline.functions.times import at
 from hazeline.learning.features import WEATHER_RANGES, clipped, daily_cycle, feature_list, model_hours, vectorised
+from hazeline.marts.risk import of_known_cities
 from hazeline.marts.rolling import SHORT_AVERAGE
 from hazeline.operators.series import city_series
 from hazeline.sources.folders import checkpointed
@@ -66,12 +67,12 @@ def forecast_examples(air: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def learned_forecast(air: DataFrame, weather: DataFrame, hold_out_from: datetime) -> DataFrame:
+def learned_forecast(air: DataFrame, weather: DataFrame, cities: DataFrame, hold_out_from: datetime) -> DataFrame:
     """Fit on the hours before ``hold_out_from`` and predict every later one, beside the baseline.
 
     With nothing to learn from, the prediction is the previous reading.
     """
-    examples = vectorised(checkpointed(forecast_examples(air, weather)))
+    examples = vectorised(checkpointed(of_known_cities(forecast_examples(air, weather), cities)))
     is_earlier = F.col("observation_time") < at(hold_out_from)
     training, held_out = examples.where(is_earlier), examples.where(~is_earlier)
     if training.isEmpty():

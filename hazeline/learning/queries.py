@@ -14,7 +14,7 @@ def learned_aqi_forecast(
 ) -> DataFrame:
     """A one-step AQI forecast for the held-out hours, learned from the hours before them."""
     marts = LiveMarts.of(spark, data_dir)
-    return forecast.learned_forecast(marts.known_air(), marts.weather, hold_out_from)
+    return forecast.learned_forecast(marts.air, marts.weather, marts.cities, hold_out_from)
 
 
 def learned_unhealthy_air_warning(
@@ -22,7 +22,7 @@ def learned_unhealthy_air_warning(
 ) -> DataFrame:
     """For the held-out hours: the learned probability that the AQI is above 100 six hours later."""
     marts = LiveMarts.of(spark, data_dir)
-    return warning.learned_warning(marts.known_air(), marts.weather, hold_out_from)
+    return warning.learned_warning(marts.air, marts.weather, marts.cities, hold_out_from)
 
 
 def learned_city_segments(spark: SparkSession, data_dir: str) -> DataFrame:

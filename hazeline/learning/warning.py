@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.bands import UNHEALTHY_ABOVE
 from hazeline.functions.times import at
 from hazeline.learning.features import WEATHER_RANGES, clipped, daily_cycle, feature_list, model_hours, vectorised
-from hazeline.marts.risk import readings
+from hazeline.marts.risk import of_known_cities, readings
 from hazeline.operators.series import city_series
 from hazeline.sources.folders import checkpointed
 from hazeline.sources.tables import HOUR_KEY
@@ -43,12 +43,12 @@ def warning_examples(air: DataFrame, weather: DataFrame) -> DataFrame:
     return described.join(outcomes.hint("merge"), list(HOUR_KEY))
 
 
-def learned_warning(air: DataFrame, weather: DataFrame, hold_out_from: datetime) -> DataFrame:
+def learned_warning(air: DataFrame, weather: DataFrame, cities: DataFrame, hold_out_from: datetime) -> DataFrame:
     """Fit on the examples whose outcome is known before ``hold_out_from`` and score those from then on.
 
     Unless both outcomes occur in training, every example gets the smoothed share of unhealthy ones.
     """
-    examples = vectorised(checkpointed(warning_examples(air, weather)))
+    examples = vectorised(checkpointed(of_known_cities(warning_examples(air, weather), cities)))
     time = F.col("observation_time")
     training = examples.where(time < at(hold_out_from - timedelta(hours=LEAD_HOURS)))
     held_out = examples.where(time >= at(hold_out_from))

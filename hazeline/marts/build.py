@@ -54,7 +54,7 @@ def write_marts(warehouse: Warehouse, as_of: datetime, marts: Collection[Table])
     )
 
     def write(mart: Table, compute: Callable[[], DataFrame]) -> None:
-        warehouse.replace(mart, compute())
+        warehouse.replace(mart, compute(), gather=mart is not BI_TRENDS)
 
     for layer in layers:
         run_together(warehouse.spark, *[partial(write, mart, layer[mart]) for mart in layer if mart in marts])

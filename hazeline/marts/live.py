@@ -63,24 +63,10 @@ class LiveMarts:
 
     def anomalies(self) -> DataFrame:
         """Scores the narrow air-quality rows first, so that a filter on the scores applies before the joins."""
-        scores = rolling.with_anomaly_scores(self.air, self.series)
-        return risk.with_risk(scores, self.weather, self.cities).selectExpr(*ANOMALIES.columns)
+        return self.with_city(risk.scored_hours(self.aqi_scores(), self.weather)).selectExpr(*ANOMALIES.columns)
 
     def forecast(self) -> DataFrame:
-        baselines = rolling.with_baseline_forecast(self.air, self.series)
-        return risk.with_risk(baselines, self.weather, self.cities).selectExpr(*FORECAST.columns)
-
-    def aqi_scores(self) -> DataFrame:
-        """The rows of the anomaly mart without a risk score, which saves reading the weather."""
-        return rolling.with_anomaly_scores(self.air, self.series).join(self.cities, "city_id")
-
-    def aqi_baselines(self) -> DataFrame:
-        """The rows of the forecast mart without a risk score."""
-        return rolling.with_baseline_forecast(self.air, self.series).join(self.cities, "city_id")
-
-    def known_air(self) -> DataFrame:
-        """The air-quality hours of registered cities."""
-        return self.air.join(self.cities, "city_id", "left_semi")
+        return self.with_city(risk.scored_hours(self.aqi_baselines(), self.weather)).selectExpr(*FORECAST.columns)
 
     def city_alerts(self, as_of: datetime) -> DataFrame:
         return alerts.city_weather_alerts(self.cities, self.read(WEATHER_ALERTS), as_of)
@@ -88,3 +74,17 @@ class LiveMarts:
     def quality_summary(self) -> DataFrame:
         raw_weather, raw_air = self.read(WEATHER_HOURLY), self.read(AIR_QUALITY_HOURLY)
         return volume.data_quality_summary(raw_weather, raw_air, self.hourly_risk())
+
+    # Parts of the hourly marts, for queries that need no weather or that aggregate before they look up cities.
+
+    def scored_hours(self) -> DataFrame:
+        return risk.scored_hours(self.air, self.weather)
+
+    def aqi_scores(self) -> DataFrame:
+        return rolling.with_anomaly_scores(self.air, self.series)
+
+    def aqi_baselines(self) -> DataFrame:
+        return rolling.with_baseline_forecast(self.air, self.series)
+
+    def with_city(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.cities, "city_id")

@@ -25,6 +25,11 @@ def newest_readings(hours: DataFrame, count: int = 1) -> DataFrame:
     return last_rows(readings(hours), ["city_id"], ["observation_time"], count)
 
 
+def of_known_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rows whose city is registered. Apply it after an aggregation, when no city has many rows left."""
+    return rows.join(cities.select("city_id"), "city_id")
+
+
 def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
     """Add the weather measures of the same city and hour, and ``weather_ingested_at``.
 
@@ -37,13 +42,12 @@ def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataF
 
 def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
     """Every air-quality hour of a known city with its weather, AQI category, risk score and label."""
-    return with_risk(air, weather, cities).selectExpr(*HOURLY_RISK.columns)
+    return scored_hours(air, weather).join(cities, "city_id").selectExpr(*HOURLY_RISK.columns)
 
 
-def with_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the risk mart's columns to the hours of known cities, keeping whatever else the hours carry."""
-    hours = with_weather(air, weather).join(cities, "city_id")
-    scored = hours.withColumns(
+def scored_hours(air: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the risk mart's columns, except those of the city, keeping whatever else the hours carry."""
+    scored = with_weather(air, weather).withColumns(
         {
             "latest_ingested_at": F.greatest("ingested_at", "weather_ingested_at"),
             "aqi_category": aqi_category(F.col("us_aqi")),

@@ -59,7 +59,7 @@ def sample_anomaly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's hours in long form, for the pollutant, weather and forecast line charts."""
     marts = LiveMarts.of(spark, data_dir)
-    return risk.metric_series(marts.hourly_risk(), marts.aqi_baselines())
+    return risk.metric_series(marts.hourly_risk(), marts.with_city(marts.aqi_baselines()))
 
 
 def city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +100,14 @@ def alert_kpis(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_O
 
 def anomaly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of scored readings and of spikes among them."""
-    return overview.anomaly_kpis(LiveMarts.of(spark, data_dir).aqi_scores())
+    marts = LiveMarts.of(spark, data_dir)
+    return overview.anomaly_kpis(marts.with_city(marts.aqi_scores()))
 
 
 def forecast_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of baseline forecasts and their mean absolute error."""
-    return overview.forecast_kpis(LiveMarts.of(spark, data_dir).aqi_baselines())
+    marts = LiveMarts.of(spark, data_dir)
+    return overview.forecast_kpis(marts.with_city(marts.aqi_baselines()))
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AS_OF) -> DataFrame:

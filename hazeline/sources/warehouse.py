@@ -64,14 +64,14 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been written under ``root``."""
-        return self._is_written(self.root, table)
+        return bool(_data_in(self.spark, self._path(table)))
 
     def read(self, table: Table, weeks: Collection[str] | None = None, lineage: bool = False) -> DataFrame:
         """The table's rows, or those of some weeks; a table that was never written is empty."""
         if self.holds(table):
             paths = [self._path(table)] if weeks is None else self._week_folders(table, weeks)
             return _scan(self.spark, table, lineage, *paths)
-        if self.origin and self._is_written(self.origin, table):
+        if self.origin and _data_in(self.spark, table_path(self.origin, table)):
             rows = read_table(self.spark, self.origin, table, lineage)
             return rows if weeks is None else rows.where(_in_weeks(table, weeks))
         return _scan(self.spark, table, lineage)
@@ -81,10 +81,13 @@ class Warehouse:
         if not self.holds(table):
             self.replace(table, self.read(table, lineage=True))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as read back."""
+    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Make ``rows`` the table's whole content and return them as read back.
+
+        Rows that come straight from a partitioned table are together by week and need no ``gather``.
+        """
         if table.partitioned_on:
-            self._overwrite_weeks(table, rows)
+            self._overwrite_weeks(table, rows, gather=gather)
         else:
             _writer(table, rows).parquet(self._path(table), mode="overwrite")
         return read_table(self.spark, self.root, table)
@@ -110,12 +113,15 @@ class Warehouse:
         if not self.holds(table):
             self._overwrite_weeks(table, change(self.read(table, lineage=True)))
         elif touched := weeks():
-            self._overwrite_weeks(table, change(self.read(table, touched, lineage=True)), touched)
+            rows = change(self.read(table, touched, lineage=True))
+            self._overwrite_weeks(table, rows, touched, gather=len(touched) > _MAX_FILES_PER_TASK)
 
-    def _overwrite_weeks(self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
+    def _overwrite_weeks(
+        self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
+    ) -> None:
         """Make ``rows`` the content of the given weeks, or of all weeks."""
         before = {folder: names_in(self.spark, folder) for folder in self._week_folders(table, weeks)}
-        writer = _writer(table, rows, weeks).option("partitionOverwriteMode", "dynamic")
+        writer = _writer(table, rows, weeks, gather).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table), mode="overwrite")
         # Spark leaves a partition as it was when no row is written to it.
         for folder, files in before.items():
@@ -127,19 +133,23 @@ class Warehouse:
     def _path(self, table: Table) -> str:
         return table_path(self.root, table)
 
-    def _is_written(self, folder: str, table: Table) -> bool:
-        return any(name[0] not in "._" for name in names_in(self.spark, table_path(folder, table)))
-
     def _week_folders(self, table: Table, weeks: Collection[str] | None) -> list[str]:
         path, prefix = self._path(table), f"{WEEK}="
-        present = {name.removeprefix(prefix) for name in names_in(self.spark, path) if name.startswith(prefix)}
-        return [f"{path}/{prefix}{week}" for week in sorted(present) if weeks is None or week in weeks]
+        names = sorted(_data_in(self.spark, path))
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{path} is not partitioned by week; make its folder the origin of a new warehouse")
+        return [f"{path}/{name}" for name in names if weeks is None or name.removeprefix(prefix) in weeks]
 
     def _write_empty(self, table: Table, folder: str) -> None:
         """Leave one file without rows, from which any Parquet reader can still learn the schema."""
         _scan(self.spark, table, True).write.parquet(folder, mode="overwrite")
 
 
+def _data_in(spark: SparkSession, path: str) -> set[str]:
+    """The files and partitions of a table, without markers and unfinished writes."""
+    return {name for name in names_in(spark, path) if not name.startswith((".", "_"))}
+
+
 def _in_weeks(table: Table, weeks: Collection[str]) -> Column:
     return week_of(F.col(table.partitioned_on)).isin([F.lit(week).cast("date") for week in weeks])
 
@@ -162,7 +172,9 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _writer(table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> DataFrameWriter:
+def _writer(
+    table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
+) -> DataFrameWriter:
     """Lay rows out in files of a useful size, sorted by key so that lookups can skip most of each file."""
     rows = _conformed(table, rows)
     if not table.partitioned_on:
@@ -172,8 +184,8 @@ def _writer(table: Table, rows: DataFrame, weeks: Collection[str] | None = None)
         stray = F.raise_error(f"a row of {table.name} falls outside the weeks being rewritten")
         week = F.when(_in_weeks(table, weeks), week).otherwise(stray)
     rows = rows.withColumn(WEEK, week)
-    if not weeks or len(weeks) > _MAX_FILES_PER_TASK:
+    if gather:
         # The current week holds most rows. It starts as several parts, and a rebalance splits those that are large.
-        part = F.pmod(F.xxhash64(*table.key), F.lit(_PARTS_PER_WEEK))
+        part = F.pmod(F.xxhash64(table.key[0]), F.lit(_PARTS_PER_WEEK))
         rows = rows.withColumn("_part", part).hint("rebalance", WEEK, "_part").drop("_part")
     return rows.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.ingest.upsert import merge_updates
 from hazeline.marts.build import write_marts
-from hazeline.marts.live import LiveMarts
 from hazeline.marts.refresh import Revision, refresh_marts
+from hazeline.marts.risk import of_known_cities
 from hazeline.marts.rolling import with_anomaly_scores
 from hazeline.marts.tables import ANOMALIES, CITY_ALERTS
 from hazeline.operators.series import city_series
 from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, Feed
 from hazeline.sources.folders import scratch_space
-from hazeline.sources.tables import HOUR_KEY, Table
+from hazeline.sources.tables import CITIES, HOUR_KEY, Table
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming.inbox import Clock, Inbox, utc_now
 
@@ -78,7 +78,8 @@ def stream_spikes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def write_spikes(warehouse: Warehouse) -> DataFrame:
     """Replace the table of spikes from the whole stored history."""
-    return warehouse.replace(SPIKES, _spikes(LiveMarts(warehouse.read).known_air()))
+    spikes = _spikes(warehouse.read(AIR_QUALITY.table))
+    return warehouse.replace(SPIKES, of_known_cities(spikes, warehouse.read(CITIES)))
 
 
 def _spikes(air: DataFrame) -> DataFrame:

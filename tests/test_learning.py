@@ -11,9 +11,9 @@ from hazeline.learning.forecast import learned_forecast
 from hazeline.learning.segments import RATIOS, city_segments
 from hazeline.learning.warning import learned_warning
 from hazeline.marts.live import LiveMarts
-from hazeline.sources.tables import AIR_MEASURES, AIR_QUALITY_HOURLY, HOUR_KEY
+from hazeline.sources.tables import AIR_MEASURES, AIR_QUALITY_HOURLY, CITIES, HOUR_KEY, WEATHER_HOURLY
 from hazeline.statements import statement
-from tests.support import air, assert_same_rows, frame, hour, run_sql, values
+from tests.support import air, assert_same_rows, city, frame, hour, run_sql, values
 
 HELD_OUT_FORECASTS = f"""
     SELECT city_id, observation_time, us_aqi, forecast_aqi_baseline
@@ -62,7 +62,7 @@ def test_the_future_cannot_change_a_prediction(spark, data_dir, model, output, f
     shift = F.when(time >= at(hour(first_unknown_hour)), 150).otherwise(0)
     altered = marts.air.withColumns({name: F.col(name) + shift for name in AIR_MEASURES})
     actual, other = (
-        model(hours, marts.weather, hour(0)).where(time == at(hour(0))).select(*HOUR_KEY, output)
+        model(hours, marts.weather, marts.cities, hour(0)).where(time == at(hour(0))).select(*HOUR_KEY, output)
         for hours in (marts.air, altered)
     )
     assert not actual.isEmpty()
@@ -71,16 +71,16 @@ def test_the_future_cannot_change_a_prediction(spark, data_dir, model, output, f
 
 def test_models_fall_back_without_anything_to_learn_from(spark, empty_dir):
     hours = frame(spark, AIR_QUALITY_HOURLY, [air(1, 0, 10), air(1, 6, 200)])
-    no_weather = LiveMarts.of(spark, empty_dir).weather
-    assert values(learned_forecast(hours, no_weather, hour(0)), "predicted_aqi") == [10]
-    assert values(learned_warning(hours, no_weather, hour(0)), "probability") == [0.5]
+    surroundings = frame(spark, WEATHER_HOURLY, []), frame(spark, CITIES, [city(1)])
+    assert values(learned_forecast(hours, *surroundings, hour(0)), "predicted_aqi") == [10]
+    assert values(learned_warning(hours, *surroundings, hour(0)), "probability") == [0.5]
     assert queries.learned_city_segments(spark, empty_dir).isEmpty()
 
 
-def test_models_cope_with_a_constant_history(spark, empty_dir):
+def test_models_cope_with_a_constant_history(spark):
     hours = frame(spark, AIR_QUALITY_HOURLY, [air(1, offset, 10) for offset in (-48, -24, 0, 6)])
-    no_weather = LiveMarts.of(spark, empty_dir).weather
-    assert values(learned_forecast(hours, no_weather, hour(0)), "predicted_aqi") == [10, 10]
+    surroundings = frame(spark, WEATHER_HOURLY, []), frame(spark, CITIES, [city(1)])
+    assert values(learned_forecast(hours, *surroundings, hour(0)), "predicted_aqi") == [10, 10]
 
 
 def test_segments_are_tight_and_stable(spark, data_dir):

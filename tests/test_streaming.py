@@ -65,10 +65,10 @@ def consume(spark, awkward_dir, inbox, monkeypatch):
                 land(inbox, table, rows.take(shuffled).slice(part * size, size))
 
         def crashing(write):
-            def guarded(self, table, *arguments):
+            def guarded(self, table, *arguments, **options):
                 if table is crash_before:
                     raise RuntimeError("power cut")
-                return write(self, table, *arguments)
+                return write(self, table, *arguments, **options)
 
             return guarded
 

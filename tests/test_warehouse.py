@@ -69,6 +69,12 @@ def test_a_branch_carries_rows_over_and_never_changes_its_origin(spark, tmp_path
     assert {path: path.read_bytes() for path in files(origin)} == before
 
 
+def test_an_export_is_not_mistaken_for_a_warehouse(spark, tmp_path):
+    export = Warehouse(spark, write_tables(tmp_path, air_quality_hourly=[air(1, 0, 20)]))
+    with pytest.raises(ValueError, match="not partitioned by week"):
+        upsert(export, AIR, frame(spark, AIR, [air(1, 0, 21)]))
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     with scratch_space(spark) as outer:
         kept = outer.save(spark.range(3))
