@@ -1,6 +1,8 @@
 """Reading the feeds' JSON bodies: strict about syntax, tolerant about shape."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,35 +24,59 @@ ALERT_PROPERTIES = (
     "instruction",
 )
 
-# List elements are declared as text, so that one of an unexpected type cannot spoil its neighbours.
-ALERT_FIELDS = "features: array<string>"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def hourly_fields(measures: Iterable[str] = ()) -> str:
-    """The declared fields of an hourly body: its list of times and one parallel list per measure."""
-    lists = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
-    return f"hourly: struct<{lists}>"
+def is_json_object(text: Column | str) -> Column:
+    """Whether text is exactly one well-formed JSON object.
+
+    ``from_json`` ignores trailing text and skips over syntax errors inside the fields it is asked for. So
+    no field is asked for, and the text is put in a list before a marker that only a complete object leads to.
+    """
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end_marker":true}]'))
+    markers = F.from_json(listed, "array<struct<_end_marker: boolean>>", _STRICT)
+    return markers.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _end_marker), struct(true AS _end_marker))"))
 
 
 def json_object(text: Column | str, fields: str) -> Column:
-    """Parse text into a struct of ``fields``; null unless it is exactly one well-formed JSON object.
+    """Parse a well-formed object into a struct of ``fields``, else null. A field of another type is null.
+
+    Declare list elements as text, so that one of an unexpected type cannot spoil its neighbours.
+    """
+    return F.when(is_json_object(text), _parse(text, fields))
+
 
-    A field of another type than declared is null. On its own ``from_json`` ignores trailing text and
-    returns part of a cut-off body, so the text is read as the first element of a list whose second
-    element is only reached after a complete object.
+def hourly_lists(text: Column | str, measures: Mapping[str, str]) -> Column:
+    """An hourly body's list ``time`` and, under each measure's name, its list of decimals.
+
+    Numbers are rounded to the scale of the measure's type, halves away from zero, and any other element is
+    null. Reading numbers directly is twice as fast as reading them as text, but then one odd element makes
+    its whole list null. So only a body that seems to lack a list is read again the slow way.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(listed, f"array<struct<{fields}, _end: boolean>>", _STRICT)
-    whole = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & F.get(pair, 1)["_end"])
-    return F.get(F.get(whole, 0), 0)
+    types = {name: "decimal(10,0)" if sql_type == "int" else sql_type for name, sql_type in measures.items()}
+
+    def lists(element_types: Mapping[str, str]) -> Column:
+        fields = ", ".join(f"{name}: array<{element}>" for name, element in element_types.items())
+        return F.array(_parse(text, f"hourly: struct<time: array<string>, {fields}>")["hourly"])
+
+    def is_complete(hourly: Column) -> Column:
+        return reduce(and_, [hourly[name].isNotNull() for name in types])
+
+    def as_numbers(hourly: Column) -> Column:
+        def convert(name: str) -> Column:
+            return F.transform(hourly[name], lambda element: element.try_cast(types[name])).alias(name)
+
+        return F.struct(hourly["time"].alias("time"), *map(convert, types))
+
+    fast = F.filter(lists(types), is_complete)
+    slow = F.transform(lists(dict.fromkeys(types, "string")), as_numbers)
+    return F.when(is_json_object(text), F.coalesce(F.get(fast, 0), F.get(slow, 0)))
 
 
 def alert_properties(feature: Column) -> Column:
     """The properties of one element of an alert body's ``features``; missing ones are null."""
     fields = ", ".join(f"{name}: string" for name in ALERT_PROPERTIES)
-    return F.from_json(feature, f"properties struct<{fields}>", _STRICT)["properties"]
+    return _parse(feature, f"properties: struct<{fields}>")["properties"]
 
 
 def has_unreadable_time(properties: Column) -> Column:
@@ -58,7 +84,5 @@ def has_unreadable_time(properties: Column) -> Column:
     return is_unreadable(properties["effective"]) | is_unreadable(properties["expires"])
 
 
-def number(text: Column, sql_type: str) -> Column:
-    """A list element as a number of ``sql_type``, halves away from zero; null if it is none or too big."""
-    rounded = text.try_cast("decimal(10,0)") if sql_type == "int" else text
-    return rounded.try_cast(sql_type)
+def _parse(text: Column | str, fields: str) -> Column:
+    return F.from_json(text, f"struct<{fields}>", _STRICT)

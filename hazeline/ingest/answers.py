@@ -25,11 +25,12 @@ def inspect_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     whether the attempt can be its call's answer; ``problem``, why it cannot be loaded, else null;
     ``row_count``; and ``days``, the dates that an hourly body covers.
     """
-    body = bodies.json_object("response_json", f"{bodies.hourly_fields()}, {bodies.ALERT_FIELDS}")
+    body = bodies.json_object("response_json", "hourly: struct<time: array<string>>, features: array<string>")
+    failure = _failure(F.isnotnull("body"))
     places = cities.select("city_id", "city_name", "country", "is_active")
     parsed = responses.withColumn("body", body).withColumns(
         {
-            "failure": F.when(~_within_retry_limit(), "beyond the retry limit").otherwise(_failure("body")),
+            "failure": F.when(~_within_retry_limit(), "beyond the retry limit").otherwise(failure),
             "days": F.array_distinct(F.transform("body.hourly.time", lambda t: wall_clock(t).cast("date"))),
             "alerts": F.filter(F.transform("body.features", bodies.alert_properties), lambda a: a.id != ""),
         }
@@ -118,8 +119,8 @@ def rows_per_city(answers: DataFrame) -> DataFrame:
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """For every call: whether it succeeded, on which attempt and after how long a wait."""
-    body = bodies.json_object("response_json", "unread: boolean")
-    attempts = responses.where(_within_retry_limit()).withColumn("is_good", F.isnull(_failure(body)))
+    failure = _failure(bodies.is_json_object("response_json"))
+    attempts = responses.where(_within_retry_limit()).withColumn("is_good", F.isnull(failure))
     pauses = F.greatest(F.col("attempt"), F.lit(1)) - 1
     return deciding_responses(attempts).select(
         *CALL_KEY,
@@ -137,8 +138,8 @@ def _within_retry_limit() -> Column:
     return F.col("attempt") <= limit
 
 
-def _failure(body: Column | str) -> Column:
+def _failure(is_well_formed: Column) -> Column:
     """Why an attempt brought no usable answer; null if it did."""
     status = F.col("status_code")
     unanswered = F.when(status.isNull(), "no answer").when(status >= 400, "error status")
-    return unanswered.when(F.isnull(body), "malformed body")
+    return unanswered.when(~is_well_formed, "malformed body")

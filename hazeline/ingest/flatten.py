@@ -20,8 +20,7 @@ def flatten_hourly(responses: DataFrame, feed: Feed) -> DataFrame:
     beyond the last time are ignored. An unreadable time is null.
     """
     kept = [column for column in responses.columns if column != "response_json"]
-    body = bodies.json_object("response_json", bodies.hourly_fields(feed.measures))
-    lists = responses.select(*kept, body["hourly"].alias("hourly"))
+    lists = responses.select(*kept, bodies.hourly_lists("response_json", feed.measures).alias("hourly"))
 
     aligned = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in ("time", *feed.measures)]
     hours = F.slice(F.arrays_zip(*aligned), 1, F.array_size("hourly.time"))
@@ -29,13 +28,13 @@ def flatten_hourly(responses: DataFrame, feed: Feed) -> DataFrame:
         *kept,
         "position",
         wall_clock("hour.time").alias("observation_time"),
-        *[bodies.number(F.col(f"hour.{name}"), kind).alias(name) for name, kind in feed.measures.items()],
+        *[F.expr(f"try_cast(hour.{name} AS {sql_type}) AS {name}") for name, sql_type in feed.measures.items()],
     )
 
 
 def flatten_alerts(responses: DataFrame) -> DataFrame:
     """One row per alert feature that has an id, with its ``position`` among all features of the body."""
-    features = bodies.json_object("response_json", bodies.ALERT_FIELDS)["features"]
+    features = bodies.json_object("response_json", "features: array<string>")["features"]
     listed = F.posexplode(F.transform(features, bodies.alert_properties)).alias("position", "alert")
     identified = responses.select("*", listed).where(F.col("alert.id") != "")
     same_names = ("event", "headline", "severity", "urgency", "certainty", "status", "instruction")

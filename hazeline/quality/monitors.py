@@ -16,6 +16,7 @@ REFRESH_INTERVAL = timedelta(hours=3)
 
 # A sketch keeps 2**14 hashes: it is exact up to that count and has a standard error of 0.8% above.
 _SKETCH_SIZE_LOG2 = 14
+_SKETCHES_PER_MERGE = 1_000
 
 
 def stacked(sources: Mapping[str, DataFrame], *columns: str) -> DataFrame:
@@ -95,18 +96,16 @@ def aqi_revision_drift(updates: DataFrame) -> DataFrame:
 def update_coverage(updates: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and day of polling: rows delivered, and about how many cities and city hours they touch.
 
-    Theta sketches keep the lowest hashes seen, so repeated rows and row order do not move an estimate.
+    Theta sketches keep the lowest hashes seen, so repeated rows and row order do not move an estimate. They
+    are merged in two steps, since one task per day would otherwise get a sketch from every input partition.
     """
-
-    def distinct(value: Column | str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_SIZE_LOG2))
-
+    counted = {"approx_cities": F.col("city_id"), "approx_city_hours": F.xxhash64(*HOUR_KEY)}
     keyed = stacked(updates, *HOUR_KEY, "ingested_at").dropna(subset=list(HOUR_KEY))
-    return keyed.groupBy("source", F.to_date("ingested_at").alias("ingest_date")).agg(
-        F.count("*").alias("row_count"),
-        distinct("city_id").alias("approx_cities"),
-        distinct(F.xxhash64(*HOUR_KEY)).alias("approx_city_hours"),
-    )
+    grouping = {"ingest_date": F.to_date("ingested_at"), "lot": F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)}
+    sketches = [F.theta_sketch_agg(value, _SKETCH_SIZE_LOG2).alias(name) for name, value in counted.items()]
+    lots = keyed.withColumns(grouping).groupBy("source", *grouping).agg(F.count("*").alias("rows"), *sketches)
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2)).alias(name) for name in counted]
+    return lots.groupBy("source", "ingest_date").agg(F.sum("rows").alias("row_count"), *estimates)
 
 
 def most_revised_cities(updates: DataFrame, one_in: int = 500) -> DataFrame:

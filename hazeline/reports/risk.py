@@ -1,8 +1,8 @@
 """Reports on risk, anomalies and forecasts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import risk_label_order
@@ -46,7 +46,7 @@ def risk_order(latest: DataFrame) -> DataFrame:
 
 def hourly_history(risk: DataFrame) -> DataFrame:
     """The scored hours of all cities, oldest first."""
-    return timed(risk).select(*_SCORED_HOUR).orderBy("observation_time")
+    return timed(risk).select(*_SCORED_HOUR).orderBy(_by_time(F.asc))
 
 
 def city_history(risk: DataFrame, city_name: str) -> DataFrame:
@@ -57,27 +57,27 @@ def city_history(risk: DataFrame, city_name: str) -> DataFrame:
 def forecast_history(forecast: DataFrame) -> DataFrame:
     """Every forecast beside the actual AQI, oldest first."""
     columns = (*_READING, "us_aqi", *_FORECAST, *_POLLUTANTS, *_VERDICT)
-    return _forecasted(forecast).select(*columns).orderBy("observation_time")
+    return _forecasted(forecast).select(*columns).orderBy(_by_time(F.asc))
 
 
 def city_forecast(forecast: DataFrame, city_name: str) -> DataFrame:
     """The forecasts for all cities of exactly this name, newest first."""
     figures = ("us_aqi", *_FORECAST, *_VERDICT)
     own = _forecasted(forecast).where(F.col("city_name") == city_name).select(*_READING, *figures)
-    ranked = _with_display_time(numbered(own, [F.desc("observation_time"), "city_id"]))
+    ranked = _with_display_time(numbered(own, _by_time(F.desc)))
     return ranked.select("position", *_READING, "observation_time_mt", *figures).orderBy("position")
 
 
 def scored_anomalies(anomalies: DataFrame) -> DataFrame:
     """Every reading that has a z-score, flagged or not, newest first."""
-    return anomalies.where("aqi_z_score IS NOT NULL").orderBy(F.desc("observation_time"))
+    return anomalies.where("aqi_z_score IS NOT NULL").orderBy(_by_time(F.desc))
 
 
 def flagged_anomalies(anomalies: DataFrame) -> DataFrame:
     """Only the spikes, newest first."""
     spikes = _with_display_time(anomalies.where("is_aqi_anomaly"))
     figures = ("us_aqi", "rolling_avg_aqi_24h", "aqi_z_score", *_VERDICT, *_POLLUTANTS)
-    return spikes.select(*_READING, "observation_time_mt", *figures).orderBy(F.desc("observation_time"))
+    return spikes.select(*_READING, "observation_time_mt", *figures).orderBy(_by_time(F.desc))
 
 
 def anomaly_chart_sample(anomalies: DataFrame, one_in: int = 100) -> DataFrame:
@@ -118,6 +118,11 @@ def city_names(air: DataFrame, cities: DataFrame) -> DataFrame:
     return both.withColumn("position", F.col("position") - skipped).orderBy("list_name", "position")
 
 
+def _by_time(direction: Callable[[str], Column]) -> list[Column]:
+    """The city breaks ties, which lets a sort spread the many rows of one hour over several tasks."""
+    return [direction("observation_time"), F.asc("city_id")]
+
+
 def _forecasted(forecast: DataFrame) -> DataFrame:
     return forecast.where("forecast_aqi_baseline IS NOT NULL")
 

@@ -157,19 +157,15 @@ def _in_weeks(table: Table, weeks: Collection[str]) -> Column:
 def _scan(spark: SparkSession, table: Table, lineage: bool, *paths: str) -> DataFrame:
     types = table.stored_types if lineage else table.types
     if not paths:
-        return _conformed(table, spark.range(1).select().limit(0)).selectExpr(*types)
+        return spark.range(1).limit(0).selectExpr([f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()])
     return spark.read.schema(ddl(types)).parquet(*paths).drop(WEEK)
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's stored columns in their declared order and types; absent ones are null."""
-    given = set(rows.columns)
-    return rows.selectExpr(
-        *[
-            f"CAST({column if column in given else 'NULL'} AS {sql_type}) AS {column}"
-            for column, sql_type in table.stored_types.items()
-        ]
-    )
+    """The table's stored columns in their declared order and types; absent lineage is null."""
+    absent = table.lineage.keys() - rows.columns
+    types = table.stored_types.items()
+    return rows.selectExpr([f"CAST({'NULL' if name in absent else name} AS {kind}) AS {name}" for name, kind in types])
 
 
 def _writer(

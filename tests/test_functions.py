@@ -1,7 +1,9 @@
 """Column expressions, on values worked out by hand."""
 
+import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -100,4 +102,21 @@ def test_only_a_single_well_formed_object_is_a_body(spark):
     good = ["{}", ' {"hourly": 5}\n', '{"a": 1, "a": 2}', '{"hourly": {"time": {"x": [1]}}}']
     bad = [None, "", "<html>", "null", "5", "[{}]", '{"a": 1', "{} x", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": "\n"}']
     cases = dict.fromkeys(good, "true") | dict.fromkeys(bad, "false")
-    assert_maps(spark, lambda text: bodies.json_object(text, bodies.hourly_fields()).isNotNull(), cases)
+    assert_maps(spark, bodies.is_json_object, cases)
+
+
+def test_any_corruption_of_a_body_is_noticed_as_a_strict_parser_would(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    # A made-up body, cut off or corrupted on purpose at every position.
+    body = '{"hourly":{"time":["2025-01-01T00:00","x"],"pm10":[1.5,null,3]},"features":[{"id":"a"}]}'
+    insertions = ["", "NaN", ",", "]", "}", "[", '"', "'", ":", "\n", "\\"]
+    edits = product(range(len(body)), insertions, (0, 1, len(body)))
+    texts = {body[:at] + inserted + body[at + removed :] for at, inserted, removed in edits}
+    fields = "hourly: struct<time: array<string>, pm10: array<string>>, features: array<string>"
+    cases = {text: str(is_object(text)).lower() for text in texts}
+    assert_maps(spark, lambda text: bodies.json_object(text, fields).isNotNull(), cases)
