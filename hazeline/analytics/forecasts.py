@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.bands import aqi_category
 from hazeline.marts.risk import newest_readings, readings
 from hazeline.marts.rolling import SHORT_AVERAGE
-from hazeline.operators.series import city_series
+from hazeline.operators.series import Series, city_series
 
 # Each method and the column of the forecast mart that holds its prediction.
 BASELINES = {"avg_6": "rolling_avg_aqi_6h", "avg_12": "rolling_avg_aqi_12h", "previous": "previous_aqi"}
@@ -63,10 +63,8 @@ def extend_baseline(air: DataFrame, horizon: int = 24, span: int = SHORT_AVERAGE
 def smoothed_forecast(air: DataFrame, weight_percents: Sequence[int] = (20, 50, 80)) -> DataFrame:
     """Exponential smoothing over each city's whole history: its mean error and its next forecast.
 
-    Smoothing is sequential but linear: a piece of a series turns the level it starts from into
-    ``kept * level + added``. So the pieces of a long series each work out those two numbers on their
-    own, the pairs are chained to give every piece its starting level, and a second pass over the
-    pieces adds up the errors. A series starts from its first reading, which makes that one's error 0.
+    Smoothing is sequential, so it folds a list of readings. No list grows with a long series, because that is
+    cut into pieces first. A series starts from its first reading, which makes that reading's error 0.
     """
     series = city_series(air)
     pieces = (
@@ -77,22 +75,7 @@ def smoothed_forecast(air: DataFrame, weight_percents: Sequence[int] = (20, 50,
         .selectExpr("*", "weight_percent / 100D AS w", "aqis[0] AS start")
     )
     if series.cuts:
-        effects = pieces.selectExpr(
-            *series.piece_keys,
-            "weight_percent",
-            """struct(
-                start,
-                pow(1 - w, size(aqis)) AS kept,
-                aggregate(aqis, 0D, (level, aqi) -> w * aqi + (1 - w) * level) AS added) AS effect""",
-        )
-        chained = effects.withColumn("before", F.collect_list("effect").over(series.earlier_pieces("weight_percent")))
-        starts = chained.selectExpr(
-            *series.piece_keys,
-            "weight_percent",
-            """aggregate(
-                before, coalesce(get(before, 0).start, effect.start), (level, e) -> e.kept * level + e.added
-            ) AS start""",
-        )
+        starts = _starting_levels(pieces, series)
         pieces = pieces.drop("start").join(starts, [*series.piece_keys, "weight_percent"])
 
     smoothed = pieces.selectExpr(
@@ -109,3 +92,18 @@ def smoothed_forecast(air: DataFrame, weight_percents: Sequence[int] = (20, 50,
         F.try_divide(F.sum("result.error"), forecast_count).alias("mae"),
         F.max_by("result.level", "last_time").alias("next_forecast"),
     )
+
+
+def _starting_levels(pieces: DataFrame, series: Series) -> DataFrame:
+    """The level with which smoothing enters each piece.
+
+    A piece turns the level it starts from into ``kept * level + added``. Each works out those two numbers on
+    its own, and only the pairs are chained.
+    """
+    keys = (*series.piece_keys, "weight_percent")
+    added = "aggregate(aqis, 0D, (level, aqi) -> w * aqi + (1 - w) * level)"
+    effects = pieces.selectExpr(*keys, f"struct(start, pow(1 - w, size(aqis)) AS kept, {added} AS added) AS effect")
+    chained = effects.withColumn("before", F.collect_list("effect").over(series.earlier_pieces("weight_percent")))
+    first_reading = "coalesce(get(before, 0).start, effect.start)"
+    start = f"aggregate(before, {first_reading}, (level, piece) -> piece.kept * level + piece.added)"
+    return chained.selectExpr(*keys, f"{start} AS start")

@@ -13,9 +13,10 @@ from hazeline.catalog import named_queries
 from hazeline.ingest.cities import setup_warehouse
 from hazeline.ingest.load import LoadReport, load_responses
 from hazeline.ingest.request_log import replay_log
+from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts.build import build_marts, describe_models, register_models
 from hazeline.marts.refresh import refresh_marts
-from hazeline.plans.cycle import merge_deliveries, run_cycle
+from hazeline.plans.cycle import run_cycle
 from hazeline.quality.rules import DataTestsFailed, run_data_tests
 from hazeline.reports.publish import publish_dashboard
 from hazeline.session import build_session

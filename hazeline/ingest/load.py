@@ -22,11 +22,11 @@ from hazeline.ingest.answers import (
 )
 from hazeline.ingest.flatten import flatten
 from hazeline.ingest.request_log import append_to_log
-from hazeline.ingest.upsert import INCOMING, upsert
 from hazeline.session import run_together
 from hazeline.sources import tables
 from hazeline.sources.feeds import FEEDS, Feed
 from hazeline.sources.folders import scratch_space
+from hazeline.sources.merge import INCOMING, upsert
 from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
 

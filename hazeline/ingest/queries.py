@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.defaults import STORED_AS_OF
 from hazeline.ingest import answers, cities, flatten, load
 from hazeline.ingest.request_log import append_to_log, logged_rows, replay_log
-from hazeline.ingest.upsert import merge_updates
+from hazeline.ingest.updates import merge_updates
 from hazeline.operators.ranking import first_rows
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, WEATHER, Feed, plan_requests, served_cities
 from hazeline.sources.folders import checkpointed, fresh_folder, scratch_space

@@ -1,59 +1,20 @@
-"""Last-write-wins merges into the raw tables."""
+"""Merging deliveries of flat rows into the raw tables. The last write wins."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.ranking import last_rows
 from hazeline.session import run_together
 from hazeline.sources.feeds import Feed
-from hazeline.sources.tables import CITIES, Table
-from hazeline.sources.warehouse import Warehouse, weeks_of
+from hazeline.sources.merge import INCOMING, upsert
+from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, HOUR_KEY, Table
+from hazeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-#: In a precedence, true for incoming rows and null for stored ones.
-INCOMING = "_incoming"
-
-
-def upsert(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    precedence: Sequence[Column | str] = (INCOMING,),
-    weeks: Callable[[], Collection[str]] | None = None,
-) -> None:
-    """Merge rows into a table, keeping for each key the one whole row of greatest ``precedence``.
-
-    Only the weeks that the rows touch are rewritten. Pass ``weeks`` if there is a cheaper way to learn
-    them than by evaluating the rows.
-    """
-
-    def merge(stored: DataFrame) -> DataFrame:
-        versions = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
-        return last_rows(versions, table.key, precedence)
-
-    keys = rows.select(*table.key)
-    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), merge)
-
-
-def replace_keys(
-    warehouse: Warehouse,
-    table: Table,
-    keys: DataFrame,
-    rows: DataFrame,
-    weeks: Callable[[], Collection[str]] | None = None,
-) -> None:
-    """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
-
-    def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(keys, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
-
-    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), swap)
-
 
 def screen_updates(updates: DataFrame, cities: DataFrame, table: Table) -> DataFrame:
     """Add ``rejection``: the key or city constraint of ``table`` that an update breaks, else null."""
@@ -94,16 +55,18 @@ def merge_updates(warehouse: Warehouse, feed: Feed, updates: DataFrame, streamed
     return accepted
 
 
+def merge_deliveries(
+    warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame], streamed: bool = False
+) -> DataFrame:
+    """Merge several feeds' updates at once and return the city hours that they revise."""
+    merges = [partial(merge_updates, warehouse, feed, rows, streamed) for feed, rows in deliveries.items()]
+    accepted = run_together(warehouse.spark, *merges)
+    revised = [rows.select(*HOUR_KEY) for feed, rows in zip(deliveries, accepted) if feed.is_hourly]
+    none = warehouse.read(AIR_QUALITY_HOURLY, weeks=()).select(*HOUR_KEY)
+    return reduce(DataFrame.union, revised, none)
+
+
 def _set_aside(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
     upsert(warehouse, table, rejected)
     if counts := dict(warehouse.read(table).groupBy("rejection").count().collect()):
         log.warning("%s holds updates that were not merged: %s", table.name, counts)
-
-
-def _weeks_touched(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> set[str]:
-    """The weeks that rows arrive in, and those that the stored rows of their keys leave."""
-    time = table.partitioned_on
-    if time in keys.columns:
-        return weeks_of(keys, time)
-    leaving = warehouse.read(table).join(keys.distinct(), keys.columns, "left_semi")
-    return weeks_of(rows.select(time).union(leaving.select(time)), time)

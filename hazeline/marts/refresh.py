@@ -39,7 +39,8 @@ class Revision:
 
         A history counts readings, so no fixed span of time is sure to hold it, and distances between
         days are measured in readings too. A day is stale if it is revised or closely follows a revised
-        one. It is needed if it is stale, or closely precedes a stale day or the end of the series.
+        one. It is needed if it is stale, or closely precedes a stale day or the end of the series. The windows
+        run over one row per day, so the calendar bounds them.
         """
         revised = revised_hours.groupBy("city_id", _day()).agg(F.lit(0).alias("readings"), F.lit(True).alias("revised"))
         counts = warehouse.read(AIR_QUALITY_HOURLY).groupBy("city_id", _day()).agg(F.count("us_aqi").alias("readings"))

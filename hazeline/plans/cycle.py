@@ -1,21 +1,17 @@
 """The periodic refresh of a warehouse, in full or for one delivery."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.ingest.load import LoadReport, load_responses
-from hazeline.ingest.upsert import merge_updates
 from hazeline.marts.build import build_marts
 from hazeline.marts.tables import ANOMALIES, BI_SUMMARY, CITY_ALERTS, FORECAST, HOURLY_RISK
 from hazeline.quality.rules import run_data_tests
-from hazeline.session import run_together
-from hazeline.sources.feeds import Feed
-from hazeline.sources.tables import AIR_QUALITY_HOURLY, HOUR_KEY
+from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse
 
 
@@ -37,21 +33,10 @@ def run_cycle(warehouse: Warehouse, responses: DataFrame, as_of: datetime, stric
     return CycleReport(load, run_data_tests(warehouse, strict))
 
 
-def merge_deliveries(
-    warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame], streamed: bool = False
-) -> DataFrame:
-    """Merge several feeds' updates at once and return the city hours that they revise."""
-    merges = [partial(merge_updates, warehouse, feed, rows, streamed) for feed, rows in deliveries.items()]
-    accepted = run_together(warehouse.spark, *merges)
-    revised = [rows.select(*HOUR_KEY) for feed, rows in zip(deliveries, accepted) if feed.is_hourly]
-    none = warehouse.read(AIR_QUALITY_HOURLY, weeks=()).select(*HOUR_KEY)
-    return reduce(DataFrame.union, revised, none)
-
-
 def city_status(warehouse: Warehouse) -> DataFrame:
     """One row per city with the key figures of all written marts."""
 
-    def per_city(mart, *figures: str) -> DataFrame:
+    def per_city(mart: Table, *figures: str) -> DataFrame:
         return warehouse.read(mart).groupBy("city_id").agg(*map(F.expr, figures))
 
     latest = ("latest_observation_time", "us_aqi", "environmental_risk_score", "risk_label", "latest_ingested_at")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.defaults import DELIVERED_AS_OF, STORED_AS_OF
 from hazeline.ingest.load import LoadStopped, load_responses, table_totals
+from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts.build import write_marts
 from hazeline.marts.refresh import refresh_marts
 from hazeline.marts.tables import ANOMALIES, FORECAST, HOURLY_RISK
-from hazeline.plans.cycle import city_status, merge_deliveries, run_cycle
+from hazeline.plans.cycle import city_status, run_cycle
 from hazeline.sources.feeds import HOURLY_FEEDS
 from hazeline.sources.tables import FEED_RESPONSES, HOUR_KEY
 from hazeline.sources.warehouse import Warehouse, read_table

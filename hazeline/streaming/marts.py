@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.ingest.upsert import merge_updates
+from hazeline.ingest.updates import merge_deliveries, merge_updates
 from hazeline.marts.build import write_marts
 from hazeline.marts.refresh import Revision, refresh_marts
 from hazeline.marts.risk import of_known_cities
 from hazeline.marts.rolling import with_anomaly_scores
 from hazeline.marts.tables import ANOMALIES, CITY_ALERTS
 from hazeline.operators.series import city_series
-from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, Feed
 from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import CITIES, HOUR_KEY, Table

@@ -1,15 +1,17 @@
 """Live monitors that need no stored history: each city's latest AQI, and the volume of the feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.bands import aqi_category
-from hazeline.ingest.upsert import replace_keys, upsert
 from hazeline.marts.risk import newest_readings
 from hazeline.marts.tables import HOURLY_RISK
 from hazeline.quality.monitors import REFRESH_INTERVAL, stacked
 from hazeline.sources.feeds import AIR_QUALITY, HOURLY_FEEDS
+from hazeline.sources.merge import replace_keys, upsert
 from hazeline.sources.tables import CITIES, HOUR_KEY, TIME, Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
 from hazeline.streaming.inbox import Inbox
@@ -50,7 +52,7 @@ _SEEN_UPDATES = Table(
 
 def stream_aqi_board(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep a board of each known city's newest streamed hour that has an AQI."""
-    return inbox.start(inbox.read(AIR_QUALITY.updates).select(_AQI_HOURS.columns), lambda b: _post(warehouse, b))
+    return inbox.start(inbox.read(AIR_QUALITY.updates).select(_AQI_HOURS.columns), partial(_post, warehouse))
 
 
 def stream_update_volume(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -67,7 +69,7 @@ def stream_update_volume(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         F.col("observation_time").alias("latest_observation_time"),
         F.col("ingested_at").alias("latest_ingested_at"),
     )
-    return inbox.start(marks, lambda batch: _count(warehouse, batch))
+    return inbox.start(marks, partial(_count, warehouse))
 
 
 def _post(warehouse: Warehouse, batch: DataFrame) -> None:

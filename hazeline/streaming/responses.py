@@ -19,11 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.ingest.answers import deciding_responses, feed_outcomes, inspect_responses, loaded_answers, usable
 from hazeline.ingest.load import answer_rows, weeks_covered, write_order
 from hazeline.ingest.request_log import append_to_log
-from hazeline.ingest.upsert import replace_keys
 from hazeline.operators.ranking import first_rows, last_rows
 from hazeline.session import run_together
 from hazeline.sources.feeds import FEEDS, Feed
 from hazeline.sources.folders import Scratch, scratch_space
+from hazeline.sources.merge import replace_keys
 from hazeline.sources.tables import API_REQUESTS, CITIES, FEED_RESPONSES, Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
 from hazeline.streaming.inbox import Inbox

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     """A local session. Its time zone has summer time and an odd offset, on which nothing may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

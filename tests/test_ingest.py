@@ -9,7 +9,7 @@ from hazeline.ingest import queries
 from hazeline.ingest.cities import setup_warehouse
 from hazeline.ingest.flatten import flatten_alerts, flatten_hourly
 from hazeline.ingest.load import LoadStopped, load_responses
-from hazeline.ingest.upsert import merge_updates, rejected_table
+from hazeline.ingest.updates import merge_updates, rejected_table
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
 from hazeline.sources.tables import (
     API_REQUESTS,

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts import alerts, risk, rolling
 from hazeline.marts.build import build_marts, register_models
 from hazeline.marts.refresh import Revision, refresh_marts
 from hazeline.marts.tables import HOURLY_RISK, MARTS
-from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
 from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import CITIES, WEATHER_ALERTS

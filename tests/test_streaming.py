@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from hazeline.defaults import DELIVERED_AS_OF
 from hazeline.ingest.load import load_responses
+from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts.build import build_marts
 from hazeline.marts.tables import ANOMALIES, CITY_ALERTS, MARTS
-from hazeline.plans.cycle import merge_deliveries
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, HOURLY_FEEDS
 from hazeline.sources.tables import API_REQUESTS, BASE_TABLES, FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse, read_table

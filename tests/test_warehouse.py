@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.ingest.upsert import upsert
 from hazeline.sources.folders import scratch_space, shared_folder
+from hazeline.sources.merge import upsert
 from hazeline.sources.tables import AIR_QUALITY_HOURLY as AIR
 from hazeline.sources.tables import WEATHER_ALERTS
 from hazeline.sources.warehouse import Warehouse
