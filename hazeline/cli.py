@@ -125,6 +125,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse(build_session(), options.warehouse, getattr(options, "origin", None))
+    if options.job is not setup and not warehouse.holds(CITIES):
+        raise SystemExit(f"{warehouse.root} is no warehouse yet; run setup first")
     try:
         return 1 if options.job(warehouse, options) else 0
     except DataTestsFailed as failure:

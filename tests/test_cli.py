@@ -47,3 +47,9 @@ def test_a_failed_run_sets_the_exit_status(spark, tmp_path, options, status):
     origin, warehouse = write_tables(tmp_path / "origin", cities=[city(1)], feed_responses=rows), str(tmp_path / "w")
     assert main(["setup", warehouse, f"{origin}/incoming_cities.parquet", "--origin", origin]) == 0
     assert main(["ingest", warehouse, origin, "--feeds", "weather", *options]) == status
+
+
+def test_a_mistyped_warehouse_is_not_built(spark, tmp_path):
+    with pytest.raises(SystemExit, match="run setup first"):
+        main(["build", str(tmp_path / "mistyped")])
+    assert not list(tmp_path.iterdir())
