@@ -57,7 +57,7 @@ def fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show("Attempts", landed.groupBy("source", "status_code").count().orderBy("source", "status_code"))
 
 
-def ingest(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+def ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load landed responses into the raw tables; exits with 1 if a run failed."""
     feeds = [feed for feed in FEEDS if feed.source in options.feeds]
     return _show_load(load_responses(warehouse, _landed(warehouse, options), feeds))
@@ -80,7 +80,7 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show("Data tests", run_data_tests(warehouse))
 
 
-def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+def refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Ingest, build and check in one go; exits with 1 if a run or a data test failed."""
     report = run_cycle(warehouse, _landed(warehouse, options), options.as_of)
     _show("Data tests", report.tests)
@@ -128,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.job is not setup and not warehouse.holds(CITIES):
         raise SystemExit(f"{warehouse.root} is no warehouse yet; run setup first")
     try:
-        return 1 if options.job(warehouse, options) else 0
+        return options.job(warehouse, options) or 0
     except DataTestsFailed as failure:
         _show("Failed data tests", failure.results.where("NOT passed"))
         return 1
@@ -193,11 +193,11 @@ def _landed(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return landed if options.from_run is None else landed.where(landed.run_id >= options.from_run)
 
 
-def _show_load(report: LoadReport) -> bool:
-    """Print a load's totals and refused calls; returns whether a run failed."""
+def _show_load(report: LoadReport) -> int:
+    """Print a load's totals and refused calls; returns the exit status."""
     _show("Runs", report.outcomes.groupBy("source", "outcome").count().orderBy("source", "outcome"))
     _show("Refused calls", report.refused_calls)
-    return not report.outcomes.where("outcome = 'failed'").isEmpty()
+    return 0 if report.outcomes.where("outcome = 'failed'").isEmpty() else 1
 
 
 def _deliver(title: str, rows: DataFrame, folder: str | None) -> None:

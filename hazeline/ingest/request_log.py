@@ -26,9 +26,10 @@ def log_rows(answers: DataFrame, logged: DataFrame, after: int) -> DataFrame:
 def append_to_log(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """Log each hourly answer once, however often it is loaded, and return the rows that were added."""
     newest = last_id(warehouse.read(API_REQUESTS), "request_id")
-    logged = warehouse.read(API_REQUESTS, weeks_of(answers, "run_at"), lineage=True)
-    warehouse.append(API_REQUESTS, log_rows(answers, logged, after=newest))
-    return warehouse.read(API_REQUESTS, lineage=True).where(F.col("request_id") > newest)
+    weeks = weeks_of(answers, "run_at")
+    logged = warehouse.read(API_REQUESTS, weeks, lineage=True)
+    warehouse.append(API_REQUESTS, log_rows(answers, logged, after=newest), weeks)
+    return warehouse.read(API_REQUESTS, weeks, lineage=True).where(F.col("request_id") > newest)
 
 
 def logged_rows(log: DataFrame, feed: Feed) -> DataFrame:

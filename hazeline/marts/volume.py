@@ -1,25 +1,27 @@
 """The monitoring mart: volume, time span and freshness of the hourly tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The names under which the weather, air-quality and risk tables are reported.
+PROFILED_NAMES = ("raw.weather_hourly", "raw.air_quality_hourly", "analytics.mart_city_hourly_risk")
+
 
-def table_profile(hours: DataFrame, name: str, ingested_at: str = "ingested_at") -> DataFrame:
+def table_profile(hours: DataFrame, name: str) -> DataFrame:
     """One row that describes an hourly table; an empty table gives zero counts and null times."""
     return hours.select(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.min("observation_time").alias("earliest_observation_time"),
         F.max("observation_time").alias("latest_observation_time"),
-        F.max(ingested_at).alias("latest_ingested_at"),
+        F.max("ingested_at").alias("latest_ingested_at"),
         F.count_if(F.isnull("observation_time")).alias("missing_observation_time_count"),
     )
 
 
 def data_quality_summary(weather: DataFrame, air: DataFrame, risk: DataFrame) -> DataFrame:
     """The profiles of the two raw hourly tables and of the risk mart."""
-    return (
-        table_profile(weather, "raw.weather_hourly")
-        .unionByName(table_profile(air, "raw.air_quality_hourly"))
-        .unionByName(table_profile(risk, "analytics.mart_city_hourly_risk", "latest_ingested_at"))
-    )
+    tables = (weather, air, risk.withColumnRenamed("latest_ingested_at", "ingested_at"))
+    return reduce(DataFrame.unionByName, map(table_profile, tables, PROFILED_NAMES))

@@ -13,8 +13,8 @@ Combiners = Mapping[str, Callable[[str], Column]]
 
 # Stand-ins for an open start and an open end.
 _LONG_AGO, _NEVER = "TIMESTAMP_NTZ '-9999-01-01 00:00:00'", "TIMESTAMP_NTZ '19999-01-01 00:00:00'"
-# A block sums up 2**4 slots, or as many blocks of the next smaller size.
-_BLOCK_BITS = 4
+# A block sums up this many slots, or as many blocks of the next smaller size. It must be even.
+_FAN_OUT = 16
 
 
 def merge_spans(spans: DataFrame, key: str, start: str, end: str, combiners: Combiners) -> DataFrame:
@@ -53,14 +53,15 @@ def aggregate_within_spans(
     bounded = spans.withColumns({"_from": F.coalesce(start, F.expr(_LONG_AGO)), "_to": F.coalesce(end, F.expr(_NEVER))})
     bounds = bounded.select(key, F.explode(F.array("_from", "_to")).alias(time)).distinct()
     slots = checkpointed(_slots(bounds, points, points if outline is None else outline, combiners))
-    sizes = range(0, (slots.agg(F.max("_slot")).first()[0] or 1).bit_length(), _BLOCK_BITS)
+    last_slot = slots.agg(F.max("_slot")).first()[0] or 1
+    sizes = [_FAN_OUT**level for level in range(last_slot.bit_length()) if _FAN_OUT**level <= last_slot]
 
     for bound in ("_from", "_to"):
         numbers = slots.selectExpr(key, f"{time} AS {bound}", f"_slot AS {bound}_slot")
         bounded = bounded.join(numbers, [key, bound], "left")
-    tiles = bounded.withColumn("_block", F.explode_outer(_tiling("_from_slot", "_to_slot", sizes)))
+    tiles = bounded.withColumn("_block", F.explode_outer(_tiling(F.col("_from_slot"), F.col("_to_slot"), sizes)))
 
-    containing = F.array(*[F.expr(_block_id(f"shiftright(_slot, {bits})", bits)) for bits in sizes])
+    containing = F.array(*[_block_id(_align(F.col("_slot"), size), size) for size in sizes])
     blocks = slots.withColumn("_block", F.explode(containing)).groupBy(key, "_block").agg(*_combined(combiners))
     return tiles.join(blocks.hint("merge"), [key, "_block"], "left").groupBy(spans.columns).agg(*_combined(combiners))
 
@@ -80,24 +81,30 @@ def _slots(bounds: DataFrame, points: DataFrame, outline: DataFrame, combiners:
     return counted.groupBy(key, slot).agg(F.min(time).alias(time), *_combined(combiners))
 
 
-def _tiling(first_slot: str, stop_slot: str, sizes: Sequence[int]) -> Column:
-    """The blocks that fit into a range of slots but are not part of a larger block that fits too."""
+def _tiling(first: Column, stop: Column, sizes: Sequence[int]) -> Column:
+    """The blocks that fit into the slots from ``first`` to before ``stop``, while no block around them does."""
 
-    def run(first: str, stop: str, bits: int) -> str:
-        return f"if({first} < {stop}, sequence({_block_id(first, bits)}, {_block_id(stop, bits)} - 64, 64L), array())"
+    def run(start: Column, end: Column, size: int) -> Column:
+        ids = F.sequence(_block_id(start, size), _block_id(end - size, size), F.lit(2 * size))
+        return F.when(start < end, ids).otherwise(F.array())
 
     runs = []
-    for bits in sizes:
-        first, stop = f"-shiftright(-{first_slot}, {bits})", f"shiftright({stop_slot}, {bits})"
-        larger_first = f"least({stop}, shiftleft(-shiftright(-({first}), {_BLOCK_BITS}), {_BLOCK_BITS}))"
-        larger_stop = f"greatest({larger_first}, shiftleft(shiftright({stop}, {_BLOCK_BITS}), {_BLOCK_BITS}))"
-        runs += [run(first, larger_first, bits), run(larger_stop, stop, bits)]
-    return F.expr(f"concat({', '.join(runs)})")
+    for size in sizes:
+        start, end = -_align(-first, size), _align(stop, size)
+        larger_start = F.least(end, -_align(-first, size * _FAN_OUT))
+        larger_end = F.greatest(larger_start, _align(stop, size * _FAN_OUT))
+        runs += [run(start, larger_start, size), run(larger_end, end, size)]
+    return F.concat(*runs)
 
 
-def _block_id(index: str, bits: int) -> str:
-    """One number for a block's place and its size, 2**bits."""
-    return f"({index}) * 64 + {bits}"
+def _align(slot: Column, size: int) -> Column:
+    """The start of the block of ``size`` slots that holds a slot."""
+    return slot - F.pmod(slot, size)
+
+
+def _block_id(start: Column, size: int) -> Column:
+    """Twice a block's midpoint, which no block of any other place or size shares."""
+    return 2 * start + size
 
 
 def _combined(combiners: Combiners) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import display_time
+from hazeline.marts.volume import PROFILED_NAMES
 
 
 def overview_kpis(latest: DataFrame) -> DataFrame:
@@ -52,11 +53,9 @@ def headline_figures(
 
 
 def quality_report(summary: DataFrame) -> DataFrame:
-    """The monitoring mart, which has one row per watched table, with titles and times for display."""
-    in_order = F.sort_array(F.collect_list(F.struct("table_name", F.struct("*").alias("profile"))))
-    placed = summary.select(F.posexplode(in_order).alias("index", "entry")).select("index", "entry.profile.*")
-    return placed.select(
-        (F.col("index") + 1).cast("bigint").alias("position"),
+    """The monitoring mart in order of table name, with titles and times for display."""
+    return summary.select(
+        F.array_position(F.lit(sorted(PROFILED_NAMES)), F.col("table_name")).alias("position"),
         "table_name",
         F.expr("initcap(replace(replace(table_name, '_', ' '), '.', ' / '))").alias("table_title"),
         "row_count",
@@ -64,4 +63,4 @@ def quality_report(summary: DataFrame) -> DataFrame:
         display_time("latest_observation_time").alias("latest_observation_mt"),
         display_time("latest_ingested_at").alias("latest_ingested_mt"),
         "missing_observation_time_count",
-    )
+    ).orderBy("position")

@@ -19,6 +19,7 @@ WEEK = "week"
 _NO_WEEK = "1970-01-01"
 # A task writes one file per week it holds. Rows of more weeks than this are first gathered by week.
 _MAX_FILES_PER_TASK = 3
+# The current week holds most rows, so a week is gathered in several parts, which Spark splits further if large.
 _PARTS_PER_WEEK = 8
 
 
@@ -92,10 +93,10 @@ class Warehouse:
             _writer(table, rows).parquet(self._path(table), mode="overwrite")
         return read_table(self.spark, self.root, table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, leaving the stored ones as they are."""
+    def append(self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
+        """Add rows, leaving the stored ones as they are. Naming the rows' ``weeks`` can save a shuffle."""
         if self.holds(table):
-            _writer(table, rows).parquet(self._path(table), mode="append")
+            _writer(table, rows, weeks).parquet(self._path(table), mode="append")
         else:
             self.replace(table, self.read(table, lineage=True).unionByName(_conformed(table, rows)))
 
@@ -113,8 +114,7 @@ class Warehouse:
         if not self.holds(table):
             self._overwrite_weeks(table, change(self.read(table, lineage=True)))
         elif touched := weeks():
-            rows = change(self.read(table, touched, lineage=True))
-            self._overwrite_weeks(table, rows, touched, gather=len(touched) > _MAX_FILES_PER_TASK)
+            self._overwrite_weeks(table, change(self.read(table, touched, lineage=True)), touched)
 
     def _overwrite_weeks(
         self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
@@ -180,8 +180,7 @@ def _writer(
         stray = F.raise_error(f"a row of {table.name} falls outside the weeks being rewritten")
         week = F.when(_in_weeks(table, weeks), week).otherwise(stray)
     rows = rows.withColumn(WEEK, week)
-    if gather:
-        # The current week holds most rows. It starts as several parts, and a rebalance splits those that are large.
+    if gather and (weeks is None or len(weeks) > _MAX_FILES_PER_TASK):
         part = F.pmod(F.xxhash64(table.key[0]), F.lit(_PARTS_PER_WEEK))
         rows = rows.withColumn("_part", part).hint("rebalance", WEEK, "_part").drop("_part")
     return rows.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)

@@ -98,7 +98,7 @@ def _add_candidates(warehouse: Warehouse, feed: Feed, responses: DataFrame, scra
     weeks = weeks_covered(responses, feed) if feed.is_hourly else None
     first_claims = rows.select(key).distinct().join(warehouse.read(candidates, weeks), key, "left_anti")
     displaced = warehouse.read(feed.table, weeks).join(first_claims, key, "left_semi")
-    warehouse.append(candidates, rows.unionByName(displaced, allowMissingColumns=True))
+    warehouse.append(candidates, rows.unionByName(displaced, allowMissingColumns=True), weeks)
 
 
 def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs: DataFrame) -> None:

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, defined_result
         (queries.risk_ranking, "position", False),
         (queries.alert_ranking, "position", False),
         (queries.city_forecast, "position", False),
+        (queries.quality_report, "position", False),
         (queries.hourly_history, "observation_time", False),
         (queries.city_history, "observation_time", False),
         (queries.forecast_history, "observation_time", False),
