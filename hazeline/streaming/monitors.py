@@ -45,7 +45,7 @@ UPDATE_VOLUME = Table(
 _SEEN_UPDATES = Table(
     "stream_seen_updates",
     {**_WINDOW, "word": "bigint", "seen": "bigint", "seen_without_time": "bigint", **_EXTREMES},
-    key=(*_WINDOW, "word"),
+    key=("word", *_WINDOW),
     partitioned_on="window_start",
 )
 

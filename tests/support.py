@@ -99,7 +99,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def defined_result(folder: str, name: str) -> pa.Table:
-    """What a named query must return, by its SQL definition."""
+    """The result of one of the library's SQL definitions on the tables in a folder."""
     return run_sql(folder, statement(name))
 
 

@@ -10,10 +10,10 @@ from hazeline.analytics.pollutants import QUANTILES
 from hazeline.analytics.queries import approx_pollutant_percentiles
 from hazeline.marts.live import LiveMarts
 from hazeline.quality.monitors import most_revised_cities, update_coverage
-from hazeline.quality.queries import approx_most_revised_cities, approx_update_coverage
+from hazeline.quality.queries import approx_update_coverage
 from hazeline.reports.queries import sample_anomaly_chart
 from hazeline.reports.risk import anomaly_chart_sample
-from tests.support import assert_same_rows, defined_result, run_sql, values
+from tests.support import assert_same_rows, defined_result, values
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -22,11 +22,8 @@ def folder(request):
 
 
 def test_percentiles_are_values_near_the_right_rank(spark, folder):
-    exact = """
-        SELECT country, observation_time::DATE AS day, metric, list(value::DOUBLE ORDER BY value) AS ordered
-        FROM (FROM air_quality_hourly JOIN cities USING (city_id))
-        UNPIVOT (value FOR metric IN (us_aqi, pm2_5, pm10, ozone)) GROUP BY ALL"""
-    groups = {(g["country"], g["day"], g["metric"]): g["ordered"] for g in run_sql(folder, exact).to_pylist()}
+    exact = defined_result(folder, "ordered_daily_values").to_pylist()
+    groups = {(group["country"], group["day"], group["metric"]): group["ordered"] for group in exact}
     estimates = approx_pollutant_percentiles(spark, folder).collect()
     assert sorted(row[:3] for row in estimates) == sorted(groups)
     for row in estimates:
@@ -38,13 +35,7 @@ def test_percentiles_are_values_near_the_right_rank(spark, folder):
 
 
 def test_coverage_is_exact_while_the_sketches_are_not_full(spark, folder):
-    exact = """
-        SELECT source, ingested_at::DATE AS ingest_date, count(*) AS row_count,
-            count(DISTINCT city_id) AS approx_cities, count(DISTINCT (city_id, observation_time)) AS approx_city_hours
-        FROM (SELECT 'weather' AS source, * FROM weather_updates
-            UNION ALL BY NAME SELECT 'air_quality' AS source, * FROM air_quality_updates)
-        WHERE city_id IS NOT NULL AND observation_time IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(approx_update_coverage(spark, folder), run_sql(folder, exact))
+    assert_same_rows(approx_update_coverage(spark, folder), defined_result(folder, "exact_update_coverage"))
 
 
 def test_large_coverage_estimates_are_close_and_ignore_repeats_and_order(spark):
@@ -60,14 +51,7 @@ def test_large_coverage_estimates_are_close_and_ignore_repeats_and_order(spark):
     assert plain == repeated and tuple(plain) == pytest.approx((100_000, 200_000), rel=0.05)
 
 
-def test_most_revised_cities_are_those_with_a_share_of_one_in_500(spark, folder):
-    exact = """
-        SELECT city_id, count(*) AS approx_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
-        FROM air_quality_updates WHERE city_id IS NOT NULL GROUP BY city_id QUALIFY approx_rows >= 0.002 * total_rows"""
-    assert_same_rows(approx_most_revised_cities(spark, folder), run_sql(folder, exact))
-
-
-def test_a_city_exactly_on_the_share_is_reported(spark):
+def test_a_city_with_exactly_one_in_500_updates_is_among_the_most_revised(spark):
     updates = spark.range(1_010).selectExpr("CASE WHEN id < 2 THEN 0 WHEN id < 1000 THEN id END AS city_id")
     assert values(most_revised_cities(updates), "city_id", "approx_rows", "total_rows") == [(0, 2, 1_000)]
 

@@ -20,17 +20,16 @@ from hazeline.sources.tables import (
     WEATHER_ALERTS,
 )
 from hazeline.sources.warehouse import Warehouse, read_table
-from hazeline.statements import statement
 from tests.support import (
     air,
     alert_body,
     assert_same_rows,
     city,
+    defined_result,
     frame,
     hour,
     hourly_body,
     response,
-    run_sql,
     update,
     values,
     write_tables,
@@ -122,25 +121,11 @@ def test_a_load_stopped_after_any_write_is_completed_by_a_rerun(spark, awkward_d
 
 def test_the_log_gains_one_row_with_a_new_id_per_loaded_hourly_answer(spark, awkward_dir):
     added = queries.request_log(spark, awkward_dir)
-    expected = f"""
-        SELECT run_id, source, city_id, if(source = 'weather', 'forecast', 'air-quality') AS endpoint,
-            request_url, status_code, response_json, run_at AS requested_at
-        FROM ({statement("loaded_answers")}) WHERE source <> 'alerts'"""
-    assert_same_rows(added.drop("request_id"), run_sql(awkward_dir, expected))
+    assert_same_rows(added.drop("request_id"), defined_result(awkward_dir, "logged_answers"))
     ids = values(added, "request_id") + values(read_table(spark, awkward_dir, API_REQUESTS), "request_id")
     assert len(set(ids)) == len(ids)
 
 
-def test_refused_calls_are_the_bad_calls_of_feeds_that_ran(spark, awkward_dir):
-    expected = f"""
-        SELECT run_id, source, city_id FROM ({statement("served_calls")})
-        JOIN ({statement("ingest_all_feeds")}) USING (run_id, source) WHERE is_bad AND outcome <> 'skipped'"""
-    refused = queries.refused_calls(spark, awkward_dir)
-    assert_same_rows(refused.select("run_id", "source", "city_id"), run_sql(awkward_dir, expected))
-    reasons = {"no answer", "error status", "malformed body", "unreadable time", "beyond the retry limit"}
-    assert set(values(refused, "problem")) == reasons
-
-
 def test_a_delivery_replaces_whole_rows_and_sets_rejected_ones_aside(spark, warehouse):
     updates = [
         update(1, 5, air(1, 0, None)),

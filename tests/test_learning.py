@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.defaults import HOLD_OUT_FROM
 from hazeline.functions.times import at
 from hazeline.learning import queries
 from hazeline.learning.forecast import learned_forecast
@@ -12,23 +11,12 @@ from hazeline.learning.segments import RATIOS, city_segments
 from hazeline.learning.warning import learned_warning
 from hazeline.marts.live import LiveMarts
 from hazeline.sources.tables import AIR_MEASURES, AIR_QUALITY_HOURLY, CITIES, HOUR_KEY, WEATHER_HOURLY
-from hazeline.statements import statement
-from tests.support import air, assert_same_rows, city, frame, hour, run_sql, values
-
-HELD_OUT_FORECASTS = f"""
-    SELECT city_id, observation_time, us_aqi, forecast_aqi_baseline
-    FROM ({statement("forecast_history")}) WHERE observation_time >= '{HOLD_OUT_FROM}'"""
-HELD_OUT_WARNINGS = f"""
-    SELECT now.city_id, now.observation_time, now.us_aqi, later.us_aqi > 100 AS unhealthy_in_6h
-    FROM air_quality_hourly AS now SEMI JOIN cities USING (city_id)
-    JOIN air_quality_hourly AS later
-        ON later.city_id = now.city_id AND later.observation_time = now.observation_time + INTERVAL 6 HOURS
-    WHERE now.us_aqi IS NOT NULL AND later.us_aqi IS NOT NULL AND now.observation_time >= '{HOLD_OUT_FROM}'"""
+from tests.support import air, assert_same_rows, city, defined_result, frame, hour, values
 
 
 def test_the_forecast_beats_the_moving_average(spark, data_dir):
     predictions = queries.learned_aqi_forecast(spark, data_dir)
-    assert_same_rows(predictions.drop("predicted_aqi"), run_sql(data_dir, HELD_OUT_FORECASTS))
+    assert_same_rows(predictions.drop("predicted_aqi"), defined_result(data_dir, "held_out_readings"))
     learned, baseline = predictions.selectExpr(
         "avg(abs(predicted_aqi - us_aqi))", "avg(abs(forecast_aqi_baseline - us_aqi))"
     ).first()
@@ -37,7 +25,7 @@ def test_the_forecast_beats_the_moving_average(spark, data_dir):
 
 def test_the_warning_ranks_unhealthy_hours_first(spark, data_dir):
     warnings = queries.learned_unhealthy_air_warning(spark, data_dir)
-    assert_same_rows(warnings.drop("probability"), run_sql(data_dir, HELD_OUT_WARNINGS))
+    assert_same_rows(warnings.drop("probability"), defined_result(data_dir, "held_out_outcomes"))
     scored = warnings.toPandas()
     ranks, others = scored.probability.rank()[scored.unhealthy_in_6h], (~scored.unhealthy_in_6h).sum()
     area_under_curve = (ranks.mean() - (len(ranks) + 1) / 2) / others
@@ -46,11 +34,13 @@ def test_the_warning_ranks_unhealthy_hours_first(spark, data_dir):
 
 def test_models_give_usable_numbers_on_awkward_tables(spark, awkward_dir, short_pieces):
     predictions = queries.learned_aqi_forecast(spark, awkward_dir)
-    assert_same_rows(predictions.drop("predicted_aqi"), run_sql(awkward_dir, HELD_OUT_FORECASTS))
+    assert_same_rows(predictions.drop("predicted_aqi"), defined_result(awkward_dir, "held_out_readings"))
     assert np.isfinite(values(predictions, "predicted_aqi")).all()
     warnings = queries.learned_unhealthy_air_warning(spark, awkward_dir)
-    assert_same_rows(warnings.drop("probability"), run_sql(awkward_dir, HELD_OUT_WARNINGS))
+    assert_same_rows(warnings.drop("probability"), defined_result(awkward_dir, "held_out_outcomes"))
     assert all(0 <= probability <= 1 for probability in values(warnings, "probability"))
+    segments = queries.learned_city_segments(spark, awkward_dir)
+    assert_same_rows(segments.drop("segment"), defined_result(awkward_dir, "daily_aqi_shapes"))
 
 
 @pytest.mark.parametrize(
