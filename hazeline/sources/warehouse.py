@@ -120,6 +120,7 @@ class Warehouse:
         self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
     ) -> None:
         """Make ``rows`` the content of the given weeks, or of all weeks."""
+        self._refuse_unfinished_swap(table)
         before = {folder: names_in(self.spark, folder) for folder in self._week_folders(table, weeks)}
         writer = _writer(table, rows, weeks, gather).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table), mode="overwrite")
@@ -130,6 +131,14 @@ class Warehouse:
         if not self.holds(table):
             self._write_empty(table, f"{self._path(table)}/{WEEK}={_NO_WEEK}")
 
+    def _refuse_unfinished_swap(self, table: Table) -> None:
+        """Do not write on a table that may lack weeks because an application died while moving them in."""
+        path = self._path(table)
+        for name in names_in(self.spark, path):
+            staged = names_in(self.spark, f"{path}/{name}") if name.startswith(".spark-staging") else set()
+            if "_SUCCESS" in staged and any(entry.startswith(f"{WEEK}=") for entry in staged):
+                raise RuntimeError(f"an earlier write broke off; move the weeks in {path}/{name} up into {path}")
+
     def _path(self, table: Table) -> str:
         return table_path(self.root, table)
 

@@ -59,6 +59,20 @@ def test_a_rewrite_cannot_overwrite_a_week_that_it_did_not_read(spark, warehouse
     assert values(warehouse.read(AIR), "us_aqi") == [10, 20]
 
 
+def test_a_swap_that_broke_off_stops_further_writes_until_it_is_finished(spark, warehouse):
+    table = Path(warehouse.root, f"{AIR.name}.parquet")
+    staging, week = table / ".spark-staging-1", f"week={THIS_WEEK}"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (table / week).rename(staging / week)
+    with pytest.raises(RuntimeError, match="broke off"):
+        upsert(warehouse, AIR, frame(spark, AIR, [air(2, 0, 30)]))
+
+    (staging / week).rename(table / week)
+    upsert(warehouse, AIR, frame(spark, AIR, [air(2, 0, 30)]))
+    assert values(warehouse.read(AIR), "us_aqi") == [10, 20, 30]
+
+
 def test_a_branch_carries_rows_over_and_never_changes_its_origin(spark, tmp_path):
     origin = write_tables(tmp_path, air_quality_hourly=[air(1, -336, 10), air(1, 0, 20)])
     before = {path: path.read_bytes() for path in files(origin)}
