@@ -24,7 +24,8 @@ ALERT_PROPERTIES = (
     "instruction",
 )
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In this locale a comma is no part of a number. The default one would read the text "1,5" as 15.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "locale": "de-CH"}
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.ingest.load import LoadReport, load_responses
-from hazeline.marts.build import build_marts
-from hazeline.marts.tables import ANOMALIES, BI_SUMMARY, CITY_ALERTS, FORECAST, HOURLY_RISK
+from hazeline.marts.build import write_marts
+from hazeline.marts.tables import ANOMALIES, BI_SUMMARY, CITY_ALERTS, FORECAST, HOURLY_RISK, MARTS
 from hazeline.quality.rules import run_data_tests
 from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def run_cycle(warehouse: Warehouse, responses: DataFrame, as_of: datetime, stric
     Failed runs are reported and do not hold up the rebuild. A failed test raises if ``strict``.
     """
     load = load_responses(warehouse, responses)
-    build_marts(warehouse, as_of)
+    write_marts(warehouse, as_of, MARTS)
     return CycleReport(load, run_data_tests(warehouse, strict))
 
 

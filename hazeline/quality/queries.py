@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.defaults import STORED_AS_OF
-from hazeline.marts.build import build_marts
+from hazeline.marts.build import write_marts
+from hazeline.marts.tables import MARTS
 from hazeline.quality import lineage, monitors, rules
 from hazeline.sources.feeds import AIR_QUALITY, FEEDS, HOURLY_FEEDS
 from hazeline.sources.tables import API_REQUESTS, CITIES, FEED_RESPONSES, INCOMING_CITIES, Table
@@ -17,7 +18,7 @@ def test_models(
 ) -> DataFrame:
     """Build all models and report each of their data tests. A failure is logged, or raised if strict."""
     warehouse = Warehouse.branch(spark, data_dir)
-    build_marts(warehouse, as_of)
+    write_marts(warehouse, as_of, MARTS)
     return rules.run_data_tests(warehouse, strict)
 
 

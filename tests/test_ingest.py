@@ -53,6 +53,18 @@ def test_ragged_lists_follow_the_times(spark):
     ]
 
 
+def test_one_odd_element_in_a_complete_body_spoils_nothing_else(spark):
+    numbers = {"1.23455": "1.2346", "-0.00005": "-0.0001", "1e2": "100", '"12.5"': "12.5"}
+    others = ["null", "true", '""', '"1,5"', '"NaN"', "[1]", '{"pm10": [9]}', "1e30", "99999999.99995"]
+    template = hourly_body([0, 1, 2], **{**dict.fromkeys(AIR_QUALITY.measures, [1, 2, 3]), "us_aqi": [7, "?", 9]})
+    rows = [{"request_url": odd, "response_json": template.replace('"?"', odd)} for odd in [*numbers, *others]]
+    flat = flatten_hourly(frame(spark, FEED_RESPONSES, rows), AIR_QUALITY)
+
+    middles = {odd: Decimal(number) for odd, number in numbers.items()} | dict.fromkeys(others)
+    expected = [(odd, pm10, aqi) for odd in sorted(middles) for pm10, aqi in enumerate([7, middles[odd], 9], 1)]
+    assert values(flat, "request_url", "pm10", "us_aqi") == expected
+
+
 def test_alert_features_without_an_id_keep_their_position(spark):
     body = '{"features": [7, {}, {"properties": {"id": ""}}, {"properties": {"id": "\\u00e9", "expires": "",'
     body += ' "effective": "2024-01-01T05:00:00-07:00"}}]}'

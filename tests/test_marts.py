@@ -1,15 +1,18 @@
 """The marts on worked examples, and their full and partial builds."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import at
 from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts import alerts, risk, rolling
 from hazeline.marts.build import build_marts, register_models
 from hazeline.marts.refresh import Revision, refresh_marts
 from hazeline.marts.tables import HOURLY_RISK, MARTS
+from hazeline.operators.series import Series
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
 from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import CITIES, WEATHER_ALERTS
@@ -50,6 +53,15 @@ def test_the_threshold_is_decided_exactly(spark):
     assert values(last.where("aqi_z_score IS NULL"), "city_id", "rolling_std_aqi_24h") == [(3, 0.0)]
 
 
+@pytest.mark.parametrize("mart", [rolling.aqi_anomalies, rolling.aqi_forecast_baseline])
+def test_neither_later_readings_nor_cuts_change_a_row_in_any_digit(spark, short_pieces, mart):
+    random = Random(5)
+    hours = scored(spark, {offset: random.randint(0, 4_000_000) / 10_000 for offset in range(400)})
+    is_early = F.col("observation_time") < at(hour(300))
+    uncut = Series(("city_id",), ("observation_time",))
+    assert sorted(mart(hours).where(is_early).collect()) == sorted(mart(hours.where(is_early), uncut).collect())
+
+
 def test_lookback_and_threshold_can_be_chosen(spark):
     anomalies = rolling.aqi_anomalies(scored(spark, WORKED_SERIES), lookback=2, threshold=2.1)
     assert values(anomalies.where("is_aqi_anomaly"), "observation_time") == [hour(2), hour(4)]

@@ -1,5 +1,7 @@
 """Every named query that SQL can state must agree with that statement."""
 
+from pathlib import Path
+
 import pytest
 
 from hazeline.catalog import named_queries
@@ -43,5 +45,6 @@ def test_agrees_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), defined_result(empty_dir, name))
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in readme] == []

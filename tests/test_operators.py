@@ -103,6 +103,17 @@ def test_spans_of_any_length_sum_exactly_their_points(spark, short_pieces):
     assert values(summed, "id", "total", "peak") == [brute_force(*span) for span in spans]
 
 
+def test_many_long_spans_over_dense_points_are_not_paired_with_them(spark):
+    def instant(micros: str) -> str:
+        return f"TIMESTAMP_NTZ '2025-11-01 00:00:00' + INTERVAL 1 MICROSECOND * ({micros})"
+
+    # Pairing these would give ten billion rows.
+    points = spark.range(400_000).selectExpr("1 AS key", f"{instant('id')} AS time", "1 AS n", "id AS peak")
+    spans = spark.range(50_000).selectExpr("id", "1 AS key", f"{instant('id')} AS a", f"{instant('id + 200000')} AS b")
+    summed = aggregate_within_spans(spans, "a", "b", points, "time", "key", {"n": F.sum, "peak": F.max})
+    assert summed.where("n = 200000 AND peak = id + 199999").count() == 50_000
+
+
 def test_one_long_span_joins_spans_in_many_pieces(spark, short_pieces):
     apart = [(1, hour(3 * n), hour(3 * n + 1), 1) for n in range(200)]
     spans = [*apart, (1, hour(4), hour(450), 1), (2, hour(0), hour(1), 1), (2, hour(0), hour(1), 1)]
