@@ -54,24 +54,28 @@ class LiveMarts:
         return city_series(self.air)
 
     def hourly_risk(self) -> DataFrame:
+        """The risk mart."""
         return risk.city_hourly_risk(self.air, self.weather, self.cities)
 
     def latest_risk(self) -> DataFrame:
-        """Picks each city's hour first, so that only one row per city is joined and scored."""
+        """The latest-risk mart. Each city's hour is picked first, so only one row per city is joined."""
         newest = risk.newest_readings(self.air)
         return risk.ranked_first(risk.city_hourly_risk(newest, self.weather, self.cities))
 
     def anomalies(self) -> DataFrame:
-        """Scores the narrow air-quality rows first, so that a filter on the scores applies before the joins."""
+        """The anomaly mart. Readings are scored first, so a filter on the scores applies before the joins."""
         return self.with_city(risk.scored_hours(self.aqi_scores(), self.weather)).selectExpr(*ANOMALIES.columns)
 
     def forecast(self) -> DataFrame:
+        """The forecast mart."""
         return self.with_city(risk.scored_hours(self.aqi_baselines(), self.weather)).selectExpr(*FORECAST.columns)
 
     def city_alerts(self, as_of: datetime) -> DataFrame:
+        """The alert mart."""
         return alerts.city_weather_alerts(self.cities, self.read(WEATHER_ALERTS), as_of)
 
     def quality_summary(self) -> DataFrame:
+        """The monitoring mart."""
         raw_weather, raw_air = self.read(WEATHER_HOURLY), self.read(AIR_QUALITY_HOURLY)
         return volume.data_quality_summary(raw_weather, raw_air, self.hourly_risk())
 

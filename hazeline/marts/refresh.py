@@ -39,8 +39,8 @@ class Revision:
 
         A history counts readings, so no fixed span of time is sure to hold it, and distances between
         days are measured in readings too. A day is stale if it is revised or closely follows a revised
-        one. It is needed if it is stale, or closely precedes a stale day or the end of the series. The windows
-        run over one row per day, so the calendar bounds them.
+        one. It is needed if it is stale, or closely precedes a stale day or the end of the series.
+        The windows run over one row per day, so the calendar bounds them.
         """
         revised = revised_hours.groupBy("city_id", _day()).agg(F.lit(0).alias("readings"), F.lit(True).alias("revised"))
         counts = warehouse.read(AIR_QUALITY_HOURLY).groupBy("city_id", _day()).agg(F.count("us_aqi").alias("readings"))
@@ -81,8 +81,8 @@ def refresh_marts(
 ) -> None:
     """Update the written marts after ``revised_hours``, pairs of city and time, have been merged.
 
-    The small summaries are computed in full; the alert mart even changes with the clock alone. So is
-    everything if a mart is missing. Repeating a refresh changes nothing, so one that failed is run again.
+    The small summaries are computed in full; the alert mart even changes with the clock alone. If a mart
+    is missing, all are built in full. Repeating a refresh changes nothing, so one that failed is run again.
     """
     if not all(warehouse.holds(mart) for mart in marts):
         write_marts(warehouse, as_of, marts)

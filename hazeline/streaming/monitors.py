@@ -52,7 +52,7 @@ _SEEN_UPDATES = Table(
 
 def stream_aqi_board(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep a board of each known city's newest streamed hour that has an AQI."""
-    return inbox.start(inbox.read(AIR_QUALITY.updates).select(_AQI_HOURS.columns), partial(_post, warehouse))
+    return inbox.start(inbox.read(AIR_QUALITY.updates).select(_AQI_HOURS.columns), partial(_update_board, warehouse))
 
 
 def stream_update_volume(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -69,10 +69,10 @@ def stream_update_volume(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         F.col("observation_time").alias("latest_observation_time"),
         F.col("ingested_at").alias("latest_ingested_at"),
     )
-    return inbox.start(marks, partial(_count, warehouse))
+    return inbox.start(marks, partial(_update_volume, warehouse))
 
 
-def _post(warehouse: Warehouse, batch: DataFrame) -> None:
+def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch into the streamed hours and choose anew for the cities it touches.
 
     A city's newest reading is the one on the board or one from the batch, so only their weeks are
@@ -93,7 +93,7 @@ def _post(warehouse: Warehouse, batch: DataFrame) -> None:
     replace_keys(warehouse, AQI_BOARD, touched, rows)
 
 
-def _count(warehouse: Warehouse, marks: DataFrame) -> None:
+def _update_volume(warehouse: Warehouse, marks: DataFrame) -> None:
     """Fold a batch into the bitmaps and recount its weeks. Setting a bit twice changes nothing."""
     extremes = [(F.min if name.startswith("earliest") else F.max)(name).alias(name) for name in _EXTREMES]
     bitmaps = [F.bit_or(name).alias(name) for name in ("seen", "seen_without_time")]
