@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from hazeline.operators import series
 from hazeline.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import cutting_short_series, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +37,9 @@ def small_data_dir():
 
 
 @pytest.fixture
-def short_pieces(monkeypatch):
-    """Treat a series of more than 40 rows as long, so that small inputs are cut into many pieces."""
-    monkeypatch.setattr(series, "MIN_LONG_ROWS", 40)
-    monkeypatch.setattr(series, "MAX_LONG_ROWS", 40)
+def short_pieces():
+    with cutting_short_series():
+        yield
 
 
 @pytest.fixture(scope="session")

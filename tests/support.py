@@ -6,12 +6,14 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.operators import series
 from hazeline.sources import tables
 from hazeline.sources.feeds import FEEDS
 from hazeline.sources.tables import Table
@@ -91,6 +93,11 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def cutting_short_series():
+    """Treat a series of more than 40 rows as long, so that small inputs are cut into many pieces."""
+    return patch.multiple(series, MIN_LONG_ROWS=40, MAX_LONG_ROWS=40)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:

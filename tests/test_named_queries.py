@@ -1,12 +1,13 @@
 """Every named query that SQL can state must agree with that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from hazeline.catalog import named_queries
 from hazeline.statements import has_statement
-from tests.support import assert_same_rows, defined_result
+from tests.support import assert_same_rows, cutting_short_series, defined_result
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_statement(name)]
@@ -28,21 +29,44 @@ SENSITIVE_TO_EMPTINESS = [
 ]
 
 
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use the requesting fixture, several at a time."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with cutting_short_series():
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_agrees_on_the_sample_tables(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), defined_result(data_dir, name))
+def test_agrees_on_the_sample_tables(sample_results, data_dir, name):
+    assert_same_rows(sample_results[name].result(), defined_result(data_dir, name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_agrees_on_awkward_tables_with_series_cut_into_pieces(spark, awkward_dir, short_pieces, name):
+def test_agrees_on_awkward_tables_with_series_cut_into_pieces(awkward_results, awkward_dir, name):
     expected = defined_result(awkward_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_agrees_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), defined_result(empty_dir, name))
+def test_agrees_on_empty_tables(empty_results, empty_dir, name):
+    assert_same_rows(empty_results[name].result(), defined_result(empty_dir, name))
 
 
 def test_every_query_is_documented():
