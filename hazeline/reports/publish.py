@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from hazeline.marts.tables import ANOMALIES, CITY_ALERTS, FORECAST, HOURLY_RISK, LATEST_RISK, QUALITY_SUMMARY
 from hazeline.reports import alerts, overview, risk
 from hazeline.session import run_together
+from hazeline.sources.swaps import TableFolder
 from hazeline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,16 +27,20 @@ REPORTS = {
 def publish_dashboard(marts: Warehouse, folder: str) -> DataFrame:
     """Write the six reports from a warehouse's marts into ``folder`` and return the headline figures.
 
-    A report's files hold its rows in order. Nothing is written while no city has a latest risk, so
-    that an empty build cannot blank a dashboard that is already published.
+    A report's files hold its rows in order, and it is computed in full before it replaces the published one.
+    Nothing is written while no city has a latest risk, so that an empty build cannot blank a dashboard.
     """
 
     def write(name: str) -> None:
         report, mart = REPORTS[name]
-        report(marts.read(mart)).write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+        TableFolder(marts.spark, f"{folder}/{name}.parquet").overwrite(report(marts.read(mart)), _in_file_order)
 
     if marts.read(LATEST_RISK).isEmpty():
         log.warning("no reports were written, because %s is empty", LATEST_RISK.name)
     else:
         run_together(marts.spark, *[partial(write, name) for name in REPORTS])
     return overview.headline_figures(*map(marts.read, (LATEST_RISK, CITY_ALERTS, ANOMALIES, FORECAST)))
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("_metadata.file_name", "_metadata.row_index")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,31 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(path)}
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file, which must be new."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def move_to_unused(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless something is at ``target``; returns whether it was moved."""
+    file_system, path = _resolve(spark, target)
+    return not file_system.exists(path) and file_system.rename(_resolve(spark, source)[1], path)
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove what the caller has itself made in this run, under a name that it drew at random."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -66,8 +91,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     try:
         yield scratch
     finally:
-        file_system, path = _resolve(spark, scratch.folder)
-        file_system.delete(path, True)
+        remove_own(spark, scratch.folder)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -18,10 +18,15 @@ class Table:
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
-    #: The time column by whose calendar week the rows are partitioned, if any.
+    #: The column by whose calendar week, or with ``buckets`` by whose hash, the rows are partitioned, if any.
     partitioned_on: str | None = None
     #: Bookkeeping columns that writers keep beside the public ones.
     lineage: Mapping[str, str] = field(default_factory=dict)
+    buckets: int | None = None
+
+    @property
+    def partition_column(self) -> str:
+        return "bucket" if self.buckets else "week"
 
     @property
     def columns(self) -> list[str]:

@@ -1,8 +1,7 @@
-"""A folder of plain Parquet tables, the large ones partitioned by calendar week.
+"""A folder of plain Parquet tables, the large ones partitioned by calendar week or by a hash of their key.
 
-Rows change through Spark's dynamic partition overwrite, which leaves the old files in place until all
-new ones are written. A job that fails or loses executors therefore loses no stored row, and its cost
-follows the weeks it touches, not the length of history. A table has one writer at a time.
+A table reads as all old or all new wherever a write to it stops (see ``swaps``), and the cost of a change
+follows the partitions it touches, not the length of history. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
@@ -12,25 +11,28 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.sources.folders import fresh_folder, names_in
+from hazeline.sources.swaps import TableFolder
 from hazeline.sources.tables import Table, ddl
 
-WEEK = "week"
+#: Partitions by their values as text: dates of Mondays, or numbers of buckets.
+Partitions = Collection[str]
+
 # The partition of rows without a time. It is no Monday, so no real week shares it.
 _NO_WEEK = "1970-01-01"
-# A task writes one file per week it holds. Rows of more weeks than this are first gathered by week.
+# A task writes one file per partition it holds. Rows of more partitions than this are first gathered.
 _MAX_FILES_PER_TASK = 3
 # The current week holds most rows, so a week is gathered in several parts, which Spark splits further if large.
 _PARTS_PER_WEEK = 8
 
 
-def table_path(folder: str, table: Table) -> str:
+def table_folder(spark: SparkSession, folder: str, table: Table) -> TableFolder:
     """Where a folder keeps a table, as a single file or as a folder of files."""
-    return f"{folder}/{table.name}.parquet"
+    return TableFolder(spark, f"{folder}/{table.name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, lineage: bool = False) -> DataFrame:
     """Scan a table of a folder with its declared schema; fails if the table is not there."""
-    return _scan(spark, table, lineage, table_path(folder, table))
+    return _scan(spark, table, lineage, *table_folder(spark, folder, table).locations())
 
 
 def week_of(time: Column) -> Column:
@@ -39,9 +41,13 @@ def week_of(time: Column) -> Column:
 
 
 def weeks_of(rows: DataFrame, time: str) -> set[str]:
-    """The weeks in which rows fall, as text. The calendar bounds their number."""
-    weeks = rows.select(week_of(F.col(time))).distinct()
-    return {week for (week,) in weeks.select(weeks[0].cast("string")).collect()}
+    """The weeks in which rows fall. The calendar bounds their number."""
+    return _distinct_text(rows, week_of(F.col(time)))
+
+
+def partitions_of(rows: DataFrame, table: Table) -> set[str]:
+    """The partitions of a table in which rows fall."""
+    return _distinct_text(rows, _partition_of(table))
 
 
 @dataclass(frozen=True)
@@ -63,18 +69,32 @@ class Warehouse:
             raise FileNotFoundError(f"there are no tables in {origin}")
         return cls(spark, fresh_folder(spark, "warehouse"), origin)
 
+    def folder(self, table: Table) -> TableFolder:
+        return table_folder(self.spark, self.root, table)
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been written under ``root``."""
-        return bool(_data_in(self.spark, self._path(table)))
-
-    def read(self, table: Table, weeks: Collection[str] | None = None, lineage: bool = False) -> DataFrame:
-        """The table's rows, or those of some weeks; a table that was never written is empty."""
+        return self.folder(table).is_written()
+
+    def partitions(self, table: Table) -> dict[str, str]:
+        """The folder of each partition that is written under ``root``."""
+        folder, prefix = self.folder(table), f"{table.partition_column}="
+        content = folder.content()
+        if not all(name.startswith(prefix) for name in content):
+            advice = "make its folder the origin of a new warehouse"
+            raise ValueError(f"{folder.path} is not partitioned by {table.partition_column}; {advice}")
+        return {name.removeprefix(prefix): location for name, location in sorted(content.items())}
+
+    def read(self, table: Table, partitions: Partitions | None = None, lineage: bool = False) -> DataFrame:
+        """The table's rows, or those of some partitions; a table that was never written is empty."""
         if self.holds(table):
-            paths = [self._path(table)] if weeks is None else self._week_folders(table, weeks)
-            return _scan(self.spark, table, lineage, *paths)
-        if self.origin and _data_in(self.spark, table_path(self.origin, table)):
+            if partitions is None:
+                return read_table(self.spark, self.root, table, lineage)
+            wanted = [location for value, location in self.partitions(table).items() if value in partitions]
+            return _scan(self.spark, table, lineage, *wanted)
+        if self.origin and table_folder(self.spark, self.origin, table).is_written():
             rows = read_table(self.spark, self.origin, table, lineage)
-            return rows if weeks is None else rows.where(_in_weeks(table, weeks))
+            return rows if partitions is None else rows.where(_is_in(table, partitions))
         return _scan(self.spark, table, lineage)
 
     def create(self, table: Table) -> None:
@@ -88,86 +108,69 @@ class Warehouse:
         Rows that come straight from a partitioned table are together by week and need no ``gather``.
         """
         if table.partitioned_on:
-            self._overwrite_weeks(table, rows, gather=gather)
+            self._overwrite(table, rows, gather=gather)
         else:
-            _writer(table, rows).parquet(self._path(table), mode="overwrite")
+            self.folder(table).overwrite(_conformed(table, rows))
         return read_table(self.spark, self.root, table)
 
-    def append(self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None) -> None:
-        """Add rows, leaving the stored ones as they are. Naming the rows' ``weeks`` can save a shuffle."""
+    def append(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Add rows, leaving the stored ones as they are. Naming the rows' ``partitions`` can save a shuffle."""
+        self._finish_swaps(table)
         if self.holds(table):
-            _writer(table, rows, weeks).parquet(self._path(table), mode="append")
+            _writer(table, rows, partitions).parquet(self.folder(table).path, mode="append")
         else:
             self.replace(table, self.read(table, lineage=True).unionByName(_conformed(table, rows)))
 
     def rewrite(
-        self,
-        table: Table,
-        weeks: Callable[[], Collection[str]],
-        change: Callable[[DataFrame], DataFrame],
+        self, table: Table, partitions: Callable[[], Partitions], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of some weeks by ``change(those rows)``.
+        """Replace the rows of some partitions by ``change(those rows)``.
 
-        ``weeks`` must name every week in which ``change`` adds, alters or drops a row. The first write
-        to a table covers all of it, so then the weeks are not worked out.
+        ``partitions`` must name every partition in which ``change`` adds, alters or drops a row. The first
+        write to a table covers all of it, so then they are not worked out.
         """
+        self._finish_swaps(table)
         if not self.holds(table):
-            self._overwrite_weeks(table, change(self.read(table, lineage=True)))
-        elif touched := weeks():
-            self._overwrite_weeks(table, change(self.read(table, touched, lineage=True)), touched)
+            self._overwrite(table, change(self.read(table, lineage=True)))
+        elif touched := partitions():
+            self._overwrite(table, change(self.read(table, touched, lineage=True)), touched)
 
-    def _overwrite_weeks(
-        self, table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
+    def _overwrite(
+        self, table: Table, rows: DataFrame, partitions: Partitions | None = None, gather: bool = True
     ) -> None:
-        """Make ``rows`` the content of the given weeks, or of all weeks."""
-        self._refuse_unfinished_swap(table)
-        before = {folder: names_in(self.spark, folder) for folder in self._week_folders(table, weeks)}
-        writer = _writer(table, rows, weeks, gather).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(table), mode="overwrite")
-        # Spark leaves a partition as it was when no row is written to it.
-        for folder, files in before.items():
-            if names_in(self.spark, folder) == files:
-                self._write_empty(table, folder)
-        if not self.holds(table):
-            self._write_empty(table, f"{self._path(table)}/{WEEK}={_NO_WEEK}")
-
-    def _refuse_unfinished_swap(self, table: Table) -> None:
-        """Do not write on a table that may lack weeks because an application died while moving them in."""
-        path = self._path(table)
-        for name in names_in(self.spark, path):
-            staged = names_in(self.spark, f"{path}/{name}") if name.startswith(".spark-staging") else set()
-            if "_SUCCESS" in staged and any(entry.startswith(f"{WEEK}=") for entry in staged):
-                raise RuntimeError(f"an earlier write broke off; move the weeks in {path}/{name} up into {path}")
+        folder, prefix, blank = self.folder(table), f"{table.partition_column}=", _scan(self.spark, table, True)
+        if any(not name.startswith((prefix, ".", "_")) for name in names_in(self.spark, folder.path)):
+            raise ValueError(f"{folder.path} is not partitioned by {table.partition_column}")
+        names = None if partitions is None else [prefix + value for value in partitions]
+        folder.overwrite_partitions(_writer(table, rows, partitions, gather), names, blank)
+        if not folder.is_written():
+            # From one file without rows, any Parquet reader can still learn the schema.
+            blank.write.parquet(f"{folder.path}/{prefix}{0 if table.buckets else _NO_WEEK}")
 
-    def _path(self, table: Table) -> str:
-        return table_path(self.root, table)
+    def _finish_swaps(self, table: Table) -> None:
+        self.folder(table).finish_swaps(_scan(self.spark, table, True))
 
-    def _week_folders(self, table: Table, weeks: Collection[str] | None) -> list[str]:
-        path, prefix = self._path(table), f"{WEEK}="
-        names = sorted(_data_in(self.spark, path))
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{path} is not partitioned by week; make its folder the origin of a new warehouse")
-        return [f"{path}/{name}" for name in names if weeks is None or name.removeprefix(prefix) in weeks]
 
-    def _write_empty(self, table: Table, folder: str) -> None:
-        """Leave one file without rows, from which any Parquet reader can still learn the schema."""
-        _scan(self.spark, table, True).write.parquet(folder, mode="overwrite")
+def _partition_of(table: Table) -> Column:
+    value = F.col(table.partitioned_on)
+    return F.pmod(F.xxhash64(value), F.lit(table.buckets)) if table.buckets else week_of(value)
 
 
-def _data_in(spark: SparkSession, path: str) -> set[str]:
-    """The files and partitions of a table, without markers and unfinished writes."""
-    return {name for name in names_in(spark, path) if not name.startswith((".", "_"))}
+def _is_in(table: Table, partitions: Partitions) -> Column:
+    kind = "bigint" if table.buckets else "date"
+    return _partition_of(table).isin([F.lit(value).cast(kind) for value in partitions])
 
 
-def _in_weeks(table: Table, weeks: Collection[str]) -> Column:
-    return week_of(F.col(table.partitioned_on)).isin([F.lit(week).cast("date") for week in weeks])
+def _distinct_text(rows: DataFrame, value: Column) -> set[str]:
+    values = rows.select(value).distinct()
+    return {text for (text,) in values.select(values[0].cast("string")).collect()}
 
 
 def _scan(spark: SparkSession, table: Table, lineage: bool, *paths: str) -> DataFrame:
     types = table.stored_types if lineage else table.types
     if not paths:
         return spark.range(1).limit(0).selectExpr([f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()])
-    return spark.read.schema(ddl(types)).parquet(*paths).drop(WEEK)
+    return spark.read.schema(ddl(types)).parquet(*paths).drop(table.partition_column)
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
@@ -178,18 +181,18 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(
-    table: Table, rows: DataFrame, weeks: Collection[str] | None = None, gather: bool = True
+    table: Table, rows: DataFrame, partitions: Partitions | None = None, gather: bool = True
 ) -> DataFrameWriter:
     """Lay rows out in files of a useful size, sorted by key so that lookups can skip most of each file."""
     rows = _conformed(table, rows)
     if not table.partitioned_on:
         return rows.write
-    week = week_of(F.col(table.partitioned_on))
-    if weeks:
-        stray = F.raise_error(f"a row of {table.name} falls outside the weeks being rewritten")
-        week = F.when(_in_weeks(table, weeks), week).otherwise(stray)
-    rows = rows.withColumn(WEEK, week)
-    if gather and (weeks is None or len(weeks) > _MAX_FILES_PER_TASK):
-        part = F.pmod(F.xxhash64(table.key[0]), F.lit(_PARTS_PER_WEEK))
-        rows = rows.withColumn("_part", part).hint("rebalance", WEEK, "_part").drop("_part")
-    return rows.sortWithinPartitions(WEEK, *table.key).write.partitionBy(WEEK)
+    name, partition = table.partition_column, _partition_of(table)
+    if partitions:
+        stray = F.raise_error(f"a row of {table.name} falls outside the {name}s being rewritten")
+        partition = F.when(_is_in(table, partitions), partition).otherwise(stray)
+    rows = rows.withColumn(name, partition)
+    if gather and (partitions is None or len(partitions) > _MAX_FILES_PER_TASK):
+        part = F.pmod(F.xxhash64(table.key[0]), F.lit(1 if table.buckets else _PARTS_PER_WEEK))
+        rows = rows.withColumn("_part", part).hint("rebalance", name, "_part").drop("_part")
+    return rows.sortWithinPartitions(name, *table.key).write.partitionBy(name)

@@ -1,17 +1,20 @@
 """Writing tables: what is touched, what is left alone, and what a failure leaves behind."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeline.sources.folders import scratch_space, shared_folder
 from hazeline.sources.merge import upsert
+from hazeline.sources.swaps import TableFolder
 from hazeline.sources.tables import AIR_QUALITY_HOURLY as AIR
-from hazeline.sources.tables import WEATHER_ALERTS
-from hazeline.sources.warehouse import Warehouse
-from tests.support import air, frame, hour, values, write_tables
+from hazeline.sources.tables import CITIES, WEATHER_ALERTS
+from hazeline.sources.warehouse import Warehouse, read_table
+from tests.support import air, city, frame, hour, values, write_tables
 
 OLD_WEEK, THIS_WEEK = "2025-10-13", "2025-10-27"
 
@@ -59,18 +62,67 @@ def test_a_rewrite_cannot_overwrite_a_week_that_it_did_not_read(spark, warehouse
     assert values(warehouse.read(AIR), "us_aqi") == [10, 20]
 
 
-def test_a_swap_that_broke_off_stops_further_writes_until_it_is_finished(spark, warehouse):
-    table = Path(warehouse.root, f"{AIR.name}.parquet")
-    staging, week = table / ".spark-staging-1", f"week={THIS_WEEK}"
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    (table / week).rename(staging / week)
-    with pytest.raises(RuntimeError, match="broke off"):
-        upsert(warehouse, AIR, frame(spark, AIR, [air(2, 0, 30)]))
+class Death(BaseException):
+    """Stands for the end of the application, which no handler sees."""
 
-    (staging / week).rename(table / week)
-    upsert(warehouse, AIR, frame(spark, AIR, [air(2, 0, 30)]))
-    assert values(warehouse.read(AIR), "us_aqi") == [10, 20, 30]
+
+def stop_in_the_swap(monkeypatch, steps: int, error: type[BaseException]) -> None:
+    """Play Spark's dynamic overwrite, which deletes and then moves in each partition, for only some steps."""
+    write = DataFrameWriter.parquet
+
+    def interrupted(writer, path, mode=None):
+        staging = Path(path, ".spark-staging-1")
+        write(writer.option("partitionOverwriteMode", "static"), str(staging))
+        for step, week in enumerate(sorted(2 * list(staging.glob("week=*")))[:steps]):
+            if step % 2:
+                week.rename(Path(path, week.name))
+            else:
+                shutil.rmtree(Path(path, week.name), ignore_errors=True)
+        if error is not Death:
+            (staging / "_SUCCESS").unlink()
+        raise error
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", interrupted)
+
+
+@pytest.mark.parametrize("steps", [0, 1, 2, 4])
+def test_a_half_swapped_table_reads_as_new_and_the_next_writer_finishes_it(spark, warehouse, monkeypatch, steps):
+    with monkeypatch.context() as patch, pytest.raises(Death):
+        stop_in_the_swap(patch, steps, Death)
+        warehouse.replace(AIR, frame(spark, AIR, [air(1, 0, 21), air(1, 500, 30)]))
+    assert values(read_table(spark, warehouse.root, AIR), "us_aqi") == [21, 30]
+    assert values(warehouse.read(AIR, [OLD_WEEK, THIS_WEEK]), "us_aqi") == [21]
+
+    (Warehouse.append if steps == 1 else upsert)(warehouse, AIR, frame(spark, AIR, [air(2, 0, 40)]))
+    for rows in (warehouse.read(AIR), spark.read.parquet(warehouse.folder(AIR).path)):
+        assert values(rows, "us_aqi") == [21, 30, 40]
+
+
+def test_a_swap_that_lost_its_new_weeks_is_refused_until_the_table_is_replaced(spark, warehouse, monkeypatch):
+    rows = frame(spark, AIR, [air(1, 0, 21)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stop_in_the_swap(patch, 1, OSError)
+        warehouse.replace(AIR, rows)
+    with pytest.raises(RuntimeError, match="replace the table"):
+        warehouse.read(AIR)
+    assert values(warehouse.replace(AIR, rows), "us_aqi") == [21]
+
+
+def test_an_unpartitioned_table_is_all_old_or_all_new(spark, warehouse):
+    def failing(rows):
+        return rows.withColumn("country", F.raise_error("task lost").cast("string"))
+
+    warehouse.replace(CITIES, frame(spark, CITIES, [city(1)]))
+    with pytest.raises(Exception, match="task lost"):
+        warehouse.replace(CITIES, failing(frame(spark, CITIES, [city(2)])))
+    assert values(spark.read.parquet(warehouse.folder(CITIES).path), "city_id") == [1]
+
+    with pytest.raises(Exception, match="task lost"):
+        TableFolder(spark, warehouse.folder(CITIES).path).overwrite(frame(spark, CITIES, [city(3)]), failing)
+    assert values(warehouse.read(CITIES), "city_id") == [3]
+    warehouse.append(CITIES, frame(spark, CITIES, [city(4)]))
+    assert values(spark.read.parquet(warehouse.folder(CITIES).path), "city_id") == [3, 4]
+    assert values(warehouse.replace(CITIES, warehouse.read(CITIES).where("city_id = 4")), "city_id") == [4]
 
 
 def test_a_branch_carries_rows_over_and_never_changes_its_origin(spark, tmp_path):
