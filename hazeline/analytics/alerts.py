@@ -7,6 +7,7 @@ from hazeline.functions.bands import severity_label, severity_rank
 from hazeline.marts.alerts import real_alerts
 from hazeline.operators.components import component_roots
 from hazeline.operators.intervals import aggregate_within_spans, merge_spans
+from hazeline.operators.lookup import look_up
 
 
 def risk_during_alerts(alerts: DataFrame, risk: DataFrame, air: DataFrame | None = None) -> DataFrame:
@@ -60,9 +61,9 @@ def shared_alert_zones(alert_updates: DataFrame, cities: DataFrame) -> DataFrame
     many cities gives only as many links.
     """
     sightings = alert_updates.where("alert_id != ''").select("alert_id", "city_id").distinct()
-    sightings = sightings.join(cities, "city_id", "left_semi")
+    sightings = look_up(sightings, cities.select("city_id"), "city_id", ["alert_id"], "left_semi")
     hubs = sightings.groupBy("alert_id").agg(F.min("city_id").alias("hub"))
-    roots = component_roots(sightings.join(hubs, "alert_id").select("city_id", "hub"))
+    roots = component_roots(look_up(sightings, hubs, "alert_id", ["city_id"], "inner").select("city_id", "hub"))
 
     # Each alert counts once, for its lowest city.
     marks = sightings.selectExpr("city_id", "0 AS alerts").union(hubs.selectExpr("hub", "1"))
@@ -71,4 +72,4 @@ def shared_alert_zones(alert_updates: DataFrame, cities: DataFrame) -> DataFrame
         "city_id", "alerts", F.coalesce("root", "city_id").alias("zone_id")
     )
     zones = members.groupBy("zone_id").agg(F.count("*").alias("zone_cities"), F.sum("alerts").alias("zone_alerts"))
-    return members.join(zones, "zone_id").select("city_id", *zones.columns)
+    return look_up(members, zones, "zone_id", ["city_id"], "inner").select("city_id", *zones.columns)

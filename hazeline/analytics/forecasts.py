@@ -74,7 +74,7 @@ def smoothed_forecast(air: DataFrame, weight_percents: Sequence[int] = (20, 50,
         .withColumn("weight_percent", F.explode(F.lit(list(weight_percents))))
         .selectExpr("*", "weight_percent / 100D AS w", "aqis[0] AS start")
     )
-    if series.cuts:
+    if series.is_cut:
         starts = _starting_levels(pieces, series)
         pieces = pieces.drop("start").join(starts, [*series.piece_keys, "weight_percent"])
 

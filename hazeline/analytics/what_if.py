@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.bands import risk_label
 from hazeline.functions.scoring import HEAT_FROM, risk_score
+from hazeline.operators.lookup import look_up
 from hazeline.operators.ranking import last_rows
 from hazeline.sources.tables import HOUR_KEY
 
@@ -47,8 +48,9 @@ def risk_label_changes(
     scores = hours.select(*HOUR_KEY, F.inline(F.array(F.struct(score("old"), score("new")))))
     labelled = scores.withColumns({f"{side}_label": risk_label(F.col(f"{side}_score")) for side in ("old", "new")})
     change = "CASE WHEN old_score IS NULL THEN 'added' WHEN new_score > old_score THEN 'raised' ELSE 'lowered' END"
-    changed = labelled.where("new_label IS DISTINCT FROM old_label").join(cities, "city_id", "left_semi")
-    return changed.selectExpr(*HOUR_KEY, f"{change} AS change", *_COMPARISON)
+    changed = labelled.where("new_label IS DISTINCT FROM old_label")
+    known = look_up(changed, cities.select("city_id"), "city_id", ["observation_time"], "left_semi", air_updates)
+    return known.selectExpr(*HOUR_KEY, f"{change} AS change", *_COMPARISON)
 
 
 def heat_threshold_rescore(risk: DataFrame, heat_from: int = 35) -> DataFrame:

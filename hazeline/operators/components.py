@@ -7,6 +7,7 @@ number of passes grows with the logarithm of a chain's length, and the number of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.lookup import look_up
 from hazeline.sources.folders import checkpointed, scratch_space
 
 
@@ -26,14 +27,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour, if that is lower than itself."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return look_up(links, lowest, "root", ["node"]).select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = links.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-    return moved.distinct()
+    joined = look_up(links, lowest, "node", ["root"], "inner")
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -50,7 +50,8 @@ def aggregate_within_spans(
     blocks of slots. A span is a range of slots, which it tiles with the largest blocks that fit, so
     that it meets only a few rows however many points it covers.
     """
-    bounded = spans.withColumns({"_from": F.coalesce(start, F.expr(_LONG_AGO)), "_to": F.coalesce(end, F.expr(_NEVER))})
+    keyed = spans.where(F.isnotnull(key))
+    bounded = keyed.withColumns({"_from": F.coalesce(start, F.expr(_LONG_AGO)), "_to": F.coalesce(end, F.expr(_NEVER))})
     bounds = bounded.select(key, F.explode(F.array("_from", "_to")).alias(time)).distinct()
     slots = checkpointed(_slots(bounds, points, points if outline is None else outline, combiners))
     last_slot = slots.agg(F.max("_slot")).first()[0] or 1
@@ -63,7 +64,8 @@ def aggregate_within_spans(
 
     containing = F.array(*[_block_id(_align(F.col("_slot"), size), size) for size in sizes])
     blocks = slots.withColumn("_block", F.explode(containing)).groupBy(key, "_block").agg(*_combined(combiners))
-    return tiles.join(blocks.hint("merge"), [key, "_block"], "left").groupBy(spans.columns).agg(*_combined(combiners))
+    met = tiles.join(blocks.hint("merge"), [key, "_block"], "left").groupBy(spans.columns).agg(*_combined(combiners))
+    return met.unionByName(spans.where(F.isnull(key)), allowMissingColumns=True)
 
 
 def _slots(bounds: DataFrame, points: DataFrame, outline: DataFrame, combiners: Combiners) -> DataFrame:

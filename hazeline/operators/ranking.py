@@ -32,7 +32,7 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int = 1
 
 
 def numbered(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 without gaps by ``order``, which should leave no ties.
+    """Number all rows from 1 without gaps by ``order``, which should leave no ties, and keep that order.
 
     The rows are sorted into ranges and counted within each range. Only the size of each range is
     collected, to tell where its numbers start. The checkpoint pins the ranges, which Spark would

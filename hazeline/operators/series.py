@@ -6,64 +6,71 @@ needs from the pieces before it, a few trailing rows or a running value, is hand
 results are the same wherever the cuts fall.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import epoch_micros
+from hazeline.operators.lookup import look_up
 from hazeline.operators.ranking import last_rows
+from hazeline.sources.folders import Scratch
 
-PIECE = "_piece"
+PIECE = "_series_piece"
 
 # A series is long if it holds more than this share of all rows, kept within the two row counts.
 LONG_SHARE = 0.01
 MIN_LONG_ROWS, MAX_LONG_ROWS = 20_000, 1_000_000
 
-# Cuts are chosen from a few sampled places per piece; the two numbers bound what is collected.
-_MAX_PIECES, _PLACES_PER_PIECE = 50_000, 10
+# A long series is cut into pieces of about a third of that length, each from this many sampled places.
+_PLACES_PER_PIECE = 10
 
 # The length of a piece that is cut by the clock. One row in this many is copied.
 _REACHES_PER_PIECE = 7
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by ``keys`` and ordered by ``order``, all of them non-null integers or times."""
+    """Rows grouped by ``keys`` and ordered by ``order``, none of which may be null."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    #: Ascending values of keys and order, as integers, at each of which a new piece begins.
-    cuts: tuple[tuple[int, ...], ...] = ()
+    #: For the hash ``_series`` of each series that is cut, the ascending ``_cuts`` at which a new piece begins.
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Find out where to cut, reading only the key and order columns.
 
-        The result also suits any other rows that are spread over keys and order in a similar way.
+        Only long series are sampled, each in proportion to its own length, so pieces keep their size however
+        large the table is. The result also suits other rows that are spread over keys and order in a similar way.
         """
         whole = cls(tuple(keys), tuple(order))
-        longest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+        lengths = rows.groupBy(whole._hash()).count()
+        longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
         limit = min(max(int((total or 0) * LONG_SHARE), MIN_LONG_ROWS), MAX_LONG_ROWS)
         if not total or longest <= limit:
             return whole
+        sampled = rows.select(*keys, *order, whole._hash()).sample(min(3 * _PLACES_PER_PIECE / limit, 1.0), seed=1)
+        long_ones = lengths.where(F.col("count") > limit)
+        return whole.cut_at(sampled.join(long_ones, "_series", "left_semi"), _PLACES_PER_PIECE)
 
-        pieces = min(3 * total // limit, _MAX_PIECES)
-        sampled = rows.select(*keys, *order).sample(min(pieces * _PLACES_PER_PIECE / total, 1.0), seed=1)
-        places = sampled.select(_as_integers(rows, sampled.columns)).collect()
-        cuts = sorted(set(map(tuple, places)))[::_PLACES_PER_PIECE]
-        cuts_of_key = Counter(cut[: len(keys)] for cut in cuts)
-        return replace(whole, cuts=tuple(cut for cut in cuts if cuts_of_key[cut[: len(keys)]] > 1))
+    def cut_at(self, places: DataFrame, every: int = 1) -> "Series":
+        """The series cut at each ``every``-th of its rows in ``places``. The cuts stay in the shared folder."""
+        ascending = F.sort_array(F.collect_set(F.struct(*self.order)))
+        chosen = F.filter(ascending, lambda _, index: index % every == 0)
+        cuts = Scratch(places.sparkSession).save(places.groupBy(self._hash()).agg(chosen.alias("_cuts")))
+        return replace(self, cuts=cuts, most_cuts=cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+
+    @property
+    def is_cut(self) -> bool:
+        return self.cuts is not None
 
     @property
     def piece_keys(self) -> list[str]:
         """The columns that tell pieces apart after :meth:`in_pieces`."""
-        return [*self.keys, PIECE] if self.cuts else list(self.keys)
+        return [*self.keys, PIECE] if self.is_cut else list(self.keys)
 
     def earlier_pieces(self, *variants: str) -> WindowSpec:
         """Over one summary row per piece and value of ``variants``: those of the series' earlier pieces."""
@@ -71,60 +78,54 @@ class Series:
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def in_pieces(self, rows: DataFrame) -> DataFrame:
-        """Label rows with their piece, if there are cuts: in a series that is cut, the number of cuts up to the row."""
-        if not self.cuts:
-            return rows
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def bisect(place: Column) -> Column:
-            def step(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), step)
-
-        # As a lambda's argument the row's place is worked out once, not at every step of the search.
-        piece = F.transform(F.array(F.array(_as_integers(rows, [*self.keys, *self.order]))), bisect)[0]
-        return rows.withColumn(PIECE, F.when(self._is_cut(rows), piece).otherwise(0))
+        """Label rows with their piece, if there are cuts: the number of its series' cuts up to the row."""
+        return self._labelled(rows, "left") if self.is_cut else rows
 
     def look_back(
         self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
         """Add ``columns(window)``, whose values may depend on up to ``depth`` preceding rows."""
         added = dict(columns(self._window()))
-        if not self.cuts:
+        if not self.is_cut:
             return rows.withColumns(added)
-        pieces = self.in_pieces(rows)
-        return _with_borrowed_rows(pieces, self._lead_ins(pieces, depth), added)
+        return _with_borrowed_rows(self.in_pieces(rows), self._lead_ins(rows, depth), added)
 
     def accumulate(self, rows: DataFrame, combine: Callable[[str], Column], value: str, name: str) -> DataFrame:
         """Add the column ``name``: ``value`` combined, as by sum or max, over all preceding rows of the series."""
         added = {name: combine(value).over(self._window().rowsBetween(Window.unboundedPreceding, -1))}
-        if not self.cuts:
+        if not self.is_cut:
             return rows.withColumns(added)
-        pieces = self.in_pieces(rows)
-        totals = self._of_cut_series(pieces).groupBy(*self.piece_keys).agg(combine(value).alias(value))
+        totals = self._labelled(rows, "inner").groupBy(*self.piece_keys).agg(combine(value).alias(value))
         # One row per piece stands for all earlier pieces. Its order columns are null, so it comes first.
         carried = totals.withColumn(value, combine(value).over(self.earlier_pieces()))
-        return _with_borrowed_rows(pieces, carried, added)
+        return _with_borrowed_rows(self.in_pieces(rows), carried, added)
 
-    def _lead_ins(self, pieces: DataFrame, depth: int) -> DataFrame:
+    def _lead_ins(self, rows: DataFrame, depth: int) -> DataFrame:
         """Copies of the ``depth`` rows before each piece, labelled with that piece.
 
         A row is copied to every piece that begins within ``depth`` rows after it, so a short piece
         passes on the rows of earlier ones.
         """
-        tails = last_rows(self._of_cut_series(pieces), self.piece_keys, self.order, depth)
+        tails = last_rows(self._labelled(rows, "inner"), self.piece_keys, self.order, depth)
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, depth)
         routed = tails.withColumn("_takers", F.array_remove(F.collect_set(PIECE).over(ahead), F.col(PIECE)))
         return routed.withColumn(PIECE, F.explode("_takers")).drop("_takers")
 
-    def _of_cut_series(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_cut(rows))
+    def _labelled(self, rows: DataFrame, how: str) -> DataFrame:
+        """All rows, or with an inner join those of the series that are cut, with their piece.
 
-    def _is_cut(self, rows: DataFrame) -> Column:
-        keys = _as_integers(rows, self.keys)
-        return reduce(and_, [key.isin({cut[index] for cut in self.cuts}) for index, key in enumerate(keys)])
+        The bisection is unrolled into projections, so generated code reads the cuts in place and never copies them.
+        """
+        hashed, place, passed = rows.select("*", self._hash()), F.struct(*self.order), F.col(PIECE)
+        found = look_up(hashed, self.cuts, "_series", self.order, how).withColumn(PIECE, F.lit(0))
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            is_behind = F.get("_cuts", passed + ((1 << bit) - 1)) <= place
+            found = found.withColumn(PIECE, passed + F.when(is_behind, 1 << bit).otherwise(0))
+        return found.drop("_series", "_cuts")
+
+    def _hash(self) -> Column:
+        """Series with the same hash merely share their cuts."""
+        return F.xxhash64(*self.keys).alias("_series")
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.piece_keys).orderBy(*self.order)
@@ -154,11 +155,6 @@ def look_back_by_clock(
     return padded.withColumns(dict(columns(window))).where(F.col(PIECE) == own).drop("_clock", PIECE)
 
 
-def _as_integers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    types = dict(rows.dtypes)
-    return [epoch_micros(name) if types[name] == "timestamp_ntz" else F.col(name).cast("bigint") for name in columns]
-
-
 def _with_borrowed_rows(pieces: DataFrame, borrowed: DataFrame, added: dict[str, Column]) -> DataFrame:
     """Evaluate window columns with some extra rows in each piece, and drop those rows again."""
     padded = pieces.unionByName(borrowed.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import aqi_category
@@ -74,15 +74,9 @@ def aqi_revision_drift(updates: DataFrame) -> DataFrame:
     order = ("ingested_at", "update_id")
     versions = updates.select(*HOUR_KEY, *order, "us_aqi").dropna()
     series = Series.measure(versions, HOUR_KEY, order)
-    if series.cuts:
-        # No cut can separate the copies of one row, so they are dropped before the window.
-        versions = versions.distinct()
-
-    def preceding(window: WindowSpec) -> dict[str, Column]:
-        return {"previous_aqi": F.lag("us_aqi").over(window), "previous_id": F.lag("update_id").over(window)}
 
     aqi, previous = F.col("us_aqi"), F.col("previous_aqi")
-    steps = series.look_back(versions, 1, preceding).where("update_id IS DISTINCT FROM previous_id")
+    steps = series.look_back(versions.distinct(), 1, lambda window: {"previous_aqi": F.lag(aqi).over(window)})
     drift = steps.groupBy(*HOUR_KEY).agg(
         F.count("*").alias("version_count"),
         F.max(F.when(previous.isNull(), aqi)).alias("first_aqi"),

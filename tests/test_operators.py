@@ -29,7 +29,7 @@ def many_partitions(spark):
 @settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.sets(places, min_size=12), cuts=st.sets(places, min_size=3, max_size=20), depth=st.integers(1, 5))
 def test_series_results_do_not_depend_on_the_cuts(spark, rows, cuts, depth):
-    series = Series(("key",), ("step",), tuple(sorted(cuts)))
+    series = Series(("key",), ("step",)).cut_at(spark.createDataFrame(list(cuts), "key int, step int"))
     table = spark.createDataFrame([(*row, row[1] * 7 % 11) for row in rows], "key int, step int, value int")
     looked = series.look_back(table, depth, lambda w: {"seen": F.collect_list("step").over(w.rowsBetween(-depth, -1))})
 
@@ -43,9 +43,16 @@ def test_series_results_do_not_depend_on_the_cuts(spark, rows, cuts, depth):
 def test_only_a_long_series_is_cut_and_its_pieces_are_even(spark):
     rows = spark.range(300_000).selectExpr("if(id < 100000, 0, id div 100) AS key", "id * id AS step")
     series = Series.measure(rows, ["key"], ["step"])
-    assert {cut[0] for cut in series.cuts} == {0}
+    assert values(series.in_pieces(rows).where(F.col(PIECE) > 0).select("key").distinct(), "key") == [0]
     assert series.in_pieces(rows).groupBy("key", PIECE).count().agg(F.max("count")).first()[0] <= 20_000
-    assert Series.measure(rows.where("key > 0"), ["key"], ["step"]).cuts == ()
+    assert not Series.measure(rows.where("key > 0"), ["key"], ["step"]).is_cut
+
+
+def test_pieces_keep_their_size_however_many_it_takes(spark, short_pieces):
+    rows = spark.range(900_000).selectExpr("if(id < 800000, 0, id div 200) AS key", "id AS step")
+    series = Series.measure(rows, ["key"], ["step"])
+    assert series.most_cuts > 55_000
+    assert series.in_pieces(rows).groupBy("key", PIECE).count().agg(F.max("count")).first()[0] <= 40
 
 
 def test_look_back_by_clock_reaches_across_its_cuts(spark):
