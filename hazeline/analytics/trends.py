@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.bands import RISK_LABELS, UNHEALTHY_ABOVE
 from hazeline.functions.statistics import moments, spike, ticks
 from hazeline.functions.times import HOUR_MICROS, at, epoch_micros, local_time, whole_minutes_between
-from hazeline.marts.risk import city_hourly_risk, newest_readings, of_known_cities, readings
+from hazeline.marts.risk import city_hourly_risk, narrowed, newest_readings, of_known_cities, readings, with_city
 from hazeline.marts.rolling import ANOMALY_THRESHOLD
 from hazeline.operators.ranking import first_rows
 from hazeline.operators.series import city_series, look_back_by_clock
@@ -26,9 +26,9 @@ def current_conditions(
     # No clock is a day off UTC, so only the hours around ``as_of`` need to be compared with a city's own.
     time, earliest, latest = F.col("observation_time"), at(as_of - timedelta(days=1)), at(as_of + timedelta(days=1))
     candidates = newest_readings(air.where(time < earliest)).union(air.where(time.between(earliest, latest)))
-    past = candidates.join(clocks, "city_id").where(time <= F.col("local_time")).drop("local_time")
+    past = with_city(candidates, clocks).where(time <= F.col("local_time")).drop("local_time")
     figures = ("us_aqi", "aqi_category", "environmental_risk_score", "risk_label")
-    current = city_hourly_risk(newest_readings(past), weather, cities).select(*HOUR_KEY, *figures)
+    current = city_hourly_risk(*narrowed(newest_readings(past), weather), cities).select(*HOUR_KEY, *figures)
     return (
         city_alerts.join(clocks, "city_id")
         .join(current, "city_id", "left")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.marts import alerts, risk, rolling, volume
@@ -59,12 +59,15 @@ class LiveMarts:
 
     def latest_risk(self) -> DataFrame:
         """The latest-risk mart. Each city's hour is picked first, so only one row per city is joined."""
-        newest = risk.newest_readings(self.air)
-        return risk.ranked_first(risk.city_hourly_risk(newest, self.weather, self.cities))
+        newest, weather = risk.narrowed(risk.newest_readings(self.air), self.weather)
+        return risk.ranked_first(risk.city_hourly_risk(newest, weather, self.cities))
 
-    def anomalies(self) -> DataFrame:
-        """The anomaly mart. Readings are scored first, so a filter on the scores applies before the joins."""
-        return self.with_city(risk.scored_hours(self.aqi_scores(), self.weather)).selectExpr(*ANOMALIES.columns)
+    def anomalies(self, few: Column | None = None) -> DataFrame:
+        """The anomaly mart, or its rows that meet a rare condition on the scores, which then meet little weather."""
+        hours, weather = self.aqi_scores(), self.weather
+        if few is not None:
+            hours, weather = risk.narrowed(hours.where(few), weather)
+        return self.with_city(risk.scored_hours(hours, weather)).selectExpr(*ANOMALIES.columns)
 
     def forecast(self) -> DataFrame:
         """The forecast mart."""
@@ -91,4 +94,4 @@ class LiveMarts:
         return rolling.with_baseline_forecast(self.air, self.series)
 
     def with_city(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.cities, "city_id")
+        return risk.with_city(rows, self.cities, self.air)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.bands import aqi_category, risk_label
 from hazeline.functions.scoring import fahrenheit, risk_score
 from hazeline.marts.tables import BI_SUMMARY, BI_TRENDS, HOURLY_RISK
+from hazeline.operators.lookup import fits_broadcast, look_up
 from hazeline.operators.ranking import last_rows
+from hazeline.sources.folders import Scratch
 from hazeline.sources.tables import HOUR_KEY, WEATHER_MEASURES
 
 
@@ -30,6 +32,29 @@ def of_known_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(cities.select("city_id"), "city_id")
 
 
+def with_city(hours: DataFrame, cities: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+    """The hours of known cities with their city's columns. A city with many hours is spread over tasks."""
+    return look_up(hours, cities, "city_id", ["observation_time"], "inner", outline)
+
+
+def narrowed(picked: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Save a sparse choice of hours in the shared folder, and return it with only the weather that it can meet.
+
+    The weather is cut down to the chosen clock hours, which the calendar bounds. If Spark finds the choice
+    small enough to broadcast, it is cut down to the chosen cities too. Both happen before any shuffle.
+    """
+    picked = Scratch(picked.sparkSession).save(picked)
+    clock_hour = "unix_date(date(observation_time)) * 24 + hour(observation_time)"
+    wanted = picked.selectExpr(
+        f"collect_set({clock_hour})", "string(min(observation_time))", "string(max(observation_time))"
+    )
+    hours, first, last = wanted.first()
+    span = F.col("observation_time").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
+    weather = weather.where(span & F.expr(f"{clock_hour} IN ({', '.join(map(str, hours)) or 'NULL'})"))
+    keys = picked.select(*HOUR_KEY)
+    return picked, weather.join(keys, list(HOUR_KEY), "left_semi") if fits_broadcast(keys) else weather
+
+
 def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
     """Add the weather measures of the same city and hour, and ``weather_ingested_at``.
 
@@ -42,7 +67,7 @@ def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataF
 
 def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
     """Every air-quality hour of a known city with its weather, AQI category, risk score and label."""
-    return scored_hours(air, weather).join(cities, "city_id").selectExpr(*HOURLY_RISK.columns)
+    return with_city(scored_hours(air, weather), cities, air).selectExpr(*HOURLY_RISK.columns)
 
 
 def scored_hours(air: DataFrame, weather: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hazeline.operators.ranking import first_rows, numbered
 def alert_ranking(city_alerts: DataFrame) -> DataFrame:
     """All cities by their number of active alerts, then by the highest severity among them."""
     shown = city_alerts.drop("latest_alert_severity", "modeled_at")
-    return numbered(shown, _most_alerted_first()).select("position", *shown.columns).orderBy("position")
+    return numbered(shown, _most_alerted_first()).select("position", *shown.columns)
 
 
 def alerted_cities(city_alerts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.defaults import FEATURED_CITY, STORED_AS_OF
 from hazeline.marts.build import write_marts
@@ -48,12 +49,12 @@ def scored_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AQI spikes, newest first."""
-    return risk.flagged_anomalies(LiveMarts.of(spark, data_dir).anomalies())
+    return risk.flagged_anomalies(LiveMarts.of(spark, data_dir).anomalies(F.col("is_aqi_anomaly")))
 
 
 def sample_anomaly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drawable scatter chart: every spike and a repeatable one percent of the other scored readings."""
-    return risk.anomaly_chart_sample(LiveMarts.of(spark, data_dir).anomalies())
+    return risk.anomaly_chart_sample(LiveMarts.of(spark, data_dir).anomalies(risk.is_charted()))
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:

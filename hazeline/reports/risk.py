@@ -22,14 +22,14 @@ _TIE_BREAK = ("city_name", "city_id")
 # The lines of each chart.
 RISK_CHARTS = {"pollutants": _POLLUTANTS, "weather": ("apparent_temperature_f", "wind_speed_10m", "uv_index")}
 FORECAST_CHARTS = {"forecast": ("us_aqi", "forecast_aqi_baseline")}
+CHART_ONE_IN = 100
 
 
 def risk_ranking(latest: DataFrame) -> DataFrame:
     """All cities by the risk at their latest reading, highest first."""
     scored = latest.select(*_SCORED_HOUR, "latest_ingested_at")
     ranked = _with_display_time(numbered(scored, [F.desc("environmental_risk_score"), *_TIE_BREAK]))
-    shown = ranked.select("position", *_SCORED_HOUR, "observation_time_mt", "latest_ingested_at")
-    return shown.orderBy("position")
+    return ranked.select("position", *_SCORED_HOUR, "observation_time_mt", "latest_ingested_at")
 
 
 def risk_order(latest: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def city_forecast(forecast: DataFrame, city_name: str) -> DataFrame:
     figures = ("us_aqi", *_FORECAST, *_VERDICT)
     own = _forecasted(forecast).where(F.col("city_name") == city_name).select(*_READING, *figures)
     ranked = _with_display_time(numbered(own, _by_time(F.desc)))
-    return ranked.select("position", *_READING, "observation_time_mt", *figures).orderBy("position")
+    return ranked.select("position", *_READING, "observation_time_mt", *figures)
 
 
 def scored_anomalies(anomalies: DataFrame) -> DataFrame:
@@ -80,14 +80,18 @@ def flagged_anomalies(anomalies: DataFrame) -> DataFrame:
     return spikes.select(*_READING, "observation_time_mt", *figures).orderBy(_by_time(F.desc))
 
 
-def anomaly_chart_sample(anomalies: DataFrame, one_in: int = 100) -> DataFrame:
-    """Every spike and one in ``one_in`` of the other scored readings, with weights that undo the thinning.
+def is_charted(one_in: int = CHART_ONE_IN) -> Column:
+    """Whether a reading is a spike or one in ``one_in`` of the other scored ones.
 
     A hash of a reading's key decides, so the sample is the same however the rows are ordered or split.
     """
     is_drawn = F.xxhash64("city_id", "observation_time") < -(2**63) + (2**64 - 1) // one_in
-    is_spike = F.col("is_aqi_anomaly")
-    return anomalies.where(F.isnotnull("aqi_z_score") & (is_drawn | is_spike)).select(
+    return F.isnotnull("aqi_z_score") & (is_drawn | F.col("is_aqi_anomaly"))
+
+
+def anomaly_chart_sample(anomalies: DataFrame, one_in: int = CHART_ONE_IN) -> DataFrame:
+    """The readings that are charted, with weights that undo the thinning."""
+    return anomalies.where(is_charted(one_in)).select(
         "city_id",
         "city_name",
         "observation_time",
@@ -95,7 +99,7 @@ def anomaly_chart_sample(anomalies: DataFrame, one_in: int = 100) -> DataFrame:
         "aqi_z_score",
         "environmental_risk_score",
         "is_aqi_anomaly",
-        F.when(is_spike, 1).otherwise(one_in).alias("sample_weight"),
+        F.when(F.col("is_aqi_anomaly"), 1).otherwise(one_in).alias("sample_weight"),
     )
 
 
@@ -115,7 +119,7 @@ def city_names(air: DataFrame, cities: DataFrame) -> DataFrame:
     both = numbered(entries, ["list_name", "city_name"])
     is_first_list = F.col("list_name") == "explorer"
     skipped = F.when(is_first_list, 0).otherwise(both.where(is_first_list).count())
-    return both.withColumn("position", F.col("position") - skipped).orderBy("list_name", "position")
+    return both.withColumn("position", F.col("position") - skipped)
 
 
 def _by_time(direction: Callable[[str], Column]) -> list[Column]:
