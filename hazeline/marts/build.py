@@ -1,12 +1,12 @@
 """Rebuilding the whole analytics layer of a warehouse, and reading it back by name."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hazeline.marts import risk, rolling, volume
+from hazeline.marts import risk, rolling, summaries
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.tables import (
     ANOMALIES,
@@ -20,9 +20,14 @@ from hazeline.marts.tables import (
     QUALITY_SUMMARY,
 )
 from hazeline.session import run_together
-from hazeline.sources.tables import AIR_QUALITY_HOURLY, WEATHER_HOURLY, Table
+from hazeline.sources.folders import scratch_space
+from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse
 
+ROLLING_MARTS = (ANOMALIES, FORECAST)
+#: The columns of both rolling marts, which are computed together.
+ROLLING_FIGURES = Table("rolling_figures", {**ANOMALIES.types, **FORECAST.types}, ANOMALIES.key, "observation_time")
+
 
 def build_marts(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
     """Replace all eight marts from the base tables; returns what :func:`register_models` does."""
@@ -35,29 +40,39 @@ def write_marts(warehouse: Warehouse, as_of: datetime, marts: Collection[Table])
 
     The risk mart holds the only large join, so everything that needs it comes after it.
     """
-    read, live = warehouse.read, LiveMarts(warehouse.read)
+    read, replace, live = warehouse.read, warehouse.replace, LiveMarts(warehouse.read)
     layers = (
         {
-            HOURLY_RISK: live.hourly_risk,
-            CITY_ALERTS: lambda: live.city_alerts(as_of),
+            (HOURLY_RISK,): lambda: replace(HOURLY_RISK, live.hourly_risk()),
+            (CITY_ALERTS,): lambda: replace(CITY_ALERTS, live.city_alerts(as_of)),
+            # Prepared here, so that not even the first refresh has to read the whole history.
+            ROLLING_MARTS: lambda: summaries.daily_readings(warehouse),
         },
         {
-            LATEST_RISK: lambda: risk.latest_city_risk(read(HOURLY_RISK)),
-            ANOMALIES: lambda: rolling.aqi_anomalies(read(HOURLY_RISK)),
-            FORECAST: lambda: rolling.aqi_forecast_baseline(read(HOURLY_RISK)),
-            BI_TRENDS: lambda: risk.bi_hourly_city_trends(read(HOURLY_RISK)),
-            QUALITY_SUMMARY: lambda: volume.data_quality_summary(
-                read(WEATHER_HOURLY), read(AIR_QUALITY_HOURLY), read(HOURLY_RISK)
-            ),
+            (LATEST_RISK, BI_SUMMARY): partial(_write_latest, warehouse, marts),
+            ROLLING_MARTS: partial(_write_rolling, warehouse, marts),
+            (BI_TRENDS,): lambda: replace(BI_TRENDS, risk.bi_hourly_city_trends(read(HOURLY_RISK)), gather=False),
+            (QUALITY_SUMMARY,): lambda: replace(QUALITY_SUMMARY, summaries.quality_summary(warehouse)),
         },
-        {BI_SUMMARY: lambda: risk.bi_city_risk_summary(read(LATEST_RISK))},
     )
+    for layer in layers:
+        run_together(warehouse.spark, *[job for served, job in layer.items() if any(mart in marts for mart in served)])
 
-    def write(mart: Table, compute: Callable[[], DataFrame]) -> None:
-        warehouse.replace(mart, compute(), gather=mart is not BI_TRENDS)
 
-    for layer in layers:
-        run_together(warehouse.spark, *[partial(write, mart, layer[mart]) for mart in layer if mart in marts])
+def _write_latest(warehouse: Warehouse, marts: Collection[Table]) -> None:
+    if LATEST_RISK in marts:
+        warehouse.replace(LATEST_RISK, risk.latest_city_risk(warehouse.read(HOURLY_RISK)))
+    if BI_SUMMARY in marts:
+        warehouse.replace(BI_SUMMARY, risk.bi_city_risk_summary(warehouse.read(LATEST_RISK)))
+
+
+def _write_rolling(warehouse: Warehouse, marts: Collection[Table]) -> None:
+    """One sort by city and one gathering by week serve both marts, which are then plain projections."""
+    with scratch_space(warehouse.spark) as scratch:
+        figures = rolling.with_scores_and_forecast(warehouse.read(HOURLY_RISK))
+        by_week = Warehouse(warehouse.spark, scratch.folder).replace(ROLLING_FIGURES, figures)
+        writes = [partial(warehouse.replace, mart, by_week, gather=False) for mart in ROLLING_MARTS if mart in marts]
+        run_together(warehouse.spark, *writes)
 
 
 def register_models(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.marts import risk, rolling
-from hazeline.marts.build import write_marts
+from hazeline.marts import risk, rolling, summaries
+from hazeline.marts.build import ROLLING_FIGURES, write_marts
 from hazeline.marts.tables import ANOMALIES, BI_TRENDS, FORECAST, HOURLY_RISK, LATEST_RISK, MARTS
 from hazeline.session import run_together
 from hazeline.sources.folders import Scratch, scratch_space
@@ -43,7 +43,7 @@ class Revision:
         The windows run over one row per day, so the calendar bounds them.
         """
         revised = revised_hours.groupBy("city_id", _day()).agg(F.lit(0).alias("readings"), F.lit(True).alias("revised"))
-        counts = warehouse.read(AIR_QUALITY_HOURLY).groupBy("city_id", _day()).agg(F.count("us_aqi").alias("readings"))
+        counts = summaries.daily_readings(warehouse)
         days = (
             revised.unionByName(counts.join(revised, "city_id", "left_semi"), allowMissingColumns=True)
             .groupBy("city_id", "day")
@@ -71,7 +71,8 @@ class Revision:
         stale = self.days.where("is_stale")
 
         def swap(stored: DataFrame) -> DataFrame:
-            return _by_day(stored, stale, "left_anti").unionByName(_by_day(recomputed, stale, "left_semi"))
+            fresh = _by_day(recomputed.select(table.columns), stale, "left_semi")
+            return _by_day(stored, stale, "left_anti").unionByName(fresh)
 
         self.warehouse.rewrite(table, lambda: self.stale_weeks, swap)
 
@@ -81,8 +82,9 @@ def refresh_marts(
 ) -> None:
     """Update the written marts after ``revised_hours``, pairs of city and time, have been merged.
 
-    The small summaries are computed in full; the alert mart even changes with the clock alone. If a mart
-    is missing, all are built in full. Repeating a refresh changes nothing, so one that failed is run again.
+    No hourly row outside the affected weeks is read. The alert mart is computed in full, since it changes with
+    the clock alone. If a mart is missing, all are built in full. Repeating a refresh changes nothing, so one
+    that failed is run again.
     """
     if not all(warehouse.holds(mart) for mart in marts):
         write_marts(warehouse, as_of, marts)
@@ -91,15 +93,16 @@ def refresh_marts(
         revision = Revision.of(warehouse, revised_hours, scratch)
         air, weather = revision.needed(AIR_QUALITY_HOURLY), revision.needed(WEATHER_HOURLY)
         scored = scratch.save(risk.city_hourly_risk(air, weather, warehouse.read(CITIES)))
+        figures = scratch.save(rolling.with_scores_and_forecast(scored).select(ROLLING_FIGURES.columns))
 
         def refresh_latest() -> None:
             untouched = warehouse.read(LATEST_RISK).join(revision.days, "city_id", "left_anti")
-            warehouse.replace(LATEST_RISK, scratch.save(untouched.unionByName(risk.latest_city_risk(scored))))
+            warehouse.replace(LATEST_RISK, untouched.unionByName(risk.latest_city_risk(scored)))
 
         in_part = {
             HOURLY_RISK: lambda: revision.apply(HOURLY_RISK, scored),
-            ANOMALIES: lambda: revision.apply(ANOMALIES, rolling.aqi_anomalies(scored)),
-            FORECAST: lambda: revision.apply(FORECAST, rolling.aqi_forecast_baseline(scored)),
+            ANOMALIES: lambda: revision.apply(ANOMALIES, figures),
+            FORECAST: lambda: revision.apply(FORECAST, figures),
             BI_TRENDS: lambda: revision.apply(BI_TRENDS, risk.bi_hourly_city_trends(scored)),
             LATEST_RISK: refresh_latest,
         }

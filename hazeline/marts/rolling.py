@@ -3,6 +3,9 @@
 Histories count readings, not hours: after a gap or a null AQI they reach further back.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,27 +21,62 @@ ANOMALY_LOOKBACK, ANOMALY_THRESHOLD = 24, 2.5
 SHORT_AVERAGE, LONG_AVERAGE = 6, 12
 
 
-def with_anomaly_scores(
-    hours: DataFrame, series: Series, lookback: int = ANOMALY_LOOKBACK, threshold: float = ANOMALY_THRESHOLD
-) -> DataFrame:
-    """Keep the hours with an AQI and add their history's mean and deviation, a z-score and a flag."""
-    aqi = F.col("_aqi")
+class _Figures(NamedTuple):
+    """Window columns over up to ``depth`` earlier readings, and the columns that follow from them."""
 
+    depth: int
+    over_history: Callable[[WindowSpec], dict[str, Column]]
+    derived: dict[str, Column]
+
+
+def _anomaly_figures(lookback: int = ANOMALY_LOOKBACK, threshold: float = ANOMALY_THRESHOLD) -> _Figures:
     def history(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         too_old = window.rowsBetween(Window.unboundedPreceding, -lookback - 1)
-        return {"_history": moments(aqi, earlier, too_old)}
-
-    with_history = series.look_back(readings(hours).withColumn("_aqi", ticks("us_aqi")), lookback, history)
-    score = spike(aqi, F.col("_history"), threshold)
-    return with_history.withColumns(
-        {
-            "rolling_avg_aqi_24h": score.mean,
-            "rolling_std_aqi_24h": score.deviation,
-            "aqi_z_score": score.z_score,
-            "is_aqi_anomaly": score.is_flagged,
+        return {"_history": moments(F.col("_aqi"), earlier, too_old)}
+
+    score = spike(F.col("_aqi"), F.col("_history"), threshold)
+    derived = {
+        "rolling_avg_aqi_24h": score.mean,
+        "rolling_std_aqi_24h": score.deviation,
+        "aqi_z_score": score.z_score,
+        "is_aqi_anomaly": score.is_flagged,
+    }
+    return _Figures(lookback, history, derived)
+
+
+def _forecast_figures(short: int = SHORT_AVERAGE, long: int = LONG_AVERAGE) -> _Figures:
+    def baselines(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "rolling_avg_aqi_6h": rolling_mean(F.col("_aqi"), window.rowsBetween(-short, -1)),
+            "rolling_avg_aqi_12h": rolling_mean(F.col("_aqi"), window.rowsBetween(-long, -1)),
+            "previous_aqi": F.lag("us_aqi").over(window),
         }
-    ).drop("_aqi", "_history")
+
+    forecast = F.col("rolling_avg_aqi_6h")
+    derived = {
+        "forecast_aqi_baseline": forecast,
+        "forecast_absolute_error": F.abs(F.col("us_aqi") - forecast),
+        "forecast_aqi_category": aqi_category(forecast),
+    }
+    return _Figures(max(short, long), baselines, derived)
+
+
+def _with_figures(hours: DataFrame, series: Series, *wanted: _Figures) -> DataFrame:
+    def over_history(window: WindowSpec) -> dict[str, Column]:
+        return {name: column for figures in wanted for name, column in figures.over_history(window).items()}
+
+    exact = readings(hours).withColumn("_aqi", ticks("us_aqi"))
+    looked_back = series.look_back(exact, max(figures.depth for figures in wanted), over_history)
+    derived = {name: column for figures in wanted for name, column in figures.derived.items()}
+    return looked_back.withColumns(derived).drop("_aqi", "_history")
+
+
+def with_anomaly_scores(
+    hours: DataFrame, series: Series, lookback: int = ANOMALY_LOOKBACK, threshold: float = ANOMALY_THRESHOLD
+) -> DataFrame:
+    """Keep the hours with an AQI and add their history's mean and deviation, a z-score and a flag."""
+    return _with_figures(hours, series, _anomaly_figures(lookback, threshold))
 
 
 def with_baseline_forecast(
@@ -48,24 +86,12 @@ def with_baseline_forecast(
 
     The forecast is the short average, which exists whenever the other two baselines do.
     """
+    return _with_figures(hours, series, _forecast_figures(short, long))
 
-    def baselines(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "rolling_avg_aqi_6h": rolling_mean(F.col("_aqi"), window.rowsBetween(-short, -1)),
-            "rolling_avg_aqi_12h": rolling_mean(F.col("_aqi"), window.rowsBetween(-long, -1)),
-            "previous_aqi": F.lag("us_aqi").over(window),
-        }
 
-    exact = readings(hours).withColumn("_aqi", ticks("us_aqi"))
-    with_baselines = series.look_back(exact, max(short, long), baselines).drop("_aqi")
-    forecast = F.col("rolling_avg_aqi_6h")
-    return with_baselines.withColumns(
-        {
-            "forecast_aqi_baseline": forecast,
-            "forecast_absolute_error": F.abs(F.col("us_aqi") - forecast),
-            "forecast_aqi_category": aqi_category(forecast),
-        }
-    )
+def with_scores_and_forecast(risk: DataFrame) -> DataFrame:
+    """The columns of both marts, from one measurement of the series and one sort."""
+    return _with_figures(risk, city_series(risk), _anomaly_figures(), _forecast_figures())
 
 
 def aqi_anomalies(

@@ -9,19 +9,34 @@ from pyspark.sql import functions as F
 PROFILED_NAMES = ("raw.weather_hourly", "raw.air_quality_hourly", "analytics.mart_city_hourly_risk")
 
 
-def table_profile(hours: DataFrame, name: str) -> DataFrame:
-    """One row that describes an hourly table; an empty table gives zero counts and null times."""
-    return hours.select(
-        F.lit(name).alias("table_name"),
+def profiles(hours: DataFrame, *parts: str) -> DataFrame:
+    """One row that describes an hourly table, or one for each value of the columns ``parts``."""
+    written_at = "ingested_at" if "ingested_at" in hours.columns else "latest_ingested_at"
+    return hours.groupBy(*parts).agg(
         F.count("*").alias("row_count"),
         F.min("observation_time").alias("earliest_observation_time"),
         F.max("observation_time").alias("latest_observation_time"),
-        F.max("ingested_at").alias("latest_ingested_at"),
+        F.max(written_at).alias("latest_ingested_at"),
         F.count_if(F.isnull("observation_time")).alias("missing_observation_time_count"),
     )
 
 
+def summary_of(weather: DataFrame, air: DataFrame, risk: DataFrame) -> DataFrame:
+    """Add up the ``profiles`` of each of the three tables; an empty table gives zero counts and null times."""
+
+    def total(parts: DataFrame, name: str) -> DataFrame:
+        return parts.selectExpr(
+            f"'{name}' AS table_name",
+            "coalesce(sum(row_count), 0) AS row_count",
+            "min(earliest_observation_time) AS earliest_observation_time",
+            "max(latest_observation_time) AS latest_observation_time",
+            "max(latest_ingested_at) AS latest_ingested_at",
+            "coalesce(sum(missing_observation_time_count), 0) AS missing_observation_time_count",
+        )
+
+    return reduce(DataFrame.unionByName, map(total, (weather, air, risk), PROFILED_NAMES))
+
+
 def data_quality_summary(weather: DataFrame, air: DataFrame, risk: DataFrame) -> DataFrame:
     """The profiles of the two raw hourly tables and of the risk mart."""
-    tables = (weather, air, risk.withColumnRenamed("latest_ingested_at", "ingested_at"))
-    return reduce(DataFrame.unionByName, map(table_profile, tables, PROFILED_NAMES))
+    return summary_of(*map(profiles, (weather, air, risk)))
