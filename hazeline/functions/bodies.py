@@ -1,8 +1,7 @@
 """Reading the feeds' JSON bodies: strict about syntax, tolerant about shape."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import and_
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,60 +23,63 @@ ALERT_PROPERTIES = (
     "instruction",
 )
 
-# In this locale a comma is no part of a number. The default one would read the text "1,5" as 15.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "locale": "de-CH"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no body can have, since it is drawn anew in every process.
+_END_MARKER = f"end_{uuid.uuid4().hex}"
 
 
 def is_json_object(text: Column | str) -> Column:
     """Whether text is exactly one well-formed JSON object.
 
     ``from_json`` ignores trailing text and skips over syntax errors inside the fields it is asked for. So
-    no field is asked for, and the text is put in a list before a marker that only a complete object leads to.
+    none of the text's fields is asked for, and it is put in a list before a marker that only a complete object
+    leads to.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end_marker":true}]'))
-    markers = F.from_json(listed, "array<struct<_end_marker: boolean>>", _STRICT)
-    return markers.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _end_marker), struct(true AS _end_marker))"))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":true}}]'))
+    markers = F.from_json(listed, f"array<struct<{_END_MARKER}: boolean>>", _STRICT)
+    return markers.eqNullSafe(F.expr(f"array(struct(boolean(NULL) AS {_END_MARKER}), struct(true AS {_END_MARKER}))"))
 
 
-def json_object(text: Column | str, fields: str) -> Column:
-    """Parse a well-formed object into a struct of ``fields``, else null. A field of another type is null.
-
-    Declare list elements as text, so that one of an unexpected type cannot spoil its neighbours.
-    """
-    return F.when(is_json_object(text), _parse(text, fields))
+def well_formed(text: Column) -> Column:
+    """The text if it is one well-formed JSON object, else null. The readers below expect nothing else."""
+    return F.when(is_json_object(text), text)
 
 
-def hourly_lists(text: Column | str, measures: Mapping[str, str]) -> Column:
-    """An hourly body's list ``time`` and, under each measure's name, its list of decimals.
+def hourly_lists(body: Column, measures: Iterable[str] = ()) -> Column:
+    """An hourly body's list ``time`` and that of each measure; null where a list is absent or no list.
 
-    Numbers are rounded to the scale of the measure's type, halves away from zero, and any other element is
-    null. Reading numbers directly is twice as fast as reading them as text, but then one odd element makes
-    its whole list null. So only a body that seems to lack a list is read again the slow way.
+    Elements are read as text, so that one of an unexpected type cannot spoil its neighbours.
     """
-    types = {name: "decimal(10,0)" if sql_type == "int" else sql_type for name, sql_type in measures.items()}
+    fields = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
+    return _parse(body, f"hourly: struct<{fields}>")["hourly"]
 
-    def lists(element_types: Mapping[str, str]) -> Column:
-        fields = ", ".join(f"{name}: array<{element}>" for name, element in element_types.items())
-        return F.array(_parse(text, f"hourly: struct<time: array<string>, {fields}>")["hourly"])
 
-    def is_complete(hourly: Column) -> Column:
-        return reduce(and_, [hourly[name].isNotNull() for name in types])
+def hourly_keys(body: Column) -> Column:
+    """The keys of a body's ``hourly`` object."""
+    return F.map_keys(_parse(body, "hourly: map<string, string>")["hourly"])
 
-    def as_numbers(hourly: Column) -> Column:
-        def convert(name: str) -> Column:
-            return F.transform(hourly[name], lambda element: element.try_cast(types[name])).alias(name)
 
-        return F.struct(hourly["time"].alias("time"), *map(convert, types))
+def alert_properties(body: Column) -> Column:
+    """The properties of each element of an alert body's ``features``; null for one that is no object.
 
-    fast = F.filter(lists(types), is_complete)
-    slow = F.transform(lists(dict.fromkeys(types, "string")), as_numbers)
-    return F.when(is_json_object(text), F.coalesce(F.get(fast, 0), F.get(slow, 0)))
+    Read as text, a string that holds JSON looks like an object. But its quotes are escaped, so it has none left
+    once escapes are blanked, and only a body with escapes needs that second look.
+    """
+    fields = ", ".join(f"{name}: string" for name in ALERT_PROPERTIES)
 
+    def features(text: Column) -> Column:
+        return _parse(text, "features: array<string>")["features"]
 
-def alert_properties(feature: Column) -> Column:
-    """The properties of one element of an alert body's ``features``; missing ones are null."""
-    fields = ", ".join(f"{name}: string" for name in ALERT_PROPERTIES)
-    return _parse(feature, f"properties: struct<{fields}>")["properties"]
+    def properties(feature: Column, blanked: Column) -> Column:
+        is_object = F.coalesce(blanked.contains('"'), F.lit(True))
+        return F.when(is_object, _parse(feature, f"properties: struct<{fields}>")["properties"])
+
+    def of_body(text: Column) -> Column:
+        blanked = F.when(text.contains("\\"), features(F.regexp_replace(text, r"\\.", "_")))
+        return F.zip_with(features(text), F.coalesce(blanked, F.array()), properties)
+
+    # As a lambda's argument the body is worked out once.
+    return F.transform(F.array(body), of_body)[0]
 
 
 def has_unreadable_time(properties: Column) -> Column:
@@ -85,5 +87,5 @@ def has_unreadable_time(properties: Column) -> Column:
     return is_unreadable(properties["effective"]) | is_unreadable(properties["expires"])
 
 
-def _parse(text: Column | str, fields: str) -> Column:
+def _parse(text: Column, fields: str) -> Column:
     return F.from_json(text, f"struct<{fields}>", _STRICT)

@@ -12,41 +12,51 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import bodies
 from hazeline.functions.times import wall_clock
+from hazeline.operators.lookup import fits_broadcast, look_up
 from hazeline.operators.ranking import first_rows
 from hazeline.sources.feeds import ALERTS, FEEDS, PAUSE_STEP_SECONDS, Feed, is_served, of_source
 
 CALL_KEY = ("run_id", "source", "city_id")
 
 
-def inspect_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Read each body once and note all that is needed to validate its run.
+def inspect_responses(responses: DataFrame) -> DataFrame:
+    """Check each body's syntax, read its times, and note all that is needed to validate its run.
 
-    Adds ``city_name``; ``is_served``, whether the feed is meant to be polled for the city; ``is_good``,
-    whether the attempt can be its call's answer; ``problem``, why it cannot be loaded, else null;
-    ``row_count``; and ``days``, the dates that an hourly body covers.
+    Adds ``is_good``, whether the attempt can be its call's answer; ``problem``, why it cannot be loaded, else
+    null; ``row_count``; and ``days``, the dates that an hourly body covers.
     """
-    body = bodies.json_object("response_json", "hourly: struct<time: array<string>>, features: array<string>")
-    failure = _failure(F.isnotnull("body"))
-    places = cities.select("city_id", "city_name", "country", "is_active")
-    parsed = responses.withColumn("body", body).withColumns(
+    is_alert, body = F.col("source") == ALERTS.source, F.col("body")
+    failure = F.when(~_within_retry_limit(), "beyond the retry limit").otherwise(_failure(body.isNotNull()))
+    parsed = responses.withColumn("body", bodies.well_formed(F.col("response_json"))).withColumns(
         {
-            "failure": F.when(~_within_retry_limit(), "beyond the retry limit").otherwise(failure),
-            "days": F.array_distinct(F.transform("body.hourly.time", lambda t: wall_clock(t).cast("date"))),
-            "alerts": F.filter(F.transform("body.features", bodies.alert_properties), lambda a: a.id != ""),
+            "failure": failure,
+            "times": F.when(~is_alert, bodies.hourly_lists(body)["time"]),
+            "alerts": F.when(is_alert, F.filter(bodies.alert_properties(body), lambda alert: alert.id != "")),
         }
     )
-    is_alert = F.col("source") == ALERTS.source
-    unreadable = F.when(is_alert, F.exists("alerts", bodies.has_unreadable_time))
-    unreadable = unreadable.otherwise(F.exists("days", F.isnull))
-    row_count = F.when(is_alert, F.array_size("alerts")).otherwise(F.array_size("body.hourly.time"))
-    inspected = parsed.select(
+    days = F.array_distinct(F.transform("times", lambda time: wall_clock(time).cast("date")))
+    unreadable = F.coalesce(F.exists("alerts", bodies.has_unreadable_time), F.exists("days", F.isnull))
+    return parsed.withColumn("days", days).select(
         *responses.columns,
         F.isnull("failure").alias("is_good"),
         F.coalesce("failure", F.when(unreadable, "unreadable time")).alias("problem"),
-        F.coalesce(row_count, F.lit(0)).alias("row_count"),
+        F.coalesce(F.array_size("alerts"), F.array_size("times"), F.lit(0)).alias("row_count"),
         "days",
     )
-    located = inspected.join(places, "city_id", "left")
+
+
+def with_cities(rows: DataFrame, responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add ``city_name`` and ``is_served``, whether the feed is meant to be polled for the city.
+
+    ``rows`` come from ``responses``. With too many cities to broadcast, only the keys of the calls meet them, in
+    pieces, and the bodies are then joined by call, so that a much-polled city never fills a task.
+    """
+    places = cities.select("city_id", "city_name", "country", "is_active")
+    if fits_broadcast(places):
+        located = rows.join(places, "city_id", "left")
+    else:
+        calls = look_up(responses.select(*CALL_KEY).distinct(), places, "city_id", CALL_KEY)
+        located = rows.join(calls, list(CALL_KEY), "left")
     return located.withColumn("is_served", is_served(F.col("source"))).drop("country", "is_active")
 
 

@@ -1,6 +1,6 @@
 """Turning JSON bodies into typed rows. A null or malformed body gives no rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import bodies
@@ -8,19 +8,34 @@ from hazeline.functions.times import wall_clock
 from hazeline.sources.feeds import Feed
 
 
-def flatten(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that the bodies of one feed hold, each with the other columns of its response."""
-    return flatten_hourly(responses, feed) if feed.is_hourly else flatten_alerts(responses)
+def flatten_answers(answers: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of one feed's bodies that are known to be well-formed, with the other columns of their answers."""
+    body = F.col("response_json")
+    return _hours(answers, body, feed) if feed.is_hourly else _alerts(answers, body)
 
 
 def flatten_hourly(responses: DataFrame, feed: Feed) -> DataFrame:
     """Replace ``response_json`` by one row per listed time: its ``position``, the time and the measures.
 
     Measures are taken by position. They are null where a list is missing or too short, and elements
-    beyond the last time are ignored. An unreadable time is null.
+    beyond the last time are ignored. Numbers are rounded to the measure's scale, halves away from zero; any
+    other element, and an unreadable time, is null.
     """
+    return _hours(responses, bodies.well_formed(F.col("response_json")), feed)
+
+
+def flatten_alerts(responses: DataFrame) -> DataFrame:
+    """One row per alert feature that has an id, with its ``position`` among all features of the body."""
+    return _alerts(responses, bodies.well_formed(F.col("response_json")))
+
+
+def _hours(responses: DataFrame, body: Column, feed: Feed) -> DataFrame:
+    def number(name: str, sql_type: str) -> Column:
+        rounded = f"try_cast(hour.{name} AS {'decimal(10,0)' if sql_type == 'int' else sql_type})"
+        return F.expr(f"try_cast({rounded} AS {sql_type}) AS {name}")
+
     kept = [column for column in responses.columns if column != "response_json"]
-    lists = responses.select(*kept, bodies.hourly_lists("response_json", feed.measures).alias("hourly"))
+    lists = responses.select(*kept, bodies.hourly_lists(body, feed.measures).alias("hourly"))
 
     aligned = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in ("time", *feed.measures)]
     hours = F.slice(F.arrays_zip(*aligned), 1, F.array_size("hourly.time"))
@@ -28,14 +43,12 @@ def flatten_hourly(responses: DataFrame, feed: Feed) -> DataFrame:
         *kept,
         "position",
         wall_clock("hour.time").alias("observation_time"),
-        *[F.expr(f"try_cast(hour.{name} AS {sql_type}) AS {name}") for name, sql_type in feed.measures.items()],
+        *[number(name, sql_type) for name, sql_type in feed.measures.items()],
     )
 
 
-def flatten_alerts(responses: DataFrame) -> DataFrame:
-    """One row per alert feature that has an id, with its ``position`` among all features of the body."""
-    features = bodies.json_object("response_json", "features: array<string>")["features"]
-    listed = F.posexplode(F.transform(features, bodies.alert_properties)).alias("position", "alert")
+def _alerts(responses: DataFrame, body: Column) -> DataFrame:
+    listed = F.posexplode(bodies.alert_properties(body)).alias("position", "alert")
     identified = responses.select("*", listed).where(F.col("alert.id") != "")
     same_names = ("event", "headline", "severity", "urgency", "certainty", "status", "instruction")
     return identified.select(

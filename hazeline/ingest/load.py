@@ -19,13 +19,16 @@ from hazeline.ingest.answers import (
     inspect_responses,
     loaded_answers,
     refused_calls,
+    with_cities,
 )
-from hazeline.ingest.flatten import flatten
+from hazeline.ingest.flatten import flatten_answers
 from hazeline.ingest.request_log import append_to_log
+from hazeline.operators.lookup import look_up
+from hazeline.operators.ranking import last_rows
 from hazeline.session import run_together
 from hazeline.sources import tables
 from hazeline.sources.feeds import FEEDS, Feed
-from hazeline.sources.folders import scratch_space
+from hazeline.sources.folders import Scratch, scratch_space
 from hazeline.sources.merge import INCOMING, upsert
 from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
@@ -55,10 +58,11 @@ LAST_LOAD_REFUSALS = Table(
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of each run's feeds, and the calls to blame. Both are kept until the next load."""
+    """What became of each run's feeds, the calls to blame, and how many failed runs there are to report."""
 
     outcomes: DataFrame
     refused_calls: DataFrame
+    failed_runs: int
 
 
 class LoadStopped(RuntimeError):
@@ -77,7 +81,7 @@ def load_responses(
         outcomes = warehouse.replace(LAST_LOAD_OUTCOMES, feed_outcomes(calls, feeds))
         answers = loaded_answers(calls, outcomes)
 
-        writes = [partial(_upsert_answers, warehouse, feed, answers) for feed in feeds]
+        writes = [partial(_upsert_answers, warehouse, feed, answers, scratch) for feed in feeds]
         if any(feed.is_hourly for feed in feeds):
             writes.insert(0, partial(append_to_log, warehouse, answers))
         report = partial(_report, warehouse, calls, outcomes)
@@ -91,7 +95,7 @@ def calls_of(responses: DataFrame, cities: DataFrame, feeds: Sequence[Feed] = FE
     """The deciding response of each call, leaving out the feeds that are not asked for."""
     others = [feed.source for feed in FEEDS if feed not in feeds]
     wanted = responses.where(~F.col("source").isin(others))
-    return deciding_responses(inspect_responses(wanted, cities))
+    return with_cities(deciding_responses(inspect_responses(wanted)), wanted, cities)
 
 
 def write_order(feed: Feed) -> list[str]:
@@ -101,10 +105,20 @@ def write_order(feed: Feed) -> list[str]:
 
 
 def answer_rows(answers: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that answers give for a feed's table, with ``response_id`` and the write order."""
+    """The rows that answers give for a feed's table, with ``response_id`` and the write order, but no body."""
     own = answers.where(F.col("source") == feed.source)
     kept = [*CALL_KEY, "city_name", "response_id", "response_json", "run_at AS ingested_at"]
-    return flatten(own.selectExpr(*kept), feed)
+    return flatten_answers(own.selectExpr(*kept), feed).drop("response_json")
+
+
+def with_bodies(alerts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give alerts the body they came in. A body can list many alerts, so do this only for those that won."""
+    return look_up(alerts, responses.select("response_id", "response_json"), "response_id", ["alert_id"])
+
+
+def record_refusals(warehouse: Warehouse, calls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Keep the calls to blame until the next load, and return them."""
+    return warehouse.replace(LAST_LOAD_REFUSALS, refused_calls(calls, outcomes))
 
 
 def weeks_covered(answers: DataFrame, feed: Feed) -> set[str]:
@@ -133,17 +147,34 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _upsert_answers(warehouse: Warehouse, feed: Feed, answers: DataFrame) -> None:
-    weeks = partial(weeks_covered, answers, feed) if feed.is_hourly else None
-    upsert(warehouse, feed.table, answer_rows(answers, feed), [INCOMING, *write_order(feed)], weeks)
+def feed_totals(warehouse: Warehouse) -> DataFrame:
+    """Per feed: the rows of its table, its rows in the request log, and a checksum of the table."""
+    marks = [warehouse.read(tables.API_REQUESTS).selectExpr("source", "false AS stored", "NULL AS measure")]
+    for feed, measure in zip(FEEDS, ("temperature_2m", "us_aqi", "NULL")):
+        marks.append(warehouse.read(feed.table).selectExpr(f"'{feed.source}'", "true", measure))
+        marks.append(warehouse.spark.range(1).selectExpr(f"'{feed.source}'", "NULL", "NULL"))
+    return reduce(DataFrame.union, marks).groupBy("source").agg(
+        F.count_if("stored").alias("table_rows"),
+        F.count_if(~F.col("stored")).alias("log_rows"),
+        F.sum("measure").cast("decimal(28,4)").alias("measure_sum"),
+    )
+
+
+def _upsert_answers(warehouse: Warehouse, feed: Feed, answers: DataFrame, scratch: Scratch) -> None:
+    rows, order = answer_rows(answers, feed), write_order(feed)
+    if feed.is_hourly:
+        upsert(warehouse, feed.table, rows, [INCOMING, *order], partial(weeks_covered, answers, feed))
+    else:
+        winners = scratch.save(last_rows(rows, feed.table.key, order))
+        upsert(warehouse, feed.table, with_bodies(winners, answers.where(F.col("source") == feed.source)))
 
 
 def _report(warehouse: Warehouse, calls: DataFrame, outcomes: DataFrame) -> LoadReport:
-    refused = warehouse.replace(LAST_LOAD_REFUSALS, refused_calls(calls, outcomes))
+    refused = record_refusals(warehouse, calls, outcomes)
     failed_runs, skipped_calls = outcomes.selectExpr(
         "count_if(outcome = 'failed')", "coalesce(sum(bad_calls) FILTER (WHERE outcome = 'loaded'), 0)"
     ).first()
     if failed_runs or skipped_calls:
         message = "%d runs failed and %d alert calls were skipped; see %s"
         log.warning(message, failed_runs, skipped_calls, LAST_LOAD_REFUSALS.name)
-    return LoadReport(outcomes, refused)
+    return LoadReport(outcomes, refused, failed_runs)

@@ -7,8 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.lookup import fits_broadcast, look_up
+from hazeline.operators.ranking import last_rows
 from hazeline.session import run_together
 from hazeline.sources.feeds import Feed
+from hazeline.sources.folders import Scratch, scratch_space
 from hazeline.sources.merge import INCOMING, upsert
 from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, HOUR_KEY, Table
 from hazeline.sources.warehouse import Warehouse
@@ -16,15 +19,30 @@ from hazeline.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def screen_updates(updates: DataFrame, cities: DataFrame, table: Table) -> DataFrame:
-    """Add ``rejection``: the key or city constraint of ``table`` that an update breaks, else null."""
+def screen_updates(updates: DataFrame, cities: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """Add ``rejection``: the key or city constraint of ``table`` that an update breaks, else null.
+
+    With too many cities to broadcast, the few unknown ones are found among the delivery's distinct ids, so
+    that the updates themselves need no shuffle by city.
+    """
+    ids, listed = cities.select("city_id"), F.isnotnull("_listed")
+    if fits_broadcast(ids):
+        is_unknown = F.isnotnull("city_id") & ~listed
+    else:
+        ids, is_unknown = scratch.save(updates.select("city_id").distinct().join(ids, "city_id", "left_anti")), listed
+
     broken = []
     for column in table.key:
         is_empty = (F.col(column) == "") if table.types[column] == "string" else F.lit(False)
         broken.append(F.when(F.isnull(column) | is_empty, f"missing {column}"))
-    broken.append(F.when(F.isnotnull("city_id") & F.isnull("_known"), "unknown city"))
-    located = updates.join(cities.select("city_id", F.lit(True).alias("_known")), "city_id", "left")
-    return located.select(*updates.columns, F.coalesce(*broken).alias("rejection"))
+    located = look_up(updates, ids.withColumn("_listed", F.lit(True)), "city_id", ["update_id"])
+    return located.select(*updates.columns, F.coalesce(*broken, F.when(is_unknown, "unknown city")).alias("rejection"))
+
+
+def deciding_updates(screened: DataFrame, table: Table) -> DataFrame:
+    """Each key's last accepted update, and every rejected update once."""
+    apart = screened.withColumn("_apart", F.when(F.isnotnull("rejection"), F.col("update_id")))
+    return last_rows(apart, [*table.key, "_apart"], ["ingested_at", "update_id"]).drop("_apart")
 
 
 def rejected_table(feed: Feed) -> Table:
@@ -33,26 +51,31 @@ def rejected_table(feed: Feed) -> Table:
     return Table(f"rejected_{feed.updates.name}", types, ("ingested_at", "update_id"), "ingested_at")
 
 
-def merge_updates(warehouse: Warehouse, feed: Feed, updates: DataFrame, streamed: bool = False) -> DataFrame:
-    """Merge a delivery of flat rows into a feed's table and set the rejected ones aside.
+def merge_updates(warehouse: Warehouse, feed: Feed, updates: DataFrame, streamed: bool = False) -> dict[str, int]:
+    """Merge a delivery of flat rows into a feed's table; set the rejected ones aside and count them by reason.
 
     Among a key's updates the latest poll wins, then the latest arrival, and the winner replaces the
     stored row whatever its age. With ``streamed``, deliveries are parts of one endless delivery: a row
-    that an earlier part wrote is only replaced by a later update. Returns the accepted updates.
+    that an earlier part wrote is only replaced by a later update. The delivery is screened and reduced once.
     """
-    screened = screen_updates(updates, warehouse.read(CITIES), feed.table)
-    accepted = screened.where("rejection IS NULL").drop("rejection")
-    rows = accepted.withColumn("source", F.lit(feed.source))
-    precedence = [INCOMING, "ingested_at", "update_id"]
-    if streamed:
-        rows = rows.withColumnRenamed("update_id", "streamed_update_id")
-        precedence = [F.isnotnull("streamed_update_id"), "ingested_at", "streamed_update_id"]
-    run_together(
-        warehouse.spark,
-        lambda: upsert(warehouse, feed.table, rows, precedence),
-        lambda: _set_aside(warehouse, rejected_table(feed), screened.where("rejection IS NOT NULL")),
-    )
-    return accepted
+    with scratch_space(warehouse.spark) as scratch:
+        screened = screen_updates(updates, warehouse.read(CITIES), feed.table, scratch)
+        deciding = scratch.save(deciding_updates(screened, feed.table))
+        rejected = deciding.where("rejection IS NOT NULL")
+        rows = deciding.where("rejection IS NULL").drop("rejection").withColumn("source", F.lit(feed.source))
+        precedence = [INCOMING]
+        if streamed:
+            rows = rows.withColumnRenamed("update_id", "streamed_update_id")
+            precedence = [F.isnotnull("streamed_update_id"), "ingested_at", "streamed_update_id"]
+        counts, *_ = run_together(
+            warehouse.spark,
+            lambda: dict(rejected.groupBy("rejection").count().collect()),
+            lambda: upsert(warehouse, feed.table, rows, precedence),
+            lambda: upsert(warehouse, rejected_table(feed), rejected),
+        )
+    if counts:
+        log.warning("updates were not merged but kept in %s: %s", rejected_table(feed).name, counts)
+    return counts
 
 
 def merge_deliveries(
@@ -60,13 +83,8 @@ def merge_deliveries(
 ) -> DataFrame:
     """Merge several feeds' updates at once and return the city hours that they revise."""
     merges = [partial(merge_updates, warehouse, feed, rows, streamed) for feed, rows in deliveries.items()]
-    accepted = run_together(warehouse.spark, *merges)
-    revised = [rows.select(*HOUR_KEY) for feed, rows in zip(deliveries, accepted) if feed.is_hourly]
-    none = warehouse.read(AIR_QUALITY_HOURLY, weeks=()).select(*HOUR_KEY)
-    return reduce(DataFrame.union, revised, none)
-
-
-def _set_aside(warehouse: Warehouse, table: Table, rejected: DataFrame) -> None:
-    upsert(warehouse, table, rejected)
-    if counts := dict(warehouse.read(table).groupBy("rejection").count().collect()):
-        log.warning("%s holds updates that were not merged: %s", table.name, counts)
+    run_together(warehouse.spark, *merges)
+    named = [rows.select(*HOUR_KEY) for feed, rows in deliveries.items() if feed.is_hourly]
+    hours = reduce(DataFrame.union, named, warehouse.read(AIR_QUALITY_HOURLY, ()).select(*HOUR_KEY))
+    known = warehouse.read(CITIES).select("city_id")
+    return look_up(hours.dropna().distinct(), known, "city_id", ["observation_time"], "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.bodies import json_object
+from hazeline.functions.bodies import hourly_keys, hourly_lists, well_formed
 from hazeline.ingest.request_log import logged_hours
 from hazeline.sources.feeds import HOURLY_FEEDS, Feed, of_source
 from hazeline.sources.tables import HOUR_KEY
@@ -15,20 +15,20 @@ def payload_shape_audit(log: DataFrame) -> DataFrame:
     Flattening tolerates all of these, so this is where a feed's change of schema shows. A body without
     a list of times gives only that one finding.
     """
-    hourly = json_object("response_json", "hourly: map<string, variant>")["hourly"]
-    lengths = F.transform_values(hourly, lambda _, value: F.array_size(value.try_cast("array<variant>")))
-    bodies = log.where(F.col("source").isin([feed.source for feed in HOURLY_FEEDS])).select(
-        "source",
-        "request_id",
-        of_source({feed: list(feed.measures) for feed in HOURLY_FEEDS}).alias("expected"),
-        lengths.alias("lengths"),
+    measures = [name for feed in HOURLY_FEEDS for name in feed.measures]
+    hourly = log.where(F.col("source").isin([feed.source for feed in HOURLY_FEEDS]))
+    parsed = hourly.withColumn("body", well_formed(F.col("response_json"))).withColumns(
+        {"lists": hourly_lists(F.col("body"), measures), "keys": hourly_keys(F.col("body"))}
     )
+    sizes = ", ".join(f"'{name}', array_size(lists.{name})" for name in ("time", *measures))
+    expected = of_source({feed: list(feed.measures) for feed in HOURLY_FEEDS})
+    bodies = parsed.withColumns({"lengths": F.expr(f"map({sizes})"), "expected": expected})
 
     def length_of(list_name: Column) -> Column:
         return F.try_element_at("lengths", list_name)
 
     hours, length = length_of(F.lit("time")), length_of(F.col("list_name"))
-    names = F.array_remove(F.array_union("expected", F.map_keys("lengths")), "time")
+    names = F.array_remove(F.array_union("expected", "keys"), "time")
     lists = bodies.withColumn("list_name", F.explode(F.when(hours.isNull(), F.lit(["time"])).otherwise(names)))
     finding = (
         F.when(hours.isNotNull() & ~F.array_contains("expected", F.col("list_name")), "unknown")

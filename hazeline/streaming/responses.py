@@ -1,131 +1,20 @@
-"""Loading landed feed responses continuously, with the same end state as the batch load.
-
-A run's responses can be spread over any batches, and no marker says that a run is complete. So a run is
-loaded as soon as it looks good, and validated again whenever more of it arrives: a late failure takes its
-rows back, and a late retry brings them in. To make that possible the stream keeps three kinds of table:
-
-* the responses received, with what inspection found in them;
-* the answers that currently count as loaded;
-* per raw table, the *candidates*: every row that any usable response gave, and the row that was stored
-  before the stream first wrote its key.
-"""
-
-from functools import partial
+"""Loading landed feed responses continuously, with the same end state as the batch load."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.ingest.answers import deciding_responses, feed_outcomes, inspect_responses, loaded_answers, usable
-from hazeline.ingest.load import answer_rows, weeks_covered, write_order
-from hazeline.ingest.request_log import append_to_log
-from hazeline.operators.ranking import first_rows, last_rows
-from hazeline.session import run_together
-from hazeline.sources.feeds import FEEDS, Feed
-from hazeline.sources.folders import Scratch, scratch_space
-from hazeline.sources.merge import replace_keys
-from hazeline.sources.tables import API_REQUESTS, CITIES, FEED_RESPONSES, Table
-from hazeline.sources.warehouse import Warehouse, weeks_of
+from hazeline.ingest.arrivals import apply_responses
+from hazeline.sources.folders import scratch_space
+from hazeline.sources.tables import FEED_RESPONSES
+from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming.inbox import Inbox
 
-_RECEIVED = Table(
-    "stream_received_responses",
-    {
-        **FEED_RESPONSES.types,
-        "city_name": "string",
-        "is_served": "boolean",
-        "is_good": "boolean",
-        "problem": "string",
-        "row_count": "int",
-        "days": "array<date>",
-    },
-    key=("run_id", "response_id"),
-    partitioned_on="run_at",
-)
-_LOADED = Table(
-    "stream_loaded_answers",
-    FEED_RESPONSES.types_of("run_id", "response_id", "run_at"),
-    key=("run_id", "response_id"),
-    partitioned_on="run_at",
-)
-
 
 def stream_responses(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Load responses into the three raw tables and the request log as they arrive."""
-    return inbox.start(inbox.read(FEED_RESPONSES), partial(apply_responses, warehouse))
-
-
-def apply_responses(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Bring the warehouse to the state that a batch load of all responses so far would leave."""
-    spark = warehouse.spark
-    with scratch_space(spark) as scratch:
-        arrived = scratch.save(inspect_responses(_without_copies(batch), warehouse.read(CITIES)))
-        runs = arrived.select("run_id").distinct()
-        additions = [partial(_add_candidates, warehouse, feed, usable(arrived), scratch) for feed in FEEDS]
-        responses, *_ = run_together(spark, partial(_revalidate, warehouse, arrived, runs), *additions)
-
-        settlements = [partial(_settle_table, warehouse, feed, responses, runs) for feed in FEEDS]
-        run_together(spark, partial(_settle_log, warehouse, responses), *settlements)
-
-
-def _without_copies(responses: DataFrame) -> DataFrame:
-    return first_rows(responses, FEED_RESPONSES.key, FEED_RESPONSES.key)
-
-
-def _candidates(feed: Feed) -> Table:
-    """A feed's candidate rows. Those that were stored before the stream have no response."""
-    origin = {"response_id": "bigint", "run_id": "bigint", "city_name": "string", "position": "int"}
-    table = feed.table
-    return Table(f"stream_candidate_{table.name}", {**table.types, **origin}, table.key, table.partitioned_on)
-
-
-def _revalidate(warehouse: Warehouse, arrived: DataFrame, runs: DataFrame) -> DataFrame:
-    """Record the arrivals and decide anew which answers of their runs count; returns the usable ones."""
-    warehouse.append(_RECEIVED, arrived)
-    # Unlike the join, a range of ids lets the scan skip the files of earlier runs.
-    in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
-    responses = warehouse.read(_RECEIVED).where(in_range).join(runs, "run_id", "left_semi")
-    calls = deciding_responses(responses)
-    loaded = loaded_answers(calls, feed_outcomes(calls)).select(_LOADED.columns)
-    replace_keys(warehouse, _LOADED, runs, loaded, partial(weeks_of, responses, "run_at"))
-    return usable(responses)
-
-
-def _add_candidates(warehouse: Warehouse, feed: Feed, responses: DataFrame, scratch: Scratch) -> None:
-    """Keep the rows of new responses, and the stored rows whose keys they are the first to claim."""
-    candidates, key = _candidates(feed), list(feed.table.key)
-    rows = scratch.save(answer_rows(responses, feed).select(candidates.columns))
-    weeks = weeks_covered(responses, feed) if feed.is_hourly else None
-    first_claims = rows.select(key).distinct().join(warehouse.read(candidates, weeks), key, "left_anti")
-    displaced = warehouse.read(feed.table, weeks).join(first_claims, key, "left_semi")
-    warehouse.append(candidates, rows.unionByName(displaced, allowMissingColumns=True), weeks)
-
-
-def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs: DataFrame) -> None:
-    """Give each key that the runs claim to its last loaded candidate, else to the row it had before."""
-    table, key = feed.table, list(feed.table.key)
-    weeks = weeks_covered(responses, feed) if feed.is_hourly else None
-    candidates = warehouse.read(_candidates(feed), weeks)
-    claimed = candidates.join(runs, "run_id", "left_semi").select(key).distinct()
-    rivals = candidates.join(claimed, key, "left_semi")
-
-    loaded = rivals.join(warehouse.read(_LOADED), "response_id", "left_semi")
-    standing = loaded.unionByName(rivals.where("response_id IS NULL"))
-    winners = last_rows(standing, key, [F.isnotnull("response_id"), *write_order(feed)])
-    touched = (lambda: weeks) if feed.is_hourly else partial(weeks_of, rivals, table.partitioned_on)
-    replace_keys(warehouse, table, claimed, winners, touched)
 
+    def apply_batch(batch: DataFrame) -> None:
+        with scratch_space(warehouse.spark) as scratch:
+            apply_responses(warehouse, batch, scratch)
 
-def _settle_log(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Take back the log rows of answers that no longer count, then log those that now do."""
-    weeks = weeks_of(responses, "run_at")
-    loaded = warehouse.read(_LOADED, weeks)
-    if warehouse.holds(API_REQUESTS):
-        withdrawn = responses.join(loaded, "response_id", "left_anti").select("response_id")
-        stale = warehouse.read(API_REQUESTS, weeks, lineage=True).join(withdrawn, "response_id", "left_semi")
-        warehouse.rewrite(
-            API_REQUESTS,
-            partial(weeks_of, stale, "requested_at"),
-            lambda stored: stored.join(withdrawn, "response_id", "left_anti"),
-        )
-    append_to_log(warehouse, _without_copies(responses.join(loaded, "response_id", "left_semi")))
+    return inbox.start(inbox.read(FEED_RESPONSES), apply_batch)

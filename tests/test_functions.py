@@ -117,6 +117,5 @@ def test_any_corruption_of_a_body_is_noticed_as_a_strict_parser_would(spark):
     insertions = ["", "NaN", ",", "]", "}", "[", '"', "'", ":", "\n", "\\"]
     edits = product(range(len(body)), insertions, (0, 1, len(body)))
     texts = {body[:at] + inserted + body[at + removed :] for at, inserted, removed in edits}
-    fields = "hourly: struct<time: array<string>, pm10: array<string>>, features: array<string>"
     cases = {text: str(is_object(text)).lower() for text in texts}
-    assert_maps(spark, lambda text: bodies.json_object(text, fields).isNotNull(), cases)
+    assert_maps(spark, lambda text: bodies.well_formed(text).isNotNull(), cases)

@@ -10,8 +10,9 @@ from hazeline.functions.times import at
 from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts import alerts, risk, rolling
 from hazeline.marts.build import build_marts, register_models
+from hazeline.marts.live import LiveMarts
 from hazeline.marts.refresh import Revision, refresh_marts
-from hazeline.marts.tables import HOURLY_RISK, MARTS
+from hazeline.marts.tables import ANOMALIES, HOURLY_RISK, MARTS, QUALITY_SUMMARY
 from hazeline.operators.series import Series
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
 from hazeline.sources.folders import scratch_space
@@ -132,6 +133,39 @@ def test_a_refresh_equals_a_rebuild_but_redoes_only_what_is_touched(spark, tmp_p
         assert_same_rows(refreshed.read(mart).drop(*ignored), rebuilt.read(mart).drop(*ignored))
 
 
+def test_a_refresh_neither_reads_nor_writes_untouched_history(spark, tmp_path):
+    offsets = range(-24 * 70, 10)
+    readings, hours = [air(1, n, 10) for n in offsets], [weather(1, n) for n in offsets]
+    origin = write_tables(tmp_path, cities=[city(1)], air_quality_hourly=readings, weather_hourly=hours)
+    warehouse = Warehouse.branch(spark, origin)
+    for feed in (AIR_QUALITY, WEATHER):
+        warehouse.create(feed.table)
+    build_marts(warehouse, hour(0))
+
+    def earlier_files() -> set[Path]:
+        files = Path(warehouse.root).glob("[amw]*.parquet/week=*/*.parquet")
+        return {path for path in files if path.parent.name < "week=2025-10-27"}
+
+    # The ten earlier weeks of every hourly table are corrupted on purpose, so that reading one would fail.
+    corrupted = earlier_files()
+    for path in corrupted:
+        path.write_bytes(b"not Parquet")
+    revised = {AIR_QUALITY: frame(spark, AIR_QUALITY.updates, [update(1, 9, air(1, 0, 34))])}
+    refresh_marts(warehouse, merge_deliveries(warehouse, revised), hour(9))
+
+    assert len({path.parent for path in corrupted}) == 6 * 10 and earlier_files() == corrupted
+    assert values(warehouse.read(QUALITY_SUMMARY), "row_count") == [len(offsets)] * 3
+    assert values(warehouse.read(ANOMALIES, ["2025-10-27"]), "rolling_avg_aqi_24h")[-10:] == [10] + [11] * 9
+
+
+def test_the_latest_risk_meets_only_its_own_weather_however_old(spark, tmp_path):
+    hours = [weather(city_id, -n, rain=n) for city_id in (1, 2, 3) for n in range(1000)]
+    tables = {"air_quality_hourly": [air(1, -5, 10), air(1, 0, 10), air(2, -900, 20)], "weather_hourly": hours}
+    marts = LiveMarts.of(spark, write_tables(tmp_path, cities=map(city, (1, 2, 3)), **tables))
+    _, nearby = risk.narrowed(risk.newest_readings(marts.air), marts.weather)
+    assert values(nearby, "city_id", "rain") == values(marts.latest_risk(), "city_id", "rain") == [(1, 0), (2, 900)]
+
+
 def test_an_old_revision_reaches_only_the_next_24_readings(spark, tmp_path):
     hours = [air(city_id, offset, 10) for city_id in (1, 2) for offset in [*range(0, 240), *range(480, 720, 2)]]
     warehouse = Warehouse.branch(spark, write_tables(tmp_path, air_quality_hourly=hours))

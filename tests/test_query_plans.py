@@ -5,9 +5,20 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hazeline.catalog import named_queries
+from hazeline.ingest.load import answer_rows, calls_of
+from hazeline.ingest.updates import deciding_updates, screen_updates
 from hazeline.marts.live import LiveMarts
+from hazeline.marts.risk import city_hourly_risk, newest_readings
+from hazeline.operators.lookup import MAX_SPLIT_KEYS, look_up
+from hazeline.sources.feeds import AIR_QUALITY, ALERTS, WEATHER
+from hazeline.sources.folders import scratch_space
+from hazeline.sources.tables import CITIES, FEED_RESPONSES
+from hazeline.sources.warehouse import read_table
+from tests.support import assert_same_rows, city, defined_result, frame
 
 QUERIES = named_queries()
 UNWRITTEN = [
@@ -29,6 +40,8 @@ UNWRITTEN = [
     "aqi_smoothed_forecast",
     "risk_label_changes",
 ]
+WRITING = ["ingest_all_feeds", "upsert_air_quality", "upsert_alerts", "city_hourly_risk", "shared_alert_zones"]
+ROWS = 24_000
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -37,21 +50,89 @@ def plan_of(rows, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def assert_only_bounded_broadcasts(plan: str) -> None:
+    """With no table small enough, all that may be broadcast is a list of frequent keys."""
+    for source in re.findall(r"BroadcastExchange .*\n(?:\W*Filter .*\n)?\W*(.*)", plan):
+        assert source.startswith(f"TakeOrderedAndProject(limit={MAX_SPLIT_KEYS},")
+
+
 @pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def skewed(spark, nothing_is_small):
+    """Makes tables in which one city has half of the rows, with Spark's own remedies for skew turned off."""
+
+    def table_of(table, **columns: str):
+        blank = {name: F.lit(None).cast(kind) for name, kind in table.types.items()}
+        given = {name: F.expr(sql) for name, sql in {"city_id": "if(id % 2 = 0, 1, id % 997)", **columns}.items()}
+        return spark.range(ROWS, numPartitions=4).withColumns(blank | given).select(table.columns).checkpoint()
+
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield table_of
+    spark.conf.set("spark.sql.adaptive.enabled", True)
+
+
+def fullest_partition(rows) -> int:
+    """The most rows that any shuffle of a plan sends to one task."""
+
+    def sizes(node) -> list[int]:
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        own = []
+        if node.nodeName() == "Exchange":
+            own = [part.size() for part in node.execute().toJavaRDD().glom().collect()]
+        return own + [size for child in children for size in sizes(child)]
+
+    return max(sizes(rows._jdf.queryExecution().executedPlan()))
 
 
 @pytest.mark.parametrize("name", UNWRITTEN)
-def test_no_forced_broadcast_product_single_task_or_python(spark, small_data_dir, nothing_is_small, name):
+def test_no_unbounded_broadcast_product_single_task_or_python(spark, small_data_dir, nothing_is_small, name):
     plan = plan_of(QUERIES[name](spark, small_data_dir))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", plan)
+    assert_only_bounded_broadcasts(plan)
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_writes_are_right_and_sound_without_broadcasts(spark, awkward_dir, nothing_is_small, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), defined_result(awkward_dir, name))
+    assert plans and not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", "".join(plans))
+    assert_only_bounded_broadcasts("".join(plans))
+
+
+def test_a_city_with_half_of_the_rows_fills_no_task(spark, skewed):
+    cities, time = frame(spark, CITIES, map(city, range(900))), "timestampadd(HOUR, id, TIMESTAMP_NTZ '2025-01-01')"
+    responses = skewed(FEED_RESPONSES, response_id="id", run_id="id div 2", source="'weather'", attempt="1")
+    air, weather = (skewed(feed.table, observation_time=time) for feed in (AIR_QUALITY, WEATHER))
+    deliveries = {
+        AIR_QUALITY: skewed(AIR_QUALITY.updates, update_id="id", observation_time=time),
+        ALERTS: skewed(ALERTS.updates, update_id="id", alert_id="if(id % 3 = 0, NULL, string(id))"),
+    }
+    with scratch_space(spark) as scratch:
+        merges = [deciding_updates(screen_updates(u, cities, f.table, scratch), f.table) for f, u in deliveries.items()]
+        for rows in (calls_of(responses, cities), city_hourly_risk(air, weather, cities), *merges):
+            assert fullest_partition(rows) < 0.25 * ROWS
+    assert fullest_partition(responses.join(cities, "city_id")) > 0.5 * ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_lookup_equals_the_plain_join(spark, nothing_is_small, how):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 99 WHEN 2 THEN id END AS key")
+    table = spark.range(40).selectExpr("nullif(id div 2, 0) AS key", "id AS value")
+    assert_same_rows(look_up(rows, table, "key", ["id"], how), rows.join(table, "key", how))
 
 
 def test_the_latest_hour_is_chosen_before_the_shuffle(spark, small_data_dir):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(LiveMarts.of(spark, small_data_dir).latest_risk()))
+    assert re.search("WindowGroupLimit .* Partial", plan_of(newest_readings(LiveMarts.of(spark, small_data_dir).air)))
+
+
+@pytest.mark.parametrize("name", ["risk_ranking", "alert_ranking", "city_forecast", "city_names"])
+def test_numbered_rows_are_not_sorted_again(spark, small_data_dir, name):
+    assert not re.search("Sort|Exchange", plan_of(QUERIES[name](spark, small_data_dir)))
 
 
 @pytest.mark.parametrize("mart", [LiveMarts.anomalies, LiveMarts.forecast])
@@ -67,6 +148,11 @@ def test_a_lookup_by_name_reaches_every_scan(spark, small_data_dir):
     assert len(filters) == 3 and all(re.search(r"(In|EqualTo)\(city_id", pushed) for pushed in filters)
 
 
-@pytest.mark.parametrize("name", ["flatten_weather", "flatten_alerts", "payload_shape_audit", "fetch_outcomes"])
-def test_a_body_is_parsed_once(spark, small_data_dir, name):
-    assert plan_of(QUERIES[name](spark, small_data_dir)).count("concat([, response_json") == 1
+@pytest.mark.parametrize(("name", "passes"), [("fetch_outcomes", 1), ("flatten_weather", 2)])
+def test_a_body_is_checked_once_and_read_once(spark, small_data_dir, name, passes):
+    assert plan_of(QUERIES[name](spark, small_data_dir)).count("from_json(") == passes
+
+
+def test_a_loaded_answer_is_not_checked_again(spark, small_data_dir):
+    answers = read_table(spark, small_data_dir, FEED_RESPONSES).withColumn("city_name", F.lit("Aston"))
+    assert plan_of(answer_rows(answers, WEATHER)).count("from_json(") == 1
