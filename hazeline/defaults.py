@@ -6,6 +6,9 @@ from datetime import datetime
 STORED_AS_OF = datetime(2025, 11, 1, 12)
 DELIVERED_AS_OF = datetime(2025, 11, 3, 12)
 
+# Later times at which to see which alerts have expired: three hours, a day and a month on.
+EXPIRY_TIMES = (datetime(2025, 11, 3, 15), datetime(2025, 11, 4, 12), datetime(2025, 12, 3, 12))
+
 # Models are fitted on hours before this time and evaluated on the rest.
 HOLD_OUT_FROM = datetime(2025, 11, 1)
 

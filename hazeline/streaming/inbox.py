@@ -1,11 +1,14 @@
 """Reading delivered files as a stream."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from hazeline.sources.tables import Table, ddl
 
@@ -24,6 +27,9 @@ class Inbox:
 
     Without an ``interval`` a stream takes the files that are there and stops. Started again with the
     same ``checkpoint``, it goes on where it left off.
+
+    Spark remembers every file that a checkpoint has seen. All other state is in the warehouse, so a stream that
+    has caught up can move on to a new folder with a new checkpoint, which keeps that memory bounded.
     """
 
     spark: SparkSession
@@ -44,11 +50,34 @@ class Inbox:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         return writer.foreachBatch(lambda batch, _: apply_batch(batch)).start()
 
+    def start_ticking(self, rows: DataFrame, apply_batch: Callable[[DataFrame], object]) -> StreamingQuery:
+        """As ``start``, but every trigger brings a batch, an empty one if no file has arrived."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        both = rows.unionByName(ticks.select(F.lit(True).alias("_tick")), allowMissingColumns=True)
+        return self.start(both, lambda batch: apply_batch(batch.where("_tick IS NULL").drop("_tick")))
+
 
 def catch_up(start: Callable[[], StreamingQuery]) -> None:
     """Run a stream that stops by itself, and resume it from its checkpoint until it finds nothing new."""
     while True:
         query = start()
         query.awaitTermination()
-        if not any(progress.numInputRows for progress in query.recentProgress):
+        if not any(map(_took_files, query.recentProgress)):
             return
+
+
+def await_idle_batch(query: StreamingQuery) -> None:
+    """Wait until a ticking stream has finished a batch that began after this call and found no new file."""
+    running = None
+    while query.isActive:
+        if progress := query.lastProgress:
+            running = progress.batchId + 1 if running is None else running
+            if progress.batchId > running and not _took_files(progress):
+                return
+        time.sleep(0.05)
+    raise query.exception() or RuntimeError("the stream was stopped")
+
+
+def _took_files(progress: StreamingQueryProgress) -> bool:
+    files = [source for source in progress.sources if source.description.startswith("FileStreamSource")]
+    return any(source.startOffset != source.endOffset for source in files)

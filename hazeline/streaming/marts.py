@@ -1,5 +1,7 @@
 """Streams of flat updates that keep the raw tables, and what is derived from them, current."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,35 +38,53 @@ def stream_updates(warehouse: Warehouse, inbox: Inbox, feed: Feed) -> StreamingQ
 def stream_marts(warehouse: Warehouse, inbox: Inbox, clock: Clock = utc_now) -> StreamingQuery:
     """Merge the updates of all feeds and refresh all eight marts after each batch.
 
-    The three inputs form one query, so that each mart has a single writer.
+    The three inputs form one query, so that each mart has a single writer. Alerts expire while it is idle, too.
     """
     tagged = [inbox.read(feed.updates).select(F.struct("*").alias(feed.source)) for feed in FEEDS]
     updates = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, as_of: datetime) -> None:
         with scratch_space(warehouse.spark) as scratch:
             saved = scratch.save(batch)
             deliveries = {feed: saved.select(f"{feed.source}.*").dropna(subset="update_id") for feed in FEEDS}
-            refresh_marts(warehouse, merge_deliveries(warehouse, deliveries, streamed=True), clock())
+            refresh_marts(warehouse, merge_deliveries(warehouse, deliveries, streamed=True), as_of)
 
-    return inbox.start(updates, apply_batch)
+    return inbox.start_ticking(updates, _following_the_clock(warehouse, clock, apply_batch))
 
 
 def stream_city_alerts(warehouse: Warehouse, inbox: Inbox, clock: Clock = utc_now) -> StreamingQuery:
-    """Merge alert updates and rewrite the alert mart after each batch."""
+    """Merge alert updates, and rewrite the alert mart on every trigger at which they or the clock have moved."""
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, as_of: datetime) -> None:
         merge_updates(warehouse, ALERTS, batch, streamed=True)
-        write_marts(warehouse, clock(), [CITY_ALERTS])
+        write_marts(warehouse, as_of, [CITY_ALERTS])
+
+    return inbox.start_ticking(inbox.read(ALERTS.updates), _following_the_clock(warehouse, clock, apply_batch))
+
+
+def _following_the_clock(
+    warehouse: Warehouse, clock: Clock, apply_batch: Callable[[DataFrame, datetime], None]
+) -> Callable[[DataFrame], None]:
+    """Apply batches as of the clock. An empty one only lets alerts expire."""
+    modeled_at = None
+
+    def on_trigger(batch: DataFrame) -> None:
+        nonlocal modeled_at
+        now = clock()
+        if not batch.isEmpty():
+            apply_batch(batch, now)
+        elif now != modeled_at:
+            write_marts(warehouse, now, [CITY_ALERTS])
+        modeled_at = now
 
-    return inbox.start(inbox.read(ALERTS.updates), apply_batch)
+    return on_trigger
 
 
 def stream_spikes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Merge air-quality updates and keep a table of spikes, withdrawing those that a revision undoes."""
 
     def apply_batch(batch: DataFrame) -> None:
-        revised = merge_updates(warehouse, AIR_QUALITY, batch, streamed=True)
+        revised = merge_deliveries(warehouse, {AIR_QUALITY: batch}, streamed=True)
         if not warehouse.holds(SPIKES):
             write_spikes(warehouse)
             return

@@ -1,20 +1,22 @@
 """Named streams. Each consumes the deliveries in a folder into a new warehouse and returns the end state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.defaults import DELIVERED_AS_OF
+from hazeline.defaults import DELIVERED_AS_OF, EXPIRY_TIMES
 from hazeline.ingest.load import table_totals
 from hazeline.marts.build import write_marts
 from hazeline.marts.tables import CITY_ALERTS, MARTS
 from hazeline.plans.cycle import city_status
 from hazeline.sources.feeds import AIR_QUALITY
+from hazeline.sources.folders import Scratch
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming import marts, monitors, responses
-from hazeline.streaming.inbox import Inbox, catch_up
+from hazeline.streaming.inbox import Inbox, await_idle_batch, catch_up
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +32,31 @@ def stream_upsert_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = DELIVERED_AS_OF) -> DataFrame:
     """Keep all eight marts current from the three streams of updates, and return each city's status."""
     warehouse = _consume(spark, data_dir, marts.stream_marts, lambda: as_of)
-    if not warehouse.holds(CITY_ALERTS):
+    if not all(map(warehouse.holds, MARTS)):
         write_marts(warehouse, as_of, MARTS)
     return city_status(warehouse).drop("city_name", "latest_ingested_at")
 
 
 def stream_city_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DELIVERED_AS_OF) -> DataFrame:
     """Each city's alert summary, kept current as alerts are extended, downgraded or change city."""
-    warehouse = _consume(spark, data_dir, marts.stream_city_alerts, lambda: as_of)
-    if not warehouse.holds(CITY_ALERTS):
-        write_marts(warehouse, as_of, [CITY_ALERTS])
-    return warehouse.read(CITY_ALERTS)
+    return _consume(spark, data_dir, marts.stream_city_alerts, lambda: as_of).read(CITY_ALERTS)
+
+
+def stream_alert_expiry(
+    spark: SparkSession, data_dir: str, as_of: datetime = DELIVERED_AS_OF, later: Sequence[datetime] = EXPIRY_TIMES
+) -> DataFrame:
+    """Each city's alert summary once the stream is consumed, and as its clock then moves on while it is idle."""
+    warehouse, now, summaries = Warehouse.branch(spark, data_dir), as_of, []
+    inbox = Inbox(spark, data_dir, f"{warehouse.root}/checkpoint", interval="100 milliseconds")
+    query = marts.stream_city_alerts(warehouse, inbox, lambda: now)
+    try:
+        for now in (as_of, *later):
+            await_idle_batch(query)
+            summaries.append(Scratch(spark).save(warehouse.read(CITY_ALERTS)))
+    finally:
+        query.stop()
+    figures = [column for column in CITY_ALERTS.columns if "alert" in column]
+    return reduce(DataFrame.union, summaries).select("city_id", "modeled_at", *figures)
 
 
 def stream_aqi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams must end where the batch jobs do, however their input is split, ordered or interrupted."""
 
 import math
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -18,7 +19,7 @@ from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, HOURLY_FEEDS
 from hazeline.sources.tables import API_REQUESTS, BASE_TABLES, FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse, read_table
 from hazeline.streaming import marts, monitors, responses
-from hazeline.streaming.inbox import Inbox
+from hazeline.streaming.inbox import Inbox, await_idle_batch
 from tests.support import (
     air,
     arrow_table,
@@ -137,6 +138,30 @@ def test_a_late_failure_takes_a_run_back_and_a_late_retry_restores_it(spark, tmp
         assert warehouse.read(API_REQUESTS).count() == logged
 
 
+@pytest.mark.parametrize("start", [marts.stream_city_alerts, marts.stream_marts])
+def test_an_alert_expires_while_the_stream_is_idle(spark, tmp_path, inbox, start):
+    alerts = [{"alert_id": "A", "city_id": 1, "expires_at": hour(5)}, {"alert_id": "B", "city_id": 1}]
+    warehouse = Warehouse.branch(spark, write_tables(tmp_path / "origin", cities=[city(1)], weather_alerts=alerts))
+    now = hour(4)
+    query = start(warehouse, replace(inbox, interval="100 milliseconds"), lambda: now)
+    try:
+        for now, active in ((hour(4), 2), (hour(5), 1)):
+            await_idle_batch(query)
+            assert values(warehouse.read(CITY_ALERTS), "modeled_at", "active_alert_count") == [(now, active)]
+    finally:
+        query.stop()
+
+
+def test_a_stream_can_move_on_to_a_new_folder_and_checkpoint(spark, tmp_path):
+    warehouse = Warehouse.branch(spark, write_tables(tmp_path / "origin", cities=[city(1)]))
+    months = [[update(1, 5, air(1, 0, 50))], [update(2, 4, air(1, 0, 40)), update(3, 6, air(1, 1, 60))]]
+    for month, updates in enumerate(months):
+        inbox = Inbox(spark, f"{tmp_path}/landing-{month}", f"{tmp_path}/checkpoint-{month}")
+        land(inbox, AIR_QUALITY.updates, arrow_table(AIR_QUALITY.updates, updates))
+        stream_air_quality(warehouse, inbox).awaitTermination()
+    assert values(warehouse.read(AIR_QUALITY.table), "us_aqi") == [50, 60]
+
+
 def test_the_board_falls_back_to_a_much_older_hour(spark, tmp_path, inbox):
     warehouse = Warehouse.branch(spark, write_tables(tmp_path / "origin", cities=[city(1)]))
     steps = [
