@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.catalog import named_queries
 from hazeline.ingest.cities import setup_warehouse
+from hazeline.ingest.cycles import load_new_runs
 from hazeline.ingest.load import LoadReport, load_responses
 from hazeline.ingest.request_log import replay_log
 from hazeline.ingest.updates import merge_deliveries
@@ -58,9 +59,8 @@ def fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def ingest(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Load landed responses into the raw tables; exits with 1 if a run failed."""
-    feeds = [feed for feed in FEEDS if feed.source in options.feeds]
-    return _show_load(load_responses(warehouse, _landed(warehouse, options), feeds))
+    """Load the runs that have new responses into the raw tables; exits with 1 if one has newly failed."""
+    return _show_load(_loader(options)(warehouse, _landed(warehouse, options)))
 
 
 def merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -81,8 +81,8 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    """Ingest, build and check in one go; exits with 1 if a run or a data test failed."""
-    report = run_cycle(warehouse, _landed(warehouse, options), options.as_of)
+    """Ingest, build and check in one go; exits with 1 if a run has newly failed or a data test fails."""
+    report = run_cycle(warehouse, _landed(warehouse, options), options.as_of, loader=_loader(options))
     _show("Data tests", report.tests)
     return _show_load(report.load)
 
@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "folder to write to"},
         "--as-of": {"type": datetime.fromisoformat, "default": utc_now(), "help": "UTC time; default: now"},
         "--feeds": {"nargs": "+", "choices": _FEEDS, "default": list(_FEEDS)},
-        "--from-run": {"type": int, "help": "leave out the runs before this id"},
+        "--from-run": {"type": int, "help": "load all runs from this id once, and keep no progress"},
         "--save": {"help": "write the result to this new folder instead of showing its first rows"},
     }
 
@@ -188,6 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _loader(options: argparse.Namespace) -> Callable[[Warehouse, DataFrame], LoadReport]:
+    """The next cycle, unless the options ask for a one-off load of some runs or feeds."""
+    feeds = tuple(feed for feed in FEEDS if feed.source in getattr(options, "feeds", _FEEDS))
+    return load_new_runs if options.from_run is None and feeds == FEEDS else partial(load_responses, feeds=feeds)
+
+
 def _landed(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     landed = read_table(warehouse.spark, options.landing, FEED_RESPONSES)
     return landed if options.from_run is None else landed.where(landed.run_id >= options.from_run)
@@ -197,7 +203,7 @@ def _show_load(report: LoadReport) -> int:
     """Print a load's totals and refused calls; returns the exit status."""
     _show("Runs", report.outcomes.groupBy("source", "outcome").count().orderBy("source", "outcome"))
     _show("Refused calls", report.refused_calls)
-    return 0 if report.outcomes.where("outcome = 'failed'").isEmpty() else 1
+    return 1 if report.failed_runs else 0
 
 
 def _deliver(title: str, rows: DataFrame, folder: str | None) -> None:

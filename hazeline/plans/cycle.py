@@ -1,5 +1,6 @@
 """The periodic refresh of a warehouse, in full or for one delivery."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -23,12 +24,18 @@ class CycleReport:
     tests: DataFrame
 
 
-def run_cycle(warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = True) -> CycleReport:
-    """Load all feeds, rebuild every mart and run the data tests.
+def run_cycle(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: datetime,
+    strict: bool = True,
+    loader: Callable[[Warehouse, DataFrame], LoadReport] = load_responses,
+) -> CycleReport:
+    """Load all feeds with ``loader``, rebuild every mart and run the data tests.
 
     Failed runs are reported and do not hold up the rebuild. A failed test raises if ``strict``.
     """
-    load = load_responses(warehouse, responses)
+    load = loader(warehouse, responses)
     write_marts(warehouse, as_of, MARTS)
     return CycleReport(load, run_data_tests(warehouse, strict))
 

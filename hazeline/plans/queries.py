@@ -2,17 +2,21 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.defaults import DELIVERED_AS_OF, STORED_AS_OF
-from hazeline.ingest.load import LoadStopped, load_responses, table_totals
+from hazeline.ingest.cycles import CYCLES, load_new_runs
+from hazeline.ingest.load import LoadStopped, feed_totals, load_responses, table_totals
 from hazeline.ingest.updates import merge_deliveries
 from hazeline.marts.build import write_marts
 from hazeline.marts.refresh import refresh_marts
 from hazeline.marts.tables import ANOMALIES, FORECAST, HOURLY_RISK
 from hazeline.plans.cycle import city_status, run_cycle
 from hazeline.sources.feeds import HOURLY_FEEDS
+from hazeline.sources.folders import Scratch
 from hazeline.sources.tables import FEED_RESPONSES, HOUR_KEY
 from hazeline.sources.warehouse import Warehouse, read_table
 
@@ -38,6 +42,22 @@ def resume_ingestion(spark: SparkSession, data_dir: str, stop_after: int = 2) ->
     return table_totals(reopened)
 
 
+def ingest_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three unattended cycles: after the earlier half of the responses has landed, after the rest, and idle.
+
+    Returns what each cycle did for each feed, and the size of that feed's tables after it.
+    """
+    responses = read_table(spark, data_dir, FEED_RESPONSES)
+    first, last = responses.agg(F.zeroifnull(F.min("response_id")), F.zeroifnull(F.max("response_id"))).first()
+    root, results, reports = Warehouse.branch(spark, data_dir).root, Scratch(spark), []
+    for cycle, newest in enumerate([(first + last) // 2, last, last], 1):
+        warehouse = Warehouse(spark, root, origin=data_dir)
+        load_new_runs(warehouse, responses.where(F.col("response_id") <= newest))
+        done, totals = warehouse.read(CYCLES).where(F.col("cycle") == cycle), feed_totals(warehouse)
+        reports.append(results.save(done.join(totals, "source").select(*CYCLES.columns, *totals.columns[1:])))
+    return reduce(DataFrame.union, reports)
+
+
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the risk, anomaly and forecast marts, merge the deliveries and redo only what they touch.
 

@@ -1,16 +1,23 @@
 """Loading responses and deliveries. All bodies are made up, and some are corrupted on purpose."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from hazeline.ingest import queries
+from hazeline.ingest.answers import fetch_outcomes
+from hazeline.ingest.arrivals import apply_responses
 from hazeline.ingest.cities import setup_warehouse
+from hazeline.ingest.cycles import CYCLES, load_new_runs
 from hazeline.ingest.flatten import flatten_alerts, flatten_hourly
 from hazeline.ingest.load import LoadStopped, load_responses
 from hazeline.ingest.updates import merge_updates, rejected_table
+from hazeline.quality.lineage import payload_shape_audit
 from hazeline.sources.feeds import AIR_QUALITY, WEATHER
+from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import (
     API_REQUESTS,
     BASE_TABLES,
@@ -55,7 +62,7 @@ def test_ragged_lists_follow_the_times(spark):
 
 def test_one_odd_element_in_a_complete_body_spoils_nothing_else(spark):
     numbers = {"1.23455": "1.2346", "-0.00005": "-0.0001", "1e2": "100", '"12.5"': "12.5"}
-    others = ["null", "true", '""', '"1,5"', '"NaN"', "[1]", '{"pm10": [9]}', "1e30", "99999999.99995"]
+    others = ["null", "true", '""', '"1,5"', '"1’5"', '"NaN"', "[1]", '{"pm10": [9]}', "1e30", "99999999.99995"]
     template = hourly_body([0, 1, 2], **{**dict.fromkeys(AIR_QUALITY.measures, [1, 2, 3]), "us_aqi": [7, "?", 9]})
     rows = [{"request_url": odd, "response_json": template.replace('"?"', odd)} for odd in [*numbers, *others]]
     flat = flatten_hourly(frame(spark, FEED_RESPONSES, rows), AIR_QUALITY)
@@ -74,6 +81,28 @@ def test_alert_features_without_an_id_keep_their_position(spark):
     ]
 
 
+def test_a_body_cannot_forge_its_own_end(spark):
+    cases = {'{},{"_end_marker":true}] junk': False, "{},{}] junk": False, '{"_end_marker":false}': True}
+    rows = [response(number, number, "weather", 1, body) for number, body in enumerate(cases)]
+    outcomes = fetch_outcomes(frame(spark, FEED_RESPONSES, rows))
+    assert values(outcomes, "response_id", "succeeded") == list(enumerate(cases.values()))
+
+
+def test_a_string_that_holds_json_is_no_alert_feature(spark):
+    hidden = json.dumps({"properties": {"id": "in a string"}})
+    body = json.dumps({"features": [hidden, {"properties": {"id": 'a "real" one\\'}}]})
+    rows = [{"response_json": text} for text in (body, body.replace('\\"p', "\\u0022p"))]
+    assert values(flatten_alerts(frame(spark, FEED_RESPONSES, rows)), "alert_id") == ['a "real" one\\'] * 2
+
+
+def test_the_audit_sees_the_lists_that_flattening_uses(spark):
+    body = '{"hourly": {"x": {"a": 1, "a": 2}, "time": ["2025-11-01T00:00"], "pm10": [], "pm10": [7], "ozone": 3}}'
+    log = frame(spark, API_REQUESTS, [{"request_id": 1, "source": "air_quality", "response_json": body}])
+    assert values(flatten_hourly(log, AIR_QUALITY), "pm10") == [7]
+    findings = dict(values(payload_shape_audit(log), "list_name", "finding"))
+    assert findings == dict.fromkeys(AIR_QUALITY.measures, "missing") | {"pm10": "aligned", "x": "unknown"}
+
+
 def test_setup_creates_tables_and_registers_each_city_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     listed = [city(0, "B", entry_id=1), city(0, "A", entry_id=2), city(0, "B", entry_id=3, latitude=1)]
@@ -131,6 +160,52 @@ def test_a_load_stopped_after_any_write_is_completed_by_a_rerun(spark, awkward_d
             assert_same_rows(stopped.read(table), undisturbed.read(table))
 
 
+def test_cycles_take_only_new_runs_and_report_a_failure_once(spark, warehouse, monkeypatch):
+    landed = [response(1, 1, "air_quality", 1, hourly_body([0], us_aqi=[50])), response(5, 900, "weather", 1, "{}")]
+
+    def cycle() -> tuple:
+        report = load_new_runs(Warehouse(spark, warehouse.root, warehouse.origin), frame(spark, FEED_RESPONSES, landed))
+        runs = set(values(report.outcomes, "run_id"))
+        return runs, report.failed_runs, values(warehouse.read(AIR_QUALITY.table), "us_aqi")
+
+    def all_but_the_last_write(self, table, *arguments, append=Warehouse.append):
+        if table is CYCLES:
+            raise RuntimeError("power cut")
+        append(self, table, *arguments)
+
+    assert cycle() == ({1, 900}, 0, [50])
+    landed.append(response(3, 1, "air_quality", 2, None, status_code=503))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Warehouse, "append", all_but_the_last_write)
+        cycle()
+    assert cycle() == ({1}, 1, [10])
+    files = set(Path(warehouse.root).glob("*.parquet/*=*/*.parquet"))
+    assert cycle() == (set(), 0, [10]) and set(Path(warehouse.root).glob("*.parquet/*=*/*.parquet")) == files
+    assert values(warehouse.read(CYCLES).where("source = 'alerts'"), "cycle", "runs_taken") == [(1, 2), (2, 1), (3, 0)]
+
+
+def test_a_batch_reads_only_the_state_it_can_affect_and_a_replay_adds_none(spark, warehouse):
+    def run(run_id: int, alert_id: str) -> None:
+        hours = response(run_id, run_id, "weather", 1, hourly_body([run_id], rain=[1]))
+        alerts = response(-run_id, run_id, "alerts", 1, alert_body({"id": alert_id}))
+        with scratch_space(spark) as scratch:
+            apply_responses(warehouse, frame(spark, FEED_RESPONSES, [hours, alerts]), scratch)
+
+    def state(pattern: str) -> set[Path]:
+        return set(Path(warehouse.root).glob(f"stream_{pattern}.parquet/*/*.parquet"))
+
+    run(1, "old")
+    # The candidates and the loaded answers of the old run are corrupted on purpose, so that reading them would fail.
+    for path in state("[cl]*"):
+        path.write_bytes(b"not Parquet")
+    run(900, "new")
+    appended = state("[cr]*")
+    run(900, "new")
+    assert state("[cr]*") == appended and warehouse.read(API_REQUESTS).count() == 2
+    stored = values(warehouse.read(WEATHER_ALERTS), "alert_id", "response_json")
+    assert stored == [(name, alert_body({"id": name})) for name in ("new", "old")]
+
+
 def test_the_log_gains_one_row_with_a_new_id_per_loaded_hourly_answer(spark, awkward_dir):
     added = queries.request_log(spark, awkward_dir)
     assert_same_rows(added.drop("request_id"), defined_result(awkward_dir, "logged_answers"))
@@ -147,7 +222,8 @@ def test_a_delivery_replaces_whole_rows_and_sets_rejected_ones_aside(spark, ware
         update(5, 4, air(1, 0, 1, observation_time=None)),
     ]
     for delivery in (updates, [], updates + updates):
-        merge_updates(warehouse, AIR_QUALITY, frame(spark, AIR_QUALITY.updates, delivery))
+        counts = merge_updates(warehouse, AIR_QUALITY, frame(spark, AIR_QUALITY.updates, delivery))
+        assert counts == ({"unknown city": 1, "missing observation_time": 1} if delivery else {})
         stored = values(warehouse.read(AIR_QUALITY.table), "city_id", "us_aqi", "pm10", "ingested_at")
         assert stored == [(1, None, None, hour(5)), (3, 30, None, hour(4))]
         rejected = values(warehouse.read(rejected_table(AIR_QUALITY)), "update_id", "rejection")
