@@ -1,7 +1,5 @@
 """The co-trained quality classifier, by its accuracy on labels that it has not seen."""
 
-import os
-
 import numpy as np
 import pytest
 
@@ -14,10 +12,9 @@ LABELS = "doc_id long, quality int, toxic int"
 
 
 @pytest.fixture(scope="module")
-def corpus(spark):
+def corpus(spark, data_root):
     """Each language has its own toxic words, so it takes a few thousand labels to meet them all."""
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    return [queries.corpus_table(spark, folder, name) for name in ("documents", "labels")]
+    return [queries.corpus_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels")]
 
 
 @pytest.fixture(scope="module")
