@@ -3,9 +3,10 @@
 Tokens are runs of letters and digits, whatever their case. A *seed* is a run of as many tokens as the
 shortest tile, so every tile is made of seeds that both texts have.
 
-1. Each document keeps only the seeds that pass a bit filter of the benchmark's seeds, and the tokens under them.
+1. Each document keeps only the seeds that pass a bit filter of the benchmark's seeds.
 2. A join on seeds finds the pairs of document and item that share enough to reach the threshold.
-3. Those pairs are tiled, and an item's coverage is the share of its tokens that lie in tiles.
+3. Such an item is tiled against the document's tokens under the shared seeds, so a page that lists a whole
+   benchmark is never copied per item. The item's coverage is the share of its tokens that lie in tiles.
 
 Both pruning steps are exact: they only drop what could not be part of a match.
 """
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import changes, owners, to_lists
+from hazeline.llm.arrays import to_lists
 from hazeline.llm.batches import map_batches
 from hazeline.llm.frames import attach, settle, text_of, with_fields, with_row_keys
 from hazeline.llm.tiling import greedy_tiles
@@ -33,7 +34,7 @@ _TEMPLATE_ITEMS = 8
 # Stands between tokens of a document that are not neighbours.
 _GAP = 0
 
-_EXCERPTS = "key long, seeds array<long>, tokens array<long>, starts array<long>, ends array<long>"
+_HITS = "key long, seed long, first long, start long, end long"
 _MATCHES = "key long, item_id long, coverage double, tiles array<struct<start: long, end: long>>"
 
 
@@ -56,14 +57,11 @@ def find_contamination(
         items = settle(scratch, _items(benchmark, min_tile))
         index = settle(scratch, _seed_index(items, min_tile, min_coverage, scratch))
         texts = keyed.select(F.col(key).alias("key"), text_of().alias("text"))
-        excerpts = settle(scratch, _excerpts(texts, _seed_filter(items), min_tile))
+        hits = settle(scratch, _seed_hits(texts, _seed_filter(items), min_tile))
 
-        seeds = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-        shared = look_up(seeds, index, "seed", ["key"], "inner").groupBy("key", "item", "needed")
-        pairs = shared.agg(F.sum("reach").alias("reach")).where("reach >= needed").select("key", "item")
-        candidates = settle(scratch, pairs).join(excerpts.drop("seeds"), "key")
-        patterns = items.select("item", "item_id", F.col("tokens").alias("pattern"))
-        matches = _tiled(look_up(candidates, patterns, "item", ["key"], "inner"), min_tile, min_coverage)
+        met = look_up(hits, index, "seed", ["key", "first"], "inner").groupBy("key", "item", "needed").count()
+        pairs = settle(scratch, met.where(F.col("count") * min_tile >= F.col("needed")).select("key", "item"))
+        matches = _tiled(pairs, hits, items, min_tile, min_coverage)
 
         best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
         summary = matches.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
@@ -92,7 +90,7 @@ def _items(benchmark: DataFrame, min_tile: int) -> DataFrame:
 
 
 def _seed_index(items: DataFrame, min_tile: int, min_coverage: float, scratch: Scratch) -> DataFrame:
-    """Rows of seed and item, with the most tokens that the seed can cover and the least that the seeds must.
+    """Rows of seed and item, with how many tokens of a document the item's seeds must cover.
 
     Template seeds would pair every document that has the template with every item. An item that they cannot
     bring to the threshold alone is therefore listed only under its other seeds, and needs that much less.
@@ -105,13 +103,12 @@ def _seed_index(items: DataFrame, min_tile: int, min_coverage: float, scratch: S
     covered = F.collect_list(F.when(F.col("common"), F.sequence("first", F.col("first") + (min_tile - 1))))
     per_item = marked.groupBy("item", "size").agg(
         F.size(F.array_distinct(F.flatten(covered))).alias("granted"),
-        F.collect_list(F.struct("seed", "common")).alias("seeds"),
+        F.collect_set(F.struct("seed", "common")).alias("seeds"),
     )
     wanted = F.floor(F.col("size") * min_coverage)
     granted = F.when(F.col("granted") < wanted, F.col("granted")).otherwise(0)
     listed = per_item.select("item", (wanted - granted).alias("needed"), granted.alias("granted"), F.inline("seeds"))
-    groups = listed.where("granted = 0 OR common IS NULL").groupBy("seed", "item", "needed")
-    return groups.agg((F.count("*") * min_tile).alias("reach"))
+    return listed.where("granted = 0 OR common IS NULL").select("seed", "item", "needed")
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
@@ -126,42 +123,56 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _excerpts(texts: DataFrame, bitmap: np.ndarray, min_tile: int) -> DataFrame:
-    """The seeds that pass the filter and the tokens under them, for each document that has any."""
+def _seed_hits(texts: DataFrame, bitmap: np.ndarray, min_tile: int) -> DataFrame:
+    """Each seed that passes the filter, with the number of its first token and its range of code points."""
     shared_bitmap = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def excerpt(batch: pa.RecordBatch) -> dict:
+    def scan(batch: pa.RecordBatch) -> dict:
         words = Texts(batch["text"]).words("alphanumeric")
         seeds, firsts, offsets = words.ngrams(min_tile)
         slots = (seeds >> (64 - _FILTER_BITS)).view(np.int64)
-        passed = np.flatnonzero(shared_bitmap.value[slots >> 6] >> (slots & 63) & 1)
-
-        under = np.unique(firsts[passed, None] + np.arange(min_tile))
-        under = np.repeat(under, 1 + changes(under - np.arange(len(under))))
-        tokens = np.where(np.diff(under, append=-1) == 0, _GAP, words.hashes.view(np.int64)[under])
-        bounds = np.searchsorted(under, words.offsets)
-        origins = words.text_starts[owners(bounds)]
-        columns = {
-            "key": batch["key"],
-            "seeds": to_lists(seeds.view(np.int64)[passed], np.searchsorted(passed, offsets)),
-            "tokens": to_lists(tokens, bounds),
-            "starts": to_lists(words.starts[under] - origins, bounds),
-            "ends": to_lists(words.ends[under] - origins, bounds),
+        passed = np.flatnonzero(shared_bitmap.value.take(slots >> 6) >> (slots & 63) & 1)
+        firsts, text = firsts[passed], np.searchsorted(offsets, passed, "right") - 1
+        return {
+            "key": batch["key"].take(text),
+            "seed": seeds.view(np.int64)[passed],
+            "first": firsts - words.offsets[text],
+            "start": words.starts[firsts] - words.text_starts[text],
+            "end": words.ends[firsts + (min_tile - 1)] - words.text_starts[text],
         }
-        return {name: values.filter(np.diff(bounds) > 0) for name, values in columns.items()}
 
-    return map_batches(texts, excerpt, _EXCERPTS, 1 << 18)
+    return map_batches(texts, scan, _HITS, 1 << 18)
 
 
-def _tiled(candidates: DataFrame, min_tile: int, min_coverage: float) -> DataFrame:
+def _tiled(pairs: DataFrame, hits: DataFrame, items: DataFrame, min_tile: int, min_coverage: float) -> DataFrame:
+    """The pairs of document and item whose tiles reach the threshold."""
+
     def tile(batch: pa.RecordBatch) -> list[dict]:
         matches = []
         for pair in batch.to_pylist():
-            tiles = greedy_tiles(pair["pattern"], pair["tokens"], min_tile)
-            coverage = sum(tile.length for tile in tiles) / len(pair["pattern"])
+            excerpt, hit_at = _excerpt(pair["hits"], pair["tokens"], pair["seeds"], min_tile)
+            tiles = greedy_tiles(pair["tokens"], excerpt, min_tile)
+            coverage = sum(tile.length for tile in tiles) / len(pair["tokens"])
             if coverage >= min_coverage:
-                spans = sorted((pair["starts"][at], pair["ends"][at + length - 1]) for _, at, length in tiles)
+                spans = sorted((hit_at[at]["start"], hit_at[at + length - min_tile]["end"]) for _, at, length in tiles)
                 matches.append({"key": pair["key"], "item_id": pair["item_id"], "coverage": coverage, "tiles": spans})
         return matches
 
-    return map_batches(candidates, tile, _MATCHES)
+    wanted = look_up(pairs, items.select("item", "seeds"), "item", ["key"], "inner")
+    shared = wanted.withColumn("seed", F.explode(F.array_distinct("seeds"))).join(hits, ["key", "seed"])
+    in_order = F.sort_array(F.collect_list(F.struct("first", "seed", "start", "end")))
+    candidates = shared.groupBy("key", "item").agg(in_order.alias("hits"))
+    return map_batches(look_up(candidates, items, "item", ["key"], "inner", outline=pairs), tile, _MATCHES)
+
+
+def _excerpt(hits: list[dict], tokens: list[int], seeds: list[int], min_tile: int) -> tuple[list[int], dict]:
+    """A document's tokens under its hits on an item, and the hit that starts at each place among them."""
+    place_in_item = {seed: place for place, seed in enumerate(seeds)}
+    excerpt, hit_at, reached = [], {}, 0
+    for hit in hits:
+        if hit["first"] > reached:
+            excerpt.append(_GAP)
+        place = place_in_item[hit["seed"]]
+        excerpt += tokens[place + max(reached - hit["first"], 0) : place + min_tile]
+        hit_at[len(excerpt) - min_tile], reached = hit, hit["first"] + min_tile
+    return excerpt, hit_at
