@@ -37,13 +37,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def with_row_keys(rows: DataFrame, id_name: str) -> tuple[DataFrame, str]:
     """Add a long that tells every row from all others, and return the rows and that column's name.
 
-    The integer id itself serves if it is unique and never null. Otherwise the rows are numbered, and
+    The id itself serves if it is a unique integer and never null. Otherwise the rows are numbered, and
     pinned in the shared folder so that a repeated task sees the same numbers.
     """
     key = free_name(rows, "_key")
-    uses = rows.groupBy(F.col(id_name).alias("id")).count()
+    given = F.col(id_name).try_cast("long")
+    uses = rows.groupBy(given.alias("id")).count()
     if uses.where("count > 1 OR id IS NULL").isEmpty():
-        return rows.withColumn(key, F.col(id_name).cast("long")), key
+        return rows.withColumn(key, given), key
     return checkpointed(rows.withColumn(key, F.monotonically_increasing_id())), key
 
 

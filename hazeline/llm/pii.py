@@ -59,9 +59,10 @@ def _is_ipv4(value: str) -> bool:
 
 def _is_ipv6(value: str) -> bool:
     try:
-        return int(ipaddress.IPv6Address(value)) >> 125 > 0 and bool(_digits(value))
+        ipaddress.IPv6Address(value)
     except ValueError:
         return False
+    return bool(_digits(value))
 
 
 def _is_iban(value: str) -> bool:
