@@ -18,17 +18,17 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(path)}
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_file(spark: SparkSession, location: str) -> bytes:
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Write a small file, which must be new."""
     file_system, path = _resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def move_to_unused(spark: SparkSession, source: str, target: str) -> bool:

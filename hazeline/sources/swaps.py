@@ -57,7 +57,7 @@ class TableFolder:
             self._discard(swap)
             raise
         if not folders.move_to_unused(self.spark, f"{swap}/rows", self.path):
-            folders.write_text(self.spark, f"{swap}/{_NOTE}", "{}")
+            folders.write_file(self.spark, f"{swap}/{_NOTE}", b"{}")
             staged = self.spark.read.schema(rows.schema).parquet(f"{swap}/rows")
             arrange(staged).write.parquet(self.path, mode="overwrite")
         self._discard(swap)
@@ -69,7 +69,7 @@ class TableFolder:
         present = self._entries(self.path)
         files = {name: sorted(self._entries(present[name])) for name in present if names is None or name in names}
         swap, note = self._new_swap(), {"names": sorted(names_in(self.spark, self.path)), "files": files}
-        folders.write_text(self.spark, f"{swap}/{_NOTE}", json.dumps(note))
+        folders.write_file(self.spark, f"{swap}/{_NOTE}", json.dumps(note).encode())
         try:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         except Exception:
@@ -77,12 +77,12 @@ class TableFolder:
                 self._discard(swap)
             elif not outstanding[0]:
                 # Spark began the swap, failed, and dropped the partitions that were still waiting.
-                folders.write_text(self.spark, f"{swap}/{_DAMAGED}", "")
+                folders.write_file(self.spark, f"{swap}/{_DAMAGED}")
             raise
         self._complete(note, blank, began=True)
         self._discard(swap)
         for earlier in damaged if names is None else ():
-            folders.write_text(self.spark, f"{earlier}/{_CLOSED}", "")
+            folders.write_file(self.spark, f"{earlier}/{_CLOSED}")
 
     def finish_swaps(self, blank: DataFrame) -> None:
         """Do what a writer that died has left undone. This can itself stop anywhere and be repeated."""
@@ -93,7 +93,7 @@ class TableFolder:
                 self._complete(note, blank)
             else:
                 self.spark.read.parquet(f"{swap}/rows").write.parquet(self.path, mode="overwrite")
-            folders.write_text(self.spark, f"{swap}/{_CLOSED}", "")
+            folders.write_file(self.spark, f"{swap}/{_CLOSED}")
 
     def _complete(self, note: dict, blank: DataFrame, began: bool = False) -> None:
         """Bring in the waiting partitions, and empty those that Spark left alone because they got no row."""
@@ -123,7 +123,7 @@ class TableFolder:
             if names_in(self.spark, swap) & {_NOTE, _CLOSED} == {_NOTE}:
                 # A note that was cut off belongs to a swap that never began.
                 with suppress(json.JSONDecodeError):
-                    notes[swap] = json.loads(folders.read_text(self.spark, f"{swap}/{_NOTE}"))
+                    notes[swap] = json.loads(folders.read_file(self.spark, f"{swap}/{_NOTE}"))
         return notes
 
     def _is_damaged(self, swap: str) -> bool:
