@@ -16,9 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.llm.arrays import changes, portions
-from hazeline.llm.files import new_file
 from hazeline.llm.frames import with_fields
-from hazeline.sources.folders import fresh_folder
+from hazeline.sources.folders import fresh_folder, write_file
 
 BATCH_BYTES = 1 << 20
 
@@ -103,8 +102,7 @@ def supply_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     location = f"{fresh_folder(spark, 'package')}.zip"
-    with new_file(location) as stream:
-        stream.write(content.getvalue())
+    write_file(spark, location, content.getvalue())
     context.addPyFile(location)
     _supplied_contexts.add(context)
 
