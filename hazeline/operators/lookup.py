@@ -17,13 +17,13 @@ def look_up(
 ) -> DataFrame:
     """``rows.join(table, key, how)``, without sending all rows of one key to one task.
 
-    ``how`` is an inner, left, semi or anti join. A table that Spark will broadcast is joined as it is.
+    ``how`` is an inner, left, semi or anti join. If Spark will broadcast a side, it is just that.
     Otherwise the rows of each frequent key are dealt into pieces by the hash of ``spread``, which should
     tell them apart, and the table's rows for that key are repeated once per piece. Rows without a key
     match nothing and are dealt out too. Finding the frequent keys reads the key of ``rows`` once more, or
     that of ``outline``, if that has about the same keys and is cheaper to compute.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(table, key, how)
     pieces = _piece_counts(rows if outline is None else outline, key)
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
