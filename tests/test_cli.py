@@ -41,12 +41,14 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
     assert values(spark.read.parquet(f"{saved['replayed']}/air_quality_hourly.parquet"), "us_aqi") == [40, 60]
 
 
-@pytest.mark.parametrize(("options", "status"), [([], 1), (["--from-run", "2"], 0)])
-def test_a_failed_run_sets_the_exit_status(spark, tmp_path, options, status):
+@pytest.mark.parametrize(
+    ("options", "statuses"), [([], [1, 0]), (["--feeds", "weather"], [1]), (["--from-run", "2"], [0])]
+)
+def test_a_failed_run_sets_the_exit_status_once(spark, tmp_path, options, statuses):
     rows = [response(1, 1, "weather", 1, None, status_code=503), response(2, 2, "weather", 1, "{}")]
     origin, warehouse = write_tables(tmp_path / "origin", cities=[city(1)], feed_responses=rows), str(tmp_path / "w")
     assert main(["setup", warehouse, f"{origin}/incoming_cities.parquet", "--origin", origin]) == 0
-    assert main(["ingest", warehouse, origin, "--feeds", "weather", *options]) == status
+    assert [main(["ingest", warehouse, origin, *options]) for _ in statuses] == statuses
 
 
 def test_a_mistyped_warehouse_is_not_built(spark, tmp_path):

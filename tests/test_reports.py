@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.defaults import STORED_AS_OF
 from hazeline.marts import live
@@ -47,10 +48,17 @@ def test_a_name_shared_by_many_cities_is_matched_by_a_join(spark, awkward_dir, m
     assert_same_rows(queries.city_history(spark, awkward_dir), defined_result(awkward_dir, "city_history"))
 
 
-def test_publishing_writes_all_reports_with_rows_in_order(spark, small_data_dir, tmp_path):
+def test_publishing_writes_all_reports_with_rows_in_order(spark, small_data_dir, tmp_path, monkeypatch):
+    def broken(mart):
+        return mart.select(F.raise_error("task lost").cast("int").alias("position"))
+
     warehouse = Warehouse.branch(spark, small_data_dir)
     build_marts(warehouse, STORED_AS_OF)
     publish_dashboard(warehouse, str(tmp_path))
+    # Of a second publication, five reports replace theirs and one fails.
+    monkeypatch.setitem(REPORTS, "risk_ranking", (broken, REPORTS["risk_ranking"][1]))
+    with pytest.raises(Exception, match="task lost"):
+        publish_dashboard(warehouse, str(tmp_path))
     assert len(REPORTS) == 6
     for name in REPORTS:
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), defined_result(small_data_dir, name))
