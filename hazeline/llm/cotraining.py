@@ -176,7 +176,11 @@ def _confident(
     settings: Settings,
     scratch: Scratch,
 ) -> pa.Table:
-    """The unlabelled, unused pages of which a ``teacher`` view is surest, each with that one label."""
+    """The unlabelled, unused pages of which a ``teacher`` view is surest, each with that one label.
+
+    Pages are dealt into as many lanes as labels are wanted, and each lane gives its surest page. Unlike one
+    ranking of them all, that sends no verdict's candidates to a single task.
+    """
     voters = [(fault, view) for fault in faults for view in VIEWS]
 
     def vote(batch: pa.RecordBatch) -> dict:
@@ -190,12 +194,8 @@ def _confident(
     stacked = ", ".join(f"'{fault}', '{view}', {fault}_{view}" for fault, view in voters)
     votes = fresh.selectExpr("page", f"stack({len(voters)}, {stacked}) AS (fault, teacher, logit)")
     sure = votes.where(F.abs("logit") >= float(np.log(settings.confidence / (1 - settings.confidence))))
-    best = first_rows(
-        sure.withColumn("verdict", F.col("logit") > 0),
-        ["fault", "teacher", "verdict"],
-        [F.desc(F.abs("logit")), "page"],
-        settings.per_round,
-    )
+    laned = sure.withColumns({"verdict": F.col("logit") > 0, "lane": F.pmod("page", F.lit(settings.per_round))})
+    best = first_rows(laned, ["fault", "teacher", "verdict", "lane"], [F.desc(F.abs("logit")), "page"])
     labels = (F.when(F.col("fault") == fault, F.col("verdict")).alias(fault) for fault in faults)
     picks = best.select("page", "teacher", "fault", *labels).toArrow()
     return _fetch_views(views, picks.sort_by([(name, "ascending") for name in ("page", "teacher", "fault")]))
