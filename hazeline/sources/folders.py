@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str, pattern: str | None = None) -> set[str]:
+    """The names directly inside a folder, or those that match a glob; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return set()
-    return {status.getPath().getName() for status in file_system.listStatus(path)}
+    filters = [_hadoop_class(spark, "GlobFilter")(pattern)] if pattern else []
+    return {status.getPath().getName() for status in file_system.listStatus(path, *filters)}
 
 
 def read_file(spark: SparkSession, location: str) -> bytes:
@@ -95,5 +96,9 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = _hadoop_class(spark, "Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from hazeline.sources import folders
 from hazeline.sources.folders import names_in
 
-_NOTE, _CLOSED, _DAMAGED = "note.json", "closed", "damaged"
+_NOTE, _CLOSED, _DAMAGED = "note.json", "_closed", "_damaged"
+_DYNAMIC = {"partitionOverwriteMode": "dynamic", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,10 @@ class TableFolder:
         damaged = self._open_swaps()
         present = self._entries(self.path)
         files = {name: sorted(self._entries(present[name])) for name in present if names is None or name in names}
-        swap, note = self._new_swap(), {"names": sorted(names_in(self.spark, self.path)), "files": files}
+        swap, note = self._new_swap(), {"names": sorted(present), "files": files}
         folders.write_file(self.spark, f"{swap}/{_NOTE}", json.dumps(note).encode())
         try:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+            writer.options(**_DYNAMIC).parquet(self.path, mode="overwrite")
         except Exception:
             if (outstanding := self._outstanding(note)) is None:
                 self._discard(swap)
@@ -93,7 +94,8 @@ class TableFolder:
                 self._complete(note, blank)
             else:
                 self.spark.read.parquet(f"{swap}/rows").write.parquet(self.path, mode="overwrite")
-            folders.write_file(self.spark, f"{swap}/{_CLOSED}")
+            for folder in dict.fromkeys([*self._stagings(), swap]):
+                folders.write_file(self.spark, f"{folder}/{_CLOSED}")
 
     def _complete(self, note: dict, blank: DataFrame, began: bool = False) -> None:
         """Bring in the waiting partitions, and empty those that Spark left alone because they got no row."""
@@ -107,24 +109,27 @@ class TableFolder:
 
         None if there is no sign that the swap began, in which case the old table stands.
         """
-        waiting = {}
-        for name in names_in(self.spark, self.path).difference(note["names"]):
-            if name.startswith(".spark-staging") and "_SUCCESS" in names_in(self.spark, f"{self.path}/{name}"):
-                waiting |= self._entries(f"{self.path}/{name}")
-            began |= not name.startswith((".", "_"))
+        waiting = {name: place for staging in self._stagings() for name, place in self._entries(staging).items()}
+        added = self._entries(self.path).keys() - note["names"]
         now = {name: sorted(self._entries(f"{self.path}/{name}")) for name in note["files"]}
-        if not (began or waiting or now != note["files"]):
+        if not (began or waiting or added or now != note["files"]):
             return None
         return waiting, [name for name, old in note["files"].items() if not set(old).isdisjoint(now[name])]
 
+    def _stagings(self) -> list[str]:
+        """The folders in which Spark had a dynamic overwrite complete, and that nobody has dealt with since."""
+        found = (f"{self.path}/{name}" for name in names_in(self.spark, self.path, ".spark-staging*"))
+        return [folder for folder in found if names_in(self.spark, folder) & {"_SUCCESS", _CLOSED} == {"_SUCCESS"}]
+
     def _open_swaps(self) -> dict[str, dict]:
+        """The notes by their folders. An overwrite by another program has none, so its staging folder stands in."""
         notes = {}
         for swap in (f"{self._journal}/{name}" for name in names_in(self.spark, self._journal)):
             if names_in(self.spark, swap) & {_NOTE, _CLOSED} == {_NOTE}:
                 # A note that was cut off belongs to a swap that never began.
                 with suppress(json.JSONDecodeError):
                     notes[swap] = json.loads(folders.read_file(self.spark, f"{swap}/{_NOTE}"))
-        return notes
+        return notes or {staging: {"names": [], "files": {}} for staging in self._stagings()[:1]}
 
     def _is_damaged(self, swap: str) -> bool:
         return _DAMAGED in names_in(self.spark, swap)

@@ -98,6 +98,17 @@ def test_a_half_swapped_table_reads_as_new_and_the_next_writer_finishes_it(spark
         assert values(rows, "us_aqi") == [21, 30, 40]
 
 
+def test_a_week_left_in_staging_without_a_note_is_not_lost_either(spark, warehouse):
+    table = Path(warehouse.folder(AIR).path)
+    staging, week = table / ".spark-staging-1", f"week={THIS_WEEK}"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (table / week).rename(staging / week)
+    assert values(warehouse.read(AIR), "us_aqi") == [10, 20]
+    upsert(warehouse, AIR, frame(spark, AIR, [air(2, 0, 30)]))
+    assert values(warehouse.read(AIR), "us_aqi") == values(spark.read.parquet(str(table)), "us_aqi") == [10, 20, 30]
+
+
 def test_a_swap_that_lost_its_new_weeks_is_refused_until_the_table_is_replaced(spark, warehouse, monkeypatch):
     rows = frame(spark, AIR, [air(1, 0, 21)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
