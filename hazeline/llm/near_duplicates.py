@@ -209,8 +209,8 @@ def _compared(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
                 probes = np.flatnonzero((roles == "member") | (roles == "visitor"))
                 sets.connect(labels, probes, np.flatnonzero(roles != "visitor"), threshold)
                 roots[start:stop] = names[labels]
-            yield {"pivot": pivots, "block": batch["block"], "key": keys, "root": roots}
+            yield {"pivot": pivots, "block": batch["block"], "key": keys, "size": np.diff(offsets), "root": roots}
 
     seated = look_up(seats, vectors.select("key", "total", "shingles", "weights"), "key", table, "inner")
     pivot_first = seated.repartition(*table).sortWithinPartitions(*table, F.col("key") != F.col("pivot"), "key")
-    return map_partitions(pivot_first, compare, "pivot long, block long, key long, root long")
+    return map_partitions(pivot_first, compare, "pivot long, block long, key long, size long, root long")
