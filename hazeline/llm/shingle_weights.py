@@ -3,7 +3,7 @@
 Documents are dealt into chunks of bounded size. A chunk sends each of its different shingles once, with its
 count, to the lane that owns the shingle's hash. The lane adds the counts up and answers in the order in which
 it was asked. Questions and answers travel as one packed value per chunk and lane, so a shingle costs about
-9 bytes of shuffle, and one that a third of all documents have still arrives only once per chunk.
+7 bytes of shuffle, and one that a third of all documents have still arrives only once per chunk.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,8 @@ from hazeline.llm.batches import map_partitions
 from hazeline.llm.words import Texts
 
 _TEXT_BYTES = 1 << 18
+# The leading bytes of sorted hashes repeat. Sent apart from the rest, they all but vanish in the compressed shuffle.
+_SPLIT_HASH = np.dtype([("tail", "V6"), ("head", "<u2")])
 
 
 class Shingles(NamedTuple):
@@ -51,14 +53,14 @@ def inverse_frequency(frequencies: np.ndarray, documents: int) -> np.ndarray:
     Dividing by ``log(N)`` gives a threshold the same meaning at every corpus size. It also keeps a large family
     of near copies together, whose common text an unscaled logarithm would discount in favour of their edits.
     """
-    return 2 - np.log(frequencies) / np.log(max(documents, 2))
+    return 2 - np.log(frequencies, dtype=np.float64) / np.log(max(documents, 2))
 
 
 def document_frequencies(chunks: DataFrame, size: int, lanes: int) -> DataFrame:
     """Count shingles over rows of ``chunk, text``, which must be partitioned with one chunk per partition.
 
-    Returns ``chunk, lane, counts``. A chunk's ``counts``, joined in the order of the lanes, are 64-bit document
-    frequencies of its different shingles in the order of their hashes.
+    Returns ``chunk, lane, counts``. A chunk's ``counts``, joined in the order of the lanes, are the document
+    frequencies of its different shingles in the order of their hashes, as 32-bit floats.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -69,25 +71,28 @@ def document_frequencies(chunks: DataFrame, size: int, lanes: int) -> DataFrame:
             yield {
                 "chunk": np.full(len(offsets) - 1, rows["chunk"][0].as_py()),
                 "lane": lane[offsets[:-1]],
-                "hashes": to_blobs(hashes, offsets),
+                **{part: to_blobs(hashes.view(_SPLIT_HASH)[part], offsets) for part in _SPLIT_HASH.names},
                 "counts": to_blobs(counts.astype(np.int32), offsets),
             }
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for rows in _as_one(batches):
-            hashes, offsets = from_blobs(rows["hashes"], np.uint64)
-            shingle = np.unique(hashes, return_inverse=True)[1]
-            totals = np.bincount(shingle, from_blobs(rows["counts"], np.int32)[0]).astype(np.int64)
+            counts, offsets = from_blobs(rows["counts"], np.int32)
+            hashes = np.empty(len(counts), _SPLIT_HASH)
+            for part in _SPLIT_HASH.names:
+                hashes[part], _ = from_blobs(rows[part], _SPLIT_HASH[part])
+            shingle = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
+            totals = np.bincount(shingle, counts).astype(np.float32)
             addresses = {name: rows[name].to_numpy() for name in ("chunk", "lane")}
             yield {**addresses, "counts": to_blobs(totals[shingle], offsets)}
 
-    questions = map_partitions(chunks, ask, "chunk int, lane int, hashes binary, counts binary")
+    questions = map_partitions(chunks, ask, "chunk int, lane int, head binary, tail binary, counts binary")
     return map_partitions(questions.repartitionById(lanes, "lane"), answer, "chunk int, lane int, counts binary")
 
 
 def frequencies_of(shingles: Shingles, answers: pa.Table) -> np.ndarray:
     """The document frequency of each of a chunk's shingles, from that chunk's rows of ``document_frequencies``."""
-    frequencies, _ = from_blobs(answers.sort_by("lane")["counts"], np.int64)
+    frequencies, _ = from_blobs(answers.sort_by("lane")["counts"], np.float32)
     return frequencies[np.unique(shingles.hashes, return_inverse=True)[1]]
 
 
