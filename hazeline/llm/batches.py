@@ -34,12 +34,11 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` with batches of about ``batch_bytes``, and outputs converted to the types of ``schema``."""
-    supply_package(rows.sparkSession)
-    layout = arrow_layout(schema)
+    layout = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for output in function(_bounded(batches, batch_bytes)):
-            yield as_batch(output, layout)
+            yield _as_batch(output, layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -51,6 +50,20 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema, batch_bytes)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Output], schema: str) -> DataFrame:
+    """``applyInArrow`` on groups, which must be bounded, with outputs converted to the types of ``schema``."""
+    layout = _prepare(rows, schema)
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(_as_batch(function(group), layout)), schema)
+
+
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], Output], schema: str
+) -> DataFrame:
+    """``map_groups`` on the groups of two tables side by side."""
+    layout, pairs = _prepare(left, schema), left.groupBy(key).cogroup(right.groupBy(key))
+    return pairs.applyInArrow(lambda one, other: pa.table(_as_batch(function(one, other), layout)), schema)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Mapping[str, Column],
@@ -59,13 +72,12 @@ def with_computed(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, one value per row. Only ``inputs`` leave the JVM."""
-    supply_package(rows.sparkSession)
-    layout = arrow_layout(schema)
+    layout = _prepare(rows, schema)
 
     @F.arrow_udf(schema)
     def compute(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in _bounded(map(pa.RecordBatch.from_struct_array, structs), batch_bytes):
-            yield as_batch(function(batch), layout).to_struct_array()
+            yield _as_batch(function(batch), layout).to_struct_array()
 
     return with_fields(rows, compute(F.struct(*(column.alias(name) for name, column in inputs.items()))))
 
@@ -82,17 +94,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
     yield from held
 
 
-def arrow_layout(schema: str) -> pa.Schema:
+def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
+    _supply_package(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def as_batch(output: Output, layout: pa.Schema) -> pa.RecordBatch:
+def _as_batch(output: Output, layout: pa.Schema) -> pa.RecordBatch:
     if isinstance(output, list):
         return pa.RecordBatch.from_pylist(output, layout)
     return pa.RecordBatch.from_pydict(output, layout)
 
 
-def supply_package(spark: SparkSession) -> None:
+def _supply_package(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed."""
     context = spark.sparkContext
     if context in _supplied_contexts:

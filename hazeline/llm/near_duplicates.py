@@ -20,15 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import changes, from_blobs, mix, row_sums, to_blobs, to_lists
-from hazeline.llm.batches import arrow_layout, as_batch, map_partitions, whole_groups
+from hazeline.llm.batches import map_cogroups, map_partitions, whole_groups
 from hazeline.llm.frames import attach, settle, text_of, with_fields, with_row_keys
-from hazeline.llm.shingle_weights import document_frequencies, frequencies_of, inverse_frequency, shingles_of
+from hazeline.llm.shingle_weights import dealt, document_frequencies, frequencies_of, inverse_frequency, shingles_of
 from hazeline.llm.weighted_sets import WeightedSets, consistent_samples, needed_overlap
 from hazeline.operators.components import component_roots
 from hazeline.operators.lookup import look_up
 from hazeline.sources.folders import Scratch, scratch_space
 
 _VECTORS = "key long, total double, shared double, size long, bands array<long>, shingles binary, weights binary"
+# What a text counts for in a block besides its shingles, so that a block of tiny texts is bounded too.
+_SHINGLES_PER_SEAT = 50
 
 
 @dataclass(frozen=True)
@@ -95,10 +97,9 @@ def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Set
     """
     documents, size = rows.agg(F.count("*"), F.sum(F.col("bytes") + 64)).first()
     count = (size or 0) // settings.chunk_bytes + texts.sparkSession.sparkContext.defaultParallelism
-    layout = arrow_layout(_VECTORS)
     chunk = F.pmod(F.xxhash64("key"), F.lit(count)).cast("int").alias("chunk")
 
-    def weigh(docs: pa.Table, news: pa.Table) -> pa.Table:
+    def weigh(docs: pa.Table, news: pa.Table) -> dict:
         shingles, keys = shingles_of(docs["text"], settings.shingle_words), docs["key"].to_numpy()
         frequencies = frequencies_of(shingles, news.filter(news["lane"].is_valid()))
         weights = (shingles.repeats * inverse_frequency(frequencies, documents)).astype(np.float32)
@@ -109,7 +110,7 @@ def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Set
         listed = np.flatnonzero((frequencies > 1) & np.repeat(takes_part, np.diff(shingles.offsets)))
         offsets = np.append(np.searchsorted(listed, shingles.offsets[:-1][takes_part]), len(listed))
         hashes, weights = shingles.hashes[listed], weights[listed]
-        columns = {
+        return {
             "key": keys[takes_part],
             "total": total[takes_part],
             "shared": shared[takes_part],
@@ -118,13 +119,11 @@ def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Set
             "shingles": to_blobs(hashes, offsets),
             "weights": to_blobs(weights, offsets),
         }
-        return pa.table(as_batch(columns, layout))
 
-    chunks = texts.select(chunk, "key", "text").repartitionById(count, "chunk")
+    chunks = dealt(texts.select(chunk, "key", "text"), "chunk", count)
     answers = document_frequencies(chunks, settings.shingle_words, count)
     news = answers.unionByName(copies.select(chunk, F.col("key").alias("copy")), allowMissingColumns=True)
-    news = news.repartitionById(count, "chunk")
-    return chunks.groupBy("chunk").cogroup(news.groupBy("chunk")).applyInArrow(weigh, _VECTORS)
+    return map_cogroups(chunks, dealt(news, "chunk", count), "chunk", weigh, _VECTORS)
 
 
 def _band_hashes(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, settings: Settings) -> pa.ListArray:
@@ -154,7 +153,7 @@ def _verified_links(neighbours: DataFrame, vectors: DataFrame, settings: Setting
     """Pairs of keys that connect exactly the texts which similar pairs within neighbourhoods connect."""
 
     def block_counts(texts: DataFrame, name: str) -> DataFrame:
-        needed = F.least(F.ceil(F.sum("size") / settings.block_shingles), F.count("*"))
+        needed = F.least(F.ceil(F.sum(F.col("size") + _SHINGLES_PER_SEAT) / settings.block_shingles), F.count("*"))
         return settle(scratch, texts.groupBy("pivot").agg(needed.alias(name)))
 
     def own(count: str) -> Column:

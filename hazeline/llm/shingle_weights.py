@@ -6,7 +6,6 @@ it was asked. Questions and answers travel as one packed value per chunk and lan
 7 bytes of shuffle, and one that a third of all documents have still arrives only once per chunk.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hazeline.llm.arrays import changes, from_blobs, offsets_of, portions, to_blobs
-from hazeline.llm.batches import map_partitions
+from hazeline.llm.batches import map_groups
 from hazeline.llm.words import Texts
 
 _TEXT_BYTES = 1 << 18
@@ -56,46 +55,44 @@ def inverse_frequency(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return 2 - np.log(frequencies, dtype=np.float64) / np.log(max(documents, 2))
 
 
+def dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition rows evenly by a column that numbers ``count`` groups; a task takes its groups one by one."""
+    return rows.repartitionById(min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), number)
+
+
 def document_frequencies(chunks: DataFrame, size: int, lanes: int) -> DataFrame:
-    """Count shingles over rows of ``chunk, text``, which must be partitioned with one chunk per partition.
+    """Count shingles over rows of ``chunk, text``.
 
     Returns ``chunk, lane, counts``. A chunk's ``counts``, joined in the order of the lanes, are the document
     frequencies of its different shingles in the order of their hashes, as 32-bit floats.
     """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for rows in _as_one(batches):
-            hashes, counts = np.unique(shingles_of(rows["text"], size).hashes, return_counts=True)
-            lane = (hashes >> 32) * np.uint64(lanes) >> 32
-            offsets = np.append(np.flatnonzero(changes(lane)), len(lane))
-            yield {
-                "chunk": np.full(len(offsets) - 1, rows["chunk"][0].as_py()),
-                "lane": lane[offsets[:-1]],
-                **{part: to_blobs(hashes.view(_SPLIT_HASH)[part], offsets) for part in _SPLIT_HASH.names},
-                "counts": to_blobs(counts.astype(np.int32), offsets),
-            }
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for rows in _as_one(batches):
-            counts, offsets = from_blobs(rows["counts"], np.int32)
-            hashes = np.empty(len(counts), _SPLIT_HASH)
-            for part in _SPLIT_HASH.names:
-                hashes[part], _ = from_blobs(rows[part], _SPLIT_HASH[part])
-            shingle = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
-            totals = np.bincount(shingle, counts).astype(np.float32)
-            addresses = {name: rows[name].to_numpy() for name in ("chunk", "lane")}
-            yield {**addresses, "counts": to_blobs(totals[shingle], offsets)}
-
-    questions = map_partitions(chunks, ask, "chunk int, lane int, head binary, tail binary, counts binary")
-    return map_partitions(questions.repartitionById(lanes, "lane"), answer, "chunk int, lane int, counts binary")
+    def ask(rows: pa.Table) -> dict:
+        hashes, counts = np.unique(shingles_of(rows["text"], size).hashes, return_counts=True)
+        lane = (hashes >> 32) * np.uint64(lanes) >> 32
+        offsets = np.append(np.flatnonzero(changes(lane)), len(lane))
+        return {
+            "chunk": np.full(len(offsets) - 1, rows["chunk"][0].as_py()),
+            "lane": lane[offsets[:-1]],
+            **{part: to_blobs(hashes.view(_SPLIT_HASH)[part], offsets) for part in _SPLIT_HASH.names},
+            "counts": to_blobs(counts.astype(np.int32), offsets),
+        }
+
+    def answer(rows: pa.Table) -> dict:
+        counts, offsets = from_blobs(rows["counts"], np.int32)
+        hashes = np.empty(len(counts), _SPLIT_HASH)
+        for part in _SPLIT_HASH.names:
+            hashes[part], _ = from_blobs(rows[part], _SPLIT_HASH[part])
+        shingle = np.unique(hashes.view(np.uint64), return_inverse=True)[1]
+        totals = np.bincount(shingle, counts).astype(np.float32)
+        addresses = {name: rows[name].to_numpy() for name in ("chunk", "lane")}
+        return {**addresses, "counts": to_blobs(totals[shingle], offsets)}
+
+    questions = map_groups(chunks, "chunk", ask, "chunk int, lane int, head binary, tail binary, counts binary")
+    return map_groups(dealt(questions, "lane", lanes), "lane", answer, "chunk int, lane int, counts binary")
 
 
 def frequencies_of(shingles: Shingles, answers: pa.Table) -> np.ndarray:
     """The document frequency of each of a chunk's shingles, from that chunk's rows of ``document_frequencies``."""
     frequencies, _ = from_blobs(answers.sort_by("lane")["counts"], np.float32)
     return frequencies[np.unique(shingles.hashes, return_inverse=True)[1]]
-
-
-def _as_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    if parts := list(batches):
-        yield pa.Table.from_batches(parts)

@@ -1,7 +1,6 @@
 """Small made-up corpora for the tests of the corpus operators."""
 
 import random
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,12 +45,3 @@ def table_rows(folder: str, name: str) -> list[dict]:
 
 def texts_by_id(folder: str) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in table_rows(folder, "documents")}
-
-
-@contextmanager
-def without_broadcasts(spark: SparkSession):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        yield
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

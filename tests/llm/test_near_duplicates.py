@@ -12,7 +12,7 @@ from hazeline.llm import queries
 from hazeline.llm.arrays import mix
 from hazeline.llm.near_duplicates import Settings, find_near_duplicates
 from hazeline.llm.weighted_sets import consistent_samples
-from tests.llm.support import collect_unharmed, documents, prose, texts_by_id, with_clashes, without_broadcasts
+from tests.llm.support import collect_unharmed, documents, prose, texts_by_id, with_clashes
 
 
 def brute_force(texts: dict[int, str]) -> dict[int, int]:
@@ -53,14 +53,13 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(scale):
     assert np.mean(samples[0] == samples[1]) == pytest.approx(similarity, abs=0.025)
 
 
-def test_small_blocks_and_chunks_lose_no_link(spark):
+def test_small_blocks_and_chunks_lose_no_link(spark, nothing_is_small):
     rng, texts = random.Random(5), [prose(family, 120) for family in range(3)]
     for _ in range(110):
         texts.append(edited(rng, rng.choice(texts), rng.randint(0, 4)))
     texts += [edited(rng, texts[0], 1) for _ in range(40)] + [texts[1][: 600 + 25 * step] for step in range(8)]
-    with without_broadcasts(spark):
-        found = find_near_duplicates(documents(spark, texts), Settings(chunk_bytes=50_000, block_shingles=700))
-        classes = {row.doc_id: row.class_id for row in found.collect()}
+    found = find_near_duplicates(documents(spark, texts), Settings(chunk_bytes=50_000, block_shingles=700))
+    classes = {row.doc_id: row.class_id for row in found.collect()}
     assert classes == brute_force(dict(enumerate(texts))) and 10 < len(set(classes.values())) < 100
 
 

@@ -12,7 +12,7 @@ from hazeline.llm import queries
 from hazeline.llm.warc import assemble_captures, read_archives, write_archives
 from hazeline.llm.warc_format import read_records
 from hazeline.statements import statement
-from tests.llm.support import with_clashes, without_broadcasts
+from tests.llm.support import with_clashes
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
@@ -24,15 +24,14 @@ def record(kind: str, name: str, *concurrent: str) -> bytes:
     return f"{head}\r\nhi\r\n\r\n".encode()
 
 
-def test_odd_pages_and_revisits_come_back_whole(spark, tmp_path):
+def test_odd_pages_and_revisits_come_back_whole(spark, tmp_path, nothing_is_small):
     big, small, forged = "é" * 500, "x" * 999, "\r\n\r\n" + record("response", "forged").decode()
     rows = [(1, "http://a.example/x?y#z", big), (7, "http://b.example", big), (7, "http://b.example", big)]
     rows += [(None, None, big), (2, "", small), (3, "u", small), (4, "a b\r\nWARC-Type: revisit", None)]
     rows += [(5, "u", forged), (-6, "u", "long " * 600_000)]
     pages = with_clashes(spark.createDataFrame(rows, PAGES).repartition(3), "payload", "content")
     assert write_archives(pages, str(tmp_path)) == len(rows)
-    with without_broadcasts(spark):
-        captures = assemble_captures(read_archives(spark, str(tmp_path)).checkpoint()).collect()
+    captures = assemble_captures(read_archives(spark, str(tmp_path)).checkpoint()).collect()
 
     payloads = {row.capture_id: row.response.payload for row in captures}
     restored = [(row.response.page_id, payloads[row.response.refers_to or row.capture_id]) for row in captures]
