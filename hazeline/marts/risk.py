@@ -40,19 +40,19 @@ def with_city(hours: DataFrame, cities: DataFrame, outline: DataFrame | None = N
 def narrowed(picked: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Save a sparse choice of hours in the shared folder, and return it with only the weather that it can meet.
 
-    The weather is cut down to the chosen clock hours, which the calendar bounds. If Spark finds the choice
-    small enough to broadcast, it is cut down to the chosen cities too. Both happen before any shuffle.
+    If Spark finds the choice small enough to broadcast, the weather is cut down to the chosen city hours, and
+    otherwise to the chosen clock hours, which the calendar bounds. Either happens before any shuffle.
     """
     picked = Scratch(picked.sparkSession).save(picked)
+    if fits_broadcast(keys := picked.select(*HOUR_KEY)):
+        return picked, weather.join(keys, list(HOUR_KEY), "left_semi")
     clock_hour = "unix_date(date(observation_time)) * 24 + hour(observation_time)"
     wanted = picked.selectExpr(
         f"collect_set({clock_hour})", "string(min(observation_time))", "string(max(observation_time))"
     )
     hours, first, last = wanted.first()
     span = F.col("observation_time").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-    weather = weather.where(span & F.expr(f"{clock_hour} IN ({', '.join(map(str, hours)) or 'NULL'})"))
-    keys = picked.select(*HOUR_KEY)
-    return picked, weather.join(keys, list(HOUR_KEY), "left_semi") if fits_broadcast(keys) else weather
+    return picked, weather.where(span & F.expr(f"{clock_hour} IN ({', '.join(map(str, hours)) or 'NULL'})"))
 
 
 def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:

@@ -158,13 +158,18 @@ def test_a_refresh_neither_reads_nor_writes_untouched_history(spark, tmp_path):
     assert values(warehouse.read(ANOMALIES, ["2025-10-27"]), "rolling_avg_aqi_24h")[-10:] == [10] + [11] * 9
 
 
-def test_the_latest_risk_meets_only_its_own_weather_however_old(spark, tmp_path):
+def test_the_latest_risk_meets_only_its_own_weather_however_old(spark, tmp_path, request):
     hours = [weather(city_id, -n, rain=n) for city_id in (1, 2, 3) for n in range(1000)]
     tables = {"air_quality_hourly": [air(1, -5, 10), air(1, 0, 10), air(2, -900, 20)], "weather_hourly": hours}
     marts = LiveMarts.of(spark, write_tables(tmp_path, cities=map(city, (1, 2, 3)), **tables))
     _, nearby = risk.narrowed(risk.newest_readings(marts.air), marts.weather)
     assert values(nearby, "city_id", "rain") == values(marts.latest_risk(), "city_id", "rain") == [(1, 0), (2, 900)]
 
+    request.getfixturevalue("nothing_is_small")
+    _, nearby = risk.narrowed(risk.newest_readings(marts.air), marts.weather)
+    assert values(nearby, "rain") == [0] * 3 + [900] * 3
+    assert risk.narrowed(marts.air.limit(0), marts.weather)[1].isEmpty()
+
 
 def test_an_old_revision_reaches_only_the_next_24_readings(spark, tmp_path):
     hours = [air(city_id, offset, 10) for city_id in (1, 2) for offset in [*range(0, 240), *range(480, 720, 2)]]
