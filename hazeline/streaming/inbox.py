@@ -78,6 +78,14 @@ def await_idle_batch(query: StreamingQuery) -> None:
     raise query.exception() or RuntimeError("the stream was stopped")
 
 
+def stop_gently(query: StreamingQuery, patience_seconds: float = 5) -> None:
+    """Stop a stream between two batches if it pauses soon. Interrupting a batch is safe too, but fills the log."""
+    deadline = time.monotonic() + patience_seconds
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.01)
+    query.stop()
+
+
 def _took_files(progress: StreamingQueryProgress) -> bool:
     files = [source for source in progress.sources if source.description.startswith("FileStreamSource")]
     return any(source.startOffset != source.endOffset for source in files)

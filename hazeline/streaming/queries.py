@@ -16,7 +16,7 @@ from hazeline.sources.feeds import AIR_QUALITY
 from hazeline.sources.folders import Scratch
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming import marts, monitors, responses
-from hazeline.streaming.inbox import Inbox, await_idle_batch, catch_up
+from hazeline.streaming.inbox import Inbox, await_idle_batch, catch_up, stop_gently
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +47,14 @@ def stream_alert_expiry(
 ) -> DataFrame:
     """Each city's alert summary once the stream is consumed, and as its clock then moves on while it is idle."""
     warehouse, now, summaries = Warehouse.branch(spark, data_dir), as_of, []
-    inbox = Inbox(spark, data_dir, f"{warehouse.root}/checkpoint", interval="100 milliseconds")
+    inbox = Inbox(spark, data_dir, f"{warehouse.root}/checkpoint", interval="500 milliseconds")
     query = marts.stream_city_alerts(warehouse, inbox, lambda: now)
     try:
         for now in (as_of, *later):
             await_idle_batch(query)
             summaries.append(Scratch(spark).save(warehouse.read(CITY_ALERTS)))
     finally:
-        query.stop()
+        stop_gently(query)
     figures = [column for column in CITY_ALERTS.columns if "alert" in column]
     return reduce(DataFrame.union, summaries).select("city_id", "modeled_at", *figures)
 

@@ -19,7 +19,7 @@ from hazeline.sources.feeds import AIR_QUALITY, ALERTS, FEEDS, HOURLY_FEEDS
 from hazeline.sources.tables import API_REQUESTS, BASE_TABLES, FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse, read_table
 from hazeline.streaming import marts, monitors, responses
-from hazeline.streaming.inbox import Inbox, await_idle_batch
+from hazeline.streaming.inbox import Inbox, await_idle_batch, stop_gently
 from tests.support import (
     air,
     arrow_table,
@@ -143,13 +143,13 @@ def test_an_alert_expires_while_the_stream_is_idle(spark, tmp_path, inbox, start
     alerts = [{"alert_id": "A", "city_id": 1, "expires_at": hour(5)}, {"alert_id": "B", "city_id": 1}]
     warehouse = Warehouse.branch(spark, write_tables(tmp_path / "origin", cities=[city(1)], weather_alerts=alerts))
     now = hour(4)
-    query = start(warehouse, replace(inbox, interval="100 milliseconds"), lambda: now)
+    query = start(warehouse, replace(inbox, interval="500 milliseconds"), lambda: now)
     try:
         for now, active in ((hour(4), 2), (hour(5), 1)):
             await_idle_batch(query)
             assert values(warehouse.read(CITY_ALERTS), "modeled_at", "active_alert_count") == [(now, active)]
     finally:
-        query.stop()
+        stop_gently(query)
 
 
 def test_a_stream_can_move_on_to_a_new_folder_and_checkpoint(spark, tmp_path):
