@@ -73,13 +73,13 @@ class QualityModel:
         empty and a null attribute is a value of its own. Nothing is shuffled.
         """
 
-        def judge(batch: pa.RecordBatch) -> dict:
+        def rate(batch: pa.RecordBatch) -> dict:
             views = _views(batch)
             chances = {f"p_{fault}": model.probability(views) for fault, model in self.faults.items()}
             return {**chances, "kept": np.max(list(chances.values()), axis=0) <= threshold}
 
         schema = "".join(f"p_{fault} double, " for fault in self.faults) + "kept boolean"
-        return with_computed(docs, _view_inputs(self.attributes), judge, schema, _TEXT_BYTES)
+        return with_computed(docs, _view_inputs(self.attributes), rate, schema, _TEXT_BYTES)
 
 
 def cotrain(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> QualityModel:
