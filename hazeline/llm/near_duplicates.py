@@ -59,10 +59,29 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     Equal texts, and so repeated rows, are always in one class; null and empty texts form one too. A row counts
     whatever its ``doc_id``. A null id comes after all others, so ``class_id`` is null only if no row has an id.
     """
-    spark = docs.sparkSession
     keyed, key = with_row_keys(docs, "doc_id")
+    joined, name = attach(keyed, key, _members(keyed, key, settings, Scratch(docs.sparkSession)))
+    found = F.col(name)
+    verdict = F.struct(
+        F.coalesce(found["class_id"], F.col("doc_id").cast("long")).alias("class_id"),
+        F.coalesce(found["class_size"], F.lit(1)).alias("class_size"),
+        F.coalesce(found["kept"], F.lit(True)).alias("kept"),
+    )
+    return with_fields(joined, verdict).drop(key, name)
+
+
+def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, unchanged. Only the keys of the others are joined to them."""
+    keyed, key = with_row_keys(docs, "doc_id")
+    with scratch_space(docs.sparkSession) as scratch:
+        surplus = _members(keyed, key, settings, scratch).where("NOT kept").select(F.col("key").alias(key))
+        return keyed.join(settle(Scratch(docs.sparkSession), surplus), key, "left_anti").drop(key)
+
+
+def _members(keyed: DataFrame, key: str, settings: Settings, results: Scratch) -> DataFrame:
+    """The rows of the classes that have more than one, saved in ``results``."""
     texts = keyed.select(F.col(key).alias("key"), F.col("doc_id").cast("long"), text_of().alias("text"))
-    with scratch_space(spark) as scratch:
+    with scratch_space(keyed.sparkSession) as scratch:
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key").alias("rank")
         digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes")
         rows = settle(scratch, texts.select("key", rank, digest, size))
@@ -76,17 +95,10 @@ def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
         roots = component_roots(links.union(copies)).toDF("key", "root")
         members = roots.union(roots.select("root", "root").distinct()).join(rows, "key")
         members = settle(scratch, members.select("key", "root", "rank"))
-        classes = members.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-        findings = settle(Scratch(spark), look_up(members, classes, "root", ["key"]).select("key", "first", "size"))
-
-    joined, name = attach(keyed, key, findings)
-    found = F.col(name)
-    verdict = F.struct(
-        F.coalesce(found["first"]["doc_id"], F.col("doc_id").cast("long")).alias("class_id"),
-        F.coalesce(found["size"], F.lit(1)).alias("class_size"),
-        (found.isNull() | (found["first"]["key"] == F.col(key))).alias("kept"),
-    )
-    return with_fields(joined, verdict).drop(key, name)
+        classes = members.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("class_size"))
+        described = look_up(members, classes, "root", ["key"])
+        columns = ("key", "first.doc_id AS class_id", "class_size", "first.key = key AS kept")
+        return settle(results, described.selectExpr(*columns))
 
 
 def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Settings) -> DataFrame:
