@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.cotraining import classify_quality
 from hazeline.llm.decontamination import find_contamination
 from hazeline.llm.frames import settle
-from hazeline.llm.near_duplicates import find_near_duplicates
+from hazeline.llm.near_duplicates import drop_near_duplicates
 from hazeline.llm.pieces import encode_pieces
 from hazeline.llm.pii import redact_personal_data
 from hazeline.llm.queries import PIECE_MODEL, corpus_table, tokenizer_file
@@ -23,9 +23,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return classify_quality(docs, corpus_table(spark, sf_dir, "labels")).where("kept").select(*DOCUMENT_COLUMNS)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates, the one with the least id."""
-    return find_near_duplicates(docs).where("kept").select(*DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality_classifier", keep_good_quality),
-    ("minhash_near_dedup", drop_near_duplicates),
+    ("minhash_near_dedup", deduplicate),
     ("benchmark_decontamination", drop_contaminated),
     ("pii_redaction", redact),
     ("sentencepiece_encoding", encode),
