@@ -5,6 +5,7 @@ per cost into one ``CASE`` expression, which stops at the first rule that a docu
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,7 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-_SPACE = r"\x20\x09-\x0D"
-_WORD = f"[^{_SPACE}]+"
+_OTHER_SPACES = "\t\n\v\f\r"
 
 
 class RuleEstimate(NamedTuple):
@@ -41,17 +41,14 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
-def _characters(text: Column, character_class: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{character_class}]+", "")).cast("long")
+def _words(text: Column) -> Column:
+    """Runs of anything but ASCII white space. Splitting at one plain character needs no regular expression."""
+    spaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), _OTHER_SPACES, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def word_count(text: Column) -> Column:
-    """Words are runs of anything but ASCII white space."""
-    return _count(text, _WORD)
-
-
-def word_characters(text: Column) -> Column:
-    return F.length(F.regexp_replace(text, f"[{_SPACE}]+", "")).cast("long")
+def _characters(words: Column) -> Column:
+    return F.length(F.concat_ws("", words)).cast("long")
 
 
 def symbol_count(text: Column) -> Column:
@@ -59,7 +56,7 @@ def symbol_count(text: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_OTHER_SPACES}]"))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -67,29 +64,24 @@ def duplicate_lines(text: Column) -> Column:
     return _once(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def repeated_words(text: Column) -> Column:
+def repeated_words(words: Column) -> Column:
     """How many words lie in a window of ``REPEAT_WINDOW`` words that the text has more than once.
 
     Hashes settle that most texts have no such window. For the others the windows themselves are sorted,
     so that equal ones become neighbours.
     """
 
-    def count(words: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-        hashes = _once(
-            F.transform(words, lambda word: F.xxhash64(word)),
-            lambda hashed: F.transform(firsts, lambda first: F.xxhash64(F.slice(hashed, first, REPEAT_WINDOW))),
-        )
-        windows = F.transform(
-            firsts,
-            lambda first: F.struct(
-                F.array_join(F.slice(words, first, REPEAT_WINDOW), " ").alias("words"), first.alias("first")
-            ),
-        )
-        all_differ = (F.size(words) <= REPEAT_WINDOW) | (F.size(F.array_distinct(hashes)) == F.size(firsts))
-        return F.when(all_differ, 0).otherwise(_once(_once(F.sort_array(windows), _repeat_starts), _words_covered))
+    def window(first: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)).alias("words"), first.alias("first"))
 
-    return _once(F.regexp_extract_all(text, F.lit(_WORD), 0), count).cast("long")
+    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    hashes = _once(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda hashed: F.transform(firsts, lambda first: F.xxhash64(F.slice(hashed, first, REPEAT_WINDOW))),
+    )
+    all_differ = (F.size(words) <= REPEAT_WINDOW) | (F.size(F.array_distinct(hashes)) == F.size(firsts))
+    starts = _once(F.sort_array(F.transform(firsts, window)), _repeat_starts)
+    return F.when(all_differ, 0).otherwise(_once(starts, _words_covered)).cast("long")
 
 
 def _repeat_starts(windows: Column) -> Column:
@@ -112,19 +104,27 @@ def _share_of_lines(text: Column, pattern: str) -> Column:
     return _once(_lines(text), share)
 
 
-def _has_odd_word_length(text: Column) -> Column:
-    return _once(F.try_divide(word_characters(text), word_count(text)), lambda mean: ~mean.between(2, 15))
+def _on_words(rejects: Callable[[Column], Column]) -> Rule:
+    return lambda text: _once(_words(text), rejects)
+
+
+def _is_repetitive(repeats: Column, count: Column) -> Column:
+    return 100 * repeats > MAX_REPEAT_PERCENT * count.cast("long")
+
+
+def _has_odd_length(words: Column) -> Column:
+    return _once(F.try_divide(_characters(words), F.size(words)), lambda mean: ~mean.between(2, 15))
 
 
 BASE_RULES: Mapping[str, Rule] = {
-    "few_words": lambda text: word_count(text) < MIN_WORDS,
-    "repeated_passages": lambda text: 100 * repeated_words(text) > MAX_REPEAT_PERCENT * word_count(text),
+    "few_words": lambda text: F.size(_words(text)) < MIN_WORDS,
+    "repeated_passages": _on_words(lambda words: _is_repetitive(repeated_words(words), F.size(words))),
 }
 STYLE_RULES: Mapping[str, Rule] = {
     "many_symbols": lambda text: symbol_count(text) > 0.05 * F.length(text),
     "mostly_capitals": lambda text: _count(text, r"\p{Lu}") > 0.4 * F.length(text),
-    "few_letters": lambda text: _characters(text, r"\p{L}\p{M}") < 0.4 * F.length(text),
-    "odd_word_length": _has_odd_word_length,
+    "few_letters": lambda text: _count(text, r"[^\p{L}\p{M}\s]") > 0.45 * F.length(text),
+    "odd_word_length": _on_words(_has_odd_length),
     "duplicate_lines": lambda text: duplicate_lines(text) > 0.7 * F.size(_lines(text)),
     "bullet_lines": lambda text: _share_of_lines(text, r"^\s*[-*•‣◦]\s") > 0.9,
     "ellipsis_lines": lambda text: _share_of_lines(text, r"(\.\.\.|…)\s*$") > 0.3,
@@ -139,18 +139,18 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     ``base_failed`` tells whether one of the ``BASE_RULES`` rejects it. A null or empty text measures 0 and fails.
     """
 
-    def measures(text: Column) -> Column:
+    def measures(text: Column, words: Column) -> Column:
         return F.struct(
-            word_count(text).alias("n_words"),
-            word_characters(text).alias("word_chars"),
+            F.size(words).cast("long").alias("n_words"),
+            _characters(words).alias("word_chars"),
             symbol_count(text).alias("n_symbols"),
             duplicate_lines(text).alias("n_dup_lines"),
-            repeated_words(text).alias("n_repeat_words"),
+            repeated_words(words).alias("n_repeat_words"),
         )
 
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-    return with_fields(docs, _once(text_of(), measures)).withColumn("base_failed", failed)
+    measured = with_fields(docs, _once(text_of(), lambda text: _once(_words(text), partial(measures, text))))
+    count = F.col("n_words")
+    return measured.withColumn("base_failed", (count < MIN_WORDS) | _is_repetitive(F.col("n_repeat_words"), count))
 
 
 def plan_cascade(
