@@ -10,18 +10,21 @@ it takes for the parser to give back the source, so nearly all of it appears unc
 
 import hashlib
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import map_batches, map_partitions
-from hazeline.llm.frames import text_of
+from hazeline.llm.frames import settle, text_of
+from hazeline.operators.lookup import look_up
+from hazeline.sources.folders import Scratch
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_SEGMENT = 256
@@ -32,9 +35,9 @@ _CONTROL_OR_ESCAPED = re.compile(rf"<(?=\\*+{_NAME})")
 _ESCAPED = re.compile(rf"<\\(?=\\*+{_NAME})")
 
 _ROWS_PER_BATCH = 256
-_SEGMENTS = """conv_id long, block long, segment long, n_turns long, n_escaped long, text string,
+_SEGMENTS = """conv_id long, segment long, n_turns long, n_escaped long, text string,
     loss_spans array<struct<start: long, end: long>>"""
-_TURNS = "conv_id long, block long, segment long, position int, role string, text string"
+_TURNS = "conv_id long, segment long, position int, role string, text string"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -105,27 +108,39 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` as training text with a loss mask.
 
-    A result row is a segment of at most ``turns_per_segment`` turns, which for most conversations is all of
-    it. A long conversation is spread over tasks by blocks of turn numbers, and is its segments' ``text``
-    joined in the order of ``block`` (null last) and ``segment``. ``loss_spans`` are the code-point ranges of
-    the texts of ``loss_roles``, and ``n_escaped`` counts the turns that needed escaping.
+    A result row is a segment of at most ``turns_per_segment`` turns. A conversation that fits is one segment,
+    marked ``whole``. A longer one is spread over tasks by ranges of its rows, even if they tie or are copies, and
+    is its segments' ``text`` joined in the order of ``segment``; only the places of the cuts can differ between
+    runs. ``loss_spans`` are the code-point ranges of the texts of ``loss_roles``, and ``n_escaped`` counts the
+    turns that needed escaping.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and then text,
-    and repeated rows all appear. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    and repeated rows all appear. Rows without a ``conv_id`` are one conversation. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    block = F.floor(F.col("turn") / turns_per_segment).alias("block")
-    rows = turns.select(
-        F.col("conv_id").cast("long"), block, "turn", text_of("role").alias("role"), text_of().alias("text")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", text_of("role").alias("role"), text_of().alias("text"))
+    # Unlike the id, its hash is never null. A collision only has a short conversation treated as a long one.
+    rows = rows.withColumn("key", F.xxhash64("conv_id"))
+    sizes = rows.groupBy("key").count()
+    long_keys = settle(Scratch(turns.sparkSession), sizes.where(F.col("count") > turns_per_segment).select("key"))
+    # The last key only parts rows that are equal, so that many copies of one row do not meet in one task.
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text", "origin"
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    short, long = (
+        look_up(rows, long_keys, "key", ["turn", "origin"], how).drop("key") for how in ("left_anti", "left_semi")
     )
-    ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for (conv_id, block), members in groupby(_rows(batches), itemgetter("conv_id", "block")):
-            for segment, some in enumerate(_chunks(members, turns_per_segment)):
+    def segments(ordered: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, members in groupby(ordered, itemgetter("conv_id")):
+            for segment, some in enumerate(_chunks(members, turns_per_segment), TaskContext.get().partitionId() << 32):
                 rendering = render([Turn(row["role"], row["text"]) for row in some], loss_roles)
-                yield dict(conv_id=conv_id, block=block, segment=segment, n_turns=len(some), **rendering._asdict())
+                yield dict(conv_id=conv_id, segment=segment, n_turns=len(some), **rendering._asdict())
 
-    return map_partitions(ordered, lambda batches: _chunks(segments(batches), _ROWS_PER_BATCH), _SEGMENTS)
+    def formatted(dealt: DataFrame) -> DataFrame:
+        return _map_rows(dealt.sortWithinPartitions(*order).select("conv_id", "role", "text"), segments, _SEGMENTS)
+
+    whole = formatted(short.repartition("conv_id")).withColumns({"segment": F.lit(0), "whole": F.lit(True)})
+    return whole.union(formatted(long.repartitionByRange(*order)).withColumn("whole", F.lit(False)))
 
 
 def parse_conversations(formatted: DataFrame) -> DataFrame:
@@ -138,20 +153,20 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
             for position, turn in enumerate(_turns_of(row))
         ]
 
-    return map_batches(formatted.select("conv_id", "block", "segment", "text"), recover, _TURNS)
+    return map_batches(formatted.select("conv_id", "segment", "text"), recover, _TURNS)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Fingerprint each conversation from its formatted segments alone.
 
     ``turns_sha256`` covers role, line break, text and line break of each parsed turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in parts, so a
-    conversation's segments stream through one task, which holds one of them at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A ``whole`` conversation is not shuffled. SHA-256
+    cannot be computed in parts, so the segments of a long one stream through one task, one at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
+    gathered = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, segments in groupby(_rows(batches), itemgetter("conv_id")):
+    def digests(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, segments in groupby(rows, itemgetter("conv_id")):
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
             for segment in segments:
@@ -165,7 +180,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     counts["loss_chars"] += len(masked)
             yield dict(conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest(), **counts)
 
-    return map_partitions(ordered, lambda batches: _chunks(digests(batches), _ROWS_PER_BATCH), _DIGESTS)
+    return _map_rows(formatted.where("whole"), digests, _DIGESTS).union(_map_rows(gathered, digests, _DIGESTS))
 
 
 def _turns_of(segment: dict) -> list[Turn]:
@@ -175,8 +190,11 @@ def _turns_of(segment: dict) -> list[Turn]:
     return turns
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+        return _chunks(function(row for batch in batches for row in batch.to_pylist()), _ROWS_PER_BATCH)
+
+    return map_partitions(rows, run, schema)
 
 
 def _chunks(items: Iterator[dict], size: int) -> Iterator[list[dict]]:

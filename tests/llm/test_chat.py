@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hazeline.llm import chat, queries
 from hazeline.llm.chat import Turn, conversation_digests, format_conversations, parse, parse_conversations, render
@@ -48,18 +49,46 @@ def test_odd_rows_and_long_conversations(spark):
     odd = [(1, -1, "system", "s"), (1, 0, None, None), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
     odd += [(1, 1, "assistant", "b"), (1, 1, "user", "a"), (1, None, "assistant", "é" * 2_000_000)]
     long = [(None, turn, "assistant", f"<|im_end|>{turn}") for turn in range(40)]
-    turns = with_clashes(spark.createDataFrame((odd + long)[::-1], TURNS), "block", "segment")
+    turns = with_clashes(spark.createDataFrame((odd + long)[::-1], TURNS), "origin", "segment", "whole")
     formatted = format_conversations(turns, turns_per_segment=3).checkpoint()
     expected = {rows[0][0]: [(role or "", text or "") for _, _, role, text in rows] for rows in (odd, long)}
 
     assert max(row.n_turns for row in formatted.select("n_turns").collect()) == 3
     found = {row.conv_id: tuple(row)[1:5] for row in conversation_digests(formatted).collect()}
     assert found == {conv_id: digests(some) for conv_id, some in expected.items()}
-    parsed = parse_conversations(formatted).where("conv_id IS NULL").orderBy("block", "segment", "position")
+    parsed = parse_conversations(formatted).where("conv_id IS NULL").orderBy("segment", "position")
     assert [(row.role, row.text) for row in parsed.collect()] == expected[None]
     assert conversation_digests(format_conversations(turns.limit(0))).collect() == []
 
 
+def test_a_short_conversation_is_one_segment_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in (-5, 1000, 10**12, None)]
+    (found,) = format_conversations(spark.createDataFrame(rows, TURNS)).collect()
+    assert (found.whole, found.segment) == (True, 0)
+    assert [turn.text for turn in parse(found.text)] == [row[3] for row in rows]
+
+
+@pytest.mark.parametrize("text", ["string(id)", "'again'"])
+def test_a_hot_conversation_of_tied_turns_or_copies_is_spread(spark, nothing_is_small, text):
+    turns = spark.range(12_000, numPartitions=12).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS conv_id", "0L AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        formatted = format_conversations(turns).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    loads = formatted.groupBy(F.spark_partition_id()).agg(F.sum("n_turns").alias("turns"))
+    assert max(row.turns for row in loads.collect()) <= 1500
+    expected = sorted(("assistant", row.text) for row in turns.where("conv_id IS NULL").collect())
+    assert tuple(conversation_digests(formatted).where("conv_id IS NULL").first())[1:5] == digests(expected)
+
+
+def test_digests_format_each_conversation_once(spark, small_data_dir):
+    found = conversation_digests(queries.formatted_conversations(spark, small_data_dir))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 4
+
+
 def test_the_query_formats_every_conversation(spark, data_dir):
     conversations = defaultdict(list)
     for row in sorted(table_rows(data_dir, "conversations"), key=lambda row: row["turn"]):
