@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 256
+# More pieces than this would spread a key no better over a join's tasks, and only repeat the table's rows more often.
+PIECES_PER_TASK = 32
 # Bounds the broadcast list of keys. A key that misses the list holds under 1 / 10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
 
@@ -25,9 +27,11 @@ def look_up(
     """
     if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(table, key, how)
+    enough = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = _piece_counts(rows if outline is None else outline, key)
+    pieces = pieces.withColumn("_pieces", F.least("_pieces", F.lit(enough)))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-    repeated = table.join(pieces, key, "left").withColumn("_piece", every_piece).drop("_pieces")
+    repeated = table.join(F.broadcast(pieces), key, "left").withColumn("_piece", every_piece).drop("_pieces")
     return _deal(rows, pieces, key, spread, "_piece").join(repeated, [key, "_piece"], how).drop("_piece")
 
 
@@ -44,10 +48,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _piece_counts(rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
-    return F.broadcast(counts.where("_pieces > 1").orderBy(F.desc("_pieces"), key).limit(MAX_SPLIT_KEYS))
+    return counts.where("_pieces > 1").orderBy(F.desc("_pieces"), key).limit(MAX_SPLIT_KEYS)
 
 
 def _deal(rows: DataFrame, pieces: DataFrame, key: str, spread: Spread, name: str) -> DataFrame:
     lot = F.xxhash64(*spread)
     piece = F.when(F.col(key).isNull(), lot).otherwise(F.pmod(lot, F.coalesce("_pieces", F.lit(1))))
-    return rows.join(pieces, key, "left").withColumn(name, piece).drop("_pieces")
+    return rows.join(F.broadcast(pieces), key, "left").withColumn(name, piece).drop("_pieces")

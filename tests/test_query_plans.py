@@ -13,7 +13,7 @@ from hazeline.ingest.load import answer_rows, calls_of
 from hazeline.ingest.updates import deciding_updates, screen_updates
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.risk import city_hourly_risk, newest_readings
-from hazeline.operators.lookup import MAX_SPLIT_KEYS, look_up
+from hazeline.operators.lookup import MAX_SPLIT_KEYS, PIECES_PER_TASK, look_up
 from hazeline.sources.feeds import AIR_QUALITY, ALERTS, WEATHER
 from hazeline.sources.folders import scratch_space
 from hazeline.sources.tables import CITIES, FEED_RESPONSES
@@ -126,6 +126,14 @@ def test_a_split_lookup_equals_the_plain_join(spark, nothing_is_small, how):
     assert_same_rows(look_up(rows, table, "key", ["id"], how), rows.join(table, "key", how))
 
 
+def test_a_table_row_is_not_repeated_more_as_its_key_gets_hotter(spark, skewed):
+    rows = spark.range(1_000_000).withColumn("key", F.least("id", F.lit(1)))
+    join = look_up(rows, spark.range(1, 2).toDF("key"), "key", ["id"])._jdf.queryExecution().executedPlan()
+    while join.nodeName() != "SortMergeJoin":
+        join = join.children().head()
+    assert join.right().execute().count() == PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_latest_hour_is_chosen_before_the_shuffle(spark, small_data_dir):
     assert re.search("WindowGroupLimit .* Partial", plan_of(newest_readings(LiveMarts.of(spark, small_data_dir).air)))
 
