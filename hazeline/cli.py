@@ -116,7 +116,7 @@ def query(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run Spark SQL over the staging views and the built marts."""
-    register_models(warehouse)
+    register_models(warehouse, options.since, options.until)
     _deliver("Result", warehouse.spark.sql(options.statement), options.save)
 
 
@@ -184,10 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--city-name")
     option("--hold-out-from", type=datetime.fromisoformat)
 
-    command(sql, "--save").add_argument("statement")
+    option = command(sql, "--save").add_argument
+    option("statement")
+    option("--since", type=_local_time, help="first local time in the hourly models; earlier weeks are not read")
+    option("--until", type=_local_time, help="local time before which the hourly models end")
     return parser
 
 
+def _local_time(text: str) -> datetime:
+    """A wall-clock time. As in the feeds, an offset is dropped and not applied."""
+    return datetime.fromisoformat(text).replace(tzinfo=None)
+
+
 def _loader(options: argparse.Namespace) -> Callable[[Warehouse, DataFrame], LoadReport]:
     """The next cycle, unless the options ask for a one-off load of some runs or feeds."""
     feeds = tuple(feed for feed in FEEDS if feed.source in getattr(options, "feeds", _FEEDS))

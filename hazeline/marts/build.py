@@ -75,17 +75,27 @@ def _write_rolling(warehouse: Warehouse, marts: Collection[Table]) -> None:
         run_together(warehouse.spark, *writes)
 
 
-def register_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Make the staging views and the written marts available to Spark SQL, and return them by name."""
+def register_models(
+    warehouse: Warehouse, since: datetime | None = None, until: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Make the staging views and the written marts available to Spark SQL, and return them by name.
+
+    With ``since`` or ``until``, the hourly models hold only that span of local time and read only its weeks.
+    """
+
+    def read(table: Table) -> DataFrame:
+        is_hourly = table.partitioned_on == "observation_time"
+        return warehouse.read_between(table, since, until) if is_hourly else warehouse.read(table)
+
     missing = [mart.name for mart in MARTS if not warehouse.holds(mart)]
     if missing:
         raise FileNotFoundError(f"not built in {warehouse.root}: {', '.join(missing)}")
-    live = LiveMarts(warehouse.read)
+    live = LiveMarts(read)
     models = {
         "stg_cities": live.cities,
         "stg_weather_hourly": live.weather,
         "stg_air_quality_hourly": live.air,
-        **{mart.name: warehouse.read(mart) for mart in MARTS},
+        **{mart.name: read(mart) for mart in MARTS},
     }
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)

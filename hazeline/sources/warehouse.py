@@ -6,13 +6,14 @@ follows the partitions it touches, not the length of history. A table has one wr
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.sources.folders import fresh_folder, names_in
 from hazeline.sources.swaps import TableFolder
-from hazeline.sources.tables import Table, ddl
+from hazeline.sources.tables import TIME, Table, ddl
 
 #: Partitions by their values as text: dates of Mondays, or numbers of buckets.
 Partitions = Collection[str]
@@ -97,6 +98,20 @@ class Warehouse:
             return rows if partitions is None else rows.where(_is_in(table, partitions))
         return _scan(self.spark, table, lineage)
 
+    def read_between(self, table: Table, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The rows of a weekly table from ``since`` and before ``until``. No file of another week is opened."""
+        if not (since or until):
+            return self.read(table)
+        first, last = since or datetime.min, until or datetime.max
+        mondays = {week: datetime.fromisoformat(week) for week in self.partitions(table)}
+        weeks = [week for week, monday in mondays.items() if first - monday < timedelta(weeks=1) and monday < last]
+        rows, time = self.read(table, weeks if self.holds(table) else None), F.col(table.partitioned_on)
+        if since:
+            rows = rows.where(time >= F.lit(since.isoformat()).cast(TIME))
+        if until:
+            rows = rows.where(time < F.lit(until.isoformat()).cast(TIME))
+        return rows
+
     def create(self, table: Table) -> None:
         """Make sure that the table exists under ``root``, leaving an existing one untouched."""
         if not self.holds(table):
@@ -115,7 +130,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add rows, leaving the stored ones as they are. Naming the rows' ``partitions`` can save a shuffle."""
-        self._finish_swaps(table)
+        self.finish_swaps(table)
         if self.holds(table):
             _writer(table, rows, partitions).parquet(self.folder(table).path, mode="append")
         else:
@@ -129,12 +144,16 @@ class Warehouse:
         ``partitions`` must name every partition in which ``change`` adds, alters or drops a row. The first
         write to a table covers all of it, so then they are not worked out.
         """
-        self._finish_swaps(table)
+        self.finish_swaps(table)
         if not self.holds(table):
             self._overwrite(table, change(self.read(table, lineage=True)))
         elif touched := partitions():
             self._overwrite(table, change(self.read(table, touched, lineage=True)), touched)
 
+    def finish_swaps(self, table: Table) -> None:
+        """Complete an overwrite of the table that broke off, if there is one."""
+        self.folder(table).finish_swaps(_scan(self.spark, table, True))
+
     def _overwrite(
         self, table: Table, rows: DataFrame, partitions: Partitions | None = None, gather: bool = True
     ) -> None:
@@ -147,9 +166,6 @@ class Warehouse:
             # From one file without rows, any Parquet reader can still learn the schema.
             blank.write.parquet(f"{folder.path}/{prefix}{0 if table.buckets else _NO_WEEK}")
 
-    def _finish_swaps(self, table: Table) -> None:
-        self.folder(table).finish_swaps(_scan(self.spark, table, True))
-
 
 def _partition_of(table: Table) -> Column:
     value = F.col(table.partitioned_on)

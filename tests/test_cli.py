@@ -20,7 +20,7 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
         feed_responses=[response(1, 1, "air_quality", 1, hourly_body([0, 1], us_aqi=[40, 60]))],
         air_quality_updates=[update(1, 5, air(1, 1, 160))],
     )
-    saved = {name: str(tmp_path / name) for name in ("history", "latest", "dashboard", "replayed")}
+    saved = {name: str(tmp_path / name) for name in ("history", "latest", "recent", "dashboard", "replayed")}
     commands = [
         ["setup", warehouse, str(cities)],
         ["refresh", warehouse, landing, "--as-of", "2025-11-01T12:00"],
@@ -31,11 +31,13 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
         ["stream", warehouse, landing, "air_quality", "--checkpoint", str(tmp_path / "checkpoint")],
         ["query", warehouse, "city_history", "--city-name", "Aston", "--save", saved["history"]],
         ["sql", warehouse, "SELECT * FROM mart_latest_city_risk", "--save", saved["latest"]],
+        ["sql", warehouse, "TABLE mart_city_hourly_risk", "--since", "2025-11-01T01:00Z", "--save", saved["recent"]],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
 
     assert "Brill" in capsys.readouterr().out
     assert values(spark.read.parquet(saved["history"]), "us_aqi") == [40, 160]
+    assert values(spark.read.parquet(saved["recent"]), "us_aqi") == [160]
     assert values(spark.read.parquet(saved["latest"]), "city_name", "risk_label") == [("Aston", "Severe")]
     assert values(spark.read.parquet(f"{saved['dashboard']}/risk_ranking.parquet"), "position") == [1]
     assert values(spark.read.parquet(f"{saved['replayed']}/air_quality_hourly.parquet"), "us_aqi") == [40, 60]

@@ -44,6 +44,20 @@ def test_an_upsert_leaves_the_files_of_other_weeks_alone(spark, warehouse):
     assert {path.parent.name for path in before & files(warehouse.root)} == {f"week={OLD_WEEK}"}
 
 
+def test_a_span_of_time_opens_only_its_weeks(spark, warehouse):
+    monday = -120
+    for since, until, found, weeks in [
+        (hour(monday), None, [20], {THIS_WEEK}),
+        (None, hour(monday), [10], {OLD_WEEK}),
+        (hour(-336), hour(0), [10], {OLD_WEEK, THIS_WEEK}),
+        (hour(500), None, [], set()),
+    ]:
+        rows = warehouse.read_between(AIR, since, until)
+        assert {Path(name).parent.name.removeprefix("week=") for name in rows.inputFiles()} == weeks
+        from_origin = Warehouse.branch(spark, warehouse.root).read_between(AIR, since, until)
+        assert values(rows, "us_aqi") == values(from_origin, "us_aqi") == found
+
+
 def test_a_row_that_moves_to_another_week_empties_the_old_one(spark, warehouse):
     warehouse.replace(WEATHER_ALERTS, frame(spark, WEATHER_ALERTS, [{"alert_id": "A", "ingested_at": None}]))
     upsert(warehouse, WEATHER_ALERTS, frame(spark, WEATHER_ALERTS, [{"alert_id": "A", "ingested_at": hour(0)}]))
