@@ -10,6 +10,7 @@ rows back, and a late retry brings them in. To make that possible three kinds of
   before the first batch wrote its key.
 
 A batch reads only the partitions of these that it can affect, and adds nothing to them if it is repeated.
+No row is ever dropped from them, since any run can still fail, but their small files are merged.
 """
 
 from functools import partial
@@ -29,6 +30,7 @@ from hazeline.ingest.load import answer_rows, weeks_covered, with_bodies, write_
 from hazeline.ingest.request_log import append_to_log
 from hazeline.operators.ranking import first_rows, last_rows
 from hazeline.session import run_together
+from hazeline.sources.compaction import compact
 from hazeline.sources.feeds import FEEDS, Feed
 from hazeline.sources.folders import Scratch
 from hazeline.sources.merge import replace_keys
@@ -66,6 +68,8 @@ def apply_responses(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) ->
     Returns the calls of the batch's runs as they now stand, without bodies, from ``scratch``.
     """
     spark = warehouse.spark
+    appended = (_RECEIVED, API_REQUESTS, *map(_candidates, FEEDS))
+    run_together(spark, *(partial(compact, warehouse, table) for table in appended))
     arrived = scratch.save(with_cities(inspect_responses(without_copies(batch)), batch, warehouse.read(CITIES)))
     runs = arrived.select("run_id").distinct()
     additions = [partial(_add_candidates, warehouse, feed, usable(arrived), scratch) for feed in FEEDS]

@@ -12,6 +12,7 @@ from hazeline.ingest.arrivals import apply_responses, without_copies
 from hazeline.ingest.load import LAST_LOAD_OUTCOMES, LAST_LOAD_REFUSALS, LoadReport, record_refusals
 from hazeline.operators.ranking import last_id, last_rows
 from hazeline.session import run_together
+from hazeline.sources.compaction import compact
 from hazeline.sources.feeds import FEEDS
 from hazeline.sources.folders import Scratch, scratch_space
 from hazeline.sources.merge import upsert
@@ -40,6 +41,8 @@ def load_new_runs(warehouse: Warehouse, landed: DataFrame) -> LoadReport:
     report's ``failed_runs`` counts only the failures that the cycle before did not know. Finding what is new
     reads the ids of all responses, but no old body is parsed, and with nothing new no raw table is written.
     """
+    for table in (CYCLES, _TAKEN):
+        compact(warehouse, table)
     cycle = last_id(warehouse.read(CYCLES), "cycle") + 1
     taken = warehouse.read(_TAKEN).where(F.col("cycle") < cycle)
     refused = warehouse.read(LAST_LOAD_REFUSALS).limit(0)

@@ -19,6 +19,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str | None = None) -> se
     return {status.getPath().getName() for status in file_system.listStatus(path, *filters)}
 
 
+def usage_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    file_system, path = _resolve(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_file(spark: SparkSession, location: str) -> bytes:
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
