@@ -10,7 +10,10 @@ from tests.support import cutting_short_series, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has summer time and an odd offset, on which nothing may depend."""
+    """A local session that, like a cluster, tries a failed task again.
+
+    Its time zone has summer time and an odd offset, on which nothing may depend.
+    """
     settings = {
         "spark.driver.memory": "6g",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session(os.environ.get("TEST_SPARK_MASTER", "local[*]"), settings)
+    session = build_session(os.environ.get("TEST_SPARK_MASTER", "local[*,2]"), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
