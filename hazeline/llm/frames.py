@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.sources.folders import Scratch, checkpointed
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COPIES_AT_ONCE = 1 << 14
 
 
 def text_of(name: str = "text") -> Column:
@@ -34,6 +35,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*fields).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def repeated(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row as often as its positive ``count``, numbered from 0 in ``name``.
+
+    The numbers are listed in two steps, since one list of them all might not fit in a row.
+    """
+    first, last = F.col(name), F.col(count) - 1
+    firsts = rows.withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    return firsts.withColumn(name, F.explode(F.sequence(first, F.least(first + (_COPIES_AT_ONCE - 1), last))))
+
+
 def with_row_keys(rows: DataFrame, id_name: str) -> tuple[DataFrame, str]:
     """Add a long that tells every row from all others, and return the rows and that column's name.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import changes, from_blobs, mix, row_sums, to_blobs, to_lists
 from hazeline.llm.batches import map_cogroups, map_partitions, whole_groups
-from hazeline.llm.frames import attach, settle, text_of, with_fields, with_row_keys
+from hazeline.llm.frames import attach, repeated, settle, text_of, with_fields, with_row_keys
 from hazeline.llm.shingle_weights import dealt, document_frequencies, frequencies_of, inverse_frequency, shingles_of
 from hazeline.llm.weighted_sets import WeightedSets, consistent_samples, needed_overlap
 from hazeline.operators.components import component_roots
@@ -171,9 +171,6 @@ def _verified_links(neighbours: DataFrame, vectors: DataFrame, settings: Setting
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("key"), F.col(count))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
     def cast(texts: DataFrame, role: Column | str, **columns: Column) -> DataFrame:
         for name, column in columns.items():
             texts = texts.withColumn(name, column)
@@ -181,7 +178,7 @@ def _verified_links(neighbours: DataFrame, vectors: DataFrame, settings: Setting
 
     blocks, at_home = block_counts(neighbours, "blocks"), F.lit(0).cast("long")
     members = cast(look_up(neighbours, blocks, "pivot", ["key"]), "member", block=own("blocks"), party=at_home)
-    pivots = cast(blocks, "member", key=F.col("pivot"), block=every("blocks"), party=at_home)
+    pivots = cast(repeated(blocks, "blocks", "block"), "member", key=F.col("pivot"), party=at_home)
     inside = settle(scratch, _compared(members.union(pivots), vectors, settings.threshold))
     links = inside.select("key", "root")
 
@@ -189,8 +186,8 @@ def _verified_links(neighbours: DataFrame, vectors: DataFrame, settings: Setting
     strays = divided.where("root != pivot")
     if not strays.isEmpty():
         everyone = look_up(divided.where("key != pivot"), block_counts(strays, "parties"), "pivot", ["key"], "inner")
-        visitors = cast(everyone.where("root != pivot"), "visitor", block=every("blocks"), party=own("parties"))
-        hosts = cast(everyone, F.expr("if(root = pivot, 'connected host', 'host')"), party=every("parties"))
+        visitors = cast(repeated(everyone.where("root != pivot"), "blocks", "block"), "visitor", party=own("parties"))
+        hosts = cast(repeated(everyone, "parties", "party"), F.expr("if(root = pivot, 'connected host', 'host')"))
         across = _compared(settle(scratch, visitors.union(hosts)), vectors, settings.threshold)
         links = links.union(across.select("key", "root"))
     return links.where("key != root")
