@@ -4,6 +4,7 @@
    has cannot reach the threshold, and is left out as well.
 2. Samples are cut into bands, and texts with an equal band meet in a bucket. Its most typical text is its
    *pivot*, and all buckets of one pivot form a *neighbourhood*, which lists a text once and not per partner.
+   Where a common passage crowds a bucket with unlike texts, an exact prefix filter parts them again.
 3. A neighbourhood is cut into blocks of bounded size, each with a copy of the pivot. A task compares the texts
    of a block exactly, skips those that are already connected, and reports one link per text.
 4. Texts that their block did not connect to the pivot are compared with the other blocks, so cutting loses no
@@ -23,12 +24,13 @@ from hazeline.llm.arrays import changes, from_blobs, mix, row_sums, to_blobs, to
 from hazeline.llm.batches import map_cogroups, map_partitions, whole_groups
 from hazeline.llm.frames import attach, repeated, settle, text_of, with_fields, with_row_keys
 from hazeline.llm.shingle_weights import dealt, document_frequencies, frequencies_of, inverse_frequency, shingles_of
-from hazeline.llm.weighted_sets import WeightedSets, consistent_samples, needed_overlap
+from hazeline.llm.weighted_sets import WeightedSets, consistent_samples, needed_overlap, rare_prefixes, suffices
 from hazeline.operators.components import component_roots
 from hazeline.operators.lookup import look_up
 from hazeline.sources.folders import Scratch, scratch_space
 
-_VECTORS = "key long, total double, shared double, size long, bands array<long>, shingles binary, weights binary"
+_VECTORS = """key long, total double, shared double, size long, bands array<long>, rare array<long>,
+    distinctive boolean, shingles binary, weights binary"""
 # What a text counts for in a block besides its shingles, so that a block of tiny texts is bounded too.
 _SHINGLES_PER_SEAT = 50
 
@@ -38,7 +40,8 @@ class Settings:
     """With 25 bands of 5 samples, a pair at a similarity of 0.8 is missed once in 20,000 times.
 
     ``chunk_bytes`` of text are weighed at a time, and blocks of ``block_shingles`` are compared at a time.
-    Those two bound a task's memory and do not affect the result.
+    Those two bound a task's memory and do not affect the result. A bucket of more than ``crowd`` texts is
+    crowded, and a shingle of at most as many documents is rare; no value of it loses a pair.
     """
 
     threshold: float = 0.8
@@ -47,6 +50,7 @@ class Settings:
     samples_per_band: int = 5
     chunk_bytes: int = 8 << 20
     block_shingles: int = 100_000
+    crowd: int = 256
 
 
 def find_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -105,7 +109,8 @@ def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Set
     """The weights and band hashes of the texts that take part.
 
     A vector lists only the shingles that other documents have too. The rest adds to its ``total``, which keeps
-    similarities exact, and leaving it out of the samples only makes a true pair more likely to meet.
+    similarities exact, and leaving it out of the samples only makes a true pair more likely to meet. ``rare``
+    lists the rare shingles of a text's prefix, and a text is ``distinctive`` if its prefix has no others.
     """
     documents, size = rows.agg(F.count("*"), F.sum(F.col("bytes") + 64)).first()
     count = (size or 0) // settings.chunk_bytes + texts.sparkSession.sparkContext.defaultParallelism
@@ -116,18 +121,22 @@ def _vectors(texts: DataFrame, rows: DataFrame, copies: DataFrame, settings: Set
         frequencies = frequencies_of(shingles, news.filter(news["lane"].is_valid()))
         weights = (shingles.repeats * inverse_frequency(frequencies, documents)).astype(np.float32)
         total, shared = row_sums(weights, shingles.offsets), row_sums(weights * (frequencies > 1), shingles.offsets)
-        takes_part = (shared > 0) & (shared >= needed_overlap(total, shared, settings.threshold))
+        takes_part = (shared > 0) & suffices(shared, total, settings.threshold)
         takes_part &= ~np.isin(keys, news["copy"].drop_null().to_numpy())
 
         listed = np.flatnonzero((frequencies > 1) & np.repeat(takes_part, np.diff(shingles.offsets)))
         offsets = np.append(np.searchsorted(listed, shingles.offsets[:-1][takes_part]), len(listed))
-        hashes, weights = shingles.hashes[listed], weights[listed]
+        hashes, weights, total = shingles.hashes[listed], weights[listed], total[takes_part]
+        frequencies = frequencies[listed]
+        rare, only_rare = rare_prefixes(frequencies, weights, offsets, total, settings.crowd, settings.threshold)
         return {
             "key": keys[takes_part],
-            "total": total[takes_part],
+            "total": total,
             "shared": shared[takes_part],
             "size": np.diff(offsets),
             "bands": _band_hashes(hashes, weights, offsets, settings),
+            "rare": to_lists(hashes[rare].view(np.int64), np.searchsorted(rare, offsets)),
+            "distinctive": only_rare,
             "shingles": to_blobs(hashes, offsets),
             "weights": to_blobs(weights, offsets),
         }
@@ -149,16 +158,36 @@ def _band_hashes(hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, s
 def _neighbourhoods(vectors: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
     """Rows of ``pivot, key, size`` for the texts that share a bucket with a pivot other than themselves.
 
-    A text is left out of a bucket if it has too little shared weight even for the lightest text in it.
+    Distinctive texts leave a crowded bucket, and all its texts also meet in one small bucket per ``rare``
+    shingle. A distinctive text shares one of those with every text that is similar to it.
     """
-    entries = vectors.select("key", "total", "shared", "size", F.explode("bands").alias("bucket"))
-    typical = F.min(F.struct((-F.col("shared") / F.col("total")).alias("oddness"), "key"))["key"]
+    banded = _meetings(vectors, "bands", "texts > 1", settings, scratch)
+    met = banded.where("NOT (crowded AND distinctive)")
+    if not banded.where("crowded").isEmpty():
+        in_crowds = vectors.join(banded.where("crowded"), "key", "left_semi")
+        met = met.union(_meetings(in_crowds, "rare", "texts > 1 AND any_distinctive", settings, scratch))
+    return settle(scratch, met.where("key != pivot").select("pivot", "key", "size").distinct())
+
+
+def _meetings(vectors: DataFrame, column: str, wanted: str, settings: Settings, scratch: Scratch) -> DataFrame:
+    """The pivots that each text meets in the ``wanted`` buckets of a column, and whether it does so in a crowd.
+
+    A text is left out of a bucket if it has too little shared weight even for the lightest text in it. A bucket
+    that no distinctive text would leave does not count as ``crowded``.
+    """
+    entries = vectors.select("key", "total", "shared", "size", "distinctive", F.explode(column).alias("bucket"))
+    typical = F.min(F.struct("distinctive", (-F.col("shared") / F.col("total")).alias("oddness"), "key"))["key"]
     buckets = entries.groupBy("bucket").agg(
-        typical.alias("pivot"), F.min("total").alias("lightest"), F.count("*").alias("texts")
+        typical.alias("pivot"),
+        F.min("total").alias("lightest"),
+        F.count("*").alias("texts"),
+        F.max("distinctive").alias("any_distinctive"),
     )
-    met = look_up(entries, settle(scratch, buckets.where("texts > 1").drop("texts")), "bucket", ["key"], "inner")
+    crowded = (F.col("any_distinctive") & (F.col("texts") > settings.crowd)).alias("crowded")
+    buckets = settle(scratch, buckets.where(wanted).select("bucket", "pivot", "lightest", crowded))
+    met = look_up(entries, buckets, "bucket", ["key"], "inner")
     possible = F.col("shared") >= needed_overlap(F.col("total"), F.col("lightest"), settings.threshold)
-    return settle(scratch, met.where(possible).where("key != pivot").select("pivot", "key", "size").distinct())
+    return settle(scratch, met.where(possible).select("pivot", "key", "size", "crowded", "distinctive").distinct())
 
 
 def _verified_links(neighbours: DataFrame, vectors: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:

@@ -45,6 +45,29 @@ def needed_overlap(total, other_total, threshold: float):
     return (total + other_total) * (threshold / (1 + threshold) - TOLERANCE)
 
 
+def suffices(part: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether a set of weight ``total`` can be similar to one that shares no more than ``part`` of it."""
+    return part >= needed_overlap(total, part, threshold)
+
+
+def rare_prefixes(
+    frequencies: np.ndarray, weights: np.ndarray, offsets: np.ndarray, totals: np.ndarray, limit: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the rare elements in each set's prefix, and whether each prefix has only those.
+
+    Elements are ranked by frequency and then by their given order, which must be the same in all sets. A set's
+    prefix ends where the rest no longer ``suffices``, so the first element that two similar sets share is in the
+    prefixes of both (Chaudhuri et al., 2006). An element is rare up to a frequency of ``limit``.
+    """
+    rare = np.flatnonzero(frequencies <= limit)
+    owner = np.searchsorted(offsets, rare, "right") - 1
+    rare = rare[np.lexsort((frequencies[rare], owner))]
+    passed = np.append(0, np.cumsum(weights[rare], dtype=np.float64))
+    frequent = row_sums(weights * (frequencies > limit), offsets)
+    rest = frequent[owner] + passed[np.searchsorted(owner, owner, "right")] - passed[:-1]
+    return np.sort(rare[suffices(rest, totals[owner], threshold)]), ~suffices(frequent, totals, threshold)
+
+
 @dataclass
 class WeightedSets:
     """Sets between ``offsets``. Their ``totals`` also count the elements left out because no other set has them."""

@@ -8,10 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hazeline.llm import queries
-from hazeline.llm.arrays import mix
+from hazeline.llm import near_duplicates, queries
+from hazeline.llm.arrays import mix, offsets_of
 from hazeline.llm.near_duplicates import Settings, find_near_duplicates
-from hazeline.llm.weighted_sets import consistent_samples
+from hazeline.llm.weighted_sets import consistent_samples, rare_prefixes
 from tests.llm.support import collect_unharmed, documents, prose, texts_by_id, with_clashes
 
 
@@ -53,12 +53,44 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(scale):
     assert np.mean(samples[0] == samples[1]) == pytest.approx(similarity, abs=0.025)
 
 
+@pytest.mark.parametrize("limit", [0, 2, 4, 9])
+def test_a_distinctive_set_shares_a_rare_prefix_element_with_every_similar_set(limit):
+    rng = np.random.default_rng(limit)
+    sets, frequencies = rng.choice([0, 1, 2], (600, 7), p=[0.3, 0.5, 0.2]), np.array([3, 1, 8, 2, 2, 9, 4])
+    sets = sets[sets.any(axis=1)]
+    owners, elements = np.nonzero(sets)
+    weights, offsets = sets[owners, elements].astype(np.float32), offsets_of(np.bincount(owners))
+    rare, distinctive = rare_prefixes(frequencies[elements], weights, offsets, sets.sum(axis=1), limit, 0.8)
+
+    prefixes = np.zeros_like(sets)
+    prefixes[owners[rare], elements[rare]] = 1
+    similar = 5 * np.minimum(sets[:, None], sets).sum(axis=2) >= 4 * np.maximum(sets[:, None], sets).sum(axis=2)
+    assert (prefixes @ prefixes.T)[similar & distinctive].all()
+    assert distinctive.any() == (limit > 0) and prefixes.sum(axis=1).max() <= 3
+
+
+def test_a_common_passage_does_not_make_its_texts_neighbours(spark, monkeypatch):
+    rng, passage, sizes = random.Random(2), prose(0, 150), []
+    texts = [f"{passage} {prose(seed, 70)}" for seed in range(1, 121)]
+    texts += [edited(rng, text, rng.randint(0, 5)) for text in texts]
+    verify = near_duplicates._verified_links
+
+    def watched(neighbours, *arguments):
+        sizes.extend(count for _, count in neighbours.groupBy("pivot").count().collect())
+        return verify(neighbours, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", watched)
+    found = find_near_duplicates(documents(spark, texts), Settings(crowd=6)).collect()
+    assert {row.doc_id: row.class_id for row in found} == brute_force(dict(enumerate(texts)))
+    assert max(sizes) < 30
+
+
 def test_small_blocks_and_chunks_lose_no_link(spark, nothing_is_small):
     rng, texts = random.Random(5), [prose(family, 120) for family in range(3)]
     for _ in range(110):
         texts.append(edited(rng, rng.choice(texts), rng.randint(0, 4)))
     texts += [edited(rng, texts[0], 1) for _ in range(40)] + [texts[1][: 600 + 25 * step] for step in range(8)]
-    found = find_near_duplicates(documents(spark, texts), Settings(chunk_bytes=50_000, block_shingles=700))
+    found = find_near_duplicates(documents(spark, texts), Settings(chunk_bytes=50_000, block_shingles=700, crowd=12))
     classes = {row.doc_id: row.class_id for row in found.collect()}
     assert classes == brute_force(dict(enumerate(texts))) and 10 < len(set(classes.values())) < 100
 
