@@ -3,13 +3,16 @@
 import ipaddress
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.llm.batches import with_computed
 from hazeline.llm.frames import text_of
@@ -52,6 +55,11 @@ def _card_of(fewest: int, most: int) -> Callable[[str], bool]:
     return lambda value: fewest <= len(digits := _digits(value)) <= most and passes_luhn(digits)
 
 
+def _is_short_card(value: str) -> bool:
+    """A number that runs into a word is none. Its match takes in that letter, so the digits are not tried again."""
+    return value[-1] in "0123456789" and _card_of(13, 15)(value)
+
+
 def _is_ipv4(value: str) -> bool:
     parts = [part.lstrip("0") for part in value.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -96,6 +104,8 @@ class Recognizer:
     opening_run: str = ""
     # How many trailing words a match may have swallowed.
     spare_words: int = 0
+    # An RE2 pattern that every confirmed match contains. Of a batch, only the texts that show it are searched.
+    sign: str = ""
 
     def spans(self, text: str) -> Iterator[Span]:
         if not any(character in text for character in self.needs):
@@ -125,6 +135,7 @@ class Recognizer:
 
 
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment tarjeta visa"
+_CARD_SIGN = "[0-9](?:[ -]?[0-9]){12}"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _HOST_WORDS = "address client host ip ipv server"
 
@@ -137,9 +148,19 @@ RECOGNIZERS = (
         base=True,
         needs="@",
         opening_run="[A-Za-z0-9._%+-]",
+        sign=r"@[A-Za-z0-9-]+\.",
+    ),
+    Recognizer(
+        "ip",
+        r"[0-9]++(?:\.[0-9]++){3}",
+        score=0.6,
+        context=_HOST_WORDS,
+        confirm=_is_ipv4,
+        base=True,
+        opening_run="[0-9]",
+        sign=r"\.[0-9]+\.[0-9]+\.[0-9]",
     ),
-    Recognizer("ip", r"[0-9]++(?:\.[0-9]++){3}", 0.6, _HOST_WORDS, _is_ipv4, base=True, opening_run="[0-9]"),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, _card_of(16, 19), base=True),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, _card_of(16, 19), base=True, sign=_CARD_SIGN),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -148,6 +169,7 @@ RECOGNIZERS = (
         confirm=lambda value: 8 <= len(_digits(value)) <= 15,
         base=True,
         needs="+",
+        sign=r"\+[0-9]",
     ),
     Recognizer(
         "iban",
@@ -156,10 +178,24 @@ RECOGNIZERS = (
         context="account bank compte cuenta iban konto",
         confirm=_is_iban,
         spare_words=2,
+        sign="[A-Z]{2}[0-9]{2}",
+    ),
+    Recognizer("short_card", r"(?<![\w+])[3-6](?:[ -]?[0-9])++\w?", 0.4, _CARD_WORDS, _is_short_card, sign=_CARD_SIGN),
+    Recognizer(
+        "ssn",
+        r"(?<![\w-])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![\w-])",
+        score=0.4,
+        context="security social ssn",
+        confirm=_is_ssn,
+        sign="[ -][0-9]{2}[ -][0-9]{4}",
+    ),
+    Recognizer(
+        "local_phone",
+        r"(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        score=0.4,
+        context=_PHONE_WORDS,
+        sign="[0-9]{3}[ .-][0-9]{4}",
     ),
-    Recognizer("short_card", r"(?<![\w+])[3-6](?:[ -]?[0-9])++\b", 0.4, _CARD_WORDS, _card_of(13, 15)),
-    Recognizer("ssn", r"(?<![\w-])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?![\w-])", 0.4, "security social ssn", _is_ssn),
-    Recognizer("local_phone", r"(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", 0.4, _PHONE_WORDS),
     Recognizer(
         "ipv6",
         r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
@@ -167,6 +203,7 @@ RECOGNIZERS = (
         context=_HOST_WORDS,
         confirm=_is_ipv6,
         needs=":",
+        sign=":[0-9A-Fa-f]{0,4}:",
     ),
     Recognizer(
         "secret",
@@ -175,6 +212,7 @@ RECOGNIZERS = (
         context="apikey credential key passwd password passwort secret token",
         confirm=lambda value: 0 < len(_digits(value)) < len(value),
         needs="=:",
+        sign="""[=:] ?["']?[A-Za-z0-9_+/-]{12}""",
     ),
 )
 
@@ -196,6 +234,20 @@ def find_spans(text: str, min_score: float = MIN_SCORE, recognizers: Sequence[Re
     return found
 
 
+def find_in_batch(
+    texts: pa.Array, min_score: float = MIN_SCORE, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> list[list[Span]]:
+    """``find_spans`` of each text. One pass over all their bytes tells which texts are worth searching."""
+    any_sign = "|".join(f"(?:{recognizer.sign})" for recognizer in recognizers)
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_sign))
+    suspects, called_for = texts.take(rows), defaultdict(list)
+    for recognizer in recognizers:
+        for row in rows.filter(pc.match_substring_regex(suspects, recognizer.sign)).to_pylist():
+            called_for[row].append(recognizer)
+    found = {row: find_spans(texts[row].as_py(), min_score, own) for row, own in called_for.items()}
+    return [found.get(row, []) for row in range(len(texts))]
+
+
 def redact(text: str, spans: Sequence[Span]) -> str:
     """Put a placeholder such as ``[EMAIL]`` for each span; overlapping spans share that of the first."""
     parts, position = [], 0
@@ -216,7 +268,7 @@ def find_personal_data(
     """
 
     def scan(batch: pa.RecordBatch) -> dict:
-        return {"pii_spans": [find_spans(text, min_score, recognizers) for text in batch["text"].to_pylist()]}
+        return {"pii_spans": find_in_batch(batch["text"], min_score, recognizers)}
 
     return with_computed(docs, {"text": text_of()}, scan, _SPANS)
 
@@ -227,8 +279,10 @@ def redact_personal_data(
     """As ``find_personal_data``, and add ``redacted_text``, which is empty for a null text."""
 
     def scan(batch: pa.RecordBatch) -> dict:
-        texts = batch["text"].to_pylist()
-        spans = [find_spans(text, min_score, recognizers) for text in texts]
-        return {"pii_spans": spans, "redacted_text": list(map(redact, texts, spans))}
+        spans = find_in_batch(batch["text"], min_score, recognizers)
+        changed = [redact(text.as_py(), own) if own else None for text, own in zip(batch["text"], spans)]
+        return {"pii_spans": spans, "redacted_text": changed}
 
-    return with_computed(docs, {"text": text_of()}, scan, f"{_SPANS}, redacted_text string")
+    # Only the texts that change travel back to the JVM.
+    scanned = with_computed(docs, {"text": text_of()}, scan, f"{_SPANS}, redacted_text string")
+    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", text_of()))

@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm import queries
+from hazeline.llm import pii, queries
 from hazeline.llm.pii import find_personal_data, find_spans, redact, redact_personal_data
 from tests.llm.support import collect_unharmed, documents, texts_by_id, with_clashes
 
@@ -76,6 +78,27 @@ def test_long_runs_take_linear_time(unit):
     assert [span[:3] for span in find_spans("a@b.c " + unit * 100_000 + "x @")] == [("email", 0, 5)]
 
 
+def test_a_row_of_digits_that_runs_into_a_word_is_read_once():
+    began = time.process_time()
+    assert find_spans("4 " * 40_000 + "4x") == find_spans("amex 3782 822463 10005x") == []
+    assert time.process_time() - began < 2
+
+
+EVERY_KIND = ["b@c.d", "1.2.3.4", CARD, "+49 30 1234", "BE68 5390 0754 7034", "3782 822463 10005", "123-45-6789"]
+EVERY_KIND += ["(202) 555-0142", "2001:db8::7", "='0123456789abcdef"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"é \n-1", *EVERY_KIND]), max_size=6).map("".join), max_size=4))
+def test_screening_a_batch_loses_no_span(texts):
+    assert pii.find_in_batch(pa.array(texts, pa.string()), 0) == [find_spans(text, 0) for text in texts]
+
+
+def test_a_text_is_searched_only_for_the_kinds_it_shows_a_sign_of(monkeypatch):
+    monkeypatch.setattr(pii, "find_spans", lambda text, score, recognizers: [each.kind for each in recognizers])
+    assert pii.find_in_batch(pa.array(["in 1999: 3 + 4 = 7", "since 2001 at a@b.example"])) == [[], ["email"]]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (None, ""), (2, f"😀 {CARD}"), (2, f"😀 {CARD}"), (3, "9" * 5000 + ".1.1.1")]
     found = collect_unharmed(redact_personal_data(with_clashes(documents(spark, rows), "pii_spans")))
