@@ -11,6 +11,7 @@ rows back, and a late retry brings them in. To make that possible three kinds of
 
 A batch reads only the partitions of these that it can affect, and adds nothing to them if it is repeated.
 No row is ever dropped from them, since any run can still fail, but their small files are merged.
+Their keys are ``counted`` before a join, so that only a bounded number ever passes through the driver.
 """
 
 from functools import partial
@@ -28,6 +29,7 @@ from hazeline.ingest.answers import (
 )
 from hazeline.ingest.load import answer_rows, weeks_covered, with_bodies, write_order
 from hazeline.ingest.request_log import append_to_log
+from hazeline.operators.lookup import counted
 from hazeline.operators.ranking import first_rows, last_rows
 from hazeline.session import run_together
 from hazeline.sources.compaction import compact
@@ -113,8 +115,8 @@ def _add_candidates(warehouse: Warehouse, feed: Feed, responses: DataFrame, scra
     rows = scratch.save(answer_rows(responses, feed))
     if not (partitions := partitions_of(rows, candidates)):
         return
-    known = warehouse.read(candidates, partitions)
-    first_claims = rows.select(key).distinct().join(known, key, "left_anti")
+    known = counted(warehouse.read(candidates, partitions))
+    first_claims = counted(scratch.save(rows.select(key).distinct().join(known, key, "left_anti")))
 
     def displaced(weeks: set[str] | None) -> DataFrame:
         return warehouse.read(table, weeks).join(first_claims, key, "left_semi")
@@ -131,11 +133,11 @@ def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs:
     if not partitions:
         return
     candidates = warehouse.read(kept, partitions)
-    claimed = candidates.join(runs, "run_id", "left_semi").select(key).distinct()
-    rivals = candidates.join(claimed, key, "left_semi")
+    claimed = scratch.save(candidates.join(runs, "run_id", "left_semi").select(key).distinct())
+    rivals = candidates.join(counted(claimed), key, "left_semi")
 
     run_weeks = weeks_of(rivals.where("response_id IS NOT NULL"), "ingested_at")
-    loaded = rivals.join(warehouse.read(_LOADED, run_weeks), "response_id", "left_semi")
+    loaded = rivals.join(counted(warehouse.read(_LOADED, run_weeks)), "response_id", "left_semi")
     standing = loaded.unionByName(rivals.where("response_id IS NULL"))
     winners = last_rows(standing, key, [F.isnotnull("response_id"), *write_order(feed)])
     if feed.is_hourly:
@@ -150,7 +152,7 @@ def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs:
 def _settle_log(warehouse: Warehouse, responses: DataFrame) -> None:
     """Take back the log rows of answers that no longer count, then log those that now do."""
     weeks = weeks_of(responses, "run_at")
-    loaded = warehouse.read(_LOADED, weeks)
+    loaded = counted(warehouse.read(_LOADED, weeks))
     if warehouse.holds(API_REQUESTS):
         withdrawn = responses.join(loaded, "response_id", "left_anti").select("response_id")
         stale = warehouse.read(API_REQUESTS, weeks, lineage=True).join(withdrawn, "response_id", "left_semi")

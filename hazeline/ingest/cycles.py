@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.ingest.answers import feed_outcomes
 from hazeline.ingest.arrivals import apply_responses, without_copies
 from hazeline.ingest.load import LAST_LOAD_OUTCOMES, LAST_LOAD_REFUSALS, LoadReport, record_refusals
+from hazeline.operators.lookup import counted
 from hazeline.operators.ranking import last_id, last_rows
 from hazeline.session import run_together
 from hazeline.sources.compaction import compact
@@ -44,14 +45,14 @@ def load_new_runs(warehouse: Warehouse, landed: DataFrame) -> LoadReport:
     for table in (CYCLES, _TAKEN):
         compact(warehouse, table)
     cycle = last_id(warehouse.read(CYCLES), "cycle") + 1
-    taken = warehouse.read(_TAKEN).where(F.col("cycle") < cycle)
+    taken = counted(warehouse.read(_TAKEN).where(F.col("cycle") < cycle))
     refused = warehouse.read(LAST_LOAD_REFUSALS).limit(0)
     with scratch_space(warehouse.spark) as scratch:
         new = scratch.save(landed.select("response_id", "run_at").distinct().join(taken, "response_id", "left_anti"))
         first, last = new.agg(F.min("response_id"), F.max("response_id")).first()
         if first is not None:
             recent = without_copies(landed.where(F.col("response_id").between(first, last)))
-            calls = apply_responses(warehouse, recent.join(new, "response_id", "left_semi"), scratch)
+            calls = apply_responses(warehouse, recent.join(counted(new), "response_id", "left_semi"), scratch)
             refused, *_ = run_together(
                 warehouse.spark,
                 lambda: record_refusals(warehouse, calls, feed_outcomes(calls)),

@@ -10,6 +10,8 @@ ROWS_PER_PIECE = 256
 PIECES_PER_TASK = 32
 # Bounds the broadcast list of keys. A key that misses the list holds under 1 / 10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
+# About what a key of a few numbers takes in the hash table of a broadcast.
+BYTES_PER_KEY = 100
 
 Spread = Sequence[Column | str]
 
@@ -42,8 +44,24 @@ def with_pieces(rows: DataFrame, key: str, spread: Spread, name: str) -> DataFra
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_limit(table)
+
+
+def are_few(keys: DataFrame) -> bool:
+    """Whether keys are within the session's limit for broadcasts by their number, which this counts.
+
+    Spark goes by the size of their files. Sorted keys take next to nothing there, so millions can look small.
+    """
+    return keys.count() * BYTES_PER_KEY <= _broadcast_limit(keys)
+
+
+def counted(keys: DataFrame) -> DataFrame:
+    """Keys for the right side of a semi or anti join, which Spark may broadcast only if they ``are_few``."""
+    return keys if are_few(keys) else keys.hint("merge")
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _piece_counts(rows: DataFrame, key: str) -> DataFrame:

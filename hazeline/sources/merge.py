@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.lookup import counted
 from hazeline.operators.ranking import last_rows
 from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
@@ -45,7 +46,7 @@ def replace_keys(
     """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(keys, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+        return stored.join(counted(keys), keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
 
     warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), swap)
 
