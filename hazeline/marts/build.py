@@ -21,8 +21,9 @@ from hazeline.marts.tables import (
 )
 from hazeline.session import run_together
 from hazeline.sources.folders import scratch_space
+from hazeline.sources.lanes import joining_in_lanes
 from hazeline.sources.tables import Table
-from hazeline.sources.warehouse import Warehouse
+from hazeline.sources.warehouse import Warehouse, are_many
 
 ROLLING_MARTS = (ANOMALIES, FORECAST)
 #: The columns of both rolling marts, which are computed together.
@@ -43,7 +44,7 @@ def write_marts(warehouse: Warehouse, as_of: datetime, marts: Collection[Table])
     read, replace, live = warehouse.read, warehouse.replace, LiveMarts(warehouse.read)
     layers = (
         {
-            (HOURLY_RISK,): lambda: replace(HOURLY_RISK, live.hourly_risk()),
+            (HOURLY_RISK,): partial(_write_risk, warehouse, live),
             (CITY_ALERTS,): lambda: replace(CITY_ALERTS, live.city_alerts(as_of)),
             # Prepared here, so that not even the first refresh has to read the whole history.
             ROLLING_MARTS: lambda: summaries.daily_readings(warehouse),
@@ -59,6 +60,11 @@ def write_marts(warehouse: Warehouse, as_of: datetime, marts: Collection[Table])
         run_together(warehouse.spark, *[job for served, job in layer.items() if any(mart in marts for mart in served)])
 
 
+def _write_risk(warehouse: Warehouse, live: LiveMarts) -> None:
+    with joining_in_lanes(warehouse.spark):
+        warehouse.replace(HOURLY_RISK, risk.hourly_risk_by_week(live.air, live.weather, live.cities), gather=False)
+
+
 def _write_latest(warehouse: Warehouse, marts: Collection[Table]) -> None:
     if LATEST_RISK in marts:
         warehouse.replace(LATEST_RISK, risk.latest_city_risk(warehouse.read(HOURLY_RISK)))
@@ -67,10 +73,11 @@ def _write_latest(warehouse: Warehouse, marts: Collection[Table]) -> None:
 
 
 def _write_rolling(warehouse: Warehouse, marts: Collection[Table]) -> None:
-    """One sort by city and one gathering by week serve both marts, which are then plain projections."""
+    """One sort by city, and for a long history one gathering by week, serve both marts, which are projections."""
     with scratch_space(warehouse.spark) as scratch:
         figures = rolling.with_scores_and_forecast(warehouse.read(HOURLY_RISK))
-        by_week = Warehouse(warehouse.spark, scratch.folder).replace(ROLLING_FIGURES, figures)
+        gather = not warehouse.holds(HOURLY_RISK) or are_many(warehouse.partitions(HOURLY_RISK))
+        by_week = Warehouse(warehouse.spark, scratch.folder).replace(ROLLING_FIGURES, figures, gather)
         writes = [partial(warehouse.replace, mart, by_week, gather=False) for mart in ROLLING_MARTS if mart in marts]
         run_together(warehouse.spark, *writes)
 

@@ -9,6 +9,7 @@ from hazeline.marts.tables import BI_SUMMARY, BI_TRENDS, HOURLY_RISK
 from hazeline.operators.lookup import fits_broadcast, look_up
 from hazeline.operators.ranking import last_rows
 from hazeline.sources.folders import Scratch
+from hazeline.sources.lanes import LANE, Lanes
 from hazeline.sources.tables import HOUR_KEY, WEATHER_MEASURES
 
 
@@ -59,10 +60,11 @@ def with_weather(air: DataFrame, weather: DataFrame, how: str = "left") -> DataF
     """Add the weather measures of the same city and hour, and ``weather_ingested_at``.
 
     Both sides grow with the data and compress too well for their file sizes to be a guide, so the join
-    is never a broadcast. Its key is unique on both sides, so it cannot be skewed.
+    is never a broadcast. Its key is unique on both sides, so it cannot be skewed. Rows in lanes meet there.
     """
-    columns = weather.selectExpr(*HOUR_KEY, *WEATHER_MEASURES, "ingested_at AS weather_ingested_at")
-    return air.join(columns.hint("merge"), list(HOUR_KEY), how)
+    key = [LANE, *HOUR_KEY] if LANE in weather.columns else list(HOUR_KEY)
+    columns = weather.selectExpr(*key, *WEATHER_MEASURES, "ingested_at AS weather_ingested_at")
+    return air.join(columns.hint("merge"), key, how)
 
 
 def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
@@ -70,6 +72,19 @@ def city_hourly_risk(air: DataFrame, weather: DataFrame, cities: DataFrame) -> D
     return with_city(scored_hours(air, weather), cities, air).selectExpr(*HOURLY_RISK.columns)
 
 
+def hourly_risk_by_week(air: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+    """``city_hourly_risk`` with its rows together by week. Write it while ``joining_in_lanes``.
+
+    Only the narrow raw rows are shuffled, once. Cities that are too many to broadcast go to the lanes of their hours.
+    """
+    lanes = Lanes.measure(air, weather)
+    hours = scored_hours(lanes.deal(air), lanes.deal(weather))
+    if fits_broadcast(cities):
+        return hours.join(F.broadcast(cities), "city_id").selectExpr(*HOURLY_RISK.columns)
+    places = lanes.mark(air).select(LANE, "city_id").distinct().join(cities.hint("merge"), "city_id")
+    return hours.join(places.repartition(LANE).hint("merge"), [LANE, "city_id"]).selectExpr(*HOURLY_RISK.columns)
+
+
 def scored_hours(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the risk mart's columns, except those of the city, keeping whatever else the hours carry."""
     scored = with_weather(air, weather).withColumns(

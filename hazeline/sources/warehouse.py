@@ -24,6 +24,8 @@ _NO_WEEK = "1970-01-01"
 _MAX_FILES_PER_TASK = 3
 # The current week holds most rows, so a week is gathered in several parts, which Spark splits further if large.
 _PARTS_PER_WEEK = 8
+# A task that holds whole cities still fills a file of useful size for each of this many weeks, a quarter of a year.
+_MAX_WEEKS_PER_TASK = 13
 
 
 def table_folder(spark: SparkSession, folder: str, table: Table) -> TableFolder:
@@ -51,6 +53,11 @@ def partitions_of(rows: DataFrame, table: Table) -> set[str]:
     return _distinct_text(rows, _partition_of(table))
 
 
+def are_many(weeks: Partitions) -> bool:
+    """Whether rows that are together by city would make too many files unless they are gathered by week."""
+    return len(weeks) > _MAX_WEEKS_PER_TASK
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``.
@@ -120,7 +127,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as read back.
 
-        Rows that come straight from a partitioned table are together by week and need no ``gather``.
+        Rows that come straight from a partitioned table or from lanes are together by week and need no ``gather``.
         """
         if table.partitioned_on:
             self._overwrite(table, rows, gather=gather)
@@ -211,4 +218,4 @@ def _writer(
     if gather and (partitions is None or len(partitions) > _MAX_FILES_PER_TASK):
         part = F.pmod(F.xxhash64(table.key[0]), F.lit(1 if table.buckets else _PARTS_PER_WEEK))
         rows = rows.withColumn("_part", part).hint("rebalance", name, "_part").drop("_part")
-    return rows.sortWithinPartitions(name, *table.key).write.partitionBy(name)
+    return rows.sortWithinPartitions(name, *table.key).write.option("compression", "zstd").partitionBy(name)

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hazeline.ingest.cycles import load_new_runs
+from hazeline.marts.build import ROLLING_FIGURES, write_marts
+from hazeline.marts.live import LiveMarts
+from hazeline.marts.tables import ANOMALIES, HOURLY_RISK
 from hazeline.sources.tables import AIR_QUALITY_HOURLY as AIR
 from hazeline.sources.tables import FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse
-from tests.support import air, city, frame, hourly_body, response, values, weather, write_tables
+from tests.support import air, assert_same_rows, city, frame, hour, hourly_body, response, values, weather, write_tables
 
 # One hour in each of six weeks.
 OFFSETS = range(0, 1000, 168)
@@ -40,6 +43,10 @@ def plans(monkeypatch):
     return found
 
 
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"\bExchange ", plan))
+
+
 def answers(spark, offsets, *us_aqi: int):
     """One run per value, each of which gives it to these hours of the first city."""
     bodies = [hourly_body(offsets, us_aqi=[value] * len(offsets)) for value in us_aqi]
@@ -54,3 +61,18 @@ def test_many_hours_are_not_broadcast_because_their_files_are_small(spark, wareh
     every_plan = "".join(plan for own in plans.values() for plan in own)
     assert not re.findall(r"BroadcastHashJoin \[city_id\S+ observation_time", every_plan)
     assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 1000
+
+
+def test_a_build_shuffles_each_input_once_and_no_finished_row(warehouse, plans):
+    write_marts(warehouse, hour(0), [HOURLY_RISK, ANOMALIES])
+    assert [shuffles(plans[table.name][0]) for table in (HOURLY_RISK, ROLLING_FIGURES, ANOMALIES)] == [2, 1, 0]
+
+
+def test_weeks_of_many_lanes_and_cities_without_a_broadcast_change_no_row(
+    spark, awkward_dir, nothing_is_small, plans, monkeypatch
+):
+    monkeypatch.setattr("hazeline.sources.lanes.ROWS_PER_LANE", 20)
+    warehouse = Warehouse.branch(spark, awkward_dir)
+    write_marts(warehouse, hour(0), [HOURLY_RISK])
+    assert shuffles(plans[HOURLY_RISK.name][0].partition("LeftOuter")[0]) == 0
+    assert_same_rows(warehouse.read(HOURLY_RISK), LiveMarts(warehouse.read).hourly_risk())
