@@ -16,8 +16,9 @@ from hazeline.marts.build import ROLLING_FIGURES, write_marts
 from hazeline.marts.tables import ANOMALIES, BI_TRENDS, FORECAST, HOURLY_RISK, LATEST_RISK, MARTS
 from hazeline.session import run_together
 from hazeline.sources.folders import Scratch, scratch_space
+from hazeline.sources.lanes import joining_in_lanes
 from hazeline.sources.tables import AIR_QUALITY_HOURLY, CITIES, WEATHER_HOURLY, Table
-from hazeline.sources.warehouse import Warehouse, weeks_of
+from hazeline.sources.warehouse import Warehouse, are_many, week_of, weeks_of
 
 # The longest history that any mart looks back on, in readings.
 _HISTORY = max(rolling.ANOMALY_LOOKBACK, rolling.LONG_AVERAGE)
@@ -30,6 +31,8 @@ class Revision:
     warehouse: Warehouse
     #: ``city_id``, ``day`` and ``is_stale`` of every needed day.
     days: DataFrame
+    #: The same in one row per ``city_id`` and ``_week``, with a bit for each ``_needed`` and ``_stale`` weekday.
+    calendar: DataFrame
     needed_weeks: Collection[str]
     stale_weeks: Collection[str]
 
@@ -60,21 +63,29 @@ class Revision:
             .withColumn("is_needed", F.coalesce(next_stale_start, F.max(end).over(backwards)) - end < _HISTORY)
         )
         needed = scratch.save(marked.where("is_needed").select("city_id", "day", "is_stale"))
-        return cls(warehouse, needed, weeks_of(needed, "day"), weeks_of(needed.where("is_stale"), "day"))
+        bit = F.expr("shiftleft(1, weekday(day))")
+        weekdays = F.bit_or(bit).alias("_needed"), F.bit_or(F.when(F.col("is_stale"), bit)).alias("_stale")
+        calendar = scratch.save(needed.groupBy("city_id", week_of(F.col("day")).alias("_week")).agg(*weekdays))
+        return cls(warehouse, needed, calendar, weeks_of(needed, "day"), weeks_of(needed.where("is_stale"), "day"))
 
     def needed(self, table: Table) -> DataFrame:
         """The rows of an hourly table from which the stale days can be recomputed."""
-        return _by_day(self.warehouse.read(table, self.needed_weeks), self.days, "left_semi")
+        return self._by_day(self.warehouse.read(table, self.needed_weeks), "_needed", "left_semi")
 
     def apply(self, table: Table, recomputed: DataFrame) -> None:
         """Replace the stale days of an hourly table by those in ``recomputed``."""
-        stale = self.days.where("is_stale")
 
         def swap(stored: DataFrame) -> DataFrame:
-            fresh = _by_day(recomputed.select(table.columns), stale, "left_semi")
-            return _by_day(stored, stale, "left_anti").unionByName(fresh)
+            fresh = self._by_day(recomputed.select(table.columns), "_stale", "left_semi")
+            return self._by_day(stored, "_stale", "left_anti").unionByName(fresh)
 
-        self.warehouse.rewrite(table, lambda: self.stale_weeks, swap)
+        self.warehouse.rewrite(table, lambda: self.stale_weeks, swap, are_many(self.stale_weeks))
+
+    def _by_day(self, hours: DataFrame, weekdays: str, how: str) -> DataFrame:
+        """Match hours with the marked days. Even if that takes a shuffle, each city's week stays together."""
+        marks = self.calendar.selectExpr("city_id AS _city", "_week", weekdays)
+        same_week = (F.col("city_id") == F.col("_city")) & (week_of(F.col("observation_time")) == F.col("_week"))
+        return hours.join(marks, same_week & (F.bit_get(weekdays, F.weekday("observation_time")) == 1), how)
 
 
 def refresh_marts(
@@ -92,7 +103,8 @@ def refresh_marts(
     with scratch_space(warehouse.spark) as scratch:
         revision = Revision.of(warehouse, revised_hours, scratch)
         air, weather = revision.needed(AIR_QUALITY_HOURLY), revision.needed(WEATHER_HOURLY)
-        scored = scratch.save(risk.city_hourly_risk(air, weather, warehouse.read(CITIES)))
+        with joining_in_lanes(warehouse.spark):
+            scored = scratch.save(risk.hourly_risk_by_week(air, weather, warehouse.read(CITIES)))
         figures = scratch.save(rolling.with_scores_and_forecast(scored).select(ROLLING_FIGURES.columns))
 
         def refresh_latest() -> None:
@@ -112,7 +124,3 @@ def refresh_marts(
 
 def _day() -> Column:
     return F.to_date("observation_time").alias("day")
-
-
-def _by_day(hours: DataFrame, days: DataFrame, how: str) -> DataFrame:
-    return hours.select("*", _day()).join(days, ["city_id", "day"], how).drop("day")

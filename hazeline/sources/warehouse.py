@@ -144,18 +144,22 @@ class Warehouse:
             self.replace(table, self.read(table, lineage=True).unionByName(_conformed(table, rows)))
 
     def rewrite(
-        self, table: Table, partitions: Callable[[], Partitions], change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        partitions: Callable[[], Partitions],
+        change: Callable[[DataFrame], DataFrame],
+        gather: bool = True,
     ) -> None:
         """Replace the rows of some partitions by ``change(those rows)``.
 
         ``partitions`` must name every partition in which ``change`` adds, alters or drops a row. The first
-        write to a table covers all of it, so then they are not worked out.
+        write to a table covers all of it, so then they are not worked out. ``gather`` is as in ``replace``.
         """
         self.finish_swaps(table)
         if not self.holds(table):
-            self._overwrite(table, change(self.read(table, lineage=True)))
+            self._overwrite(table, change(self.read(table, lineage=True)), gather=gather)
         elif touched := partitions():
-            self._overwrite(table, change(self.read(table, touched, lineage=True)), touched)
+            self._overwrite(table, change(self.read(table, touched, lineage=True)), touched, gather)
 
     def finish_swaps(self, table: Table) -> None:
         """Complete an overwrite of the table that broke off, if there is one."""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 from hazeline.ingest.cycles import load_new_runs
 from hazeline.marts.build import ROLLING_FIGURES, write_marts
 from hazeline.marts.live import LiveMarts
+from hazeline.marts.refresh import refresh_marts
 from hazeline.marts.tables import ANOMALIES, HOURLY_RISK
+from hazeline.sources.merge import upsert
 from hazeline.sources.tables import AIR_QUALITY_HOURLY as AIR
 from hazeline.sources.tables import FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse
@@ -76,3 +78,13 @@ def test_weeks_of_many_lanes_and_cities_without_a_broadcast_change_no_row(
     write_marts(warehouse, hour(0), [HOURLY_RISK])
     assert shuffles(plans[HOURLY_RISK.name][0].partition("LeftOuter")[0]) == 0
     assert_same_rows(warehouse.read(HOURLY_RISK), LiveMarts(warehouse.read).hourly_risk())
+
+
+def test_a_refresh_of_several_weeks_does_not_shuffle_the_written_marts(spark, warehouse, plans):
+    marts, revised = [HOURLY_RISK, ANOMALIES], frame(spark, AIR, [air(1, offset, 20) for offset in OFFSETS])
+    write_marts(warehouse, hour(0), marts)
+    upsert(warehouse, AIR, revised)
+    refresh_marts(warehouse, revised, hour(0), marts)
+    for mart in marts:
+        assert shuffles(plans[mart.name][1]) == 0
+        assert values(warehouse.read(mart), "us_aqi") == [10] * 6 + [20] * 6
