@@ -29,7 +29,7 @@ from hazeline.session import run_together
 from hazeline.sources import tables
 from hazeline.sources.feeds import FEEDS, Feed
 from hazeline.sources.folders import Scratch, scratch_space
-from hazeline.sources.merge import INCOMING, upsert
+from hazeline.sources.merge import upsert
 from hazeline.sources.tables import Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
 
@@ -161,12 +161,11 @@ def feed_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_answers(warehouse: Warehouse, feed: Feed, answers: DataFrame, scratch: Scratch) -> None:
-    rows, order = answer_rows(answers, feed), write_order(feed)
+    winners = last_rows(answer_rows(answers, feed), feed.table.key, write_order(feed))
     if feed.is_hourly:
-        upsert(warehouse, feed.table, rows, [INCOMING, *order], partial(weeks_covered, answers, feed))
+        upsert(warehouse, feed.table, scratch.save(winners.select(feed.table.columns)), reduced=True)
     else:
-        winners = scratch.save(last_rows(rows, feed.table.key, order))
-        upsert(warehouse, feed.table, with_bodies(winners, answers.where(F.col("source") == feed.source)))
+        upsert(warehouse, feed.table, with_bodies(scratch.save(winners), answers.where(F.col("source") == feed.source)))
 
 
 def _report(warehouse: Warehouse, calls: DataFrame, outcomes: DataFrame) -> LoadReport:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.lookup import counted
 from hazeline.operators.ranking import last_rows
-from hazeline.sources.tables import Table
+from hazeline.sources.lanes import LANE, Lanes
+from hazeline.sources.tables import HOUR_KEY, Table
 from hazeline.sources.warehouse import Warehouse, weeks_of
 
 #: In a precedence, true for incoming rows and null for stored ones.
@@ -21,19 +22,24 @@ def upsert(
     rows: DataFrame,
     precedence: Sequence[Column | str] = (INCOMING,),
     weeks: Callable[[], Collection[str]] | None = None,
+    reduced: bool = False,
 ) -> None:
     """Merge rows into a table, keeping for each key the one whole row of greatest ``precedence``.
 
     Only the weeks that the rows touch are rewritten. Pass ``weeks`` if there is a cheaper way to learn
-    them than by evaluating the rows.
+    them than by evaluating the rows. Rows are ``reduced`` if they are saved and have one row per key. Then no
+    city can fill a lane, and an hourly table is merged and laid out by week in a single shuffle.
     """
+    in_lanes = reduced and table.key == HOUR_KEY
 
     def merge(stored: DataFrame) -> DataFrame:
         versions = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
+        if in_lanes:
+            return last_rows(Lanes.measure(versions).deal(versions), [LANE, *table.key], precedence)
         return last_rows(versions, table.key, precedence)
 
     keys = rows.select(*table.key)
-    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), merge)
+    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), merge, not in_lanes)
 
 
 def replace_keys(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hazeline.ingest.cycles import load_new_runs
+from hazeline.ingest.load import load_responses
 from hazeline.marts.build import ROLLING_FIGURES, write_marts
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.refresh import refresh_marts
@@ -88,3 +89,9 @@ def test_a_refresh_of_several_weeks_does_not_shuffle_the_written_marts(spark, wa
     for mart in marts:
         assert shuffles(plans[mart.name][1]) == 0
         assert values(warehouse.read(mart), "us_aqi") == [10] * 6 + [20] * 6
+
+
+def test_a_load_shuffles_the_stored_hours_once(spark, warehouse, plans):
+    load_responses(warehouse, answers(spark, OFFSETS, 20, 30))
+    assert list(map(shuffles, plans[AIR.name])) == [1]
+    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 6
