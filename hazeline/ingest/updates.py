@@ -70,7 +70,7 @@ def merge_updates(warehouse: Warehouse, feed: Feed, updates: DataFrame, streamed
         counts, *_ = run_together(
             warehouse.spark,
             lambda: dict(rejected.groupBy("rejection").count().collect()),
-            lambda: upsert(warehouse, feed.table, rows, precedence),
+            lambda: upsert(warehouse, feed.table, rows, precedence, reduced=True),
             lambda: upsert(warehouse, rejected_table(feed), rejected),
         )
     if counts:

@@ -9,15 +9,29 @@ from pyspark.sql import DataFrameWriter
 
 from hazeline.ingest.cycles import load_new_runs
 from hazeline.ingest.load import load_responses
+from hazeline.ingest.updates import merge_updates
 from hazeline.marts.build import ROLLING_FIGURES, write_marts
 from hazeline.marts.live import LiveMarts
 from hazeline.marts.refresh import refresh_marts
 from hazeline.marts.tables import ANOMALIES, HOURLY_RISK
+from hazeline.sources.feeds import AIR_QUALITY
 from hazeline.sources.merge import upsert
 from hazeline.sources.tables import AIR_QUALITY_HOURLY as AIR
 from hazeline.sources.tables import FEED_RESPONSES
 from hazeline.sources.warehouse import Warehouse
-from tests.support import air, assert_same_rows, city, frame, hour, hourly_body, response, values, weather, write_tables
+from tests.support import (
+    air,
+    assert_same_rows,
+    city,
+    frame,
+    hour,
+    hourly_body,
+    response,
+    update,
+    values,
+    weather,
+    write_tables,
+)
 
 # One hour in each of six weeks.
 OFFSETS = range(0, 1000, 168)
@@ -95,3 +109,11 @@ def test_a_load_shuffles_the_stored_hours_once(spark, warehouse, plans):
     load_responses(warehouse, answers(spark, OFFSETS, 20, 30))
     assert list(map(shuffles, plans[AIR.name])) == [1]
     assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 6
+
+
+def test_each_streamed_delivery_shuffles_the_stored_hours_once(spark, warehouse, plans):
+    for polled, us_aqi in ((9, 30), (8, 20)):
+        updates = [update(polled + offset, polled, air(1, offset, us_aqi)) for offset in OFFSETS]
+        merge_updates(warehouse, AIR_QUALITY, frame(spark, AIR_QUALITY.updates, updates), streamed=True)
+    assert list(map(shuffles, plans[AIR.name])) == [1, 1]
+    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 6
