@@ -29,7 +29,7 @@ from hazeline.ingest.answers import (
 )
 from hazeline.ingest.load import answer_rows, weeks_covered, with_bodies, write_order
 from hazeline.ingest.request_log import append_to_log
-from hazeline.operators.lookup import counted
+from hazeline.operators.lookup import are_few, counted
 from hazeline.operators.ranking import first_rows, last_rows
 from hazeline.session import run_together
 from hazeline.sources.compaction import compact
@@ -37,7 +37,7 @@ from hazeline.sources.feeds import FEEDS, Feed
 from hazeline.sources.folders import Scratch
 from hazeline.sources.merge import replace_keys
 from hazeline.sources.tables import API_REQUESTS, CITIES, FEED_RESPONSES, Table
-from hazeline.sources.warehouse import Warehouse, partitions_of, weeks_of
+from hazeline.sources.warehouse import Warehouse, are_many, partitions_of, weeks_of
 
 # An alert's id says nothing about its time, so its candidates are found by a hash of it.
 _ALERT_BUCKETS = 32
@@ -101,7 +101,8 @@ def _revalidate(
     """Record the arrivals and decide anew which answers of their runs count; returns the usable ones and the calls."""
     # Unlike the join, a range of ids lets the scan skip the files of earlier runs.
     in_range = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
-    warehouse.append(_RECEIVED, arrived.join(warehouse.read(_RECEIVED).where(in_range), "response_id", "left_anti"))
+    unseen = arrived.join(warehouse.read(_RECEIVED).where(in_range), "response_id", "left_anti")
+    warehouse.append(_RECEIVED, unseen, weeks_of(arrived, "run_at"))
     responses = warehouse.read(_RECEIVED).where(in_range).join(runs, "run_id", "left_semi")
     calls = scratch.save(deciding_responses(responses.drop("request_url", "response_json", "days")))
     loaded = loaded_answers(calls, feed_outcomes(calls)).select(_LOADED.columns)
@@ -123,7 +124,8 @@ def _add_candidates(warehouse: Warehouse, feed: Feed, responses: DataFrame, scra
 
     stored = displaced(partitions if feed.is_hourly else partitions_of(displaced(None), table))
     unknown = rows.join(known, [*key, "response_id", "position"], "left_anti")
-    warehouse.append(candidates, unknown.unionByName(stored, allowMissingColumns=True), partitions)
+    gather = not feed.is_hourly or are_many(partitions)
+    warehouse.append(candidates, unknown.unionByName(stored, allowMissingColumns=True), partitions, gather)
 
 
 def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs: DataFrame, scratch: Scratch) -> None:
@@ -134,12 +136,16 @@ def _settle_table(warehouse: Warehouse, feed: Feed, responses: DataFrame, runs:
         return
     candidates = warehouse.read(kept, partitions)
     claimed = scratch.save(candidates.join(runs, "run_id", "left_semi").select(key).distinct())
-    rivals = candidates.join(counted(claimed), key, "left_semi")
+    # Many keys take a shuffle to match. Then that waits until each key has one row left, and shares their shuffle.
+    few = are_few(claimed)
+    rivals = candidates.join(claimed, key, "left_semi") if few else candidates
 
     run_weeks = weeks_of(rivals.where("response_id IS NOT NULL"), "ingested_at")
     loaded = rivals.join(counted(warehouse.read(_LOADED, run_weeks)), "response_id", "left_semi")
     standing = loaded.unionByName(rivals.where("response_id IS NULL"))
     winners = last_rows(standing, key, [F.isnotnull("response_id"), *write_order(feed)])
+    if not few:
+        winners = winners.join(claimed.hint("merge"), key)
     if feed.is_hourly:
         replace_keys(warehouse, table, claimed, winners, lambda: partitions)
         return

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.lookup import counted
+from hazeline.operators.lookup import are_few
 from hazeline.operators.ranking import last_rows
 from hazeline.sources.lanes import LANE, Lanes
 from hazeline.sources.tables import HOUR_KEY, Table
@@ -49,12 +49,28 @@ def replace_keys(
     rows: DataFrame,
     weeks: Callable[[], Collection[str]] | None = None,
 ) -> None:
-    """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
+    """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
+
+    City hours that are too many to broadcast meet the stored rows in the shuffle that lays those out by week.
+    """
+    few = are_few(keys)
+    in_lanes = not few and tuple(keys.columns) == HOUR_KEY
 
     def swap(stored: DataFrame) -> DataFrame:
-        return stored.join(counted(keys), keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+        if in_lanes:
+            return _swapped_in_lanes(stored, keys, rows)
+        kept = stored.join(keys if few else keys.hint("merge"), keys.columns, "left_anti")
+        return kept.unionByName(rows, allowMissingColumns=True)
+
+    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), swap, not in_lanes)
+
 
-    warehouse.rewrite(table, weeks or partial(_weeks_touched, warehouse, table, keys, rows), swap)
+def _swapped_in_lanes(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    together = stored.unionByName(rows.withColumn(INCOMING, F.lit(True)), allowMissingColumns=True)
+    together = together.unionByName(keys.dropna().withColumn("_dropped", F.lit(True)), allowMissingColumns=True)
+    is_dropped = F.max("_dropped").over(Window.partitionBy(LANE, *HOUR_KEY))
+    marked = Lanes.measure(stored, keys).deal(together).withColumn("_dropped", is_dropped)
+    return marked.where(F.col(INCOMING) | F.isnull("_dropped"))
 
 
 def _weeks_touched(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> set[str]:

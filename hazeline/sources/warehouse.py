@@ -100,7 +100,7 @@ class Warehouse:
                 return read_table(self.spark, self.root, table, lineage)
             wanted = [location for value, location in self.partitions(table).items() if value in partitions]
             return _scan(self.spark, table, lineage, *wanted)
-        if self.origin and table_folder(self.spark, self.origin, table).is_written():
+        if self._inherits(table):
             rows = read_table(self.spark, self.origin, table, lineage)
             return rows if partitions is None else rows.where(_is_in(table, partitions))
         return _scan(self.spark, table, lineage)
@@ -135,13 +135,14 @@ class Warehouse:
             self.folder(table).overwrite(_conformed(table, rows))
         return read_table(self.spark, self.root, table)
 
-    def append(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
+    def append(self, table: Table, rows: DataFrame, partitions: Partitions | None = None, gather: bool = True) -> None:
         """Add rows, leaving the stored ones as they are. Naming the rows' ``partitions`` can save a shuffle."""
         self.finish_swaps(table)
         if self.holds(table):
-            _writer(table, rows, partitions).parquet(self.folder(table).path, mode="append")
+            _writer(table, rows, partitions, gather).parquet(self.folder(table).path, mode="append")
         else:
-            self.replace(table, self.read(table, lineage=True).unionByName(_conformed(table, rows)))
+            gather = self._inherits(table) or (gather and _are_scattered(partitions))
+            self.replace(table, self.read(table, lineage=True).unionByName(_conformed(table, rows)), gather)
 
     def rewrite(
         self,
@@ -165,6 +166,9 @@ class Warehouse:
         """Complete an overwrite of the table that broke off, if there is one."""
         self.folder(table).finish_swaps(_scan(self.spark, table, True))
 
+    def _inherits(self, table: Table) -> bool:
+        return bool(self.origin) and table_folder(self.spark, self.origin, table).is_written()
+
     def _overwrite(
         self, table: Table, rows: DataFrame, partitions: Partitions | None = None, gather: bool = True
     ) -> None:
@@ -178,6 +182,10 @@ class Warehouse:
             blank.write.parquet(f"{folder.path}/{prefix}{0 if table.buckets else _NO_WEEK}")
 
 
+def _are_scattered(partitions: Partitions | None) -> bool:
+    return partitions is None or len(partitions) > _MAX_FILES_PER_TASK
+
+
 def _partition_of(table: Table) -> Column:
     value = F.col(table.partitioned_on)
     return F.pmod(F.xxhash64(value), F.lit(table.buckets)) if table.buckets else week_of(value)
@@ -219,7 +227,7 @@ def _writer(
         stray = F.raise_error(f"a row of {table.name} falls outside the {name}s being rewritten")
         partition = F.when(_is_in(table, partitions), partition).otherwise(stray)
     rows = rows.withColumn(name, partition)
-    if gather and (partitions is None or len(partitions) > _MAX_FILES_PER_TASK):
+    if gather and _are_scattered(partitions):
         part = F.pmod(F.xxhash64(table.key[0]), F.lit(1 if table.buckets else _PARTS_PER_WEEK))
         rows = rows.withColumn("_part", part).hint("rebalance", name, "_part").drop("_part")
     return rows.sortWithinPartitions(name, *table.key).write.option("compression", "zstd").partitionBy(name)

@@ -117,3 +117,14 @@ def test_each_streamed_delivery_shuffles_the_stored_hours_once(spark, warehouse,
         merge_updates(warehouse, AIR_QUALITY, frame(spark, AIR_QUALITY.updates, updates), streamed=True)
     assert list(map(shuffles, plans[AIR.name])) == [1, 1]
     assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 6
+
+
+def test_a_large_batch_is_not_shuffled_again_to_be_written(spark, warehouse, plans, nothing_is_small):
+    load_new_runs(warehouse, answers(spark, OFFSETS, 20, 30))
+    for name in (AIR.name, f"stream_candidate_{AIR.name}", "stream_received_responses"):
+        assert "REBALANCE" not in plans[name][0]
+    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 6
+
+    late_failure = response(9, 1, "air_quality", 2, None, status_code=503)
+    load_new_runs(warehouse, frame(spark, FEED_RESPONSES, [late_failure]))
+    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [20] * 6
