@@ -73,11 +73,11 @@ def answers(spark, offsets, *us_aqi: int):
 def test_many_hours_are_not_broadcast_because_their_files_are_small(spark, warehouse, plans, request):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
-    for landed in ([20], [20, 30]):
-        load_new_runs(warehouse, answers(spark, range(1000), *landed))
+    load_new_runs(warehouse, answers(spark, range(1000), 20))
+    load_new_runs(warehouse, answers(spark, range(2000), 20, 30))
     every_plan = "".join(plan for own in plans.values() for plan in own)
     assert not re.findall(r"BroadcastHashJoin \[city_id\S+ observation_time", every_plan)
-    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 1000
+    assert values(warehouse.read(AIR), "us_aqi") == [10] * 6 + [30] * 2000
 
 
 def test_a_build_shuffles_each_input_once_and_no_finished_row(warehouse, plans):
