@@ -18,6 +18,7 @@ from hazeline.sources.folders import Scratch, fresh_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PASSAGE_WORDS = 51
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,14 +34,20 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur elsewhere, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur elsewhere, and a digest of the rest.
+
+    The last two columns count the repeated passages of over 50 words, also those that are too short to be removed.
+    """
     size = F.length(bytes_of()).cast("long")
-    return remove_repeats(corpus_table(spark, folder, "documents")).select(
+    words = F.aggregate("repeated_passages", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return remove_repeats(corpus_table(spark, folder, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
+        F.size("repeated_passages").cast("long").alias("n_repeated_passages"),
     )
 
 

@@ -10,6 +10,9 @@ a suffix's bucket (see ``suffixes``), which lets neighbouring suffixes travel as
 Hashes only decide where a suffix goes, so a collision costs time and never changes the result. Each step
 reports the windows that are *unique*. Those have one place, so copies of a run can be merged into a count
 at any point, and nothing is ever sent back to the many places of a common passage.
+
+The same sort finds passages that are measured in words. Its symbols are then not bytes but the words' 64-bit
+hashes, so two words with one hash count as equal.
 """
 
 from collections.abc import Iterator
@@ -20,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import changes, from_blobs, offsets_of, owners, ranges
+from hazeline.llm.arrays import changes, from_blobs, offsets_of, owners, ranges, to_blobs
 from hazeline.llm.batches import map_batches, map_partitions, whole_groups
-from hazeline.llm.frames import attach, bytes_of, free_name, settle, with_fields, with_row_keys
+from hazeline.llm.frames import attach, bytes_of, free_name, settle, text_of, with_fields, with_row_keys
 from hazeline.llm.suffixes import Runs, cut_runs, lead_count, radix_sort
+from hazeline.llm.words import Texts
 from hazeline.operators.lookup import look_up
 from hazeline.sources.folders import Scratch, scratch_space
 
@@ -32,12 +36,16 @@ MAX_BUCKET_RUNS = 512
 
 _STRETCH_WINDOWS = 1 << 17
 _NARROWING = 6
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint64)
 _RANGES = "key long, start long, stop long"
 _RUNS = "bucket long, bytes binary, lead long, copies long, key long, start long"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_bucket_runs: int = MAX_BUCKET_RUNS
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    max_bucket_runs: int = MAX_BUCKET_RUNS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte of ``text`` that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -46,42 +54,73 @@ def remove_repeats(
     in which a character that was cut in two is U+FFFD. ``max_bucket_runs`` bounds what a task sorts at once and
     does not affect the result.
 
+    A passage of many short words can have fewer than ``min_bytes``. With ``passage_words``, ``repeated_passages``
+    lists the maximal ranges of words (from 0, ``end`` exclusive) under sequences of that many which also start
+    anywhere else, whatever their letter case and the white space between them. It does not affect what is removed.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeated rows repeat each other, and
     a row counts whatever its ``doc_id``. Long texts are handled in overlapping stretches.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     keyed, key = with_row_keys(docs, "doc_id")
     texts = keyed.select(F.col(key).alias("key"), bytes_of().alias("bytes"))
-    texts = texts.withColumn("windows", F.length("bytes").cast("long") - min_bytes + 1).where("windows > 0")
-    band_width = -(-lead_count(min_bytes) // 2)
-
-    with scratch_space(docs.sparkSession) as scratch:
-        whole = texts.selectExpr("key", "bytes", "array(named_struct('start', 0L, 'stop', windows)) AS open")
-        alone = settle(scratch, _merged(_lone_runs(_stretches(whole, min_bytes), min_bytes, band_width)))
-        undecided = texts.join(alone, "key", "left").withColumn("open", _gaps(F.col("unique"), F.col("windows")))
-        runs = _small_buckets(_stretches(undecided, min_bytes), min_bytes, band_width, max_bucket_runs, scratch)
-        found = _unique_windows(runs, min_bytes).unionByName(alone.select("key", F.inline("unique")))
-        unique = settle(Scratch(docs.sparkSession), _merged(found))
+    unique = _unique_ranges(texts, _BYTE, min_bytes, max_bucket_runs)
+    if passage_words is not None:
+        keyed = _with_passages(keyed, key, passage_words, max_bucket_runs)
 
     content = free_name(keyed, "_bytes")
     rows, found = attach(keyed, key, unique)
     rows = rows.withColumn(content, bytes_of())
     windows = F.greatest(F.length(content).cast("long") - min_bytes + 1, F.lit(0))
     rows = rows.withColumn(found, _gaps(F.col(found)["unique"], windows))
-    rows = rows.withColumn(found, _byte_spans(F.col(found), min_bytes))
+    rows = rows.withColumn(found, _covered(F.col(found), min_bytes))
     kept = _outside(F.col(content), F.col(found))
     rows = with_fields(rows, F.struct(F.col(found).alias("removed_spans"), kept.alias("kept_bytes")))
     return rows.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string"))).drop(key, content, found)
 
 
-def _stretches(texts: DataFrame, depth: int) -> DataFrame:
+def _with_passages(keyed: DataFrame, key: str, depth: int, limit: int) -> DataFrame:
+    """Add ``repeated_passages``. Each text is closed by its key, so its last window is unique and marks its end."""
+
+    def spell(batch: pa.RecordBatch) -> dict:
+        words = Texts(batch["text"]).words("unspaced")
+        symbols = np.insert(words.hashes, words.offsets[1:], batch["key"].to_numpy().view(_WORD))
+        return {"key": batch["key"], "bytes": to_blobs(symbols, offsets_of(words.counts + 1))}
+
+    texts = keyed.select(F.col(key).alias("key"), text_of().alias("text"))
+    spelled = map_batches(texts, spell, "key long, bytes binary", _STRETCH_WINDOWS)
+    rows, found = attach(keyed, key, _unique_ranges(spelled, _WORD, depth, limit))
+    unique = F.col(found)["unique"]
+    rows = rows.withColumn(found, _gaps(unique, F.coalesce(F.array_max(unique["stop"]), F.lit(0))))
+    return with_fields(rows, F.struct(_covered(F.col(found), depth).alias("repeated_passages"))).drop(found)
+
+
+def _unique_ranges(texts: DataFrame, symbol: np.dtype, depth: int, limit: int) -> DataFrame:
+    """For each text that has any, the ranges of its windows that start nowhere else."""
+    size = (F.length("bytes") / symbol.itemsize).cast("long")
+    texts = texts.withColumn("windows", size - depth + 1).where("windows > 0")
+    band_width = -(-lead_count(depth) // 2)
+
+    with scratch_space(texts.sparkSession) as scratch:
+        whole = texts.selectExpr("key", "bytes", "array(named_struct('start', 0L, 'stop', windows)) AS open")
+        alone = settle(scratch, _merged(_lone_runs(_stretches(whole, symbol, depth), symbol, depth, band_width)))
+        undecided = texts.join(alone, "key", "left").withColumn("open", _gaps(F.col("unique"), F.col("windows")))
+        runs = _small_buckets(_stretches(undecided, symbol, depth), symbol, depth, band_width, limit, scratch)
+        found = _unique_windows(runs, symbol, depth).unionByName(alone.select("key", F.inline("unique")))
+        return settle(Scratch(texts.sparkSession), _merged(found))
+
+
+def _stretches(texts: DataFrame, symbol: np.dtype, depth: int) -> DataFrame:
     """The bytes behind each text's ``open`` ranges of windows, in rows of bounded size."""
+    width = symbol.itemsize
 
     def cut(span: Column) -> Column:
         def stretch(start: Column) -> Column:
             size = F.least(span["stop"] - start, F.lit(_STRETCH_WINDOWS)) + depth - 1
-            content = F.substring("bytes", (start + 1).cast("int"), size.cast("int"))
+            content = F.substring("bytes", (start * width + 1).cast("int"), (size * width).cast("int"))
             return F.struct(start.alias("start"), content.alias("bytes"))
 
         return F.transform(F.sequence(span["start"], span["stop"] - 1, F.lit(_STRETCH_WINDOWS)), stretch)
@@ -89,9 +128,9 @@ def _stretches(texts: DataFrame, depth: int) -> DataFrame:
     return texts.select("key", F.inline(F.flatten(F.transform("open", cut))), F.lit(1).alias("copies"))
 
 
-def _cut(stretches: pa.RecordBatch, depth: int, band_width: int) -> tuple[np.ndarray, Runs, dict]:
-    """The bytes of a batch of stretches, their runs, and each run's bucket and place in its document."""
-    data, offsets = from_blobs(stretches["bytes"])
+def _cut(stretches: pa.RecordBatch, symbol: np.dtype, depth: int, band_width: int) -> tuple[np.ndarray, Runs, dict]:
+    """The symbols of a batch of stretches, their runs, and each run's bucket and place in its document."""
+    data, offsets = from_blobs(stretches["bytes"], symbol)
     runs = cut_runs(data, offsets, depth, band_width)
     source = np.searchsorted(offsets, runs.starts, "right") - 1
     columns = {name: stretches[name].to_numpy()[source] for name in ("key", "start", "copies")}
@@ -99,21 +138,22 @@ def _cut(stretches: pa.RecordBatch, depth: int, band_width: int) -> tuple[np.nda
     return data, runs, {**columns, "bucket": runs.buckets, "lead": runs.leads, "stop": columns["start"] + runs.counts}
 
 
-def _lone_runs(stretches: DataFrame, depth: int, band_width: int) -> DataFrame:
+def _lone_runs(stretches: DataFrame, symbol: np.dtype, depth: int, band_width: int) -> DataFrame:
     """The window ranges of the runs that have a bucket to themselves."""
     schema = f"bucket long, {_RANGES}"
-    runs = map_batches(stretches, lambda batch: _cut(batch, depth, band_width)[2], schema, _STRETCH_WINDOWS)
+    runs = map_batches(stretches, lambda batch: _cut(batch, symbol, depth, band_width)[2], schema, _STRETCH_WINDOWS)
     buckets = runs.groupBy("bucket").agg(F.count("*").alias("runs"), *_of_single("key", "start", "stop"))
     return buckets.where("runs = 1")
 
 
-def _runs_with_bytes(stretches: DataFrame, depth: int, band_width: int) -> DataFrame:
+def _runs_with_bytes(stretches: DataFrame, symbol: np.dtype, depth: int, band_width: int) -> DataFrame:
     """Runs with their bytes; those that are equal within a batch leave it as one row."""
 
     def cut(batch: pa.RecordBatch) -> dict:
-        data, runs, columns = _cut(batch, depth, band_width)
+        data, runs, columns = _cut(batch, symbol, depth, band_width)
         content, first_seen = data.tobytes(), {}
-        bounds = enumerate(zip(runs.starts.tolist(), (runs.starts + runs.counts + depth - 1).tolist()))
+        stops = runs.starts + runs.counts + depth - 1
+        bounds = enumerate(zip((runs.starts * symbol.itemsize).tolist(), (stops * symbol.itemsize).tolist()))
         twins = np.array([first_seen.setdefault(content[start:stop], run) for run, (start, stop) in bounds], int)
         columns["copies"] = np.bincount(twins, columns["copies"], len(twins)).astype(np.int64)
         distinct = np.fromiter(first_seen.values(), int)
@@ -122,29 +162,32 @@ def _runs_with_bytes(stretches: DataFrame, depth: int, band_width: int) -> DataF
     return map_batches(stretches.select("key", "start", "bytes", "copies"), cut, _RUNS, _STRETCH_WINDOWS)
 
 
-def _small_buckets(stretches: DataFrame, depth: int, band_width: int, limit: int, scratch: Scratch) -> DataFrame:
+def _small_buckets(
+    stretches: DataFrame, symbol: np.dtype, depth: int, band_width: int, limit: int, scratch: Scratch
+) -> DataFrame:
     """Runs in buckets of at most ``limit``. At a band width of 1 the core is the window, which ends the splitting."""
-    runs, small = settle(scratch, _runs_with_bytes(stretches, depth, band_width)), []
+    runs, small = settle(scratch, _runs_with_bytes(stretches, symbol, depth, band_width)), []
     while band_width > 1:
         crowded = settle(scratch, runs.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))
         if crowded.isEmpty():
             break
         small.append(look_up(runs, crowded, "bucket", ["key", "start"], "left_anti"))
         band_width = -(-band_width // _NARROWING)
-        finer = _runs_with_bytes(look_up(runs, crowded, "bucket", ["key", "start"], "left_semi"), depth, band_width)
+        in_crowds = look_up(runs, crowded, "bucket", ["key", "start"], "left_semi")
+        finer = _runs_with_bytes(in_crowds, symbol, depth, band_width)
         merged = finer.groupBy("bucket", "bytes", "lead")
         runs = settle(scratch, merged.agg(F.sum("copies").alias("copies"), *_of_single("key", "start")))
     return reduce(DataFrame.unionByName, small, runs)
 
 
-def _unique_windows(runs: DataFrame, depth: int) -> DataFrame:
+def _unique_windows(runs: DataFrame, symbol: np.dtype, depth: int) -> DataFrame:
     """Sort each bucket's suffixes, and return the ranges of the windows that turn out to have no equal."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in whole_groups(batches, "bucket"):
             merged = pa.table(batch).group_by(["bucket", "bytes", "lead"], use_threads=False)
             some = merged.aggregate([("copies", "sum"), ("key", "min"), ("start", "min")])
-            data, offsets = from_blobs(some["bytes"])
+            data, offsets = from_blobs(some["bytes"], symbol)
             counts = np.diff(offsets) - depth + 1
             suffixes, run = ranges(offsets[:-1], counts), owners(offsets_of(counts))
             steps = suffixes - offsets[run]
@@ -183,8 +226,8 @@ def _gaps(spans: Column, size: Column) -> Column:
     return _joined(F.array_append(stops, F.lit(0).cast("long")), F.array_append(starts, size))
 
 
-def _byte_spans(windows: Column, depth: int) -> Column:
-    """The maximal byte ranges under sorted ranges of windows."""
+def _covered(windows: Column, depth: int) -> Column:
+    """The maximal ranges of symbols under sorted ranges of windows."""
 
     def apart(earlier: Column, later: Column) -> Column:
         return F.coalesce(earlier["stop"] + (depth - 1) < later["start"], F.lit(True))

@@ -4,6 +4,8 @@ A *window* is the first ``depth`` bytes of a suffix. Its *anchor* is the place o
 its *lead* is how far the anchor lies from its start. Leads fall into bands of a given width, and the *core* is
 the part around the anchor that every window of a band contains. All of these follow from the window's bytes,
 so equal windows agree in them. Neighbouring windows mostly share anchor and band, and form a *run*.
+
+A string may also be made of 64-bit symbols, such as hashed words. Depths and places then count those.
 """
 
 from typing import NamedTuple
@@ -42,22 +44,22 @@ def cut_runs(data: np.ndarray, offsets: np.ndarray, depth: int, band_width: int)
     core_starts = anchors - bands * band_width
     core_stops = anchors - np.minimum((bands + 1) * band_width, lead_count(depth)) + 1 + depth
     content = data.tobytes()
-    cores = zip(core_starts.tolist(), core_stops.tolist(), bands.tolist())
+    cores = zip((core_starts * data.itemsize).tolist(), (core_stops * data.itemsize).tolist(), bands.tolist())
     buckets = np.fromiter((xxh3_64_intdigest(content[a:b], band) for a, b, band in cores), np.uint64, len(starts))
     return Runs(starts, counts, anchors - starts, buckets.view(np.int64))
 
 
 def radix_sort(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
-    """Sort suffixes within their ``groups`` through ``depth`` bytes; return those that still have an equal.
+    """Sort suffixes within their ``groups`` through ``depth`` symbols; return those that still have an equal.
 
     Each pass takes the next 8 bytes as a digit, most significant first, and sorts the groups in which it
     varies. A suffix that ends up alone has found its place and leaves the later passes.
     """
-    digits = _digits(data)
+    digits, step = _digits(data), DIGIT_BYTES // data.itemsize
     order = np.argsort(groups, kind="stable")
     suffixes, heads = _without_loners(suffixes[order], changes(groups[order]))
-    for done in range(0, depth, DIGIT_BYTES):
-        digit = digits[done:].take(suffixes) >> 8 * max(done + DIGIT_BYTES - depth, 0)
+    for done in range(0, depth, step):
+        digit = digits[done:].take(suffixes) >> 8 * max(done + step - depth, 0)
         splits = changes(digit) & ~heads
         if splits.any():
             firsts = np.flatnonzero(heads)
@@ -77,6 +79,8 @@ def _without_loners(suffixes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray
 
 def _digits(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position, as a number that sorts as they do."""
+    if data.itemsize == DIGIT_BYTES:
+        return data
     padded = np.concatenate((data, np.zeros(DIGIT_BYTES, np.uint8)))
     return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 

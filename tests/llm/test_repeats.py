@@ -32,6 +32,20 @@ def brute_force(texts: list[str | None], size: int) -> dict[str | None, tuple[li
     return results
 
 
+def brute_force_passages(texts: list[str | None], size: int) -> dict[str | None, list]:
+    """Each text's ranges of words that lie in a repeated window of words."""
+    split = [tuple((text or "").lower().split()) for text in texts]
+    seen = Counter(words[at : at + size] for words in split for at in range(len(words) - size + 1))
+    results = {}
+    for text, words in zip(texts, split):
+        covered = np.zeros(len(words), bool)
+        for at in range(len(words) - size + 1):
+            if seen[words[at : at + size]] > 1:
+                covered[at : at + size] = True
+        results[text] = [match.span() for match in re.finditer(b"\1+", covered.tobytes())]
+    return results
+
+
 def assert_exact(found: list, texts: list, size: int) -> None:
     expected = brute_force(texts, size)
     assert Counter(row.text for row in found) == Counter(texts)
@@ -88,6 +102,41 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     assert_exact(remove_repeats(documents(spark, texts), 40, max_bucket_runs=3).collect(), texts, 40)
 
 
+@pytest.mark.parametrize("size", [1, 20])
+def test_passages_of_words_are_found_in_odd_rows_and_crowded_buckets(spark, size):
+    rng, passage, long_text = random.Random(0), prose(0, 40).split(), prose(1, 140_000).split()
+
+    def edge() -> list[str]:
+        return rng.choices("ab", k=rng.randint(0, 15))
+
+    texts = [" ".join(edge() + passage[: rng.randint(10, 40)] + edge()) for _ in range(150)]
+    texts += [None, "", " \n", "la " * 21, prose(2, 20), prose(2, 20).upper().replace(" ", "\n\t"), prose(3, 19)]
+    texts += [" ".join(long_text), " ".join(long_text[131_060:131_100])]
+    rows = [*enumerate(texts), (None, prose(3, 19)), (7, prose(4, 30)), (7, prose(4, 30))]
+    docs = with_clashes(documents(spark, rows), "repeated_passages")
+    found = collect_unharmed(remove_repeats(docs, max_bucket_runs=3, passage_words=size))
+    texts = [text for _, text in rows]
+    expected = brute_force_passages(texts, size)
+    assert_exact(found, texts, 400)
+    for row in found:
+        assert [tuple(span) for span in row.repeated_passages] == expected[row.text]
+
+
+def test_the_query_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    enough, too_few = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"one {enough} two", f"three {enough}", f"four {too_few} five", f"six {too_few}", prose(1, 200)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.kept_sha256 for row in found] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    assert [(row.n_repeated_words, row.n_repeated_passages) for row in found] == [(51, 1)] * 2 + [(0, 0)] * 3
+
+
+def test_passages_of_an_empty_table_and_of_no_words(spark):
+    assert remove_repeats(documents(spark, []), passage_words=5).select("repeated_passages").collect() == []
+    with pytest.raises(ValueError):
+        remove_repeats(documents(spark, []), passage_words=0)
+
+
 def test_an_empty_table_and_a_bad_threshold(spark):
     assert remove_repeats(documents(spark, [])).select("kept_text").collect() == []
     with pytest.raises(ValueError):
@@ -97,8 +146,10 @@ def test_an_empty_table_and_a_bad_threshold(spark):
 def test_the_query_agrees_with_brute_force(spark, small_data_dir):
     texts = texts_by_id(small_data_dir)
     results = brute_force(list(texts.values()), 400)
+    passages = brute_force_passages(list(texts.values()), 51)
     expected = set()
     for doc_id, text in texts.items():
         (spans, kept), size = results[text], len(text.encode())
-        expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        in_words = sum(end - start for start, end in passages[text]), len(passages[text])
+        expected.add((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *in_words))
     assert set(map(tuple, queries.repeated_passages(spark, small_data_dir).collect())) == expected
